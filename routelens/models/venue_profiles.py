@@ -47,7 +47,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int =
     profiles, venue_count = materialize_and_count(profiles)
     if min(venue_count, clusters) > 1:
         features = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(features)
+        # The block solver fails where there are fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit(features)
         assigned = model.transform(features).drop("features")
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

@@ -21,6 +21,9 @@ from routelens.sources.feed import feed_swaps
 
 FOLDERS = ("chain", "date", "hour")
 
+# The days to read for each chain; None stands for all.
+Selection = Mapping[str, Sequence[dt.date] | None]
+
 # Where a streaming file sink lists the files it has committed.
 _STREAM_MANIFEST = "_spark_metadata"
 
@@ -72,13 +75,13 @@ class SwapTree(ABC):
         hour_folders = "" if self.root.exists(_STREAM_MANIFEST) else "chain=*/date=*/hour=*"
         return self._to_swaps(reader.load(self.root.join(hour_folders)))
 
-    def listing(self, chain: str | None = None) -> DataFrame:
-        """One row per file, with `path` below the root, `size_bytes` and `modified_at`. No file is opened."""
-        folders = [path for name, path in self._chain_folders().items() if chain in (None, name)]
-        if not folders:
+    def listing(self, wanted: Iterable[ChainDay] | None = None) -> DataFrame:
+        """The files of some or all chain-days: `path` below the root, `size_bytes` and `modified_at`. None is opened."""
+        paths = self._paths(dict.fromkeys(self.chains()) if wanted is None else days_by_chain(wanted))
+        if not paths:
             return parameter_table(self.spark, [], "path string, size_bytes bigint, modified_at timestamp")
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([self.root.join(folder) for folder in folders]).select(
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return files.select(
             F.regexp_extract("path", r".*/(chain=.*)", 1).alias("path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
@@ -99,20 +102,15 @@ class SwapTree(ABC):
     def _to_swaps(stored: DataFrame) -> DataFrame:
         """The rows of the files as swaps."""
 
-    def _read(self, selection: Mapping[str, Sequence[dt.date] | None]) -> DataFrame:
+    def _read(self, selection: Selection) -> DataFrame:
         if self.root.exists(_STREAM_MANIFEST):
             return self._read_committed(selection)
-        paths = [
-            self.root.join(folder)
-            for chain, chain_folder in self._chain_folders().items()
-            if chain in selection
-            for folder in self._data_folders(chain_folder, selection[chain])
-        ]
+        paths = self._paths(selection)
         if not paths:
             return self._to_swaps(parameter_table(self.spark, [], f"{self.file_schema}, {FOLDER_KEYS}"))
         return self._to_swaps(self._declare(self.spark.read).load(paths))
 
-    def _read_committed(self, selection: Mapping[str, Sequence[dt.date] | None]) -> DataFrame:
+    def _read_committed(self, selection: Selection) -> DataFrame:
         """Read a tree that a stream wrote through its manifest, which hides the files of failed tasks."""
         conditions = (
             (F.col("chain") == chain) & (F.lit(True) if days is None else F.col("date").isin(list(days)))
@@ -125,6 +123,14 @@ class SwapTree(ABC):
         options = {"basePath": self.root.path, "pathGlobFilter": self.file_pattern, **self.file_options}
         return reader.format(self.file_format).schema(f"{self.file_schema}, {FOLDER_KEYS}").options(**options)
 
+    def _paths(self, selection: Selection) -> list[str]:
+        return [
+            self.root.join(folder)
+            for chain, chain_folder in self._chain_folders().items()
+            if chain in selection
+            for folder in self._data_folders(chain_folder, selection[chain])
+        ]
+
     def _chain_folders(self) -> dict[str, str]:
         if not self.root.exists():
             raise FileNotFoundError(f"there is no source at {self.root.path}")

@@ -13,6 +13,8 @@ from routelens.files import NO_CHECKSUM_FILES, Folder
 from routelens.plans.scratch import scratch_scope
 from routelens.plans.writing import partitioned_writer, replace_partitions
 
+_POLL_SECONDS = 10
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and its tables under one location, on storage that all executors reach."""
@@ -29,12 +31,12 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived since the last stop, and return when that is done."""
-        queries = self.start(stream)
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """`start` the job and wait for its end. If one of its queries fails, the others are stopped too."""
+        running = queries = self.start(stream, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()

@@ -32,4 +32,4 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELI
             delivery = rows if start is None else rows.where(F.col(arrival) >= start)
             delivery = delivery if end is None else delivery.where(F.col(arrival) < end)
             delivery.write.options(maxRecordsPerFile=rows_per_file, **NO_CHECKSUM_FILES).parquet(inbox.path, "append")
-            job.catch_up(spark.readStream.schema(rows.schema).parquet(inbox.path))
+            job.run(spark.readStream.schema(rows.schema).parquet(inbox.path))
