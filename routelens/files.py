@@ -17,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def join(self, relative: str) -> str:
@@ -69,6 +69,10 @@ class ScratchFolder(Folder):
         self.make()
         self._file_system.deleteOnExit(self._at(""))
 
+    def move(self, source: str, target: str) -> None:
+        if not self._file_system.rename(self._at(source), self._at(target)):
+            raise OSError(f"can't move {self.join(source)} to {self.join(target)}")
+
     def discard(self) -> None:
         self._file_system.delete(self._at(""), True)
 

@@ -39,10 +39,17 @@ def elements(value: Column) -> Column:
 
 
 def json_type(value: Column | str) -> Column:
-    """'object', 'array', 'string', 'boolean', 'null' or 'number', told by how the variant's JSON text begins."""
-    kinds = F.expr("""map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')""")
-    initial = F.coalesce(F.substring(F.to_json(value), 1, 1), F.lit("n"))
-    return F.coalesce(F.try_element_at(kinds, initial), F.lit("number"))
+    """A variant's kind: 'object', 'array', 'string', 'boolean', 'null' or 'number'.
+
+    Objects and arrays are recognized by casts that skip their content, which describing them would walk.
+    """
+    scalars = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    scalar = F.try_element_at(scalars, F.coalesce(F.schema_of_variant(value), F.lit("VOID")))
+    return (
+        F.when(F.isnotnull(F.try_variant_get(value, "$", "struct<>")), "object")
+        .when(F.isnotnull(F.try_variant_get(value, "$", "array<struct<>>")), "array")
+        .otherwise(F.coalesce(scalar, F.lit("number")))
+    )
 
 
 def _accepted_envelopes(text: Column | str, data_type: str) -> Column:

@@ -10,7 +10,6 @@ import datetime as dt
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,6 +19,7 @@ from routelens.days import ChainDay, chain_days, days_before, days_between, days
 from routelens.operators.legs import SwapFilter, swap_legs
 from routelens.operators.rollups import hourly_and_daily_usage, with_percentage
 from routelens.operators.source_audits import reload_plan
+from routelens.plans.columns import union_by_name
 from routelens.plans.parameters import count_by_chain_day
 from routelens.plans.scratch import materialize, scratch_scope
 from routelens.schemas import CHAIN_DAY
@@ -104,7 +104,7 @@ class Loader:
         try:
             with scratch_scope(self.store.spark):
                 parts = self._extract(wanted, errors)
-                records = write_rollups(self.store, reduce(DataFrame.unionByName, parts)) if parts else {}
+                records = write_rollups(self.store, union_by_name(parts)) if parts else {}
                 if rebuild_totals:
                     self.store.rebuild_totals()
                 else:

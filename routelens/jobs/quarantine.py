@@ -26,7 +26,7 @@ class Quarantine:
         self.location = str(location)
 
     def screen(self, swaps: DataFrame) -> dict[ChainDay, int]:
-        """Set the bad requests among `swaps` aside and count them per chain-day, replacing earlier findings."""
+        """Set the bad requests among `swaps` aside and count them per chain-day. Their chain-days are replaced."""
         bad = materialize(bad_requests(swaps))
         counts = count_by_chain_day(bad)
         replace_partitions(partitioned_writer(bad, CHAIN_DAY, sum(counts.values())), self.location)

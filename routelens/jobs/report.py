@@ -16,9 +16,9 @@ from routelens.functions.times import ALL_TIME, day_label
 from routelens.operators import dashboard
 from routelens.plans.concurrency import run_together
 from routelens.plans.parameters import parameter_table
-from routelens.plans.scratch import materialize_and_count
+from routelens.plans.scratch import materialize_and_count, scratch_scope
 from routelens.sources.exports import write_json_records
-from routelens.store import DAILY, HOURLY, ROLLUPS, TOTALS, Store, Table
+from routelens.store import DAILY, HOURLY, ROLLUPS, Store, Table
 
 logger = logging.getLogger(__name__)
 
@@ -48,20 +48,12 @@ class Report:
         The manifest is written last and says when the report was made. The store is only read.
         """
         store.require(ROLLUPS)
-        snapshots = run_together(self.spark, [partial(_snapshot, store, table, chains) for table in ROLLUPS])
-        rollups = {table: rows for table, (rows, _) in zip(ROLLUPS, snapshots, strict=True)}
-        row_counts = {table.name: count for table, (_, count) in zip(ROLLUPS, snapshots, strict=True)}
-        if all(not row_counts[table.name] and store.read(table).isEmpty() for table in (HOURLY, DAILY)):
+        if store.is_empty(HOURLY) and store.is_empty(DAILY):
             raise EmptyStoreError(f"the store at {store.folder.path} has neither hourly nor daily rows")
-
-        tables = {f"panels/panel={name}": points for name, points in panels(*rollups.values()).items()}
-        tables["headlines"] = dashboard.headlines(rollups[DAILY], rollups[TOTALS])
-        writes = [partial(rows.write.parquet, self.folder.join(name), "overwrite") for name, rows in tables.items()]
-        for table, rows in rollups.items():
-            path = self.folder.join(f"records/{table.name}")
-            writes.append(partial(write_json_records, dashboard.in_report_order(rows), path, "overwrite"))
-        run_together(self.spark, writes)
-
+        with scratch_scope(self.spark):
+            snapshots = run_together(self.spark, [partial(_snapshot, store, table, chains) for table in ROLLUPS])
+            self._write(*(rows for rows, _ in snapshots))
+        row_counts = {table.name: count for table, (_, count) in zip(ROLLUPS, snapshots, strict=True)}
         manifest = {"generated_at": utc_now().isoformat(), "chains": sorted(set(chains)), "records": row_counts}
         self.folder.write_text(MANIFEST, json.dumps(manifest, indent=2))
         logger.info("Published the report at %s", self.folder.path)
@@ -74,6 +66,15 @@ class Report:
         """The headline figures of every selection; none before the first report."""
         return self._read("headlines", _HEADLINE_SCHEMA)
 
+    def _write(self, hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> None:
+        tables = {f"panels/panel={name}": points for name, points in panels(hourly, daily, totals).items()}
+        tables["headlines"] = dashboard.headlines(daily, totals)
+        writes = [partial(rows.write.parquet, self.folder.join(name), "overwrite") for name, rows in tables.items()]
+        for table, rows in zip(ROLLUPS, (hourly, daily, totals), strict=True):
+            path = self.folder.join(f"records/{table.name}")
+            writes.append(partial(write_json_records, dashboard.in_report_order(rows), path, "overwrite"))
+        run_together(self.spark, writes)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         if not self.folder.exists(MANIFEST):
             return parameter_table(self.spark, [], schema)
@@ -95,7 +96,8 @@ def panels(hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> dict[str,
 
 
 def _points(rows: DataFrame, bucket: Column, value: str, label: str = "dex_name") -> DataFrame:
-    return rows.select("chain_id", bucket, label, F.col(value).cast("double")).toDF("chain_id", "bucket", "label", "value")
+    points = rows.select("chain_id", bucket, label, F.col(value).cast("double"))
+    return points.toDF("chain_id", "bucket", "label", "value")
 
 
 def _snapshot(store: Store, table: Table, chains: Sequence[str]) -> tuple[DataFrame, int]:

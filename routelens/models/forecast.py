@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routelens.plans.groups import join_summary
 from routelens.schemas import CHAIN_DAY, VENUE, VENUE_DAY
 
 HORIZON_DAYS = 7
@@ -45,7 +46,7 @@ def choose_half_life(history: DataFrame, trained_until: dt.date, horizon: int =
     """The candidate that best forecasts the history's last `horizon` days; the longest if there is too little."""
     cut = trained_until - dt.timedelta(days=horizon)
     trials = _predict(_fit(history.where(F.col("date") <= cut), cut, HALF_LIVES), cut, horizon)
-    on_loaded_days = trials.join(history.select(*CHAIN_DAY).distinct(), list(CHAIN_DAY))
+    on_loaded_days = join_summary(trials, history.select(*CHAIN_DAY).distinct(), CHAIN_DAY)
     errors = _with_actuals(on_loaded_days, history).groupBy("half_life").agg(_error("forecast").alias("error"))
     best = errors.orderBy(F.round("error", 6), F.desc("half_life")).first()
     return best["half_life"] if best else max(HALF_LIVES)
@@ -83,7 +84,7 @@ def _fit(history: DataFrame, until: dt.date, half_lives: Sequence[float]) -> Dat
         )
     )
     venues = weighted.groupBy(*VENUE, "half_life").agg(*sums("usage_count", "legs"))
-    return venues.join(chains, ["chain_id", "half_life"]).selectExpr(
+    return join_summary(venues, chains, ["chain_id", "half_life"]).selectExpr(
         *VENUE,
         "half_life",
         f"""coalesce(try_divide(try_divide(weekend_legs, weekend_days) + {_PRIOR_LEGS} * prior,

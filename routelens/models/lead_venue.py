@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelens.operators.legs import routed_swaps
-from routelens.plans.groups import most_common
+from routelens.plans.groups import join_summary, most_common
 from routelens.plans.scratch import materialize
 from routelens.schemas import CHAIN, TOKEN_PAIR
 
@@ -48,7 +48,7 @@ def predict_leads(training: DataFrame, pairs: DataFrame) -> DataFrame:
             .groupBy(*key)
             .agg(F.struct(most_common("lead", "swaps").alias("lead"), weight.alias("weight")).alias(name))
         )
-        pairs = pairs.join(votes, list(key), "left")
+        pairs = join_summary(pairs, votes, key, "left")
     return pairs.withColumn("votes", F.array_compact(F.array(*VOTERS))).selectExpr(
         *TOKEN_PAIR,
         """array_min(transform(votes, vote -> struct(

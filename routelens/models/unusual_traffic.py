@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelens.operators.legs import SwapFilter, with_route
+from routelens.plans.groups import join_summary
 from routelens.plans.scratch import materialize
 from routelens.schemas import CHAIN, ORDER, TOKEN_PAIR
 
@@ -56,13 +57,14 @@ def _score_tokens(trades: DataFrame, swap_filter: SwapFilter) -> DataFrame:
         .withColumn("already_excluded", F.col("token").isin(list(swap_filter.excluded_tokens)))
     )
     norms = tokens.groupBy(*CHAIN).agg(
-        F.count("*").alias("subjects"), *(_normal_rate(habit, "swap_count").alias(f"{habit}_rate") for habit in TOKEN_HABITS)
+        F.count("*").alias("subjects"),
+        *(_normal_rate(habit, "swap_count").alias(f"{habit}_rate") for habit in TOKEN_HABITS),
     )
     signals = {
         habit: _rate_surprise(F.col(habit), F.col("swap_count"), F.col(f"{habit}_rate")) for habit in TOKEN_HABITS
     }
     signals["trades_one_way"] = _rate_surprise(F.greatest("sold", "bought"), F.expr("sold + bought"), F.lit(0.5))
-    return _verdicts(tokens.join(norms, "chain_id"), "token", "token", signals)
+    return _verdicts(join_summary(tokens, norms, CHAIN), "token", "token", signals)
 
 
 def _score_orders(trades: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def _score_orders(trades: DataFrame) -> DataFrame:
         *(_normal_rate(f"int({count} > 1)", "1").alias(f"{count}_rate") for count in counts.values()),
     )
     signals = {signal: F.expr(f"({count} - 1) * -log10({count}_rate)") for signal, count in counts.items()}
-    return _verdicts(orders.join(norms, "chain_id"), "order", "order_id", signals)
+    return _verdicts(join_summary(orders, norms, CHAIN), "order", "order_id", signals)
 
 
 def _normal_rate(hits: str, trials: str) -> Column:
@@ -101,8 +103,8 @@ def _rate_surprise(hits: Column, trials: Column, normal: Column) -> Column:
 
 
 def _verdicts(subjects: DataFrame, kind: str, identifier: str, signals: Mapping[str, Column]) -> DataFrame:
-    strongest = F.greatest(*(F.struct(value.alias("score"), F.lit(name).alias("name")) for name, value in signals.items()))
-    return subjects.withColumn("strongest", strongest).selectExpr(
+    named = [F.struct(surprise.alias("score"), F.lit(name).alias("name")) for name, surprise in signals.items()]
+    return subjects.withColumn("strongest", F.greatest(*named)).selectExpr(
         "chain_id",
         f"'{kind}' AS subject_type",
         f"{identifier} AS subject",

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelens.plans.groups import join_summary
 from routelens.plans.scratch import materialize_and_count
 from routelens.schemas import VENUE
 
@@ -55,7 +56,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int =
 
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)}) AS mean_profile")
     means = assigned.groupBy("cluster").agg(F.count("*").alias("venues"), mean_profile)
-    venues = assigned.join(means, "cluster").selectExpr(
+    venues = join_summary(assigned, means, ["cluster"]).selectExpr(
         *VENUE,
         "usage_count",
         "peak_hour",

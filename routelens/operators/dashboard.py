@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routelens.functions.ratios import share
 from routelens.functions.times import ALL_TIME, day_label, hour_label
-from routelens.plans.groups import most_common, top_per_group, with_group_total
+from routelens.plans.columns import union_by_name
+from routelens.plans.groups import join_summary, most_common, top_per_group, with_group_total
 from routelens.schemas import CHAIN, CHAIN_DAY, MEASURES, VENUE
 
 TOP_VENUES = 15
@@ -45,7 +45,7 @@ def stack_rollups(hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> Dat
         daily.withColumn("bucket", day_label("date")),
         totals.withColumn("bucket", F.lit(ALL_TIME)),
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return union_by_name(labelled)
 
 
 def dashboard_slice(
@@ -83,7 +83,7 @@ def daily_share_series(daily: DataFrame, date: dt.date | None = None) -> DataFra
     """`daily_series` as unrounded percent of the chain-day."""
     selected = select_rows(daily, date=date)
     day_totals = selected.groupBy(*CHAIN_DAY).agg(F.sum("usage_count").alias("day_total"))
-    series = _zero_filled(selected, "date").join(day_totals, list(CHAIN_DAY))
+    series = join_summary(_zero_filled(selected, "date"), day_totals, CHAIN_DAY)
     return series.select(*CHAIN_DAY, "dex_name", share("usage_count", "day_total").alias("share"))
 
 
@@ -137,7 +137,7 @@ def _zero_filled(rollup: DataFrame, bucket: str) -> DataFrame:
     """
     calendars = rollup.groupBy(*CHAIN).agg(F.collect_set(bucket).alias("calendar"))
     venues = rollup.groupBy(*VENUE).agg(F.collect_list(bucket).alias("active"))
-    zeros = venues.join(calendars, "chain_id").selectExpr(
+    zeros = join_summary(venues, calendars, CHAIN).selectExpr(
         "chain_id", f"explode(array_except(calendar, active)) AS {bucket}", "dex_name", "0L AS usage_count"
     )
     return rollup.select(*zeros.columns).unionByName(zeros)

@@ -125,7 +125,8 @@ def true_order_kpis(legs: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(legs) AS legs"),
             F.expr("count(order_id) AS times_counted"),
-            F.expr("min(dex_name) <> max(dex_name) AS multi_venue"),
+            # Comparing hashes keeps this a hash aggregation; the extremes of a text would need a sort.
+            F.expr("min(xxhash64(dex_name)) <> max(xxhash64(dex_name)) AS multi_venue"),
         )
     )
     kpis = orders.groupBy("chain_id", "selection").agg(

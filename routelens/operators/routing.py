@@ -10,9 +10,9 @@ from routelens.functions.times import MINUTE, floor_time
 from routelens.operators.dashboard import by_usage
 from routelens.operators.legs import routed_swaps, swap_legs, with_route
 from routelens.operators.rollups import timed_swaps
-from routelens.plans.groups import top_per_group, with_group_total
+from routelens.plans.groups import join_summary, top_per_group, with_group_total
 from routelens.plans.scratch import materialize
-from routelens.schemas import CHAIN, ORDER, TOKEN_PAIR, VENUE
+from routelens.schemas import CHAIN, CHAIN_DAY, ORDER, TOKEN_PAIR, VENUE, VENUE_DAY
 
 PAIR_LEADERS = 3
 
@@ -38,6 +38,25 @@ def route_shape_profile(swaps: DataFrame) -> DataFrame:
     return with_total.select(*counted.columns, share("swap_count", "group_total").alias("share"))
 
 
+def routed_share(swaps: DataFrame) -> DataFrame:
+    """Each venue's daily share when every swap counts as one, however many legs it is split into.
+
+    A swap is divided evenly among its hops, and a hop among its legs by weight; evenly too unless all
+    of the hop's weights are known and positive.
+    """
+    legs = (
+        with_route(swaps)
+        .selectExpr(*CHAIN_DAY, "filter(flatten(route), hop -> size(hop) > 0) AS hops")
+        .selectExpr(*CHAIN_DAY, "size(hops) AS hop_count", "explode(hops) AS hop")
+        .selectExpr("*", "aggregate(hop, 0L, (sum, leg) -> sum + if(leg.weight > 0, leg.weight, NULL)) AS hop_weight")
+        .selectExpr("*", "inline(hop)")
+    )
+    part_of_swap = F.expr("coalesce(weight / hop_weight, 1 / size(hop)) / hop_count")
+    routed = materialize(legs.groupBy(*VENUE_DAY).agg(F.sum(part_of_swap).alias("routed_swaps")))
+    with_total = with_group_total(routed, CHAIN_DAY, "routed_swaps")
+    return with_total.select(*routed.columns, share("routed_swaps", "group_total").alias("share"))
+
+
 def token_pair_venue_leaders(legs: DataFrame, limit: int = PAIR_LEADERS) -> DataFrame:
     """For every directed token pair, the venues that carry most of its legs."""
     usage = materialize(
@@ -70,13 +89,11 @@ def venue_cooccurrence(swaps: DataFrame) -> DataFrame:
         .agg(F.sum("swaps").alias("swaps_both"))
     )
     singles = members.groupBy(*VENUE).agg(F.sum("swaps"))
-    return (
-        pairs.join(singles.toDF("chain_id", "dex_a", "swaps_a"), ["chain_id", "dex_a"])
-        .join(singles.toDF("chain_id", "dex_b", "swaps_b"), ["chain_id", "dex_b"])
-        .join(baskets.groupBy(*CHAIN).agg(F.sum("swaps").alias("chain_swaps")), "chain_id")
-        .withColumn("lift", F.expr("(swaps_both / swaps_a) * (chain_swaps / swaps_b)"))
-        .select("chain_id", "dex_a", "dex_b", "swaps_both", "swaps_a", "swaps_b", "lift")
-    )
+    pairs = join_summary(pairs, singles.toDF("chain_id", "dex_a", "swaps_a"), ["chain_id", "dex_a"])
+    pairs = join_summary(pairs, singles.toDF("chain_id", "dex_b", "swaps_b"), ["chain_id", "dex_b"])
+    pairs = join_summary(pairs, baskets.groupBy(*CHAIN).agg(F.sum("swaps").alias("chain_swaps")), CHAIN)
+    lift = F.expr("(swaps_both / swaps_a) * (chain_swaps / swaps_b) AS lift")
+    return pairs.select("chain_id", "dex_a", "dex_b", "swaps_both", "swaps_a", "swaps_b", lift)
 
 
 def hop_transitions(swaps: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routelens.days import ChainDay, days_between
+from routelens.functions.ratios import share
 from routelens.functions.times import HOUR, hour_start, parse_block_time, seconds_between
+from routelens.plans.groups import join_summary
 from routelens.plans.parameters import chain_day_table, parameter_table
 from routelens.schemas import CHAIN_DAY, SWAP_IDENTITY
 
@@ -52,10 +54,9 @@ def reload_plan(listing: DataFrame, run_log: DataFrame, chains: Sequence[str], a
             F.max_by("records_processed", "run_id").alias("records"),
         )
     )
+    files = data_files(listing).where(F.col("chain_id").isin(list(chains)) & (F.col("date") < as_of))
     days = (
-        data_files(listing)
-        .where(F.col("chain_id").isin(list(chains)) & (F.col("date") < as_of))
-        .join(last_loads, list(CHAIN_DAY), "left")
+        join_summary(files, last_loads, CHAIN_DAY, "left")
         .groupBy(*CHAIN_DAY, "last_run_id", "records")
         .agg(
             F.expr("count(*) AS file_count"),
@@ -122,6 +123,16 @@ def late_swap_impact(swaps: DataFrame, listing: DataFrame, run_hour: int = DAILY
     )
 
 
+def landing_curve(swaps: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per chain, how complete a day is if it is loaded `wait_hours` after its end, for each wait that adds swaps."""
+    per_file = swaps.groupBy(*CHAIN_DAY, "file_id").agg(F.count("*").alias("swaps")).join(listing, "file_id")
+    wait_hours = F.greatest(F.ceil(seconds_between(hour_start("date", 24), "modified_at") / HOUR), F.lit(0))
+    steps = per_file.groupBy("chain_id", wait_hours.alias("wait_hours")).agg(F.sum("swaps").alias("swap_count"))
+    chain = Window.partitionBy("chain_id")
+    landed, expected = F.sum("swap_count").over(chain.orderBy("wait_hours")), F.sum("swap_count").over(chain)
+    return steps.withColumn("completeness", share(landed, expected))
+
+
 def feed_reconciliation(swaps: DataFrame, feed: DataFrame) -> DataFrame:
     """Per chain-day: the records that both sources have, matched one to one, and those only one has.
 

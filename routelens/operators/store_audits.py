@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from routelens.days import ChainDay
 from routelens.functions.text import venue_match_key
 from routelens.operators.rollups import summed_measures
-from routelens.plans.groups import most_common
+from routelens.plans.columns import union_by_name
+from routelens.plans.groups import join_summary, most_common
 from routelens.plans.parameters import chain_day_table, within_chain_days
-from routelens.schemas import CHAIN, CHAIN_DAY, VENUE, VENUE_DAY
+from routelens.schemas import CHAIN, CHAIN_DAY, MEASURES, VENUE, VENUE_DAY, VENUE_HOUR
 
 _DRIFTS = {"usage_drift": "usage_count", "weight_drift": "total_weight", "orders_drift": "unique_orders"}
 
@@ -51,6 +52,23 @@ def load_status(
     return status.select(*CHAIN_DAY, "hourly_rows", "daily_rows", "hourly_legs", "daily_legs", "chain_total", "status")
 
 
+def load_preview(usage: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """A dry run. Per chain-day of a `hourly_and_daily_usage`: its `records`, and what they would do to the store."""
+    stored = join_summary(union_by_name([hourly, daily]), usage.select(*CHAIN_DAY).distinct(), CHAIN_DAY, "semi")
+    sides = union_by_name([usage.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
+    records = sides.groupBy(*VENUE_HOUR).agg(
+        F.expr("any(is_new) AS in_load"),
+        F.expr("any(NOT is_new) AS in_store"),
+        F.expr(" AND ".join(f"min({measure}) = max({measure})" for measure in MEASURES)).alias("equal"),
+    )
+    return records.groupBy(*CHAIN_DAY).agg(
+        F.expr("count_if(in_load) AS records"),
+        F.expr("count_if(NOT in_store) AS added"),
+        F.expr("count_if(NOT equal) AS changed"),
+        F.expr("count_if(NOT in_load) AS removed"),
+    )
+
+
 def last_run(run_log: DataFrame) -> DataFrame:
     """Each chain's latest log row, whether it is the latest of all, and the last day loaded successfully."""
     details = ["run_id", "run_date", "start_time", "end_time", "status", "records_processed", "error_message"]
@@ -133,5 +151,5 @@ def venue_name_variants(totals: DataFrame) -> DataFrame:
         most_common("dex_name", "usage_count").alias("canonical_name"),
         F.sum("usage_count").alias("group_usage"),
     )
-    variants = keyed.join(groups.where("spellings > 1"), ["chain_id", "match_key"])
+    variants = join_summary(keyed, groups.where("spellings > 1"), ["chain_id", "match_key"])
     return variants.select(*VENUE, "match_key", "canonical_name", "usage_count", "group_usage")

@@ -77,7 +77,7 @@ def weight_split_audit(swaps: DataFrame) -> DataFrame:
 
 def request_schema_drift(swaps: DataFrame) -> DataFrame:
     """The fields of the requests and of their swapInfo, by JSON type, with the dates on which they occur."""
-    documents = with_column_once(swaps, "document", members(parse_strict("request", "variant")))
+    documents = with_column_once(swaps, "document", parse_strict("request", "map<string, variant>"))
     fields = (
         documents.withColumn("swap_info", members(F.expr("document['swapInfo']")))
         .selectExpr(*CHAIN_DAY, "stack(2, 'request', document, 'swapInfo', swap_info) AS (parent, members)")

@@ -12,7 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelens.plans.groups import most_common
+from routelens.plans.columns import union_by_name
+from routelens.plans.groups import join_summary, most_common
 from routelens.plans.scratch import materialize, materialize_and_count
 from routelens.schemas import CHAIN, TOKEN_PAIR
 
@@ -43,7 +44,7 @@ def token_components(links: DataFrame) -> DataFrame:
     components = roots.groupBy("chain_id", "leader").agg(
         F.min("token").alias("component"), F.count("*").alias("component_size")
     )
-    return roots.join(components, ["chain_id", "leader"]).select(*_TOKEN, "component", "component_size")
+    return join_summary(roots, components, ["chain_id", "leader"]).select(*_TOKEN, "component", "component_size")
 
 
 def token_hub_distance(links: DataFrame) -> DataFrame:
@@ -58,12 +59,12 @@ def token_hub_distance(links: DataFrame) -> DataFrame:
     levels = [hubs]
     while True:
         neighbours = links.join(levels[-1], _TOKEN).selectExpr("chain_id", "partner AS token").distinct()
-        level, size = materialize_and_count(neighbours.join(reduce(DataFrame.union, levels[-2:]), _TOKEN, "anti"))
+        level, size = materialize_and_count(neighbours.join(union_by_name(levels[-2:]), _TOKEN, "anti"))
         if not size:
             break
         levels.append(level)
 
-    distances = reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
+    distances = union_by_name(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
     located = tokens.join(distances, _TOKEN, "left").join(hubs.toDF("chain_id", "hub"), "chain_id")
     return located.select(*_TOKEN, "hub", "hops")
 
@@ -74,7 +75,7 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     Ties are broken by a hash that changes with every step, so no naming of the tokens can slow things down.
     """
     standing = links.groupBy(*_TOKEN).agg(F.count("*").alias("degree"))
-    offers = links.join(standing, _TOKEN).unionByName(standing.withColumn("partner", F.col("token")))
+    offers = join_summary(links, standing, _TOKEN).unionByName(standing.withColumn("partner", F.col("token")))
     best_offer = F.max(F.struct("degree", F.xxhash64("token", F.lit(step)), "token"))["token"]
     choices = offers.groupBy("chain_id", "partner").agg(best_offer).toDF(*_TOKEN, "leader")
     return _follow(choices, choices)
@@ -82,7 +83,7 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Chain two moves. A leader that takes no part in the second stays where it is."""
-    moved = first.join(then.toDF("chain_id", "leader", "next_leader"), ["chain_id", "leader"], "left")
+    moved = join_summary(first, then.toDF("chain_id", "leader", "next_leader"), ["chain_id", "leader"], "left")
     return moved.selectExpr(*_TOKEN, "coalesce(next_leader, leader) AS leader")
 
 

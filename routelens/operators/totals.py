@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelens.functions.text import venue_match_key
 from routelens.operators.rollups import summed_measures, with_percentage
+from routelens.plans.groups import most_common
 from routelens.schemas import CHAIN, MEASURES, VENUE
 
 
@@ -28,6 +30,17 @@ def merge_totals(totals: DataFrame, daily: DataFrame) -> DataFrame:
     return _add_up(stored.unionByName(_daily_contributions(daily)))
 
 
+def canonical_totals(totals: DataFrame) -> DataFrame:
+    """The totals with all `spellings` of a venue added up under the most used one."""
+    merged = totals.groupBy("chain_id", venue_match_key("dex_name").alias("match_key")).agg(
+        most_common("dex_name", "usage_count").alias("dex_name"),
+        F.count("*").alias("spellings"),
+        *summed_measures(),
+        F.min("first_seen").alias("first_seen"),
+    )
+    return with_percentage(merged.drop("match_key"), CHAIN)
+
+
 def _daily_contributions(daily: DataFrame) -> DataFrame:
     return daily.selectExpr(*VENUE, *MEASURES, "date AS first_seen", "created_at AS last_updated", "true AS is_new")
 

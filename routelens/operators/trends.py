@@ -27,8 +27,8 @@ def rolling_share_trend(daily: DataFrame, spans: Sequence[int] = TREND_DAYS) ->
     """For each daily row, the venue's usage and share over each trailing span of calendar days."""
 
     def trailing_usage(group: Sequence[str], prefix: str) -> list[Column]:
-        by_day = Window.partitionBy(*group).orderBy("day")
-        return [F.sum("usage_count").over(by_day.rangeBetween(1 - days, 0)).alias(f"{prefix}_{days}d") for days in spans]
+        usage, by_day = F.sum("usage_count"), Window.partitionBy(*group).orderBy("day")
+        return [usage.over(by_day.rangeBetween(1 - days, 0)).alias(f"{prefix}_{days}d") for days in spans]
 
     dated = daily.withColumn("day", F.unix_date("date"))
     venues = dated.select(*VENUE_DAY, *trailing_usage(VENUE, "usage"))
@@ -134,10 +134,11 @@ def hourly_usage_spikes(hourly: DataFrame, factor: float = SPIKE_FACTOR, min_usa
     """
     days = SPIKE_HISTORY_DAYS
     previous_days = Window.partitionBy(*VENUE, "hour").orderBy("day_no").rangeBetween(-days, -1)
-    judged = (
+    return (
         hourly.join(loaded_days(hourly), list(CHAIN_DAY))
         .withColumn("history", F.collect_list("usage_count").over(previous_days))
         .where((F.col("day_no") > days) & (F.col("usage_count") >= min_usage))
         .withColumn("baseline", F.expr(f"sort_array(history || array_repeat(0L, {days} - size(history)))[{days // 2}]"))
+        .where(F.col("usage_count") > F.col("baseline") * factor)
+        .select(*VENUE_HOUR, "usage_count", "baseline")
     )
-    return judged.where(F.col("usage_count") > F.col("baseline") * factor).select(*VENUE_HOUR, "usage_count", "baseline")

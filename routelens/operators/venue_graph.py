@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelens.plans.groups import with_group_total
+from routelens.plans.groups import join_summary, with_group_total
 from routelens.plans.scratch import materialize
 from routelens.schemas import CHAIN, VENUE
 
 ITERATIONS = 20
 DAMPING = 0.85
 
+# How much work a lost executor can undo, and how deep a plan gets.
+_ITERATIONS_PER_WRITE = 5
+
 # An extra node per chain. No venue can have this name, as double quotes are removed from venue names.
 _POOL = '"pool"'
 
@@ -28,8 +31,10 @@ def venue_pagerank(transitions: DataFrame, iterations: int = ITERATIONS, damping
     receiver = ["chain_id", F.col("to_dex").alias("dex_name")]
 
     scores = links.where(from_pool).groupBy(*receiver).agg(F.sum("share").alias("score"))
-    for _ in range(iterations):
-        scores = materialize(links.join(scores, list(VENUE)).groupBy(*receiver).agg(F.sum(passed_on).alias("score")))
+    for done in range(1, iterations + 1):
+        scores = join_summary(links, scores, VENUE).groupBy(*receiver).agg(F.sum(passed_on).alias("score"))
+        if done % _ITERATIONS_PER_WRITE == 0:
+            scores = materialize(scores)
     return scores.where(~from_pool)
 
 
@@ -48,7 +53,7 @@ def _links_with_pool(transitions: DataFrame) -> DataFrame:
         .agg(F.every("is_target").alias("dead_end"))
     )
     chains = venues.groupBy(*CHAIN).agg((1 / F.count("*")).alias("share")).withColumn("dex_name", F.lit(_POOL))
-    into_venues = followed.unionByName(venues.join(chains, "chain_id").select(*followed.columns))
+    into_venues = followed.unionByName(join_summary(venues, chains, CHAIN).select(*followed.columns))
     into_pool = (
         into_venues.join(venues.where("dead_end"), ["chain_id", "to_dex"], "semi")
         .select(*VENUE, "share")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelens.operators.routing import venue_baskets
-from routelens.plans.groups import with_group_total
+from routelens.plans.columns import union_by_name
+from routelens.plans.groups import join_summary, with_group_total
 from routelens.plans.scratch import materialize, materialize_and_count
 from routelens.schemas import CHAIN
 
 MIN_SWAPS = 10
 MIN_PERCENT = 1
 
+_CHAIN_SIZE = ("chain_id", "chain_swaps")
+
 
 def frequent_venue_sets(swaps: DataFrame, min_swaps: int = MIN_SWAPS, min_percent: float = MIN_PERCENT) -> DataFrame:
     """The sets of two or more venues that at least `min_swaps` and `min_percent` of a chain's swaps contain.
@@ -23,42 +26,47 @@ def frequent_venue_sets(swaps: DataFrame, min_swaps: int = MIN_SWAPS, min_percen
     that follow it in some routes (`rest`), and equal rows are merged. Only frequent sets are extended, so
     a long route never has all of its subsets listed.
     """
+    is_frequent = (F.col("swaps") >= min_swaps) & (F.col("swaps") * 100 >= F.col("chain_swaps") * min_percent)
     baskets = with_group_total(materialize(venue_baskets(swaps)), CHAIN, "swaps", "chain_swaps")
-    growing = baskets.withColumnRenamed("venues", "rest").withColumn("members", F.array().cast("array<string>"))
-    is_frequent = (F.col("swap_count") >= min_swaps) & (F.col("swap_count") * 100 >= F.col("chain_swaps") * min_percent)
+    growing = _extend(_without_rare_venues(baskets, is_frequent))
 
     levels = []
-    while True:
-        extended = _extend(growing)
-        counts = extended.groupBy("chain_id", "chain_swaps", "members").agg(F.sum("swaps").alias("swap_count"))
-        frequent, found = materialize_and_count(counts.where(is_frequent))
+    for set_size in count(2):
+        extended = _extend(materialize(_add_up(growing.where("size(rest) > 0"), "members", "rest")))
+        frequent, found = materialize_and_count(_add_up(extended, "members").where(is_frequent))
         levels.append(frequent)
-        # A frequent set of one more venue would need that many frequent subsets on this level.
-        if found <= len(levels):
+        # A frequent set of one more venue would have set_size + 1 subsets on this level.
+        if found <= set_size:
             break
-        growing = materialize(
-            extended.where("size(rest) > 0")
-            .join(frequent, ["chain_id", "members"], "semi")
-            .groupBy("chain_id", "chain_swaps", "members", "rest")
-            .agg(F.sum("swaps").alias("swaps"))
-        )
-
-    sets = reduce(DataFrame.unionByName, levels).where("size(members) > 1")
-    return sets.select(
+        growing = extended.join(frequent, ["chain_id", "members"], "semi")
+
+    return union_by_name(levels).select(
         "chain_id",
         F.format_string('"%s"', F.array_join("members", '","')).alias("venues"),
         F.size("members").alias("set_size"),
-        "swap_count",
-        F.expr("swap_count / chain_swaps AS support"),
+        F.expr("swaps AS swap_count"),
+        F.expr("swaps / chain_swaps AS support"),
     )
 
 
+def _without_rare_venues(baskets: DataFrame, is_frequent: Column) -> DataFrame:
+    """The baskets as working rows without members. Dropping the long tail of venues makes many of them equal.
+
+    At a threshold of 1%, a chain has at most 100 frequent venues for each venue in an average route.
+    """
+    singles = _add_up(baskets.withColumn("venue", F.explode("venues")), "venue").where(is_frequent)
+    popular = singles.groupBy(*CHAIN).agg(F.collect_list("venue").alias("popular"))
+    kept = F.sort_array(F.array_intersect("venues", "popular"))
+    trimmed = join_summary(baskets, popular, CHAIN).withColumn("rest", kept)
+    return _add_up(trimmed, "rest").withColumn("members", F.array().cast("array<string>"))
+
+
 def _extend(growing: DataFrame) -> DataFrame:
     """Move each venue of `rest` into `members` in turn, keeping the venues after it as the new rest."""
     return growing.selectExpr("*", "posexplode(rest) AS (place, venue)").selectExpr(
-        "chain_id",
-        "chain_swaps",
-        "swaps",
-        "array_append(members, venue) AS members",
-        "slice(rest, place + 2, size(rest)) AS rest",
+        *_CHAIN_SIZE, "swaps", "array_append(members, venue) AS members", "slice(rest, place + 2, size(rest)) AS rest"
     )
+
+
+def _add_up(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*_CHAIN_SIZE, *key).agg(F.sum("swaps").alias("swaps"))

@@ -1,7 +1,10 @@
-"""Control over how often an expression is evaluated."""
+"""Small additions to the DataFrame API."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +16,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     generator, so exploding a one-element array keeps the evaluation to once per row.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames. A column that a part lacks is null in its rows."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from routelens.plans.scratch import materialize
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over the same key, in a way that lets Spark split a hot key.
+
+    Spark only does that if both sides come straight from a shuffle, and it would spare the aggregate
+    one. Passing it through a generator hides its partitioning, at no cost if it ends up being broadcast.
+    """
+    return rows.join(summary.selectExpr("inline(array(struct(*)))"), list(key), how)
+
+
 def with_group_total(rows: DataFrame, group: Sequence[str], value: str, name: str = "group_total") -> DataFrame:
     """Add the sum of `value` over each row's group. `rows` is read twice, so materialize it if it is costly."""
     totals = rows.groupBy(*group).agg(F.sum(value).alias(name))
-    return rows.join(totals, list(group)).select(*rows.columns, name)
+    return join_summary(rows, totals, group).select(*rows.columns, name)
 
 
 def most_common(label: str, count: str) -> Column:
@@ -62,5 +71,5 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: Sequence[str], name:
 def loaded_days(rollup: DataFrame) -> DataFrame:
     """Each chain's distinct dates, with `day_no` counting them from 1 and `day_count` their number."""
     chain = Window.partitionBy("chain_id")
-    days = rollup.select("chain_id", "date").distinct()
-    return days.withColumns({"day_no": F.row_number().over(chain.orderBy("date")), "day_count": F.count("*").over(chain)})
+    numbers = {"day_no": F.row_number().over(chain.orderBy("date")), "day_count": F.count("*").over(chain)}
+    return rollup.select("chain_id", "date").distinct().withColumns(numbers)

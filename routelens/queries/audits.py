@@ -11,9 +11,13 @@ from routelens.jobs.load import INITIAL_DAYS
 from routelens.jobs.preflight import check_source
 from routelens.jobs.quarantine import Quarantine
 from routelens.operators import source_audits, store_audits, swap_audits
-from routelens.queries.inputs import AS_OF, counted_swaps, empty_location, swap_filter
+from routelens.operators.rollups import hourly_and_daily_usage
+from routelens.operators.totals import canonical_totals
+from routelens.plans.scratch import materialize
+from routelens.queries.inputs import AS_OF, counted_legs, counted_swaps, empty_location, history, swap_filter
 from routelens.sources.dataset import Dataset
 from routelens.sources.feed import feed_swaps
+from routelens.store import TABLES
 
 
 def store_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +25,19 @@ def store_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return store_audits.store_coverage(Dataset(spark, folder).table("stored_daily"))
 
 
+def load_status(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
+    """What the four stored tables hold for each configured chain on each of the last days, gaps included."""
+    data = Dataset(spark, folder)
+    return store_audits.load_status(*history(data, TABLES).values(), chain_days(data.chains, days_before(as_of, days)))
+
+
+def load_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of loading all swaps: the records per chain-day, and the stored rows added, changed or removed."""
+    data = Dataset(spark, folder)
+    usage = materialize(hourly_and_daily_usage(counted_legs(data)))
+    return store_audits.load_preview(usage, data.table("stored_hourly"), data.table("stored_daily"))
+
+
 def last_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each chain's latest run and the last day it loaded successfully, for monitoring."""
     return store_audits.last_run(Dataset(spark, folder).table("run_log"))
@@ -49,7 +66,14 @@ def venue_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return store_audits.venue_name_variants(Dataset(spark, folder).table("stored_totals"))
 
 
-def source_availability(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = INITIAL_DAYS) -> DataFrame:
+def canonical_venue_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-time totals and shares as they would be if each venue had one spelling."""
+    return canonical_totals(Dataset(spark, folder).table("stored_totals"))
+
+
+def source_availability(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = INITIAL_DAYS
+) -> DataFrame:
     """The source files of each configured chain on each of the last days, with a warning where there are none."""
     data = Dataset(spark, folder)
     return check_source(data.table("source_files"), chain_days(data.chains, days_before(as_of, days)))
@@ -73,6 +97,12 @@ def late_swap_impact(spark: SparkSession, folder: str) -> DataFrame:
     return source_audits.late_swap_impact(data.table("swaps"), data.table("source_files"))
 
 
+def landing_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete a day's swaps are after each further hour of waiting, to weigh a later run against reloads."""
+    data = Dataset(spark, folder)
+    return source_audits.landing_curve(data.table("swaps"), data.table("source_files"))
+
+
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How much the Parquet source and the JSON feed overlap, to know before combining them."""
     data = Dataset(spark, folder)

@@ -15,6 +15,11 @@ def route_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
     return routing.route_shape_profile(counted_swaps(Dataset(spark, folder)))
 
 
+def routed_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily venue shares by the part of each swap that a venue carried, which finely split routes can't inflate."""
+    return routing.routed_share(counted_swaps(Dataset(spark, folder)))
+
+
 def token_pair_venue_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The three venues that carry most of each token pair's routing."""
     return routing.token_pair_venue_leaders(counted_legs(Dataset(spark, folder)))

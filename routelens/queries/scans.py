@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routelens.operators.dashboard import in_report_order
 from routelens.operators.legs import swap_legs
 from routelens.operators.rollups import daily_usage
+from routelens.plans.columns import union_by_name
 from routelens.plans.concurrency import run_together
 from routelens.plans.groups import number_runs
 from routelens.queries.inputs import empty_location, history, swap_filter
@@ -64,8 +65,7 @@ def export_json_records(spark: SparkSession, folder: str) -> DataFrame:
         return records.withColumn("table_name", F.lit(table.name)).withColumnRenamed(table.stamp, "stamp")
 
     read_back = run_together(spark, [partial(round_trip, *rollup) for rollup in history(data, ROLLUPS).items()])
-    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), read_back)
-    numbered = number_runs(records, ["table_name"], exports.FILE_STRETCH, "position")
+    numbered = number_runs(union_by_name(read_back), ["table_name"], exports.FILE_STRETCH, "position")
     return numbered.select("table_name", "position", *VENUE_HOUR, *MEASURES, "first_seen", "stamp")
 
 

@@ -1,4 +1,4 @@
--- Integer division rounds the percentage half up without any floating-point error.
+-- With integer division, the percentage is rounded half up without any floating-point error.
 -- uses: legs
 SELECT chain_id, date, dex_name,
        count(*) AS usage_count,

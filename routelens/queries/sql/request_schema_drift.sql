@@ -1,6 +1,7 @@
 -- uses: examined_swaps
 WITH objects AS (
-    SELECT chain_id, date, unnest(['request', 'swapInfo']) AS owner, unnest([document::JSON, document -> 'swapInfo']) AS object
+    SELECT chain_id, date,
+           unnest(['request', 'swapInfo']) AS owner, unnest([document::JSON, document -> 'swapInfo']) AS object
     FROM examined_swaps
     WHERE source = 'parquet'
 ), fields AS (

@@ -6,5 +6,7 @@ WITH marked AS (
     WHERE source = 'parquet' AND order_id IS NOT NULL AND time IS NOT NULL
 )
 SELECT chain_id, order_id, min(time) AS session_start, max(time) AS session_end, count(*) AS swap_count
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY chain_id, order_id ORDER BY time) AS pauses FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY chain_id, order_id ORDER BY time) AS pauses FROM marked
+)
 GROUP BY chain_id, order_id, pauses

@@ -4,7 +4,8 @@ WITH RECURSIVE nodes AS (
     FROM (SELECT DISTINCT chain_id, unnest([from_dex, to_dex]) AS dex_name FROM venue_hop_transitions)
 ), matrix AS MATERIALIZED (
     SELECT a.chain_id, a.n, a.dex_name AS source, b.dex_name AS target,
-           if(count(probability) OVER (PARTITION BY a.chain_id, a.dex_name) = 0, 1 / a.n, coalesce(probability, 0)) AS share
+           if(count(probability) OVER (PARTITION BY a.chain_id, a.dex_name) = 0,
+              1 / a.n, coalesce(probability, 0)) AS share
     FROM nodes a
     JOIN nodes b USING (chain_id)
     LEFT JOIN venue_hop_transitions t ON t.chain_id = a.chain_id AND from_dex = a.dex_name AND to_dex = b.dex_name

@@ -6,7 +6,8 @@ WITH ranked AS (
         GROUP BY ALL
     )
 )
-SELECT this.*, earlier.usage_count AS previous_usage, earlier.rank AS previous_rank, earlier.rank - this.rank AS rank_gain,
+SELECT this.*, earlier.usage_count AS previous_usage, earlier.rank AS previous_rank,
+       earlier.rank - this.rank AS rank_gain,
        this.rank <= 15 AND (earlier.rank IS NULL OR earlier.rank > 15) AS entered_top
 FROM ranked this
 LEFT JOIN ranked earlier

@@ -6,27 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Of repeated JSON keys the last one counts. Without this, Spark's variant reader rejects the document.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
-DEFAULT_SETTINGS = {
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SQL_SETTINGS = {
+    # Of repeated JSON keys the last one counts. Spark's variant reader would otherwise reject the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that meets more than 128 venues would otherwise sort all its legs to build their sketches.
+    # Most venues are rare and have tiny sketches, so many of them fit in memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to `settings` or spark-submit."""
-    builder = SparkSession.builder.appName("routelens").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return configure(builder.getOrCreate())
+    """Start or join a UTC session. Master, memory and shuffle width are left to `settings` or spark-submit."""
+    chosen = {**STARTUP_SETTINGS, "spark.sql.session.timeZone": "UTC", **(settings or {})}
+    return configure(SparkSession.builder.appName("routelens").config(map=chosen).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session that was built elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Give a session the `SQL_SETTINGS` that its owner hasn't chosen otherwise."""
+    for name, value in SQL_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark

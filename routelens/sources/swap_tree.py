@@ -7,34 +7,36 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
+from typing import ClassVar, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from routelens.days import ChainDay, days_by_chain, days_touched
 from routelens.files import Folder
+from routelens.plans.columns import union_by_name
 from routelens.plans.parameters import parameter_table
 from routelens.plans.writing import partitioned_writer
 from routelens.schemas import FOLDER_KEYS, UPSTREAM_FIELDS
 from routelens.sources.feed import feed_swaps
+from routelens.sources.partitions import Selection, chain_folders, day_patterns
 
 FOLDERS = ("chain", "date", "hour")
 
-# The days to read for each chain; None stands for all.
-Selection = Mapping[str, Sequence[dt.date] | None]
-
 # Where a streaming file sink lists the files it has committed.
 _STREAM_MANIFEST = "_spark_metadata"
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
 
 class SwapTree(ABC):
     """A source tree. A read lists only the day folders it needs, so its cost doesn't grow with history."""
 
-    file_format: str
-    file_schema: str
-    file_pattern: str
-    file_options: Mapping[str, str] = {}
+    file_format: ClassVar[str]
+    file_schema: ClassVar[str]
+    file_pattern: ClassVar[str]
+    file_options: ClassVar[Mapping[str, str]]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,7 +44,7 @@ class SwapTree(ABC):
 
     def chains(self) -> list[str]:
         """The chains that have a folder."""
-        return sorted(self._chain_folders())
+        return sorted(chain_folders(self.root, "chain"))
 
     def read(self, chains: Iterable[str] | None = None, days: Sequence[dt.date] | None = None) -> DataFrame:
         """The swaps of the given chains and days; None means all. A day without a folder has no swaps."""
@@ -56,12 +58,6 @@ class SwapTree(ABC):
         """Exactly the given chain-days, which needn't be the same days for every chain."""
         return self._read(days_by_chain(wanted))
 
-    def has_files(self, wanted: Iterable[ChainDay]) -> bool:
-        """Whether any of the chain-days has a data file."""
-        folders = self._chain_folders()
-        days = (f"{folders[chain]}/date={day}" for day, chain in wanted if chain in folders)
-        return any(self.root.has_match(f"{day}/hour=*/{self.file_pattern}") for day in days)
-
     def create_view(self, name: str, chains: Iterable[str] | None = None) -> DataFrame:
         """Offer the chains' swaps to SQL under `name`."""
         self.read(chains).createOrReplaceTempView(name)
@@ -72,11 +68,18 @@ class SwapTree(ABC):
         reader = self._declare(self.spark.readStream)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        # Spark would otherwise pass over a file that is stamped a week earlier than the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         hour_folders = "" if self.root.exists(_STREAM_MANIFEST) else "chain=*/date=*/hour=*"
         return self._to_swaps(reader.load(self.root.join(hour_folders)))
 
+    def has_files(self, wanted: Iterable[ChainDay]) -> bool:
+        """Whether any of the chain-days has a data file."""
+        patterns = day_patterns(self.root, "chain", days_by_chain(wanted))
+        return any(self.root.has_match(f"{days}/hour=*/{self.file_pattern}") for days in patterns)
+
     def listing(self, wanted: Iterable[ChainDay] | None = None) -> DataFrame:
-        """The files of some or all chain-days: `path` below the root, `size_bytes` and `modified_at`. None is opened."""
+        """The files of some or all chain-days, unopened: `path` below the root, `size_bytes` and `modified_at`."""
         paths = self._paths(dict.fromkeys(self.chains()) if wanted is None else days_by_chain(wanted))
         if not paths:
             return parameter_table(self.spark, [], "path string, size_bytes bigint, modified_at timestamp")
@@ -119,30 +122,18 @@ class SwapTree(ABC):
         stored = self._declare(self.spark.read).load(self.root.path)
         return self._to_swaps(stored.where(reduce(or_, conditions, F.lit(False))))
 
-    def _declare(self, reader):
+    def _declare(self, reader: Reader) -> Reader:
         options = {"basePath": self.root.path, "pathGlobFilter": self.file_pattern, **self.file_options}
         return reader.format(self.file_format).schema(f"{self.file_schema}, {FOLDER_KEYS}").options(**options)
 
     def _paths(self, selection: Selection) -> list[str]:
-        return [
-            self.root.join(folder)
-            for chain, chain_folder in self._chain_folders().items()
-            if chain in selection
-            for folder in self._data_folders(chain_folder, selection[chain])
-        ]
-
-    def _chain_folders(self) -> dict[str, str]:
-        if not self.root.exists():
-            raise FileNotFoundError(f"there is no source at {self.root.path}")
-        return {unquote(folder.removeprefix("chain=")): folder for folder in self.root.glob("chain=*")}
-
-    def _data_folders(self, chain_folder: str, days: Sequence[dt.date] | None) -> list[str]:
-        """The chain's day folders. A day with stray files beside its hours is replaced by its hour folders."""
-        dates = "*" if days is None else "{" + ",".join(day.isoformat() for day in set(days)) + "}"
-        pattern = f"{chain_folder}/date={dates}"
-        untidy = {stray.rpartition("/")[0] for stray in self.root.glob(f"{pattern}/{self.file_pattern}")}
-        tidy = [day for day in self.root.glob(pattern) if day not in untidy]
-        return tidy + [hour for day in sorted(untidy) for hour in self.root.glob(f"{day}/hour=*")]
+        """Globs for the selected day folders, or for their hour folders where stray files lie beside those."""
+        patterns = []
+        for days in day_patterns(self.root, "chain", selection):
+            untidy = {stray.rpartition("/")[0] for stray in self.root.glob(f"{days}/{self.file_pattern}")}
+            folders = self.root.glob(days) if untidy else [days]
+            patterns += [f"{folder}/hour=*" if folder in untidy else folder for folder in folders]
+        return [self.root.join(pattern) for pattern in patterns if self.root.has_match(pattern)]
 
 
 class ParquetTree(SwapTree):
@@ -151,6 +142,8 @@ class ParquetTree(SwapTree):
     file_format = "parquet"
     file_schema = f"{', '.join(f'{field} string' for field in UPSTREAM_FIELDS)}, file_id bigint"
     file_pattern = "*.parquet"
+    # Requests compress well but are costly to parse. Short row groups let several tasks share a busy hour's file.
+    file_options: ClassVar = {"parquet.block.row.count.limit": "100000"}
 
     @staticmethod
     def to_files(rows: DataFrame) -> DataFrame:
@@ -169,7 +162,7 @@ class JsonTree(SwapTree):
     file_format = "text"
     file_schema = "line string"
     file_pattern = "*.{json,jsonl,ndjson,txt}"
-    file_options = {"lineSep": "\n"}
+    file_options: ClassVar = {"lineSep": "\n"}
 
     @staticmethod
     def to_files(rows: DataFrame) -> DataFrame:
@@ -184,5 +177,4 @@ def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """All swaps of all sources, repeats included, with the name of each one's origin in `source`."""
     if not sources:
         raise ValueError("at least one source is needed")
-    named = (swaps.withColumn("source", F.lit(name)) for name, swaps in sources.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return union_by_name(swaps.withColumn("source", F.lit(name)) for name, swaps in sources.items())

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,12 @@ from routelens.days import ChainDay, utc_now
 from routelens.files import Folder
 from routelens.operators.rollups import with_percentage
 from routelens.operators.totals import merge_totals, rebuild_totals
+from routelens.plans.columns import union_by_name
 from routelens.plans.concurrency import run_together
-from routelens.plans.parameters import CHAIN_DAY_SCHEMA, chain_day_table, parameter_table
+from routelens.plans.parameters import CHAIN_DAY_SCHEMA, chain_day_table, count_by_chain_day, parameter_table
 from routelens.plans.scratch import materialize
 from routelens.plans.writing import partitioned_writer, replace_partitions
-from routelens.schemas import CHAIN_DAY
+from routelens.sources.partitions import read_chain_days
 from routelens.store.tables import DAILY, LOG, TABLES, TOTALS, Table
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,8 @@ _DAYS_SINCE_OPENING = "_state/days_since_opening"
 _REBUILT_MARKER = "_state/totals_rebuilt_at"
 _INITIALIZED_MARKER = "_state/initialized_at"
 
+_ROW_COUNT_SCHEMA = "table_name string, present boolean, row_count bigint"
+
 
 class Attempt(NamedTuple):
     """The outcome of one attempt to load a chain-day: a row of the run log."""
@@ -68,6 +71,10 @@ class Store:
     def exists(self, table: Table) -> bool:
         return self.folder.exists(table.name)
 
+    def is_empty(self, table: Table) -> bool:
+        """Whether the table's folder holds only hidden files. No data file is ever written without rows."""
+        return not self.folder.has_match(f"{table.name}/[^_.]*")
+
     def require(self, tables: Iterable[Table] = TABLES) -> None:
         """Raise `FileNotFoundError` unless the tables exist."""
         if missing := [table.name for table in tables if not self.exists(table)]:
@@ -88,11 +95,10 @@ class Store:
 
         def describe(table: Table) -> DataFrame:
             if not self.exists(table):
-                return parameter_table(self.spark, [(table.name, False)], "table_name string, present boolean")
+                return parameter_table(self.spark, [(table.name, False, None)], _ROW_COUNT_SCHEMA)
             return self.read(table).selectExpr(f"'{table.name}' table_name", "true present", "count(*) row_count")
 
-        blank = parameter_table(self.spark, [], "table_name string, present boolean, row_count bigint")
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(describe, TABLES), blank)
+        return union_by_name(map(describe, TABLES))
 
     def import_history(self, history: Mapping[Table, DataFrame]) -> None:
         """Fill empty tables with the rows of earlier loads, adding percentages. Filled tables are skipped.
@@ -104,10 +110,10 @@ class Store:
         self.require(history)
         pending = {}
         for table, rows in history.items():
-            if self.folder.glob(f"{table.name}/[^_.]*"):
-                logger.warning("The %s table has rows already; its history is not imported again", table.name)
-            else:
+            if self.is_empty(table):
                 pending[table] = rows
+            else:
+                logger.warning("The %s table has rows already; its history is not imported again", table.name)
         row_counts = self._validate(pending)
         writes = []
         for table, rows in pending.items():
@@ -130,12 +136,13 @@ class Store:
         if not loaded:
             return
         affected = F.col("chain_id").isin(sorted({chain for _, chain in loaded}))
-        daily = self.read(DAILY).where(affected)
         if self._has_opening_balance():
-            opening = self._read_folder(_OPENING_TOTALS, TOTALS.schema).where(affected)
-            totals = merge_totals(opening, daily.join(self._add_days_since_opening(loaded), list(CHAIN_DAY), "semi"))
+            counted = self._add_days_since_opening(loaded)
+            daily = read_chain_days(self.spark, self.folder.join(DAILY.name), DAILY.schema, counted)
+            opening = self._read_folder(_OPENING_TOTALS, TOTALS.schema)
+            totals = merge_totals(opening.where(affected), daily.where(affected))
         else:
-            totals = rebuild_totals(daily)
+            totals = rebuild_totals(self.read(DAILY).where(affected))
         self.write({TOTALS: materialize(totals)})
 
     def rebuild_totals(self) -> None:
@@ -172,11 +179,11 @@ class Store:
         self.require([table])
         if not row_count:
             return
-        path = self.folder.join(table.name)
         if table.partitions:
-            replace_partitions(partitioned_writer(table.conform(rows), table.partitions, row_count), path)
+            writer = partitioned_writer(table.conform(rows), table.partitions, row_count)
+            replace_partitions(writer, self.folder.join(table.name))
         else:
-            table.conform(rows).hint("rebalance").write.mode("append").parquet(path)
+            self._append(table.conform(rows), table.name)
         self._refresh_view(table)
 
     def _write_opening_totals(self, totals: DataFrame, row_count: int) -> None:
@@ -187,11 +194,17 @@ class Store:
     def _has_opening_balance(self) -> bool:
         return self.folder.exists(_OPENING_TOTALS) and not self.folder.exists(_REBUILT_MARKER)
 
-    def _add_days_since_opening(self, loaded: Sequence[ChainDay]) -> DataFrame:
+    def _add_days_since_opening(self, loaded: Sequence[ChainDay]) -> set[ChainDay]:
         """Note that the chain-days count toward the totals, and return all that do."""
-        noted = chain_day_table(self.spark, loaded)
-        noted.hint("rebalance").write.mode("append").parquet(self.folder.join(_DAYS_SINCE_OPENING))
-        return self._read_folder(_DAYS_SINCE_OPENING, CHAIN_DAY_SCHEMA)
+        noted = set()
+        if self.folder.exists(_DAYS_SINCE_OPENING):
+            noted.update(count_by_chain_day(self._read_folder(_DAYS_SINCE_OPENING, CHAIN_DAY_SCHEMA)))
+        if new := set(loaded) - noted:
+            self._append(chain_day_table(self.spark, new), _DAYS_SINCE_OPENING)
+        return noted | new
+
+    def _append(self, rows: DataFrame, relative: str) -> None:
+        rows.hint("rebalance").write.mode("append").parquet(self.folder.join(relative))
 
     def _read_folder(self, relative: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.folder.join(relative))

@@ -9,11 +9,12 @@ from routelens.days import utc_now
 from routelens.jobs.load import log_attempts, write_rollups
 from routelens.operators.legs import SwapFilter, swap_legs
 from routelens.operators.rollups import additive_measures, hourly_and_daily_usage
-from routelens.plans.parameters import count_by_chain_day, within_chain_days
+from routelens.plans.parameters import count_by_chain_day
 from routelens.plans.scratch import materialize
-from routelens.schemas import CHAIN_DAY, VENUE_HOUR
+from routelens.schemas import VENUE_HOUR
 from routelens.store import Store
-from routelens.streaming.job import BatchTable, MicroBatchJob
+from routelens.streaming.job import MicroBatchJob
+from routelens.streaming.tables import ChainDayBatchTable
 
 _ORDER_USAGE = (
     "hour int, dex_name string, order_id string, usage_count bigint, total_weight bigint, chain_id string, date date"
@@ -33,7 +34,7 @@ class IncrementalIngest(MicroBatchJob):
         super().__init__(spark, location)
         self.store = store
         self.swap_filter = swap_filter
-        self._order_usage = BatchTable(self, "order_usage", _ORDER_USAGE, CHAIN_DAY)
+        self._order_usage = ChainDayBatchTable(spark, self.folder.join("order_usage"), _ORDER_USAGE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return swap_legs(self.swap_filter.apply(stream)).select(*VENUE_HOUR, "order_id", "weight")
@@ -51,7 +52,7 @@ class IncrementalIngest(MicroBatchJob):
             F.sum("total_weight").alias("total_weight"),
             F.count_distinct("order_id").alias("unique_orders"),
         ]
-        usage = hourly_and_daily_usage(self._order_usage.read().where(within_chain_days(touched)), measures)
+        usage = hourly_and_daily_usage(self._order_usage.read_chain_days(touched), measures)
         records = write_rollups(self.store, materialize(usage))
         self.store.refresh_totals(list(records))
         log_attempts(self.store, list(touched), started, records, errors={})

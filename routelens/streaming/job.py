@@ -1,17 +1,14 @@
-"""What the streaming jobs share: how they are started, and tables that a batch can safely write twice."""
+"""How streaming jobs are started, stopped and resumed."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from routelens.files import NO_CHECKSUM_FILES, Folder
+from routelens.files import Folder
 from routelens.plans.scratch import scratch_scope
-from routelens.plans.writing import partitioned_writer, replace_partitions
 
 _POLL_SECONDS = 10
 
@@ -65,33 +62,3 @@ class MicroBatchJob(StreamJob):
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch, in such a way that doing so again changes nothing."""
-
-
-class BatchTable:
-    """A table in which each batch owns its folders. A replayed batch replaces its rows instead of adding to them."""
-
-    def __init__(self, job: StreamJob, name: str, schema: str, partitions: Sequence[str] = ()):
-        self._spark = job.spark
-        self._folder = Folder(job.spark, job.folder.join(name))
-        self._schema = f"{schema}, batch_id bigint"
-        self._partitions = partitions
-        self._folder.make()
-
-    def write(self, rows: DataFrame, batch_id: int, row_count: int | None = None) -> None:
-        """Store a batch's rows. A partitioned table takes an upper bound of their number to lay them out."""
-        if self._partitions:
-            owned = rows.withColumn("batch_id", F.lit(batch_id))
-            replace_partitions(partitioned_writer(owned, [*self._partitions, "batch_id"], row_count), self._folder.path)
-        else:
-            rows.write.options(**NO_CHECKSUM_FILES).parquet(self._folder.join(f"batch_id={batch_id}"), "overwrite")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one, with their `batch_id`."""
-        rows = self._spark.read.schema(self._schema).parquet(self._folder.path)
-        return rows if before is None else rows.where(F.col("batch_id") < before)
-
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """For a table of updates: each key's row from the last batch that has one."""
-        rows = self.read()
-        values = [column for column in rows.columns if column not in (*key, "batch_id")]
-        return rows.groupBy(*key).agg(*(F.max_by(value, "batch_id").alias(value) for value in values))

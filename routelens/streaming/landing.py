@@ -8,11 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from routelens.files import NO_CHECKSUM_FILES
 from routelens.functions.text import fingerprint
-from routelens.plans.parameters import count_by_chain_day, within_chain_days
+from routelens.plans.parameters import count_by_chain_day
 from routelens.schemas import CHAIN_DAY, SWAP_IDENTITY
 from routelens.sources.feed import feed_swaps, rejected_lines
 from routelens.sources.swap_tree import FOLDERS, ParquetTree
-from routelens.streaming.job import BatchTable, MicroBatchJob, StreamJob
+from routelens.streaming.job import MicroBatchJob, StreamJob
+from routelens.streaming.tables import ChainDayBatchTable, before_batch
+
+_LINES_PER_BLOCK = 100_000
 
 _REJECTED_LINES = "line_id bigint, chain_id string, date date, hour int, line string"
 _CLEAN_SWAPS = (
@@ -32,7 +35,10 @@ class FeedLanding(StreamJob):
         self.tree = ParquetTree(spark, self.folder.join("swaps"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        swaps = self.tree.to_files(feed_swaps(stream)).writeStream.partitionBy(*FOLDERS)
+        # An hour's lines meet in one task and file, unless the hour is busy enough to span several blocks.
+        cores = self.spark.sparkContext.defaultParallelism
+        blocks = stream.repartition(cores, "chain_id", "date", "hour", F.expr(f"line_id DIV {_LINES_PER_BLOCK}"))
+        swaps = self.tree.to_files(feed_swaps(blocks)).writeStream.partitionBy(*FOLDERS)
         rejects = rejected_lines(stream).writeStream
         return {
             "swaps": swaps.format("parquet").options(path=self.tree.root.path, **NO_CHECKSUM_FILES),
@@ -45,12 +51,12 @@ class FeedLanding(StreamJob):
 
     def summary(self) -> DataFrame:
         """Per chain-day, counted from the written tables: landed and rejected lines, requests and orders."""
-        landed = self.tree.read().selectExpr(*CHAIN_DAY, "order_id", "request IS NOT NULL AS has_request", "1 AS landed")
+        landed = self.tree.read().selectExpr(*CHAIN_DAY, "order_id", "request", "1 AS landed")
         lines = landed.unionByName(self.quarantine().selectExpr(*CHAIN_DAY, "1 AS rejected"), allowMissingColumns=True)
         return lines.groupBy(*CHAIN_DAY).agg(
             F.count("landed").alias("landed"),
             F.count("rejected").alias("rejected"),
-            F.count_if("has_request").alias("with_request"),
+            F.count("request").alias("with_request"),
             F.count_distinct("order_id").alias("unique_orders"),
         )
 
@@ -65,14 +71,14 @@ class SwapDeduplication(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._clean = BatchTable(self, "swaps", _CLEAN_SWAPS, CHAIN_DAY)
+        self._clean = ChainDayBatchTable(spark, self.folder.join("swaps"), _CLEAN_SWAPS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SWAP_IDENTITY)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         touched = count_by_chain_day(batch)
-        known = self._clean.read(before=batch_id).where(within_chain_days(touched)).select("fingerprint")
+        known = before_batch(self._clean.read_chain_days(touched), batch_id).select("fingerprint")
         distinct = batch.distinct().withColumn("fingerprint", fingerprint(*SWAP_IDENTITY))
         self._clean.write(distinct.join(known, "fingerprint", "anti"), batch_id, sum(touched.values()))
 

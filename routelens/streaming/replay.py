@@ -1,13 +1,16 @@
-"""Playing a stored table through a streaming job, to bootstrap the job from history or to try it out."""
+"""Playing a stored table through a streaming job, to try the job out or to see what it would have reported."""
 
 from __future__ import annotations
 
 import math
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelens.files import NO_CHECKSUM_FILES
+from routelens.plans.concurrency import run_together
 from routelens.plans.scratch import scratch_folder
 from routelens.streaming.job import StreamJob
 
@@ -24,12 +27,19 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELI
     spark = rows.sparkSession
     fractions = [delivery / deliveries for delivery in range(deliveries)]
     row_count, quantiles = rows.agg(F.count("*"), F.percentile_approx(arrival, fractions)).first()
-    cuts = sorted(set((quantiles or [])[1:]))
+    spans = list(pairwise([None, *sorted(set((quantiles or [])[1:])), None]))
     rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(row_count / deliveries / spark.sparkContext.defaultParallelism))
 
-    with scratch_folder(spark, "inbox") as inbox:
-        for start, end in zip([None, *cuts], [*cuts, None], strict=True):
+    with scratch_folder(spark, "replay") as folder:
+
+        def pack(number: int, start: int | None, end: int | None) -> None:
             delivery = rows if start is None else rows.where(F.col(arrival) >= start)
             delivery = delivery if end is None else delivery.where(F.col(arrival) < end)
-            delivery.write.options(maxRecordsPerFile=rows_per_file, **NO_CHECKSUM_FILES).parquet(inbox.path, "append")
-            job.run(spark.readStream.schema(rows.schema).parquet(inbox.path))
+            writer = delivery.write.options(maxRecordsPerFile=rows_per_file, **NO_CHECKSUM_FILES)
+            writer.parquet(folder.join(f"packed/{number}"))
+
+        run_together(spark, [partial(pack, number, *span) for number, span in enumerate(spans)])
+        folder.make("inbox")
+        for number in range(len(spans)):
+            folder.move(f"packed/{number}", f"inbox/{number}")
+            job.run(spark.readStream.schema(rows.schema).parquet(folder.join("inbox/*")))

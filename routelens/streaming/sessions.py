@@ -9,7 +9,8 @@ from routelens.functions.times import MICROS_PER_SECOND
 from routelens.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from routelens.plans.scratch import materialize
 from routelens.schemas import ORDER
-from routelens.streaming.job import BatchTable, MicroBatchJob
+from routelens.streaming.job import MicroBatchJob
+from routelens.streaming.tables import BatchTable, before_batch
 
 _SESSION = [*ORDER, "session_start", "session_end", "swap_count"]
 _CHANGES = (
@@ -29,7 +30,7 @@ class OrderSessions(MicroBatchJob):
     def __init__(self, spark: SparkSession, location: str, gap: int = SESSION_GAP):
         super().__init__(spark, location)
         self.gap = gap
-        self._changes = BatchTable(self, "session_changes", _CHANGES)
+        self._changes = BatchTable(spark, self.folder.join("session_changes"), _CHANGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ORDER, "block_time")
@@ -41,7 +42,7 @@ class OrderSessions(MicroBatchJob):
             return
         # The time bound reaches the Parquet scan, which skips the files of sessions that ended long before.
         within_reach = F.col("session_end") >= F.timestamp_micros(F.lit(earliest - self.gap * MICROS_PER_SECOND))
-        earlier = self._changes.read(before=batch_id).where(within_reach)
+        earlier = before_batch(self._changes.read(), batch_id).where(within_reach)
         affected = _standing(earlier.join(arrived, list(ORDER), "semi"))
         merged = merge_spans(affected.unionByName(arrived), self.gap)
 

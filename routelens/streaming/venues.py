@@ -12,7 +12,8 @@ from routelens.operators.trends import rank_venues
 from routelens.plans.scratch import materialize
 from routelens.plans.writing import partitioned_writer, replace_partitions
 from routelens.schemas import CHAIN, VENUE
-from routelens.streaming.job import BatchTable, MicroBatchJob
+from routelens.streaming.job import MicroBatchJob
+from routelens.streaming.tables import BatchTable, before_batch
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_SLIDE = "15 minutes"
@@ -65,11 +66,13 @@ class SlidingVenueUsage(MicroBatchJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, swap_filter: SwapFilter, allowed_lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, swap_filter: SwapFilter, allowed_lateness: str | None = None
+    ):
         super().__init__(spark, location)
         self.swap_filter = swap_filter
         self.allowed_lateness = allowed_lateness
-        self._windows = BatchTable(self, "windows", _WINDOWS)
+        self._windows = BatchTable(spark, self.folder.join("windows"), _WINDOWS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         legs = swap_legs(timed_swaps(self.swap_filter.apply(stream)))
@@ -95,8 +98,8 @@ class NewVenueAlerts(MicroBatchJob):
         super().__init__(spark, location)
         self.swap_filter = swap_filter
         self.known_venues = known_venues
-        self._sightings = BatchTable(self, "sightings", _SIGHTINGS)
-        self._alerts = BatchTable(self, "alerts", f"{_SIGHTINGS}, alerted_at timestamp")
+        self._sightings = BatchTable(spark, self.folder.join("sightings"), _SIGHTINGS)
+        self._alerts = BatchTable(spark, self.folder.join("alerts"), f"{_SIGHTINGS}, alerted_at timestamp")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         legs = swap_legs(self.swap_filter.apply(stream))
@@ -106,7 +109,7 @@ class NewVenueAlerts(MicroBatchJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         unknown = materialize(batch.join(self.known_venues, list(VENUE), "anti"))
         self._sightings.write(unknown, batch_id)
-        first_seen_now = unknown.join(self._alerts.read(before=batch_id), list(VENUE), "anti")
+        first_seen_now = unknown.join(before_batch(self._alerts.read(), batch_id), list(VENUE), "anti")
         self._alerts.write(first_seen_now.withColumn("alerted_at", F.current_timestamp()), batch_id)
 
     def alerts(self) -> DataFrame:

@@ -37,7 +37,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal column names, types and rows."""
     actual, wanted = _naive(result), _naive(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert actual.schema.names == wanted.schema.names
+    assert actual.schema.types == wanted.schema.types
     assert_rows(actual, rows_of(wanted))
 
 

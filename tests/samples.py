@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from routelens.plans.parameters import parameter_table
 from routelens.schemas import DATASET_TABLES
@@ -58,6 +61,14 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return parameter_table(spark, [(*row, *[None] * (width - len(row))) for row in rows], schema)
 
 
+def write_dataset(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write a dataset folder. Tables that aren't given are empty."""
+    for name, schema in DATASET_TABLES.items():
+        rows = table(spark, name, tables.get(name, [])).toDF(*StructType.fromDDL(schema).names)
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def swaps(spark: SparkSession, rows: Iterable[Swap]) -> DataFrame:
     return table(spark, "swaps", rows)
 

@@ -10,16 +10,17 @@ from tests.samples import DAY1, DAY2, DAY3, EXCLUDED, WORKED_EXAMPLE, Swap, at,
 
 
 def test_funnel_gives_each_swap_its_first_outcome(spark):
-    rows = swaps(spark, [*WORKED_EXAMPLE, Swap(input_token=None, output_token="T0"), Swap(input_token="T0", request=None)])
+    two_faults = [Swap(input_token=None, output_token="T0"), Swap(input_token="T0", request=None)]
+    rows = swaps(spark, WORKED_EXAMPLE + two_faults)
     funnel = swap_audits.swap_filter_funnel(rows, SwapFilter(["bsc"], EXCLUDED))
-    outcomes = {"unconfigured_chain": 1, "no_request": 2, "excluded_token": 2, "null_token": 1, "no_legs": 1, "routed": 5}
-    assert_rows(funnel.groupBy("outcome").sum("swap_count"), outcomes.items())
+    dropped = {"unconfigured_chain": 1, "no_request": 2, "excluded_token": 2, "null_token": 1, "no_legs": 1}
+    assert_rows(funnel.groupBy("outcome").sum("swap_count"), [*dropped.items(), ("routed", 5)])
     assert swap_audits.swap_filter_funnel(rows, SwapFilter(["bsc"])).where("outcome LIKE '%token'").isEmpty()
 
 
 def test_quarantine_counts_per_chain_day_and_can_run_again(spark, tmp_path):
     quarantine = Quarantine(spark, tmp_path)
-    rows = swaps(spark, [Swap(), Swap(request=None), Swap(request="{"), Swap(request="{"), Swap(date=DAY2, request="[]")])
+    rows = swaps(spark, [Swap(), Swap(request=None), *[Swap(request="{")] * 2, Swap(date=DAY2, request="[]")])
     quarantine.screen(rows)
     assert quarantine.screen(rows) == {ChainDay(DAY1, "bsc"): 2, ChainDay(DAY2, "bsc"): 1}
     assert_rows(quarantine.read().select("request", "reason"), [*[("{", "invalid_json")] * 2, ("[]", "wrong_shape")])
@@ -36,7 +37,8 @@ def test_exclusion_impact_tells_exact_from_near_matches(spark):
 
 def test_weight_splits(spark):
     hops = [[("A", 60), ("B", 39.5)], [("A", 99)], [("A", 2**31 - 1)] * 2, [("A", 100), ("B", None)], [(None, 100)], []]
-    assert_rows(swap_audits.weight_split_audit(swaps(spark, [Swap(request=route(hops))] * 2)), [("bsc", DAY1, 8, 2, 2, 2, 2)])
+    audit = swap_audits.weight_split_audit(swaps(spark, [Swap(request=route(hops))] * 2))
+    assert_rows(audit, [("bsc", DAY1, 8, 2, 2, 2, 2)])
 
 
 def test_schema_drift_names_every_json_type(spark):
@@ -61,7 +63,8 @@ def test_schema_drift_names_every_json_type(spark):
 def test_availability_counts_only_data_files_and_warns_about_empty_days(spark, caplog):
     data = ["hour=5/a.parquet", "hour=05/b.parquet", "hour=23/c.parquet"]
     other = ["d.parquet", "hour=123/e.parquet", "hour=1/f.parquet.tmp", "hour=1/x/g.parquet", "hour=1/h.PARQUET"]
-    paths = [f"chain=bsc/date=2024-01-01/{name}" for name in data + other] + ["chain=bsc/date=2024-02-31/hour=1/i.parquet"]
+    paths = [f"chain=bsc/date=2024-01-01/{name}" for name in data + other]
+    paths.append("chain=bsc/date=2024-02-31/hour=1/i.parquet")
     listing = table(spark, "source_files", [(number, path, 10) for number, path in enumerate(paths)])
     assert_rows(
         check_source(listing, chain_days(["bsc"], [DAY1, DAY2])),
@@ -72,7 +75,8 @@ def test_availability_counts_only_data_files_and_warns_about_empty_days(spark, c
 
 def test_reload_plan_goes_by_the_last_successful_load(spark):
     chains = ["current", "late", "empty", "failed"]
-    files = [(number, f"chain={chain}/date={DAY1}/hour=0/a.parquet", 1, at("09:00")) for number, chain in enumerate(chains)]
+    paths = [f"chain={chain}/date={DAY1}/hour=0/a.parquet" for chain in chains]
+    files = [(number, path, 1, at("09:00")) for number, path in enumerate(paths)]
     log = [
         (1, "current", DAY1, at("09:00"), None, "success", 5),
         (2, "current", DAY1, at("08:00"), None, "failed", 0),
@@ -103,7 +107,8 @@ def test_gaps_cross_midnight_and_reach_both_ends(spark):
 
 
 def test_late_and_misfiled_swaps(spark):
-    listing = table(spark, "source_files", [(1, "", 0, at("2024-01-02 09:00")), (2, "", 0, at("2024-01-02 09:00:00.001"))])
+    just_in_time, just_late = at("2024-01-02 09:00"), at("2024-01-02 09:00:00.001")
+    listing = table(spark, "source_files", [(1, "", 0, just_in_time), (2, "", 0, just_late)])
     rows = [
         Swap(block_time="2024-01-01 00:59:59.999999"),
         Swap(block_time="2024-01-01 01:00:00", file_id=2),

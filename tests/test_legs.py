@@ -102,7 +102,11 @@ def test_long_routes_are_read_whole(spark):
 
 @pytest.mark.parametrize(
     ("swap_filter", "kept"),
-    [(SwapFilter(["bsc", "bsc"], ["T0"]), [0, 1]), (SwapFilter(["bsc"]), [0, 1, 2, 3, 4]), (SwapFilter([], ["T0"]), [])],
+    [
+        (SwapFilter(["bsc", "bsc"], ["T0"]), [0, 1]),
+        (SwapFilter(["bsc"]), [0, 1, 2, 3, 4]),
+        (SwapFilter([], ["T0"]), []),
+    ],
 )
 def test_filter(spark, swap_filter, kept):
     rows = [
@@ -128,7 +132,8 @@ def _holding(key, element):
 
 
 _ENTRY = _mostly(st.fixed_dictionaries({"dex": st.none() | st.text(max_size=3)}))
-_DOCUMENT = st.fixed_dictionaries({"swapInfo": _holding("routePlans", _holding("subRouters", _holding("dexes", _ENTRY)))})
+_SWAP_INFO = _holding("routePlans", _holding("subRouters", _holding("dexes", _ENTRY)))
+_DOCUMENT = st.fixed_dictionaries({"swapInfo": _SWAP_INFO})
 
 
 def _walk(value, path):
@@ -151,8 +156,9 @@ def test_generated_documents_match_a_plain_walk(spark, documents):
     expected = []
     for number, document in enumerate(documents):
         try:
-            expected += [(number, venue) for venue in _walk(document["swapInfo"], ["routePlans", "subRouters", "dexes"])]
+            venues = _walk(document["swapInfo"], ["routePlans", "subRouters", "dexes"])
         except TypeError:
             continue
+        expected += [(number, venue) for venue in venues]
     rows = [Swap(request=json.dumps(document), file_id=number) for number, document in enumerate(documents)]
     assert_rows(swap_legs(swaps(spark, rows)).select("file_id", "dex_name"), expected)

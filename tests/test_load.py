@@ -103,7 +103,8 @@ def test_unreadable_file_fails_only_its_chain_day(loader, tmp_path):
     assert "broken.parquet" in failure.error_message
     assert not loader.store.initialized
     assert_rows(totals(loader.store), [("bsc", "A", 1, 100, 1, DAY2), ("eth", "A", 1, 100, 1, DAY1)])
-    assert [row[3:] for row in rows_of(log(loader.store))] == [("failed", 0), ("success", 2), ("success", 2), ("success", 0)]
+    outcomes = [row[3:] for row in rows_of(log(loader.store))]
+    assert outcomes == [("failed", 0), ("success", 2), ("success", 2), ("success", 0)]
 
 
 def test_unreachable_source_is_logged_as_failed(spark, loader, tmp_path):

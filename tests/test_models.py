@@ -21,7 +21,8 @@ def test_forecast_beats_the_baseline_on_a_held_out_week(spark, dataset):
     forecasts = estimates.venue_usage_forecast(spark, dataset)
     known_part = """
         SELECT chain_id, dex_name, date, coalesce(usage_count, 0) AS actual, baseline
-        FROM (SELECT chain_id, dex_name, DATE '2025-02-24' + unnest(range(7))::INT AS date, sum(usage_count) / days AS baseline
+        FROM (SELECT chain_id, dex_name, DATE '2025-02-24' + unnest(range(7))::INT AS date,
+                     sum(usage_count) / days AS baseline
               FROM (SELECT *, count(DISTINCT date) OVER (PARTITION BY chain_id) AS days
                     FROM stored_daily WHERE date <= '2025-02-23')
               GROUP BY chain_id, dex_name, days)
@@ -29,7 +30,7 @@ def test_forecast_beats_the_baseline_on_a_held_out_week(spark, dataset):
     assert_same_table(forecasts.drop("forecast"), run_sql(known_part, dataset))
     error = forecast.held_out_error(forecasts)
     assert error.model < 0.8 * error.baseline
-    assert forecasts.where("NOT forecast <=> forecast OR forecast IS NULL OR isnan(forecast) OR forecast < 0").isEmpty()
+    assert forecasts.where("forecast IS NULL OR isnan(forecast) OR forecast < 0").isEmpty()
 
 
 def test_forecast_learns_weekends_and_retirement_without_seeing_later_days(spark):
@@ -121,7 +122,8 @@ def test_planted_test_traffic_is_flagged_and_normal_traffic_is_not(spark):
     rows += [*rows[:150], trade(None), trade("", input_token=None), *(trade("bot") for _ in range(700))]
     rows += [trade(f"loop {number}", input_token="loop", output_token="loop") for number in range(20)]
     rows += [trade(f"faucet {number}", input_token="faucet") for number in range(30)]
-    rows += [trade(f"dead {number}", request="{}", **{side: "dead"}) for number, side in enumerate(Swap._fields[4:6] * 6)]
+    rows += [trade(f"sale {number}", input_token="dead", request="{}") for number in range(6)]
+    rows += [trade(f"purchase {number}", output_token="dead", request="{}") for number in range(6)]
     scores = score_traffic(swaps(spark, rows), SwapFilter(["bsc"], ["dead"]))
     assert_rows(
         scores.where("is_candidate").select("subject_type", "subject", "signal", "already_excluded"),

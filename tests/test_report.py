@@ -22,7 +22,8 @@ def loader(spark, tmp_path):
 def test_report_replaces_the_last_one_and_leaves_the_store_alone(spark, loader, tmp_path):
     report = Report(spark, tmp_path / "report")
     assert deploy(loader, report, DAY3).report_error is None
-    assert_rows(report.headlines().where("selection = 'all'"), [("bsc", "all", 8, 5, 3, "A", 5), ("eth", "all", 1, 1, 1, "A", 1)])
+    overall = report.headlines().where("selection = 'all'")
+    assert_rows(overall, [("bsc", "all", 8, 5, 3, "A", 5), ("eth", "all", 1, 1, 1, "A", 1)])
 
     (tmp_path / "report/index.html").write_text("a front end's own file")
     store_files = set(tmp_path.glob("store/**/*"))
@@ -80,7 +81,8 @@ def test_ties_at_the_cut_go_to_the_lower_code_point(spark):
 
 
 @pytest.mark.parametrize(
-    ("date", "buckets"), [(DAY2, ["2024-01-02", "all"]), (None, ["2024-01-01 07:00", "2024-01-01", "2024-01-02", "all"])]
+    ("date", "buckets"),
+    [(DAY2, ["2024-01-02", "all"]), (None, ["2024-01-01 07:00", "2024-01-01", "2024-01-02", "all"])],
 )
 def test_slice_takes_one_date_or_all(spark, date, buckets):
     hourly = table(spark, "stored_hourly", [("bsc", DAY1, 7, "A", 1, 1, 1), ("eth", DAY2, 7, "A", 1, 1, 1)])

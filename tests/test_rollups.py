@@ -64,7 +64,11 @@ def test_one_pass_gives_both_grains(legs):
 def test_true_orders(legs):
     assert_rows(
         rollups.true_order_kpis(legs).where("chain_id = 'bsc'"),
-        [("bsc", "2024-01-01", 7, 2, 4, 2, 2.0), ("bsc", "2024-01-02", 1, 1, 1, 0, 1.0), ("bsc", "all", 8, 2, 5, 2, 2.5)],
+        [
+            ("bsc", "2024-01-01", 7, 2, 4, 2, 2.0),
+            ("bsc", "2024-01-02", 1, 1, 1, 0, 1.0),
+            ("bsc", "all", 8, 2, 5, 2, 2.5),
+        ],
     )
 
 
@@ -104,7 +108,8 @@ def test_only_exact_copies_are_deduplicated(spark):
 
 def test_fingerprints_keep_similar_rows_apart(spark):
     rows = [(None, None), ("", None), (None, ""), ("", ""), ("a:", "b"), ("a", ":b"), ("a:b", None), (None, "a:b")]
-    assert parameter_table(spark, rows, "a string, b string").select(fingerprint("a", "b")).distinct().count() == len(rows)
+    fingerprints = parameter_table(spark, rows, "a string, b string").select(fingerprint("a", "b"))
+    assert fingerprints.distinct().count() == len(rows)
 
 
 def test_merge_stamps_only_the_rows_it_changes(spark):

@@ -41,13 +41,14 @@ def test_pair_leaders_share_out_all_legs_of_the_pair(spark):
 
 def test_reroutes_of_a_busy_order_match_a_plain_scan(spark):
     chance = random.Random(1)
-    tries = [(f"2024-01-01 0{chance.randrange(3)}:{chance.randrange(60):02}:00", chance.choice("AAAB")) for _ in range(200)]
+    times = [f"2024-01-01 0{chance.randrange(3)}:{chance.randrange(60):02}:00" for _ in range(200)]
+    tries = [(time, chance.choice("AAAB")) for time in times]
     attempts = defaultdict(set)
     for time, venue in tries:
         attempts[time].add(venue)
     changes = sum(attempts[before] != attempts[after] for before, after in pairwise(sorted(attempts)))
     rows = [Swap(block_time=time, request=via(venue)) for time, venue in tries]
-    rows += [Swap(block_time="pending", request=via("Z")), Swap(order_id="once"), Swap(order_id="once"), Swap(order_id=None)]
+    rows += [Swap(block_time="pending", request=via("Z")), *[Swap(order_id="once")] * 2, Swap(order_id=None)]
     assert_rows(
         routing.order_reroutes(swaps(spark, rows)),
         [("bsc", "o1", len(attempts), changes, 2, at(min(attempts)), at(max(attempts)))],
@@ -60,7 +61,10 @@ def test_frequent_sets_match_counting_all_subsets(spark):
     baskets += [("eth", list("ABCDEF"))] * 4 + [("eth", list("XY"))] * 3
     sizes = Counter(chain for chain, _ in baskets)
     counts = Counter(
-        (chain, subset) for chain, venues in baskets for size in range(2, 7) for subset in combinations(sorted(set(venues)), size)
+        (chain, subset)
+        for chain, venues in baskets
+        for size in range(2, 7)
+        for subset in combinations(sorted(set(venues)), size)
     )
     expected = [
         (chain, ",".join(f'"{venue}"' for venue in subset), len(subset), count, count / sizes[chain])

@@ -21,7 +21,7 @@ def exact_legs(dataset):
 
 @pytest.fixture(scope="module")
 def many_orders(spark):
-    """Far more orders than a sketch holds: A has the first 200,000 and B the last 200,000 of 300,000, on two days each."""
+    """Far more orders than a sketch holds: of 300,000, A has the first two thirds and B the last, in two weeks."""
     return spark.sql(
         """SELECT 'bsc' AS chain_id, date_add(DATE '2024-01-01', int(id % 5) + 7 * week) AS date, dex_name,
                   concat('order ', id) AS order_id
@@ -83,7 +83,8 @@ def test_delay_quantiles(spark, dataset):
         slack = 1 + len(delays) / sketches.QUANTILE_ACCURACY
         for estimate, fraction in zip(row[4:], (0.5, 0.9, 0.99), strict=True):
             assert estimate in delays
-            assert bisect_left(delays, estimate) + 1 - slack <= fraction * len(delays) <= bisect_right(delays, estimate) + slack
+            first_rank, last_rank = bisect_left(delays, estimate) + 1, bisect_right(delays, estimate)
+            assert first_rank - slack <= fraction * len(delays) <= last_rank + slack
 
 
 def test_heavy_pairs(spark, dataset):

@@ -17,7 +17,7 @@ from routelens.sources.swap_tree import JsonTree, ParquetTree, union_sources
 from tests.comparing import assert_rows, assert_same_table
 from tests.samples import DAY1, DAY2, DAY3, WORKED_EXAMPLE, Swap, at, swaps, table, via
 
-ODD_NAMES = ["", " ", " padded ", 'a "b" c', '"', '""', "a,b", "back\\slash\\", "a\nb", "a\r\nb", "a\rb", "#x", "null", "霧🪶"]
+ODD_NAMES = ["", " ", " a ", 'a "b" c', '"', '""', "a,b", "a\\b\\", "a\nb", "a\r\nb", "a\rb", "#x", "null", "霧🪶"]
 
 
 @pytest.fixture
@@ -126,7 +126,8 @@ def test_json_loses_nothing_and_spells_out_nulls(spark, odd_daily, tmp_path):
     exports.write_json_records(odd_daily, f"{tmp_path}/json")
     read_back = exports.read_json_records(spark, f"{tmp_path}/json", odd_daily.schema)
     assert_same_table(read_back.drop(*exports.FILE_STRETCH), odd_daily)
-    records = [json.loads(line) for path in sorted(tmp_path.glob("json/*.json")) for line in path.read_bytes().splitlines()]
+    files = sorted(tmp_path.glob("json/*.json"))
+    records = [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
     assert [(record["date"], record["created_at"]) for record in records[:2]] == [
         ("2024-01-01", None),
         ("2024-01-01", "2024-01-01T10:00:00.000123Z"),

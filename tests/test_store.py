@@ -19,7 +19,8 @@ def test_new_tables_are_empty_and_have_their_schema(store):
 
 
 def test_health_check_reports_missing_tables_and_creates_nothing(spark, tmp_path):
-    assert_rows(Store(spark, tmp_path / "absent").row_counts(), [(definition.name, False, None) for definition in TABLES])
+    absent = Store(spark, tmp_path / "absent")
+    assert_rows(absent.row_counts(), [(definition.name, False, None) for definition in TABLES])
     assert not (tmp_path / "absent").exists()
     partial = Store(spark, tmp_path / "partial").create(ROLLUPS)
     assert_rows(partial.row_counts().where("NOT present"), [("log", False, None)])
@@ -45,7 +46,8 @@ def test_second_start_changes_nothing(spark, store):
     ],
 )
 def test_invalid_rows_keep_every_table_from_being_written(spark, store, rows):
-    history = {TOTALS: table(spark, "stored_totals", [("bsc", "A", 1, 1, 1)]), DAILY: table(spark, "stored_daily", rows)}
+    valid = table(spark, "stored_totals", [("bsc", "A", 1, 1, 1)])
+    history = {TOTALS: valid, DAILY: table(spark, "stored_daily", rows)}
     with pytest.raises(ConstraintError):
         store.import_history(history)
     assert store.row_counts().where("row_count > 0").isEmpty()

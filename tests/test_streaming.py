@@ -72,7 +72,8 @@ def test_running_totals_add_a_replayed_batch_once(spark, tmp_path, deliver):
     job = RunningTotals(spark, tmp_path / "job", FILTER, opening)
     deliver(job, swaps(spark, [Swap(date=DAY2, request=via("B", "B"))]))
     deliver(job, swaps(spark, [Swap(request=route([[("A", None), ("B", 1)]]))]), crash=True)
-    assert_rows(job.leaderboard(), [("bsc", "B", 3, 201, DAY1, 1), ("bsc", "A", 2, 5, DAY1, 2), ("sol", "S", 9, 9, DAY2, 1)])
+    expected = [("bsc", "B", 3, 201, DAY1, 1), ("bsc", "A", 2, 5, DAY1, 2), ("sol", "S", 9, 9, DAY2, 1)]
+    assert_rows(job.leaderboard(), expected)
 
 
 def test_late_swaps_update_old_windows(spark, tmp_path, deliver):
@@ -122,7 +123,8 @@ def test_sessions_do_not_depend_on_arrival_order(spark, tmp_path):
         times = sorted(at(f"{chance.randrange(24):02}:{chance.randrange(0, 60, 5):02}") for _ in range(60))
         rows += [Swap(order_id=order, block_time=str(time), file_id=chance.randrange(100)) for time in times]
         cuts = [index for index, (a, b) in enumerate(pairwise(times), 1) if (b - a).total_seconds() > 1800]
-        expected += [("bsc", order, times[start], times[end - 1], end - start) for start, end in pairwise([0, *cuts, 60])]
+        for start, end in pairwise([0, *cuts, len(times)]):
+            expected.append(("bsc", order, times[start], times[end - 1], end - start))
     job = OrderSessions(spark, tmp_path / "job")
     replay(job, swaps(spark, rows), "file_id", deliveries=4)
     assert_rows(job.sessions(), expected)
@@ -130,7 +132,8 @@ def test_sessions_do_not_depend_on_arrival_order(spark, tmp_path):
 
 def test_landing_writes_each_line_once_and_hides_uncommitted_files(spark, tmp_path, deliver):
     def lines(first_id, *texts):
-        return table(spark, "swap_feed", [(number, "bsc", DAY1, 4, text) for number, text in enumerate(texts, first_id)])
+        rows = [(number, "bsc", DAY1, 4, text) for number, text in enumerate(texts, first_id)]
+        return table(spark, "swap_feed", rows)
 
     job = FeedLanding(spark, tmp_path / "job")
     deliver(job, lines(1, '{"orderId":"o1","request":{}}', ""))

@@ -12,9 +12,9 @@ def day(number: int) -> dt.date:
 
 
 def test_trailing_spans_count_calendar_days(spark):
-    trend = trends.rolling_share_trend(daily_rows(spark, {"A": [1, None, 2, 4], "B": [None, 3], "C": [None] * 9 + [0]}), [3])
+    daily = daily_rows(spark, {"A": [1, None, 2, 4], "B": [None, 3], "C": [None] * 9 + [0]})
     assert_rows(
-        trend.drop("chain_id"),
+        trends.rolling_share_trend(daily, [3]).drop("chain_id"),
         [
             (day(1), "A", 1, 100.0),
             (day(2), "B", 3, 75.0),
