@@ -10,6 +10,7 @@ import datetime as dt
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame
 
 from routelens.days import ChainDay, chain_days, days_before, days_between, days_by_chain, utc_now
 from routelens.operators.legs import SwapFilter, swap_legs
-from routelens.operators.rollups import hourly_and_daily_usage, with_percentage
+from routelens.operators.rollups import hourly_and_daily_usage
 from routelens.operators.source_audits import reload_plan
 from routelens.plans.columns import union_by_name
+from routelens.plans.concurrency import run_together
 from routelens.plans.parameters import count_by_chain_day
 from routelens.plans.scratch import materialize, scratch_scope
-from routelens.schemas import CHAIN_DAY
 from routelens.sources.swap_tree import SwapTree
 from routelens.store import DAILY, HOURLY, LOG, Attempt, Store
 
@@ -136,9 +137,9 @@ class Loader:
 
 def write_rollups(store: Store, usage: DataFrame) -> dict[ChainDay, int]:
     """Replace the chain-days of a materialized `hourly_and_daily_usage` and return their numbers of records."""
-    daily = with_percentage(usage.where("hour IS NULL"), CHAIN_DAY)
-    store.write({HOURLY: usage.where("hour IS NOT NULL"), DAILY: daily})
-    return count_by_chain_day(usage)
+    write = partial(store.write, {HOURLY: usage.where("hour IS NOT NULL"), DAILY: usage.where("hour IS NULL")})
+    _, records = run_together(store.spark, [write, partial(count_by_chain_day, usage)])
+    return records
 
 
 def log_attempts(

@@ -1,7 +1,8 @@
 """All-time totals per chain and venue.
 
 Totals add up daily rows, so their `unique_orders` counts an order once for every day on which it was
-routed. `rollups.period_usage` and `sketches.orders_per_period` count it once.
+routed. `rollups.period_usage` and `sketches.orders_per_period` count it once. Percentages are left to
+the store, which recomputes them for all of a chain's venues whenever it writes the chain.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def rebuild_totals(daily: DataFrame) -> DataFrame:
 
 
 def merge_totals(totals: DataFrame, daily: DataFrame) -> DataFrame:
-    """Upsert daily rows that the totals don't count yet, and refresh every venue's percentage.
+    """Upsert daily rows that the totals don't count yet.
 
     `action` says whether a row was 'updated', 'inserted' or 'kept'. Only the first two take on the daily
     rows' `created_at` as their `last_updated`. Batches can be merged in any order or all at once.
@@ -46,10 +47,9 @@ def _daily_contributions(daily: DataFrame) -> DataFrame:
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    totals = contributions.groupBy(*VENUE).agg(
+    return contributions.groupBy(*VENUE).agg(
         *summed_measures(),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("coalesce(max(last_updated) FILTER (WHERE is_new), max(last_updated)) AS last_updated"),
         F.expr("CASE WHEN every(is_new) THEN 'inserted' WHEN any(is_new) THEN 'updated' ELSE 'kept' END AS action"),
     )
-    return with_percentage(totals, CHAIN)

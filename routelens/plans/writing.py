@@ -28,3 +28,8 @@ def partitioned_writer(rows: DataFrame, folders: Sequence[str], row_count: int |
 def replace_partitions(writer: DataFrameWriter, path: str) -> None:
     """Write Parquet, replacing only the folders that get new rows, and only after all tasks have succeeded."""
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def append_rows(rows: DataFrame, path: str, row_count: int) -> None:
+    """Add rows to an unpartitioned Parquet table in as few files as their number allows."""
+    rows.coalesce(1 + row_count // SMALL_WRITE_ROWS).write.options(**NO_CHECKSUM_FILES).parquet(path, "append")

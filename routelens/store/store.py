@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from routelens.days import ChainDay, utc_now
 from routelens.files import Folder
-from routelens.operators.rollups import with_percentage
 from routelens.operators.totals import merge_totals, rebuild_totals
 from routelens.plans.columns import union_by_name
 from routelens.plans.concurrency import run_together
-from routelens.plans.parameters import CHAIN_DAY_SCHEMA, chain_day_table, count_by_chain_day, parameter_table
-from routelens.plans.scratch import materialize
-from routelens.plans.writing import partitioned_writer, replace_partitions
+from routelens.plans.parameters import CHAIN_DAY_SCHEMA, chain_day_table, collect_parameters, parameter_table
+from routelens.plans.scratch import materialize_and_count
+from routelens.plans.writing import append_rows, partitioned_writer, replace_partitions
 from routelens.sources.partitions import read_chain_days
 from routelens.store.tables import DAILY, LOG, TABLES, TOTALS, Table
 
@@ -101,7 +100,7 @@ class Store:
         return union_by_name(map(describe, TABLES))
 
     def import_history(self, history: Mapping[Table, DataFrame]) -> None:
-        """Fill empty tables with the rows of earlier loads, adding percentages. Filled tables are skipped.
+        """Fill empty tables with the rows of earlier loads. Filled tables are skipped.
 
         Nothing is written unless all rows are valid. Imported totals become the opening balance: later
         loads add to them, and replacing an imported day subtracts nothing, because it is unknown whether
@@ -114,19 +113,14 @@ class Store:
                 pending[table] = rows
             else:
                 logger.warning("The %s table has rows already; its history is not imported again", table.name)
-        row_counts = self._validate(pending)
-        writes = []
-        for table, rows in pending.items():
-            completed = with_percentage(rows, table.partitions) if "percentage" in table.columns else rows
-            write = self._write_opening_totals if table is TOTALS else partial(self._write, table)
-            writes.append(partial(write, completed, row_counts[table]))
-        run_together(self.spark, writes)
+        counts = self._validate(pending)
+        run_together(self.spark, [partial(self._import, table, pending[table], counts[table]) for table in counts])
 
     def write(self, rows_by_table: Mapping[Table, DataFrame]) -> None:
         """Validate all rows, then replace the partitions that they fall in. The log is appended to.
 
         A chain-day without new rows keeps its stored ones, so a source outage can't erase history.
-        The rows are read twice; materialize them if they are costly.
+        The rows are read several times; materialize them if they are costly.
         """
         counts = self._validate(rows_by_table)
         run_together(self.spark, [partial(self._write, table, rows_by_table[table], counts[table]) for table in counts])
@@ -143,19 +137,21 @@ class Store:
             totals = merge_totals(opening.where(affected), daily.where(affected))
         else:
             totals = rebuild_totals(self.read(DAILY).where(affected))
-        self.write({TOTALS: materialize(totals)})
+        self._write(TOTALS, *materialize_and_count(totals))
 
     def rebuild_totals(self) -> None:
         """Replace the whole totals table by the sums of the daily table, which it follows from then on."""
-        totals = materialize(TOTALS.conform(rebuild_totals(self.read(DAILY))))
-        writer = partitioned_writer(totals, TOTALS.partitions, TOTALS.validate(totals))
+        self.require([TOTALS])
+        totals, row_count = materialize_and_count(rebuild_totals(self.read(DAILY)))
+        writer = partitioned_writer(TOTALS.conform(totals), TOTALS.partitions, row_count)
         self.folder.write_text(_REBUILT_MARKER, utc_now().isoformat())
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder.join(TOTALS.name))
         self._refresh_view(TOTALS)
 
     def last_run_id(self) -> int:
         """The highest run id in the log, or 0."""
-        return self.read(LOG).agg(F.max("run_id")).first()[0] or 0
+        latest = self.read(LOG).select("run_id").orderBy(F.desc("run_id")).first()
+        return latest["run_id"] if latest else 0
 
     def append_log(self, attempts: Sequence[Attempt]) -> None:
         """Append the attempts in the given order, under run ids that continue from the highest so far."""
@@ -183,13 +179,15 @@ class Store:
             writer = partitioned_writer(table.conform(rows), table.partitions, row_count)
             replace_partitions(writer, self.folder.join(table.name))
         else:
-            self._append(table.conform(rows), table.name)
+            append_rows(table.conform(rows), self.folder.join(table.name), row_count)
         self._refresh_view(table)
 
-    def _write_opening_totals(self, totals: DataFrame, row_count: int) -> None:
-        """Write the opening balance first: a totals table without it would be lost at the next load."""
-        TOTALS.conform(totals).write.mode("overwrite").parquet(self.folder.join(_OPENING_TOTALS))
-        self._write(TOTALS, self._read_folder(_OPENING_TOTALS, TOTALS.schema), row_count)
+    def _import(self, table: Table, rows: DataFrame, row_count: int) -> None:
+        if table is TOTALS:
+            # The opening balance comes first: without it, the next load would lose the imported totals.
+            table.conform(rows).write.mode("overwrite").parquet(self.folder.join(_OPENING_TOTALS))
+            rows = self._read_folder(_OPENING_TOTALS, table.schema)
+        self._write(table, rows, row_count)
 
     def _has_opening_balance(self) -> bool:
         return self.folder.exists(_OPENING_TOTALS) and not self.folder.exists(_REBUILT_MARKER)
@@ -198,14 +196,12 @@ class Store:
         """Note that the chain-days count toward the totals, and return all that do."""
         noted = set()
         if self.folder.exists(_DAYS_SINCE_OPENING):
-            noted.update(count_by_chain_day(self._read_folder(_DAYS_SINCE_OPENING, CHAIN_DAY_SCHEMA)))
+            rows = collect_parameters(self._read_folder(_DAYS_SINCE_OPENING, CHAIN_DAY_SCHEMA), "chain-days")
+            noted = {ChainDay(*row) for row in rows}
         if new := set(loaded) - noted:
-            self._append(chain_day_table(self.spark, new), _DAYS_SINCE_OPENING)
+            append_rows(chain_day_table(self.spark, new), self.folder.join(_DAYS_SINCE_OPENING), len(new))
         return noted | new
 
-    def _append(self, rows: DataFrame, relative: str) -> None:
-        rows.hint("rebalance").write.mode("append").parquet(self.folder.join(relative))
-
     def _read_folder(self, relative: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.folder.join(relative))
 

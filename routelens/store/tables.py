@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelens.operators.rollups import with_percentage
 from routelens.schemas import CHAIN, CHAIN_DAY, MEASURES, VENUE, VENUE_DAY, VENUE_HOUR
 
 
@@ -32,7 +33,13 @@ class Table:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in order and type. An audit stamp that isn't supplied is the write time."""
+        """Whole partitions' rows with the table's columns, in order and type.
+
+        A percentage is always recomputed, as the row's part of its partition. An audit stamp that isn't
+        supplied is the write time.
+        """
+        if "percentage" in self.columns:
+            rows = with_percentage(rows, self.partitions)
         if self.stamp not in rows.columns:
             rows = rows.withColumn(self.stamp, F.current_timestamp())
         return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()))

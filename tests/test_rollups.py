@@ -117,7 +117,7 @@ def test_merge_stamps_only_the_rows_it_changes(spark):
     stored = table(spark, "stored_totals", [("bsc", "A", 5, 50, 2, DAY2, old), ("bsc", "B", 2, 20, 1, None, old)])
     batch = table(spark, "stored_daily", [("bsc", DAY1, "A", 1, 10, 1, new), ("bsc", DAY3, "C", 2, 0, 0, new)])
     assert_rows(
-        merge_totals(stored, batch),
+        rollups.with_percentage(merge_totals(stored, batch), ["chain_id"]),
         [
             ("bsc", "A", 6, 60, 3, DAY1, new, "updated", 60.0),
             ("bsc", "B", 2, 20, 1, None, old, "kept", 20.0),
