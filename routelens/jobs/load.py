@@ -33,6 +33,7 @@ INITIAL_DAYS = 7
 MODES = ("init", "daily")
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_CANCELLED = "[SPARK_JOB_CANCELLED]"
 
 
 @dataclass(frozen=True)
@@ -124,6 +125,8 @@ class Loader:
             swaps = SwapFilter(list(days), self.excluded_tokens).apply(self.source.read_chain_days(wanted))
             return [materialize(hourly_and_daily_usage(swap_legs(swaps)))]
         except _SPARK_ERRORS as error:
+            if _CANCELLED in _summary(error):
+                raise
             if len(wanted) == 1:
                 errors[wanted[0]] = _summary(error)
                 logger.error("Can't load %s on %s: %s", wanted[0].chain_id, wanted[0].date, errors[wanted[0]])

@@ -6,13 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These can only be chosen when a session starts.
+# For sessions that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Keep streaming state on disk, as it grows with every window that stays open for late swaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For every session that runs the library.
 SQL_SETTINGS = {
     # Of repeated JSON keys the last one counts. Spark's variant reader would otherwise reject the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -26,7 +33,7 @@ SQL_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a UTC session. Master, memory and shuffle width are left to `settings` or spark-submit."""
-    chosen = {**STARTUP_SETTINGS, "spark.sql.session.timeZone": "UTC", **(settings or {})}
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
     return configure(SparkSession.builder.appName("routelens").config(map=chosen).getOrCreate())
 
 

@@ -123,8 +123,11 @@ class SwapTree(ABC):
         return self._to_swaps(stored.where(reduce(or_, conditions, F.lit(False))))
 
     def _declare(self, reader: Reader) -> Reader:
-        options = {"basePath": self.root.path, "pathGlobFilter": self.file_pattern, **self.file_options}
-        return reader.format(self.file_format).schema(f"{self.file_schema}, {FOLDER_KEYS}").options(**options)
+        """An unreadable file is always an error, so that a partly read day can't be logged as a success."""
+        declared = reader.format(self.file_format).schema(f"{self.file_schema}, {FOLDER_KEYS}")
+        return declared.options(
+            basePath=self.root.path, pathGlobFilter=self.file_pattern, ignoreCorruptFiles=False, **self.file_options
+        )
 
     def _paths(self, selection: Selection) -> list[str]:
         """Globs for the selected day folders, or for their hour folders where stray files lie beside those."""

@@ -18,7 +18,10 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """One table: its columns with their types, its constraints and the folders it is partitioned into."""
+    """One table: its columns with their types, its constraints and the folders it is partitioned into.
+
+    `name` is its folder in the store, and `sql_name` the name that users' SQL knows it by.
+    """
 
     name: str
     sql_name: str

@@ -4,6 +4,7 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkRuntimeError
 
 from routelens.days import chain_days
 from routelens.jobs.load import Loader
@@ -97,7 +98,21 @@ def test_rerun_without_legs_keeps_the_stored_rows(loader):
     assert loader.store.read(HOURLY).count() == 7
 
 
-def test_unreadable_file_fails_only_its_chain_day(loader, tmp_path):
+def test_cancelled_load_is_not_tried_again_chain_by_chain(loader, monkeypatch):
+    tries = []
+
+    def cancel(_tree, wanted):
+        tries.append(wanted)
+        raise PySparkRuntimeError("[SPARK_JOB_CANCELLED] Job 1 cancelled")
+
+    monkeypatch.setattr(ParquetTree, "read_chain_days", cancel)
+    with pytest.raises(PySparkRuntimeError):
+        loader.run_daily(DAY2)
+    assert len(tries) == 1
+
+
+def test_unreadable_file_fails_only_its_chain_day(loader, settings, tmp_path):
+    settings({"spark.sql.files.ignoreCorruptFiles": "true"})
     (tmp_path / "source/chain=bsc/date=2024-01-01/hour=0/broken.parquet").write_text("not Parquet")
     [failure] = loader.start(DAY3, days=2).failures
     assert "broken.parquet" in failure.error_message
