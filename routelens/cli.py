@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import inspect
 import logging
 import shlex
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routelens.days import chain_days, days_before, utc_now
+from routelens.functions.times import ALL_TIME
 from routelens.jobs.deploy import deploy
 from routelens.jobs.load import INITIAL_DAYS, MODES, Loader, LoadResult
 from routelens.jobs.preflight import check_source
@@ -19,10 +19,11 @@ from routelens.jobs.quarantine import Quarantine
 from routelens.jobs.report import EmptyStoreError, Report
 from routelens.operators.legs import SwapFilter
 from routelens.operators.store_audits import load_status
-from routelens.queries.catalog import all_queries
+from routelens.queries.catalog import all_queries, defaults_of
 from routelens.queries.inputs import history
+from routelens.queries.live import LiveDataset
 from routelens.session import build_session
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import FolderDataset
 from routelens.sources.exports import write_csv, write_json_records
 from routelens.sources.swap_tree import JsonTree, ParquetTree, SwapTree
 from routelens.store import TABLES, Store
@@ -52,7 +53,7 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Create the store's tables if they are absent, optionally with earlier history."""
     store = Store(spark, options.store).create()
     if options.history:
-        store.import_history(history(Dataset(spark, options.history), TABLES))
+        store.import_history(history(FolderDataset(spark, options.history), TABLES))
     _show(store.row_counts())
     return True
 
@@ -128,8 +129,34 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run a ready-made query over a dataset folder."""
-    return _output(all_queries()[options.name](spark, options.folder), options)
+    """Run a ready-made query over the store and the source's last days, or over a dataset folder."""
+    query = all_queries()[options.name]
+    if options.folder:
+        dataset, implied = options.folder, {}
+    elif options.store and options.source and options.chains:
+        dataset = LiveDataset(_loader(spark, options), days_before(options.as_of, options.days))
+        implied = {name: getattr(options, name) for name in ("as_of", "days") if name in defaults_of(query)}
+    else:
+        raise ValueError("a query needs either --folder, or --store, --source and --chains")
+    chosen = dict(_parse_argument(assignment, defaults_of(query)) for assignment in options.set)
+    return _output(query(spark, dataset, **{**implied, **chosen}), options)
+
+
+def _parse_argument(assignment: str, defaults: Mapping[str, object]) -> tuple[str, object]:
+    """NAME=VALUE as a query's keyword argument, of the same type as its default."""
+    name, _, text = assignment.partition("=")
+    if name not in defaults:
+        raise ValueError(f"the query has no argument {name!r}, only these: {', '.join(defaults) or 'none'}")
+    if name == "date" or isinstance(defaults[name], dt.date):
+        return name, None if text == ALL_TIME else dt.date.fromisoformat(text)
+    return name, {int: int, tuple: _comma_list}.get(type(defaults[name]), str)(text)
+
+
+def _describe_queries() -> str:
+    lines = []
+    for name, query in all_queries().items():
+        lines += [" ".join([name, *(f"[{argument}]" for argument in defaults_of(query))]), f"    {query.__doc__}"]
+    return "\n".join(lines)
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> SwapTree:
@@ -172,14 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="routelens", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Command) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, *needed: str) -> argparse.ArgumentParser:
+        """All commands accept all deployment options, so that one option file serves them all."""
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(command=run)
-        return subparser
-
-    def job(name: str, run: Command, *needed: str) -> argparse.ArgumentParser:
-        """All jobs accept all deployment options, so that one option file serves them all."""
-        subparser = command(name, run)
         add = subparser.add_argument
         add("--store", required="store" in needed, help="folder of the rollup tables and the run log")
         add("--source", required="source" in needed, help="root of the chain=/date=/hour= tree")
@@ -192,30 +215,30 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     loading = ("store", "source", "chains")
-    job("init", _init, "store").add_argument("--history", help="dataset folder with the stored tables and run log")
-    job("load", _load, *loading).add_argument("--mode", choices=MODES, default="init")
-    backfill = job("backfill", _backfill, *loading)
+    command("init", _init, "store").add_argument("--history", help="dataset folder with the stored tables and run log")
+    command("load", _load, *loading).add_argument("--mode", choices=MODES, default="init")
+    backfill = command("backfill", _backfill, *loading)
     backfill.add_argument("first", type=dt.date.fromisoformat)
     backfill.add_argument("last", type=dt.date.fromisoformat)
-    job("onboard", _onboard, *loading).add_argument("new_chain")
-    job("catch-up", _catch_up, *loading)
-    ingest = job("ingest", _ingest, *loading)
+    command("onboard", _onboard, *loading).add_argument("new_chain")
+    command("catch-up", _catch_up, *loading)
+    ingest = command("ingest", _ingest, *loading)
     ingest.add_argument("--state", required=True, help="folder for the stream's progress")
     ingest.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
     ingest.add_argument("--max-files", type=int, help="most files per batch")
-    job("rebuild-totals", _rebuild_totals, "store")
-    job("report", _report, "store", "report", "chains")
-    job("deploy", _deploy, "report", *loading)
-    job("check", _check, *loading)
-    job("quarantine", _quarantine, "source", "chains").add_argument("quarantine", help="folder of the table")
+    command("rebuild-totals", _rebuild_totals, "store")
+    command("report", _report, "store", "report", "chains")
+    command("deploy", _deploy, "report", *loading)
+    command("check", _check, *loading)
+    command("quarantine", _quarantine, "source", "chains").add_argument("quarantine", help="folder of the table")
 
-    sql = job("sql", _sql, "store")
+    sql = command("sql", _sql, "store")
     sql.add_argument("statement")
     query = command("query", _query)
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in all_queries().items())
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _describe_queries()
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("folder")
+    query.add_argument("--folder", help="read this dataset folder instead of the store and the source")
+    query.add_argument("--set", action="append", default=[], metavar="ARGUMENT=VALUE", help="change a default")
     for subparser in (sql, query):
         output = subparser.add_mutually_exclusive_group()
         output.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing its first rows")

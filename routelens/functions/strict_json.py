@@ -59,4 +59,5 @@ def _accepted_envelopes(text: Column | str, data_type: str) -> Column:
         f"content array<{data_type}>, closed boolean, rejected string",
         _OPTIONS,
     )
-    return F.filter(F.array(envelope), lambda e: e["closed"] & F.isnull(e["rejected"]) & (F.size(e["content"]) == 1))
+    is_accepted = F.expr("parsed -> parsed.closed AND parsed.rejected IS NULL AND size(parsed.content) = 1")
+    return F.call_function("filter", F.array(envelope), is_accepted)

@@ -1,6 +1,6 @@
-"""Ready-made queries over a dataset folder. Each takes `(spark, folder)` and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a dataset, or the path of a dataset folder, and returns a DataFrame.
 
-They connect the folder's tables to the operators and jobs. Those that run a job do so in a new scratch
+They connect the dataset's tables to the operators and jobs. Those that run a job do so in a new scratch
 location and return what it wrote. Where SQL can state a result, `sql/NAME.sql` does, and the tests
 compare the two.
 """

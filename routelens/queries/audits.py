@@ -15,125 +15,125 @@ from routelens.operators.rollups import hourly_and_daily_usage
 from routelens.operators.totals import canonical_totals
 from routelens.plans.scratch import materialize
 from routelens.queries.inputs import AS_OF, counted_legs, counted_swaps, empty_location, history, swap_filter
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 from routelens.sources.feed import feed_swaps
 from routelens.store import TABLES
 
 
-def store_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def store_coverage(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Date range, days, rows and venues of the daily table per chain and overall, to verify a load."""
-    return store_audits.store_coverage(Dataset(spark, folder).table("stored_daily"))
+    return store_audits.store_coverage(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def load_status(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
+def load_status(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
     """What the four stored tables hold for each configured chain on each of the last days, gaps included."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return store_audits.load_status(*history(data, TABLES).values(), chain_days(data.chains, days_before(as_of, days)))
 
 
-def load_preview(spark: SparkSession, folder: str) -> DataFrame:
+def load_preview(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """A dry run of loading all swaps: the records per chain-day, and the stored rows added, changed or removed."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     usage = materialize(hourly_and_daily_usage(counted_legs(data)))
     return store_audits.load_preview(usage, data.table("stored_hourly"), data.table("stored_daily"))
 
 
-def last_run(spark: SparkSession, folder: str) -> DataFrame:
+def last_run(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each chain's latest run and the last day it loaded successfully, for monitoring."""
-    return store_audits.last_run(Dataset(spark, folder).table("run_log"))
+    return store_audits.last_run(open_dataset(spark, dataset).table("run_log"))
 
 
-def run_log_audit(spark: SparkSession, folder: str) -> DataFrame:
+def run_log_audit(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Whether the store holds the records that the run log claims for each chain-day."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return store_audits.run_log_audit(data.table("run_log"), data.table("stored_hourly"), data.table("stored_daily"))
 
 
-def hourly_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_daily_reconciliation(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The venue-days on which the hourly and daily tables disagree."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return store_audits.hourly_daily_reconciliation(data.table("stored_hourly"), data.table("stored_daily"))
 
 
-def totals_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
+def totals_drift_audit(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How far double counts and missed loads have moved the totals away from the daily table."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return store_audits.totals_drift_audit(data.table("stored_totals"), data.table("stored_daily"))
 
 
-def venue_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+def venue_name_variants(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Venues that are counted under several spellings, with one proposed name for each."""
-    return store_audits.venue_name_variants(Dataset(spark, folder).table("stored_totals"))
+    return store_audits.venue_name_variants(open_dataset(spark, dataset).table("stored_totals"))
 
 
-def canonical_venue_totals(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_venue_totals(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The all-time totals and shares as they would be if each venue had one spelling."""
-    return canonical_totals(Dataset(spark, folder).table("stored_totals"))
+    return canonical_totals(open_dataset(spark, dataset).table("stored_totals"))
 
 
 def source_availability(
-    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = INITIAL_DAYS
+    spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF, days: int = INITIAL_DAYS
 ) -> DataFrame:
     """The source files of each configured chain on each of the last days, with a warning where there are none."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return check_source(data.table("source_files"), chain_days(data.chains, days_before(as_of, days)))
 
 
-def reload_plan(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def reload_plan(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF) -> DataFrame:
     """The chain-days to load again, and why."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return source_audits.reload_plan(data.table("source_files"), data.table("run_log"), data.chains, as_of)
 
 
-def source_hour_gaps(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = 14) -> DataFrame:
+def source_hour_gaps(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF, days: int = 14) -> DataFrame:
     """The outages of the last days: stretches of hours in which a configured chain delivered no swaps."""
-    data, span = Dataset(spark, folder), days_before(as_of, days)
+    data, span = open_dataset(spark, dataset), days_before(as_of, days)
     return source_audits.source_hour_gaps(data.table("swaps"), data.chains, span[0], span[-1])
 
 
-def late_swap_impact(spark: SparkSession, folder: str) -> DataFrame:
+def late_swap_impact(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How many swaps land after the daily run, and how many are filed under the wrong hour or day."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return source_audits.late_swap_impact(data.table("swaps"), data.table("source_files"))
 
 
-def landing_curve(spark: SparkSession, folder: str) -> DataFrame:
+def landing_curve(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How complete a day's swaps are after each further hour of waiting, to weigh a later run against reloads."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return source_audits.landing_curve(data.table("swaps"), data.table("source_files"))
 
 
-def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def feed_reconciliation(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How much the Parquet source and the JSON feed overlap, to know before combining them."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return source_audits.feed_reconciliation(data.table("swaps"), feed_swaps(data.table_for_parsing("swap_feed")))
 
 
-def swap_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def swap_filter_funnel(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """What becomes of every raw swap: which filter drops it, or whether it yields legs."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return swap_audits.swap_filter_funnel(data.table_for_parsing("swaps"), swap_filter(data))
 
 
-def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def request_quarantine(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The quarantine table after setting aside every swap whose request can't be read."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     quarantine = Quarantine(spark, empty_location(data, "quarantine"))
     quarantine.screen(data.table_for_parsing("swaps"))
     return quarantine.read()
 
 
-def exclusion_impact(spark: SparkSession, folder: str) -> DataFrame:
+def exclusion_impact(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """What each excluded token removes, and what slips past because of case or spaces."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return swap_audits.exclusion_impact(data.table("swaps"), data.excluded_tokens)
 
 
-def weight_split_audit(spark: SparkSession, folder: str) -> DataFrame:
+def weight_split_audit(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How often the weights within a sub-router add up to 100, and so how far `total_weight` can be trusted."""
-    return swap_audits.weight_split_audit(counted_swaps(Dataset(spark, folder)))
+    return swap_audits.weight_split_audit(counted_swaps(open_dataset(spark, dataset)))
 
 
-def request_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+def request_schema_drift(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Which fields and types the requests hold and when, to catch upstream format changes."""
-    return swap_audits.request_schema_drift(Dataset(spark, folder).table_for_parsing("swaps"))
+    return swap_audits.request_schema_drift(open_dataset(spark, dataset).table_for_parsing("swaps"))

@@ -7,11 +7,11 @@ import re
 from collections.abc import Callable
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from routelens.queries import audits, estimates, loads, reports, routes, scans, streams, trends, usage
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _MODULES = (usage, scans, loads, reports, audits, routes, trends, estimates, streams)
 _SQL_FOLDER = files(__package__) / "sql"
@@ -28,6 +28,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def defaults_of(query: Query) -> dict[str, object]:
+    """A query's optional arguments with their default values."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
 def has_sql(name: str) -> bool:
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 

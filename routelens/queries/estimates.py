@@ -12,56 +12,60 @@ from routelens.operators import sketches
 from routelens.plans.scratch import materialize
 from routelens.plans.writing import partitioned_writer, replace_partitions
 from routelens.queries.inputs import counted_legs, counted_swaps, empty_location, swap_filter
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 
 logger = logging.getLogger(__name__)
 
 
-def approx_unique_orders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_unique_orders(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each venue's distinct orders per week and overall, estimated from a stored table of daily sketches."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     daily, location = sketches.daily_order_sketches(counted_legs(data)), empty_location(data, "order-sketches")
     replace_partitions(partitioned_writer(daily, ["date"]), location)
     return sketches.orders_per_period(spark.read.schema(daily.schema).parquet(location))
 
 
-def approx_venue_order_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_venue_order_overlap(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """About how many orders each two leading venues share, which is what the dashboard counts twice."""
-    return sketches.venue_order_overlap(counted_legs(Dataset(spark, folder)))
+    return sketches.venue_order_overlap(counted_legs(open_dataset(spark, dataset)))
 
 
-def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How long swaps take from their block to a landed file, to choose a safe time for the daily run."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return sketches.delay_quantiles(data.table("swaps"), data.table("source_files"))
 
 
-def approx_heavy_token_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_token_pairs(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The token pairs with about 1% or more of their chain's swaps, found without counting every pair."""
-    return sketches.heavy_token_pairs(Dataset(spark, folder).table("swaps"))
+    return sketches.heavy_token_pairs(open_dataset(spark, dataset).table("swaps"))
 
 
-def venue_usage_forecast(spark: SparkSession, folder: str, trained_until: dt.date = dt.date(2025, 2, 23)) -> DataFrame:
+def venue_usage_forecast(
+    spark: SparkSession, dataset: str | Dataset, trained_until: dt.date = dt.date(2025, 2, 23)
+) -> DataFrame:
     """Each venue's forecast for the week after `trained_until`, beside a baseline and what really happened."""
-    forecasts = materialize(forecast.forecast_usage(Dataset(spark, folder).table("stored_daily"), trained_until))
+    forecasts = materialize(forecast.forecast_usage(open_dataset(spark, dataset).table("stored_daily"), trained_until))
     logger.info("Held-out absolute error: model %.1f, baseline %.1f", *forecast.held_out_error(forecasts))
     return forecasts
 
 
-def lead_venue_classifier(spark: SparkSession, folder: str, trained_until: dt.date = dt.date(2025, 3, 13)) -> DataFrame:
+def lead_venue_classifier(
+    spark: SparkSession, dataset: str | Dataset, trained_until: dt.date = dt.date(2025, 3, 13)
+) -> DataFrame:
     """The venue predicted to start each token pair's routes after `trained_until`, and how often it did."""
-    return lead_venue.evaluate_lead_venues(counted_swaps(Dataset(spark, folder)), trained_until)
+    return lead_venue.evaluate_lead_venues(counted_swaps(open_dataset(spark, dataset)), trained_until)
 
 
-def venue_profile_clusters(spark: SparkSession, folder: str, profiles_path: str | None = None) -> DataFrame:
+def venue_profile_clusters(spark: SparkSession, dataset: str | Dataset, profiles_path: str | None = None) -> DataFrame:
     """Venues grouped by their time-of-day profile. The groups' mean profiles are written to `profiles_path`."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     clustering = venue_profiles.cluster_profiles(venue_profiles.venue_profiles(data.table("stored_hourly")))
     clustering.clusters.write.parquet(profiles_path or f"{empty_location(data, 'clusters')}/mean_profiles")
     return clustering.venues
 
 
-def unusual_traffic_scores(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_traffic_scores(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How unlike normal traffic each token and order behaves, with candidates for exclusion flagged."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     return unusual_traffic.score_traffic(data.table_for_parsing("swaps"), swap_filter(data))

@@ -19,13 +19,13 @@ from routelens.plans.parameters import within_chain_days
 from routelens.plans.scratch import materialize
 from routelens.queries.inputs import AS_OF, counted_legs, empty_location, history, new_store, read_totals, tree_loader
 from routelens.schemas import MEASURES, VENUE, VENUE_DAY, VENUE_HOUR
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 from routelens.store import DAILY, HOURLY, LOG, ROLLUPS, TABLES, TOTALS, Store
 
 
-def init_store(spark: SparkSession, folder: str) -> DataFrame:
+def init_store(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each table's rows after creating a store, after importing history and after creating it again."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store = Store(spark, empty_location(data, "store")).create()
 
     def count_now(name: str) -> DataFrame:
@@ -38,17 +38,17 @@ def init_store(spark: SparkSession, folder: str) -> DataFrame:
     return at_creation.join(loaded, "table_name").join(count_now("rows_after_second_init"), "table_name")
 
 
-def store_health_check(spark: SparkSession, folder: str) -> DataFrame:
+def store_health_check(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Which tables exist and how many rows they have, for a store that holds the rollups but no log."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store = Store(spark, empty_location(data, "store")).create(ROLLUPS)
     store.import_history(history(data, ROLLUPS))
     return store.row_counts()
 
 
-def daily_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_run(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF) -> DataFrame:
     """Yesterday's hourly and daily rows and all totals, after the daily job has run on the stored history."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store, [yesterday] = new_store(data, TABLES), days_before(as_of, 1)
     with tree_loader(data, store, [yesterday]) as loader:
         loader.run_daily(as_of)
@@ -56,9 +56,11 @@ def daily_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataF
     return rows.select("chain_id", "bucket", "dex_name", *MEASURES, F.col("percentage").cast("double"), "first_seen")
 
 
-def initial_backfill(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = INITIAL_DAYS) -> DataFrame:
+def initial_backfill(
+    spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF, days: int = INITIAL_DAYS
+) -> DataFrame:
     """The totals of a new store after its first start has loaded the last `days` days."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store = new_store(data)
     with tree_loader(data, store, days_before(as_of, days)) as loader:
         loader.start(as_of, mode="init", days=days)
@@ -66,10 +68,10 @@ def initial_backfill(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, d
 
 
 def range_backfill(
-    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, older_chains: Sequence[str] = ("bsc", "sol")
+    spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF, older_chains: Sequence[str] = ("bsc", "sol")
 ) -> DataFrame:
     """The totals after loading last week for all chains and then the week before for `older_chains`."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store, fortnight = new_store(data), days_before(as_of, 14)
     older, newer = fortnight[:7], fortnight[7:]
     with tree_loader(data, store, fortnight) as loader:
@@ -79,18 +81,20 @@ def range_backfill(
     return read_totals(store).join(active_days, list(VENUE))
 
 
-def onboard_chain(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, chain: str = "zenq") -> DataFrame:
+def onboard_chain(
+    spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF, chain: str = "zenq"
+) -> DataFrame:
     """The totals after adding a chain to the stored history and loading its last week."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store = new_store(data, TABLES)
     with tree_loader(data, store, days_before(as_of, INITIAL_DAYS)) as loader:
         replace(loader, chains=[*loader.chains, chain]).onboard(chain, as_of)
     return read_totals(store)
 
 
-def catch_up_reload(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def catch_up_reload(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF) -> DataFrame:
     """The daily table after reloading every chain-day that was missed or got files too late."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store = new_store(data, [HOURLY, DAILY, LOG])
     with tree_loader(data, store) as loader:
         result = loader.catch_up(as_of, listing=data.table("source_files"))
@@ -98,9 +102,9 @@ def catch_up_reload(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     return store.read(DAILY).select(*VENUE_DAY, *MEASURES, within_chain_days(written).alias("reloaded"))
 
 
-def raw_to_dashboard(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def raw_to_dashboard(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF) -> DataFrame:
     """The headline figures of every selection after a first deployment: creation, backfill and report."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store, report = Store(spark, empty_location(data, "store")), Report(spark, empty_location(data, "report"))
     with tree_loader(data, store, days_before(as_of, INITIAL_DAYS)) as loader:
         deployment = deploy(loader, report, as_of)
@@ -109,17 +113,17 @@ def raw_to_dashboard(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -
     return report.headlines()
 
 
-def replace_chain_days(spark: SparkSession, folder: str) -> DataFrame:
+def replace_chain_days(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The hourly table after loading all swaps into it; rows of chain-days without swaps aren't `fresh`."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store, stamp = new_store(data, [HOURLY]), F.lit(utc_now())
     store.write({HOURLY: materialize(rollups.hourly_usage(counted_legs(data))).withColumn("created_at", stamp)})
     return store.read(HOURLY).select(*VENUE_HOUR, *MEASURES, F.equal_null("created_at", stamp).alias("fresh"))
 
 
-def merge_totals(spark: SparkSession, folder: str) -> DataFrame:
+def merge_totals(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The stored totals after adding every day of the swaps, with what happened to each row."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     batches = materialize(rollups.daily_usage(counted_legs(data)).withColumn("created_at", F.current_timestamp()))
     merged = materialize(totals.merge_totals(data.table("stored_totals"), batches))
     store = new_store(data)
@@ -127,8 +131,8 @@ def merge_totals(spark: SparkSession, folder: str) -> DataFrame:
     return read_totals(store).join(merged.select(*VENUE, "action"), list(VENUE))
 
 
-def rebuild_totals(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_totals(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The totals table as rebuilt from the stored daily rows."""
-    store = new_store(Dataset(spark, folder), [DAILY])
+    store = new_store(open_dataset(spark, dataset), [DAILY])
     store.rebuild_totals()
     return read_totals(store)

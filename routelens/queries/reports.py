@@ -9,65 +9,65 @@ from pyspark.sql import DataFrame, SparkSession
 from routelens.jobs.report import Report
 from routelens.operators import dashboard
 from routelens.queries.inputs import empty_location, history, new_store
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 from routelens.store import ROLLUPS
 
 
-def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_report(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Every point of every panel, as the report job publishes them for the configured chains."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     report = Report(spark, empty_location(data, "report"))
     report.publish(new_store(data, ROLLUPS), data.chains)
     return report.points()
 
 
 def dashboard_slice(
-    spark: SparkSession, folder: str, chain: str = "bsc", date: dt.date | None = dt.date(2025, 2, 14)
+    spark: SparkSession, dataset: str | Dataset, chain: str = "bsc", date: dt.date | None = dt.date(2025, 2, 14)
 ) -> DataFrame:
     """The hourly, daily and all-time rows behind one selection; a date of None selects all."""
-    return dashboard.dashboard_slice(*history(Dataset(spark, folder), ROLLUPS).values(), chain, date)
+    return dashboard.dashboard_slice(*history(open_dataset(spark, dataset), ROLLUPS).values(), chain, date)
 
 
-def kpi_all_time(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_all_time(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """All-time usage, orders and active venues per chain."""
-    return dashboard.kpi_all_time(Dataset(spark, folder).table("stored_totals"))
+    return dashboard.kpi_all_time(open_dataset(spark, dataset).table("stored_totals"))
 
 
-def kpi_by_date(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_by_date(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Usage, orders and active venues per chain and date."""
-    return dashboard.kpi_by_date(Dataset(spark, folder).table("stored_daily"))
+    return dashboard.kpi_by_date(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def daily_series(spark: SparkSession, folder: str) -> DataFrame:
+def daily_series(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Usage by date and venue with zeros filled in, for the stacked daily chart."""
-    return dashboard.daily_series(Dataset(spark, folder).table("stored_daily"))
+    return dashboard.daily_series(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def daily_share_series(spark: SparkSession, folder: str) -> DataFrame:
+def daily_share_series(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Share by date and venue with zeros filled in, for the stacked percentage chart."""
-    return dashboard.daily_share_series(Dataset(spark, folder).table("stored_daily"))
+    return dashboard.daily_share_series(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def hourly_series(spark: SparkSession, folder: str, date: dt.date | None = None) -> DataFrame:
+def hourly_series(spark: SparkSession, dataset: str | Dataset, date: dt.date | None = None) -> DataFrame:
     """Usage by hour and venue with zeros filled in, for one date or all, for the stacked hourly chart."""
-    return dashboard.hourly_series(Dataset(spark, folder).table("stored_hourly"), date)
+    return dashboard.hourly_series(open_dataset(spark, dataset).table("stored_hourly"), date)
 
 
-def usage_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def usage_distribution(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each venue's all-time share of its chain, for the distribution chart."""
-    return dashboard.usage_distribution(Dataset(spark, folder).table("stored_totals"))
+    return dashboard.usage_distribution(open_dataset(spark, dataset).table("stored_totals"))
 
 
-def top_venues(spark: SparkSession, folder: str) -> DataFrame:
+def top_venues(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each chain's 15 most used venues, with display labels."""
-    return dashboard.top_venues(Dataset(spark, folder).table("stored_totals"))
+    return dashboard.top_venues(open_dataset(spark, dataset).table("stored_totals"))
 
 
-def selector_options(spark: SparkSession, folder: str) -> DataFrame:
+def selector_options(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The dates and chains that the dashboard can offer."""
-    return dashboard.selector_options(Dataset(spark, folder).table("stored_daily"))
+    return dashboard.selector_options(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def latest_daily_rows(spark: SparkSession, folder: str) -> DataFrame:
+def latest_daily_rows(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each chain's ten most recent daily rows, for a quick look."""
-    return dashboard.latest_daily_rows(Dataset(spark, folder).table("stored_daily"))
+    return dashboard.latest_daily_rows(open_dataset(spark, dataset).table("stored_daily"))

@@ -7,57 +7,57 @@ from pyspark.sql import DataFrame, SparkSession
 from routelens.operators import routing, token_graph, venue_graph, venue_sets
 from routelens.operators.legs import allows_tokens
 from routelens.queries.inputs import counted_legs, counted_swaps
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 
 
-def route_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
+def route_shape_profile(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How simple or split routes are: swaps by their plans, depth, legs and venues."""
-    return routing.route_shape_profile(counted_swaps(Dataset(spark, folder)))
+    return routing.route_shape_profile(counted_swaps(open_dataset(spark, dataset)))
 
 
-def routed_share(spark: SparkSession, folder: str) -> DataFrame:
+def routed_share(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Daily venue shares by the part of each swap that a venue carried, which finely split routes can't inflate."""
-    return routing.routed_share(counted_swaps(Dataset(spark, folder)))
+    return routing.routed_share(counted_swaps(open_dataset(spark, dataset)))
 
 
-def token_pair_venue_leaders(spark: SparkSession, folder: str) -> DataFrame:
+def token_pair_venue_leaders(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The three venues that carry most of each token pair's routing."""
-    return routing.token_pair_venue_leaders(counted_legs(Dataset(spark, folder)))
+    return routing.token_pair_venue_leaders(counted_legs(open_dataset(spark, dataset)))
 
 
-def venue_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+def venue_cooccurrence(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Which venues share swaps, and how much more often than by chance."""
-    return routing.venue_cooccurrence(counted_swaps(Dataset(spark, folder)))
+    return routing.venue_cooccurrence(counted_swaps(open_dataset(spark, dataset)))
 
 
-def venue_hop_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def venue_hop_transitions(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How often, and how likely, a route passes from one venue to another."""
-    return routing.venue_hop_transitions(counted_swaps(Dataset(spark, folder)))
+    return routing.venue_hop_transitions(counted_swaps(open_dataset(spark, dataset)))
 
 
-def order_reroutes(spark: SparkSession, folder: str) -> DataFrame:
+def order_reroutes(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The orders that were routed more than once, and how often their venues changed."""
-    return routing.order_reroutes(counted_swaps(Dataset(spark, folder)))
+    return routing.order_reroutes(counted_swaps(open_dataset(spark, dataset)))
 
 
-def frequent_venue_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_venue_sets(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The combinations of venues, of any size, that routes commonly rely on together."""
-    return venue_sets.frequent_venue_sets(counted_swaps(Dataset(spark, folder)))
+    return venue_sets.frequent_venue_sets(counted_swaps(open_dataset(spark, dataset)))
 
 
-def venue_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+def venue_pagerank(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How central each venue is in multi-hop routes."""
-    return venue_graph.venue_pagerank(routing.hop_transitions(counted_swaps(Dataset(spark, folder))))
+    return venue_graph.venue_pagerank(routing.hop_transitions(counted_swaps(open_dataset(spark, dataset))))
 
 
-def token_components(spark: SparkSession, folder: str) -> DataFrame:
+def token_components(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each chain's groups of tokens connected by swaps, which shows markets cut off from the main one."""
-    return token_graph.token_components(_token_links(Dataset(spark, folder)))
+    return token_graph.token_components(_token_links(open_dataset(spark, dataset)))
 
 
-def token_hub_distance(spark: SparkSession, folder: str) -> DataFrame:
+def token_hub_distance(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How many traded pairs lie between each token and its chain's main token."""
-    return token_graph.token_hub_distance(_token_links(Dataset(spark, folder)))
+    return token_graph.token_hub_distance(_token_links(open_dataset(spark, dataset)))
 
 
 def _token_links(data: Dataset) -> DataFrame:

@@ -16,21 +16,21 @@ from routelens.plans.groups import number_runs
 from routelens.queries.inputs import empty_location, history, swap_filter
 from routelens.schemas import MEASURES, VENUE_HOUR
 from routelens.sources import exports, swap_tree
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 from routelens.sources.feed import feed_swaps
 from routelens.store import ROLLUPS, Table
 
 
-def scan_partitioned_swaps(spark: SparkSession, folder: str, chain: str = "bsc") -> DataFrame:
+def scan_partitioned_swaps(spark: SparkSession, dataset: str | Dataset, chain: str = "bsc") -> DataFrame:
     """One chain's swaps, read from a chain/date/hour tree of all swaps and offered to SQL as `chain_swaps`."""
-    return _parquet_tree(Dataset(spark, folder)).create_view("chain_swaps", [chain])
+    return _parquet_tree(open_dataset(spark, dataset)).create_view("chain_swaps", [chain])
 
 
 def scan_date_range(
-    spark: SparkSession, folder: str, begin: str = "2025-03-10 00:00:00", end: str = "2025-03-13 00:00:00"
+    spark: SparkSession, dataset: str | Dataset, begin: str = "2025-03-10 00:00:00", end: str = "2025-03-13 00:00:00"
 ) -> DataFrame:
     """Swaps, requests and orders per hour for the whole days from `begin` to `end`, read from a tree."""
-    swaps = _parquet_tree(Dataset(spark, folder)).read_between(begin, end)
+    swaps = _parquet_tree(open_dataset(spark, dataset)).read_between(begin, end)
     return swaps.groupBy("chain_id", "date", "hour").agg(
         F.count("*").alias("swap_count"),
         F.count("request").alias("with_request"),
@@ -38,24 +38,24 @@ def scan_date_range(
     )
 
 
-def scan_ndjson(spark: SparkSession, folder: str) -> DataFrame:
+def scan_ndjson(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The JSON feed's lines as swaps, without the lines that aren't one JSON object."""
-    swaps = feed_swaps(Dataset(spark, folder).table_for_parsing("swap_feed"))
+    swaps = feed_swaps(open_dataset(spark, dataset).table_for_parsing("swap_feed"))
     return swaps.select(*swaps.drop("request").columns, "request", F.isnotnull("request").alias("has_request"))
 
 
-def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+def union_sources(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Daily usage over the Parquet swaps and a tree of JSON feed files together, repeats included."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     feed_files = swap_tree.JsonTree(spark, empty_location(data, "feed"))
     feed_files.append(data.table("swap_feed"))
     swaps = swap_tree.union_sources({"parquet": data.table_for_parsing("swaps"), "feed": feed_files.read()})
     return daily_usage(swap_legs(swap_filter(data).apply(swaps)), F.expr("count_if(source = 'feed') AS feed_legs"))
 
 
-def export_json_records(spark: SparkSession, folder: str) -> DataFrame:
+def export_json_records(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The three rollups exported as JSON records in report order, read back with each record's position."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     location = empty_location(data, "export")
 
     def round_trip(table: Table, rows: DataFrame) -> DataFrame:
@@ -69,9 +69,9 @@ def export_json_records(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("table_name", "position", *VENUE_HOUR, *MEASURES, "first_seen", "stamp")
 
 
-def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_csv(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The daily rollup exported as CSV and read back, which loses nothing."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     daily, path = data.table("stored_daily"), f"{empty_location(data, 'export')}/daily"
     exports.write_csv(daily, path)
     return exports.read_csv(spark, path, daily.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routelens.operators.dashboard import stack_rollups
 from routelens.queries.inputs import empty_location, new_store, swap_filter
 from routelens.schemas import MEASURES, ORDER
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 from routelens.store import ROLLUPS
 from routelens.streaming.ingest import IncrementalIngest
 from routelens.streaming.landing import FeedLanding, SwapDeduplication
@@ -17,9 +17,9 @@ from routelens.streaming.sessions import OrderSessions
 from routelens.streaming.venues import NewVenueAlerts, RunningTotals, SlidingVenueUsage
 
 
-def stream_incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_incremental_ingest(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The hourly, daily and totals rows of a store that was kept current while the swaps arrived."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     store = new_store(data)
     job = IncrementalIngest(spark, empty_location(data, "ingest"), store, swap_filter(data))
     replay(job, data.table("swaps"), "file_id")
@@ -27,49 +27,49 @@ def stream_incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("chain_id", "bucket", "dex_name", *MEASURES, F.col("percentage").cast("double"))
 
 
-def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_totals(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The all-time leaderboard after each arriving swap was added to the stored totals exactly once."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     job = RunningTotals(spark, empty_location(data, "leaderboard"), swap_filter(data), data.table("stored_totals"))
     replay(job, data.table("swaps"), "file_id")
     return job.leaderboard()
 
 
-def stream_feed_landing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_landing(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Per chain-day, the feed lines that were landed as Parquet and those that were set aside."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     job = FeedLanding(spark, empty_location(data, "landing"))
     replay(job, data.table("swap_feed"), "line_id")
     return job.summary()
 
 
-def stream_sliding_venue_usage(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_venue_usage(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each venue's usage in one-hour windows of block time that start every 15 minutes."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     job = SlidingVenueUsage(spark, empty_location(data, "windows"), swap_filter(data))
     replay(job, data.table("swaps"), "file_id")
     return job.windows()
 
 
-def stream_deduplicate_swaps(spark: SparkSession, folder: str) -> DataFrame:
+def stream_deduplicate_swaps(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The clean table: every swap once, however often and however far apart it was delivered."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     job = SwapDeduplication(spark, empty_location(data, "clean-swaps"))
     replay(job, data.table("swaps"), "file_id")
     return job.swaps()
 
 
-def stream_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_sessions(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each order's bursts of activity, split at pauses of over 30 minutes, which show retries and bots."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     job = OrderSessions(spark, empty_location(data, "sessions"))
     replay(job, data.table("swaps").select(*ORDER, "block_time", "file_id"), "file_id")
     return job.sessions()
 
 
-def stream_new_venues(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_venues(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The venues that raised an alert because the stored totals don't know them on their chain."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, dataset)
     job = NewVenueAlerts(spark, empty_location(data, "alerts"), swap_filter(data), data.table("stored_totals"))
     replay(job, data.table("swaps"), "file_id")
     return job.new_venues()

@@ -7,36 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from routelens.operators import trends
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 
 
-def rolling_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_share_trend(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each venue's usage and share over the trailing 7 and 30 days, for trend lines."""
-    return trends.rolling_share_trend(Dataset(spark, folder).table("stored_daily"))
+    return trends.rolling_share_trend(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def weekly_venue_moves(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_venue_moves(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Weekly venue rankings: who rose, fell or entered the top 15."""
-    return trends.weekly_venue_moves(Dataset(spark, folder).table("stored_daily"))
+    return trends.weekly_venue_moves(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def venue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def venue_concentration(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How much each chain's daily routing depends on a few venues."""
-    return trends.venue_concentration(Dataset(spark, folder).table("stored_daily"))
+    return trends.venue_concentration(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def venue_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+def venue_lifecycle(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """When each venue appeared, paused and went quiet."""
-    return trends.venue_lifecycle(Dataset(spark, folder).table("stored_daily"))
+    return trends.venue_lifecycle(open_dataset(spark, dataset).table("stored_daily"))
 
 
 def cross_chain_venue_matrix(
-    spark: SparkSession, folder: str, chains: Sequence[str] = ("bsc", "eth", "base", "sol")
+    spark: SparkSession, dataset: str | Dataset, chains: Sequence[str] = ("bsc", "eth", "base", "sol")
 ) -> DataFrame:
     """Each venue's all-time usage on the given chains, side by side."""
-    return trends.cross_chain_venue_matrix(Dataset(spark, folder).table("stored_totals"), chains)
+    return trends.cross_chain_venue_matrix(open_dataset(spark, dataset).table("stored_totals"), chains)
 
 
-def hourly_usage_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_usage_spikes(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The hours in which a venue was used far more than is usual for it at that time of day."""
-    return trends.hourly_usage_spikes(Dataset(spark, folder).table("stored_hourly"))
+    return trends.hourly_usage_spikes(open_dataset(spark, dataset).table("stored_hourly"))

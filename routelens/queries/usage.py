@@ -6,44 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routelens.operators import rollups
 from routelens.queries.inputs import counted_legs, counted_swaps
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import Dataset, open_dataset
 
 
-def route_legs(spark: SparkSession, folder: str) -> DataFrame:
+def route_legs(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """One row for each use of a venue in the route of a swap that passes the chain and token filters."""
-    return counted_legs(Dataset(spark, folder)).drop("block_time", "file_id")
+    return counted_legs(open_dataset(spark, dataset)).drop("block_time", "file_id")
 
 
-def hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_usage(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Legs, weight and distinct orders per chain, hour and venue."""
-    return rollups.hourly_usage(counted_legs(Dataset(spark, folder)))
+    return rollups.hourly_usage(counted_legs(open_dataset(spark, dataset)))
 
 
-def daily_share(spark: SparkSession, folder: str) -> DataFrame:
+def daily_share(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """What share of each chain's routing each venue took on each day."""
-    return rollups.daily_share(counted_legs(Dataset(spark, folder)))
+    return rollups.daily_share(counted_legs(open_dataset(spark, dataset)))
 
 
-def period_share(spark: SparkSession, folder: str) -> DataFrame:
+def period_share(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Each venue's usage, distinct orders and share of its chain over all dates."""
-    return rollups.period_share(counted_legs(Dataset(spark, folder)))
+    return rollups.period_share(counted_legs(open_dataset(spark, dataset)))
 
 
-def block_time_usage(spark: SparkSession, folder: str) -> DataFrame:
+def block_time_usage(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Hourly and daily usage by when swaps happened on chain, not by the folder they arrived in."""
-    return rollups.block_time_usage(counted_swaps(Dataset(spark, folder)))
+    return rollups.block_time_usage(counted_swaps(open_dataset(spark, dataset)))
 
 
-def true_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def true_order_kpis(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The real number of orders per day and overall, and how far the dashboard's figure overstates it."""
-    return rollups.true_order_kpis(counted_legs(Dataset(spark, folder)))
+    return rollups.true_order_kpis(counted_legs(open_dataset(spark, dataset)))
 
 
-def lenient_route_usage(spark: SparkSession, folder: str) -> DataFrame:
+def lenient_route_usage(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Daily usage including the legs that can be recovered from irregularly shaped routes."""
-    return rollups.lenient_daily_usage(counted_swaps(Dataset(spark, folder)))
+    return rollups.lenient_daily_usage(counted_swaps(open_dataset(spark, dataset)))
 
 
-def deduplicated_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+def deduplicated_daily_usage(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Daily usage without redelivered swaps, and the legs by which they inflate the usual figure."""
-    return rollups.deduplicated_daily_usage(counted_swaps(Dataset(spark, folder)))
+    return rollups.deduplicated_daily_usage(counted_swaps(open_dataset(spark, dataset)))

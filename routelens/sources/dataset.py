@@ -1,7 +1,9 @@
-"""A folder that holds each input table as NAME.parquet."""
+"""Datasets: the named tables and settings that the ready-made queries read."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +17,38 @@ from routelens.session import configure
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
-class Dataset:
-    """Raw swaps, stored history and settings, as described by `DATASET_TABLES`."""
+class Dataset(ABC):
+    """Raw swaps, stored rollups, the chains to process and the tokens whose swaps are left out."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    chains: Sequence[str]
+    excluded_tokens: Sequence[str]
+
+    def __init__(self, spark: SparkSession):
         self.spark = configure(spark)
+
+    @abstractmethod
+    def table(self, name: str) -> DataFrame:
+        """One of the `DATASET_TABLES`, with the chain as `chain_id`."""
+
+    def table_for_parsing(self, name: str) -> DataFrame:
+        """`table`, laid out for work that costs far more per row than reading does."""
+        return self.table(name)
+
+
+class FolderDataset(Dataset):
+    """A folder that holds each table as NAME.parquet."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark)
         self._folder = Folder(spark, folder)
 
     def table(self, name: str) -> DataFrame:
-        """A table under its declared schema, with the chain as `chain_id`."""
         return self._scan(name).withColumnRenamed("chain", "chain_id")
 
     def table_for_parsing(self, name: str) -> DataFrame:
-        """`table`, for work that costs far more per row than reading does.
+        """Deal a table of too few row groups to occupy the cores out by row number, which is even and repeatable.
 
-        A table of too few row groups to occupy the cores is dealt out by row number, which is even and
-        repeatable. Any larger table is parsed where it is read, without a shuffle.
+        Any larger table is parsed where it is read, without a shuffle.
         """
         cores = self.spark.sparkContext.defaultParallelism
         sizes = self._folder.file_sizes(f"{name}.parquet", limit=cores)
@@ -40,12 +58,10 @@ class Dataset:
 
     @cached_property
     def chains(self) -> list[str]:
-        """The chains to process."""
         return self._setting("chain_config", "chain_id")
 
     @cached_property
     def excluded_tokens(self) -> list[str]:
-        """The tokens whose swaps are left out."""
         return self._setting("excluded_tokens", "token")
 
     def _scan(self, name: str) -> DataFrame:
@@ -53,3 +69,8 @@ class Dataset:
 
     def _setting(self, name: str, column: str) -> list[str]:
         return sorted({row[column] for row in collect_parameters(self._scan(name), f"rows of {name}")})
+
+
+def open_dataset(spark: SparkSession, dataset: str | Dataset) -> Dataset:
+    """The dataset in a folder, or the given one."""
+    return dataset if isinstance(dataset, Dataset) else FolderDataset(spark, dataset)

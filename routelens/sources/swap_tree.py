@@ -18,7 +18,7 @@ from routelens.files import Folder
 from routelens.plans.columns import union_by_name
 from routelens.plans.parameters import parameter_table
 from routelens.plans.writing import partitioned_writer
-from routelens.schemas import FOLDER_KEYS, UPSTREAM_FIELDS
+from routelens.schemas import DATASET_TABLES, FOLDER_KEYS, SWAP_IDENTITY, UPSTREAM_FIELDS
 from routelens.sources.feed import feed_swaps
 from routelens.sources.partitions import Selection, chain_folders, day_patterns
 
@@ -27,6 +27,9 @@ FOLDERS = ("chain", "date", "hour")
 # Where a streaming file sink lists the files it has committed.
 _STREAM_MANIFEST = "_spark_metadata"
 
+# Identifies the file of a swap that doesn't name one itself, and the same file in a listing.
+_FILE_ID = "xxhash64(_metadata.file_path)"
+
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
 
@@ -79,12 +82,13 @@ class SwapTree(ABC):
         return any(self.root.has_match(f"{days}/hour=*/{self.file_pattern}") for days in patterns)
 
     def listing(self, wanted: Iterable[ChainDay] | None = None) -> DataFrame:
-        """The files of some or all chain-days, unopened: `path` below the root, `size_bytes` and `modified_at`."""
+        """The files of some or all chain-days, as a `source_files` table. None of them is opened."""
         paths = self._paths(dict.fromkeys(self.chains()) if wanted is None else days_by_chain(wanted))
         if not paths:
-            return parameter_table(self.spark, [], "path string, size_bytes bigint, modified_at timestamp")
+            return parameter_table(self.spark, [], DATASET_TABLES["source_files"])
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         return files.select(
+            F.expr(_FILE_ID).alias("file_id"),
             F.regexp_extract("path", r".*/(chain=.*)", 1).alias("path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
@@ -110,7 +114,7 @@ class SwapTree(ABC):
             return self._read_committed(selection)
         paths = self._paths(selection)
         if not paths:
-            return self._to_swaps(parameter_table(self.spark, [], f"{self.file_schema}, {FOLDER_KEYS}"))
+            return parameter_table(self.spark, [], DATASET_TABLES["swaps"]).withColumnRenamed("chain", "chain_id")
         return self._to_swaps(self._declare(self.spark.read).load(paths))
 
     def _read_committed(self, selection: Selection) -> DataFrame:
@@ -155,7 +159,7 @@ class ParquetTree(SwapTree):
 
     @staticmethod
     def _to_swaps(stored: DataFrame) -> DataFrame:
-        ordered = stored.select(*FOLDERS, *UPSTREAM_FIELDS, "file_id")
+        ordered = stored.select(*FOLDERS, *UPSTREAM_FIELDS, F.expr(f"coalesce(file_id, {_FILE_ID}) AS file_id"))
         return ordered.withColumnsRenamed({"chain": "chain_id", **UPSTREAM_FIELDS})
 
 
@@ -173,7 +177,8 @@ class JsonTree(SwapTree):
 
     @staticmethod
     def _to_swaps(stored: DataFrame) -> DataFrame:
-        return feed_swaps(stored.withColumnRenamed("chain", "chain_id"))
+        lines = stored.selectExpr("chain AS chain_id", "date", "hour", "line", f"{_FILE_ID} AS file_id")
+        return feed_swaps(lines).select(*SWAP_IDENTITY, "file_id")
 
 
 def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,9 +4,11 @@ from routelens.days import ChainDay, chain_days
 from routelens.jobs.preflight import check_source
 from routelens.jobs.quarantine import Quarantine
 from routelens.operators import source_audits, store_audits, swap_audits
-from routelens.operators.legs import SwapFilter
+from routelens.operators.legs import SwapFilter, swap_legs
+from routelens.operators.rollups import hourly_and_daily_usage
+from routelens.operators.totals import canonical_totals
 from tests.comparing import assert_rows
-from tests.samples import DAY1, DAY2, DAY3, EXCLUDED, WORKED_EXAMPLE, Swap, at, route, swaps, table
+from tests.samples import DAY1, DAY2, DAY3, EXCLUDED, WORKED_EXAMPLE, Swap, at, route, swaps, table, via
 
 
 def test_funnel_gives_each_swap_its_first_outcome(spark):
@@ -151,3 +153,25 @@ def test_name_variants_fold_only_ascii_case_and_separators(spark):
     assert_rows(
         store_audits.venue_name_variants(totals), [("bsc", name, "aé", "A _é", 2, 4) for name in ("a-é", "A _é")]
     )
+
+
+def test_canonical_totals_add_spellings_up(spark):
+    rows = [("bsc", "A b", 5, 50, 2, DAY2), ("bsc", "a_B", 1, 10, 1, DAY1), ("bsc", "C", 2, 0, 0)]
+    assert_rows(
+        canonical_totals(table(spark, "stored_totals", rows)),
+        [("bsc", "A b", 2, 6, 60, 3, DAY1, 75.0), ("bsc", "C", 1, 2, 0, 0, None, 25.0)],
+    )
+
+
+def test_preview_tells_added_changed_and_removed_rows_apart(spark):
+    usage = hourly_and_daily_usage(swap_legs(swaps(spark, [Swap(request=via("A", "B"))])))
+    hourly = table(spark, "stored_hourly", [("bsc", DAY1, hour, "A", 1, 100, 1) for hour in (0, 9)])
+    daily = table(spark, "stored_daily", [("bsc", day, "A", 2, 200, 1) for day in (DAY1, DAY2)])
+    assert_rows(store_audits.load_preview(usage, hourly, daily), [("bsc", DAY1, 4, 2, 1, 1)])
+
+
+def test_landing_curve_counts_whole_hours_after_the_day(spark):
+    landings = ["2024-01-01 05:00", "2024-01-02 00:00", "2024-01-02 00:00:01", "2024-01-03 02:00"]
+    listing = table(spark, "source_files", [(number, "", 0, at(time)) for number, time in enumerate(landings)])
+    curve = source_audits.landing_curve(swaps(spark, [Swap(file_id=number) for number in range(5)]), listing)
+    assert_rows(curve, [("bsc", 0, 2, 50.0), ("bsc", 1, 1, 75.0), ("bsc", 26, 1, 100.0)])

@@ -44,6 +44,13 @@ def test_ingest_and_quarantine(options, tmp_path, capsys):
     assert "2024-01-01 bsc: 1 bad requests" in output and "5 daily rows" in output
 
 
-def test_ready_made_query(spark, small_dataset, capsys):
-    assert main(["query", "kpi_all_time", small_dataset]) == 0
-    assert "active_dexes" in capsys.readouterr().out
+def test_query_over_a_folder_with_changed_arguments(spark, small_dataset, capsys):
+    assert main(["query", "cross_chain_venue_matrix", "--folder", small_dataset, "--set", "chains=sol,eth"]) == 0
+    assert "|sol_usage|eth_usage|total_usage|" in capsys.readouterr().out
+    assert main(["query", "kpi_all_time", "--folder", small_dataset, "--set", "chain=bsc"]) == 1
+    assert main(["query", "kpi_all_time"]) == 1
+
+
+def test_query_over_the_deployment_takes_its_dates(options, capsys):
+    assert main(["query", "source_hour_gaps", options]) == 0
+    assert "|eth     |2024-01-01 01:00:00|2024-01-03 00:00:00|47   |" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from routelens.models import forecast, lead_venue, venue_profiles
 from routelens.models.unusual_traffic import score_traffic
 from routelens.operators.legs import SwapFilter
 from routelens.queries import estimates
-from routelens.queries.catalog import self_contained
+from routelens.queries.catalog import sql_definition
 from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
 from tests.samples import DAY1, DAY2, Swap, daily_rows, swaps, table, via
 
@@ -19,15 +19,7 @@ FOUR_WEEKS_ON = DAY1 + dt.timedelta(days=27)
 
 def test_forecast_beats_the_baseline_on_a_held_out_week(spark, dataset):
     forecasts = estimates.venue_usage_forecast(spark, dataset)
-    known_part = """
-        SELECT chain_id, dex_name, date, coalesce(usage_count, 0) AS actual, baseline
-        FROM (SELECT chain_id, dex_name, DATE '2025-02-24' + unnest(range(7))::INT AS date,
-                     sum(usage_count) / days AS baseline
-              FROM (SELECT *, count(DISTINCT date) OVER (PARTITION BY chain_id) AS days
-                    FROM stored_daily WHERE date <= '2025-02-23')
-              GROUP BY chain_id, dex_name, days)
-        LEFT JOIN stored_daily USING (chain_id, dex_name, date)"""
-    assert_same_table(forecasts.drop("forecast"), run_sql(known_part, dataset))
+    assert_same_table(forecasts.drop("forecast"), run_sql(sql_definition("forecast_baselines"), dataset))
     error = forecast.held_out_error(forecasts)
     assert error.model < 0.8 * error.baseline
     assert forecasts.where("forecast IS NULL OR isnan(forecast) OR forecast < 0").isEmpty()
@@ -49,19 +41,7 @@ def test_forecast_from_a_single_day(spark, usage):
 
 def test_lead_venue_model_beats_the_baseline_on_later_days(spark, dataset):
     result = estimates.lead_venue_classifier(spark, dataset)
-    known_part = """-- uses: legs
-        WITH leads AS (
-            SELECT chain_id, input_token, output_token, date <= '2025-03-13' AS training, swap_no,
-                   first(dex_name ORDER BY plan_no, sub_router_no, entry_no) AS venue
-            FROM legs GROUP BY ALL
-        ), commonest AS (
-            SELECT chain_id, first(venue ORDER BY n DESC, venue) AS favourite
-            FROM (SELECT chain_id, venue, count(*) AS n FROM leads WHERE training GROUP BY ALL) GROUP BY ALL
-        )
-        SELECT chain_id, input_token, output_token, count(*) AS swap_count,
-               count(*) FILTER (venue = favourite) AS baseline_hits
-        FROM leads LEFT JOIN commonest USING (chain_id) WHERE NOT training GROUP BY ALL"""
-    assert_same_table(result.drop("predicted_dex", "hits"), run_sql(self_contained(known_part), dataset))
+    assert_same_table(result.drop("predicted_dex", "hits"), run_sql(sql_definition("lead_venue_baselines"), dataset))
     hits, baseline_hits = result.selectExpr("sum(hits)", "sum(baseline_hits)").first()
     assert hits > 1.5 * baseline_hits
 

@@ -18,7 +18,7 @@ from routelens.plans.groups import number_rows, with_group_total
 from routelens.plans.scratch import materialize, materialize_and_count, scratch_scope, shared_folder
 from routelens.plans.writing import partitioned_writer
 from routelens.session import SQL_SETTINGS, configure
-from routelens.sources.dataset import Dataset
+from routelens.sources.dataset import FolderDataset
 from tests.comparing import assert_same_table
 
 SMALL_PARTITIONS = {
@@ -34,7 +34,7 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def raw_swaps(spark, small_dataset):
-    return Dataset(spark, small_dataset).table("swaps")
+    return FolderDataset(spark, small_dataset).table("swaps")
 
 
 @pytest.fixture
@@ -74,11 +74,11 @@ def test_requests_are_parsed_in_one_step_on_the_jvm(raw_swaps, operator, shuffle
 
 def test_a_table_of_many_files_is_parsed_where_it_is_read(spark, raw_swaps, tmp_path):
     raw_swaps.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/swaps.parquet")
-    assert "Exchange" not in plan_of(Dataset(spark, tmp_path).table_for_parsing("swaps"))
+    assert "Exchange" not in plan_of(FolderDataset(spark, tmp_path).table_for_parsing("swaps"))
 
 
 def test_top_venues_are_cut_before_the_shuffle(spark, small_dataset):
-    plan = plan_of(dashboard.top_venues(Dataset(spark, small_dataset).table("stored_totals")))
+    plan = plan_of(dashboard.top_venues(FolderDataset(spark, small_dataset).table("stored_totals")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 

@@ -23,6 +23,12 @@ def test_shapes_count_only_what_has_legs(spark):
     assert_rows(routing.route_shape_profile(rows), [("bsc", 2, 3, 5, 4, 1, 25.0), ("bsc", 1, 1, 1, 1, 3, 75.0)])
 
 
+def test_routed_share_gives_every_swap_the_same_weight(spark):
+    split = route([[("A", 30), ("B", 10)], []], [[("B", 100), ("C", None)]])
+    shares = routing.routed_share(swaps(spark, [Swap(request=split), Swap(), Swap(request=route())]))
+    assert_rows(shares.drop("chain_id", "date"), [("A", 1.375, 68.75), ("B", 0.375, 18.75), ("C", 0.25, 12.5)])
+
+
 def test_transitions_stop_at_empty_hops_and_plan_ends(spark):
     transitions = routing.venue_hop_transitions(swaps(spark, [Swap(request=BROKEN_ROUTE), Swap(request=via("A", "A"))]))
     assert_rows(transitions, [("bsc", "A", "B", 2, 2 / 3), ("bsc", "A", "A", 1, 1 / 3)])

@@ -9,7 +9,7 @@ import pytest
 
 from routelens.operators import sketches
 from routelens.queries import estimates
-from routelens.queries.catalog import self_contained, sql_definition
+from routelens.queries.catalog import sql_definition
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.samples import Swap, swaps
 
@@ -74,10 +74,7 @@ def test_an_empty_order_id_counts_and_a_null_does_not(spark):
 
 
 def test_delay_quantiles(spark, dataset):
-    statement = """-- uses: examined_swaps
-        SELECT chain_id, date, list_sort(list((epoch_us(modified_at) - epoch_us(time)) / 1e6))
-        FROM examined_swaps JOIN source_files USING (file_id) WHERE time IS NOT NULL GROUP BY ALL"""
-    exact = rows_of(run_sql(self_contained(statement), dataset))
+    exact = rows_of(run_sql(sql_definition("exact_landing_delays"), dataset))
     for row, (*key, delays) in zip(rows_of(estimates.approx_delay_quantiles(spark, dataset)), exact, strict=True):
         assert row[:4] == (*key, len(delays), delays[-1])
         slack = 1 + len(delays) / sketches.QUANTILE_ACCURACY
@@ -88,14 +85,13 @@ def test_delay_quantiles(spark, dataset):
 
 
 def test_heavy_pairs(spark, dataset):
-    statement = "SELECT chain, input_token, output_token FROM swaps WHERE input_token || output_token IS NOT NULL"
-    pairs = rows_of(run_sql(statement, dataset))
-    counts, sizes = Counter(pairs), Counter(pair[0] for pair in pairs)
+    exact = {row[:3]: row[3:] for row in rows_of(run_sql(sql_definition("exact_token_pair_counts"), dataset))}
     reported = {row[:3]: row[3:] for row in rows_of(estimates.approx_heavy_token_pairs(spark, dataset))}
-    assert {pair for pair, count in counts.items() if count >= 0.01 * sizes[pair[0]]} <= reported.keys()
-    for pair, (estimate, size) in reported.items():
-        assert size == sizes[pair[0]] and counts[pair] >= 0.005 * size
-        assert estimate == pytest.approx(counts[pair], abs=0.00125 * size)
+    assert {pair for pair, (count, size) in exact.items() if count >= 0.01 * size} <= reported.keys()
+    for pair, (estimate, reported_size) in reported.items():
+        count, size = exact[pair]
+        assert reported_size == size and count >= 0.005 * size
+        assert estimate == pytest.approx(count, abs=0.00125 * size)
 
 
 def test_heavy_pairs_stand_out_of_more_pairs_than_there_are_counters(spark):

@@ -40,7 +40,10 @@ def test_tree_reads_upstream_files_with_padded_hours(spark, tmp_path):
     folder.mkdir(parents=True)
     upstream = {"orderId": ["o1"], "inputToken": ["T1"], "outputToken": ["T2"], "request": [via("A")], "gas": [1]}
     pq.write_table(pa.table(upstream), folder / "swaps.parquet")
-    assert_rows(ParquetTree(spark, tmp_path).read(), [Swap("sol", hour=5, block_time=None, file_id=None)])
+    tree = ParquetTree(spark, tmp_path)
+    [listed] = tree.listing().collect()
+    assert listed["path"] == "chain=sol/date=2024-01-01/hour=05/swaps.parquet"
+    assert_rows(tree.read(), [Swap("sol", hour=5, block_time=None, file_id=listed["file_id"])])
 
 
 def test_reads_open_only_the_wanted_chain_days(tree):
