@@ -25,6 +25,9 @@ SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing outweighs opening a file by far. At the usual 4 MB, the many small files of quiet hours
+    # would be spread over the tasks while a busy hour's few large ones were packed into a single task.
+    "spark.sql.files.openCostInBytes": "128k",
     # A task that meets more than 128 venues would otherwise sort all its legs to build their sketches.
     # Most venues are rare and have tiny sketches, so many of them fit in memory.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
