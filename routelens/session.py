@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep streaming state on disk, as it grows with every window that stays open for late swaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,7 +20,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For every session that runs the library.
+# For every session: sources, datasets and streaming jobs apply them to the one they are given.
 SQL_SETTINGS = {
     # Of repeated JSON keys the last one counts. Spark's variant reader would otherwise reject the document.
     "spark.sql.variant.allowDuplicateKeys": "true",

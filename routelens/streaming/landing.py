@@ -79,7 +79,7 @@ class SwapDeduplication(MicroBatchJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         touched = count_by_chain_day(batch)
         known = before_batch(self._clean.read_chain_days(touched), batch_id).select("fingerprint")
-        distinct = batch.distinct().withColumn("fingerprint", fingerprint(*SWAP_IDENTITY))
+        distinct = batch.withColumn("fingerprint", fingerprint(*SWAP_IDENTITY)).dropDuplicates(["fingerprint"])
         self._clean.write(distinct.join(known, "fingerprint", "anti"), batch_id, sum(touched.values()))
 
     def swaps(self) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelens.functions.times import MICROS_PER_SECOND
 from routelens.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from routelens.plans.scratch import materialize
 from routelens.schemas import ORDER
@@ -15,7 +14,7 @@ from routelens.streaming.tables import BatchTable, before_batch
 _SESSION = [*ORDER, "session_start", "session_end", "swap_count"]
 _CHANGES = (
     "chain_id string, order_id string, session_start timestamp, session_end timestamp, swap_count bigint, "
-    "retracted boolean"
+    "retracted boolean, end_second bigint"
 )
 
 
@@ -37,19 +36,19 @@ class OrderSessions(MicroBatchJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(activity_spans(batch, self.gap))
-        earliest = arrived.agg(F.unix_micros(F.min("session_start"))).first()[0]
+        earliest = arrived.agg(F.unix_seconds(F.min("session_start"))).first()[0]
         if earliest is None:
             return
-        # The time bound reaches the Parquet scan, which skips the files of sessions that ended long before.
-        within_reach = F.col("session_end") >= F.timestamp_micros(F.lit(earliest - self.gap * MICROS_PER_SECOND))
-        earlier = before_batch(self._changes.read(), batch_id).where(within_reach)
+        earlier = before_batch(self._changes.read(), batch_id).where(F.col("end_second") >= earliest - self.gap)
         affected = _standing(earlier.join(arrived, list(ORDER), "semi"))
         merged = merge_spans(affected.unionByName(arrived), self.gap)
 
         # A session that came out of the merge as it went in is on both sides, and needs no change.
         sides = merged.withColumn("retracted", F.lit(False)).unionByName(affected.withColumn("retracted", F.lit(True)))
         changes = sides.groupBy(*_SESSION).agg(F.count("*").alias("sides"), F.max("retracted").alias("retracted"))
-        self._changes.write(changes.where("sides = 1").drop("sides"), batch_id)
+        # Parquet keeps each file's range of a plain number, so later batches skip sessions that ended long before.
+        end_second = F.unix_seconds("session_end").alias("end_second")
+        self._changes.write(changes.where("sides = 1").select(*_SESSION, "retracted", end_second), batch_id)
 
     def sessions(self) -> DataFrame:
         """All sessions so far, open ones included."""

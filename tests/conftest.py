@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
+from routelens.queries.catalog import all_queries
 from routelens.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -44,6 +47,29 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def query_result(request, spark):
+    """Fetch the result of the query that a test, parametrized by `name`, is about.
+
+    Small queries spend their time waiting on Spark's scheduling, so those of all the test's cases run side by side.
+    """
+    results = {}
+
+    def fetch(case: pytest.Item, folder: str) -> pa.Table:
+        if case not in results:
+            for sibling in request.session.items:
+                if sibling.function is case.function:
+                    results[sibling] = pool.submit(run, sibling.callspec.params["name"], folder)
+        return results.pop(case).result()
+
+    def run(name: str, folder: str) -> pa.Table:
+        return all_queries()[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield fetch
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_dataset() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

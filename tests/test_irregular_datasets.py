@@ -86,10 +86,10 @@ def without_rows(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in QUICK if name in EXACT])
-def test_corner_cases_match_sql(spark, corner_cases, name):
-    assert_same_table(all_queries()[name](spark, corner_cases), run_sql(sql_definition(name), corner_cases))
+def test_corner_cases_match_sql(request, query_result, corner_cases, name):
+    assert_same_table(query_result(request.node, corner_cases), run_sql(sql_definition(name), corner_cases))
 
 
 @pytest.mark.parametrize("name", [name for name in QUICK if name not in ("dashboard_report", "store_coverage")])
-def test_no_rows_in_gives_no_rows_out(spark, without_rows, name):
-    assert all_queries()[name](spark, without_rows).collect() == []
+def test_no_rows_in_gives_no_rows_out(request, query_result, without_rows, name):
+    assert query_result(request.node, without_rows).num_rows == 0

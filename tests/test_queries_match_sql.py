@@ -14,8 +14,8 @@ TIME_SENSITIVE = ["block_time_usage", "late_swap_impact", "source_hour_gaps", "h
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, dataset, name):
-    assert_same_table(all_queries()[name](spark, dataset), run_sql(sql_definition(name), dataset))
+def test_query_matches_its_sql(request, query_result, dataset, name):
+    assert_same_table(query_result(request.node, dataset), run_sql(sql_definition(name), dataset))
 
 
 @pytest.mark.parametrize("name", TIME_SENSITIVE)
