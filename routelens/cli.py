@@ -19,6 +19,7 @@ from routelens.jobs.quarantine import Quarantine
 from routelens.jobs.report import EmptyStoreError, Report
 from routelens.operators.legs import SwapFilter
 from routelens.operators.store_audits import load_status
+from routelens.plans.scratch import materialize
 from routelens.queries.catalog import all_queries, defaults_of
 from routelens.queries.inputs import history
 from routelens.queries.live import LiveDataset
@@ -26,8 +27,11 @@ from routelens.session import build_session
 from routelens.sources.dataset import FolderDataset
 from routelens.sources.exports import write_csv, write_json_records
 from routelens.sources.swap_tree import JsonTree, ParquetTree, SwapTree
-from routelens.store import TABLES, Store
+from routelens.store import TABLES, TOTALS, Store
 from routelens.streaming.ingest import IncrementalIngest
+from routelens.streaming.landing import SwapDeduplication
+from routelens.streaming.sessions import OrderSessions
+from routelens.streaming.venues import NewVenueAlerts, SlidingVenueUsage
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +57,7 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Create the store's tables if they are absent, optionally with earlier history."""
     store = Store(spark, options.store).create()
     if options.history:
-        store.import_history(history(FolderDataset(spark, options.history), TABLES))
+        store.import_history(history(FolderDataset(spark, options.history), TABLES), options.counted_through)
     _show(store.row_counts())
     return True
 
@@ -86,6 +90,22 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Follow the source as a stream and keep alerts, sliding windows, sessions or a copy without repeats."""
+    swap_filter = SwapFilter(options.chains, options.excluded_tokens)
+    if options.subject == "new-venues":
+        # A copy, because loads replace the files of the totals table while the stream is running.
+        job = NewVenueAlerts(spark, options.state, swap_filter, materialize(Store(spark, options.store).read(TOTALS)))
+    elif options.subject == "venue-windows":
+        job = SlidingVenueUsage(spark, options.state, swap_filter)
+    elif options.subject == "order-sessions":
+        job = OrderSessions(spark, options.state)
+    else:
+        job = SwapDeduplication(spark, options.state)
+    job.run(_source(spark, options).stream(options.max_files), options.interval)
+    return True
+
+
 def _rebuild_totals(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Replace the totals by the sums of the daily table."""
     Store(spark, options.store).rebuild_totals()
@@ -107,10 +127,10 @@ def _deploy(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show the source's files and the store's rows for the last days. Fails only if a table is missing."""
     store, expected = Store(spark, options.store), chain_days(options.chains, days_before(options.as_of, options.days))
-    _show(check_source(_source(spark, options).listing(expected), expected).orderBy("date", "chain_id"))
+    _show(check_source(_source(spark, options).listing(expected), expected).orderBy("date", "chain_id"), len(expected))
     _show(store.row_counts())
     store.require()
-    _show(load_status(*map(store.read, TABLES), expected).orderBy("date", "chain_id"))
+    _show(load_status(*map(store.read, TABLES), expected).orderBy("date", "chain_id"), len(expected))
     return True
 
 
@@ -174,8 +194,8 @@ def _summarize(result: LoadResult) -> bool:
     return not result.failures
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, limit: int = _SHOWN_ROWS) -> None:
+    rows.show(limit, truncate=False)
 
 
 def _output(rows: DataFrame, options: argparse.Namespace) -> bool:
@@ -215,17 +235,21 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     loading = ("store", "source", "chains")
-    command("init", _init, "store").add_argument("--history", help="dataset folder with the stored tables and run log")
+    init = command("init", _init, "store")
+    init.add_argument("--history", help="dataset folder with the stored tables and run log")
+    init.add_argument("--counted-through", type=dt.date.fromisoformat, help="last day that its totals include")
     command("load", _load, *loading).add_argument("--mode", choices=MODES, default="init")
     backfill = command("backfill", _backfill, *loading)
     backfill.add_argument("first", type=dt.date.fromisoformat)
     backfill.add_argument("last", type=dt.date.fromisoformat)
     command("onboard", _onboard, *loading).add_argument("new_chain")
     command("catch-up", _catch_up, *loading)
-    ingest = command("ingest", _ingest, *loading)
-    ingest.add_argument("--state", required=True, help="folder for the stream's progress")
-    ingest.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
-    ingest.add_argument("--max-files", type=int, help="most files per batch")
+    ingest, watch = command("ingest", _ingest, *loading), command("watch", _watch, *loading)
+    watch.add_argument("subject", choices=["new-venues", "venue-windows", "order-sessions", "clean-swaps"])
+    for stream in (ingest, watch):
+        stream.add_argument("--state", required=True, help="folder for this stream's progress and tables")
+        stream.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
+        stream.add_argument("--max-files", type=int, help="most files per batch")
     command("rebuild-totals", _rebuild_totals, "store")
     command("report", _report, "store", "report", "chains")
     command("deploy", _deploy, "report", *loading)

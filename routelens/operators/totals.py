@@ -31,6 +31,15 @@ def merge_totals(totals: DataFrame, daily: DataFrame) -> DataFrame:
     return _add_up(stored.unionByName(_daily_contributions(daily)))
 
 
+def opening_balance(totals: DataFrame, counted: DataFrame) -> DataFrame:
+    """What the totals hold beyond the daily rows that they count, which is never less than nothing."""
+    counted_sums = counted.groupBy(*VENUE).agg(*(F.sum(measure).alias(f"counted_{measure}") for measure in MEASURES))
+    return totals.join(counted_sums, list(VENUE), "left").selectExpr(
+        *totals.drop(*MEASURES).columns,
+        *(f"greatest({measure} - coalesce(counted_{measure}, 0), 0) AS {measure}" for measure in MEASURES),
+    )
+
+
 def canonical_totals(totals: DataFrame) -> DataFrame:
     """The totals with all `spellings` of a venue added up under the most used one."""
     merged = totals.groupBy("chain_id", venue_match_key("dex_name").alias("match_key")).agg(

@@ -19,20 +19,25 @@ from pyspark.sql import functions as F
 
 from routelens.days import ChainDay, utc_now
 from routelens.files import Folder
-from routelens.operators.totals import merge_totals, rebuild_totals
+from routelens.operators.totals import merge_totals, opening_balance, rebuild_totals
 from routelens.plans.columns import union_by_name
 from routelens.plans.concurrency import run_together
-from routelens.plans.parameters import CHAIN_DAY_SCHEMA, chain_day_table, collect_parameters, parameter_table
+from routelens.plans.parameters import (
+    CHAIN_DAY_SCHEMA,
+    chain_day_table,
+    collect_parameters,
+    count_by_chain_day,
+    parameter_table,
+)
 from routelens.plans.scratch import materialize_and_count
 from routelens.plans.writing import append_rows, partitioned_writer, replace_partitions
 from routelens.sources.partitions import read_chain_days
-from routelens.store.tables import DAILY, LOG, TABLES, TOTALS, Table
+from routelens.store.tables import DAILY, LOG, OPENING_TOTALS, TABLES, TOTALS, Table
 
 logger = logging.getLogger(__name__)
 
 _SCHEMAS = "_state/schemas"
-_OPENING_TOTALS = "_state/opening_totals"
-_DAYS_SINCE_OPENING = "_state/days_since_opening"
+_COUNTED_DAYS = "_state/counted_days"
 _REBUILT_MARKER = "_state/totals_rebuilt_at"
 _INITIALIZED_MARKER = "_state/initialized_at"
 
@@ -99,12 +104,12 @@ class Store:
 
         return union_by_name(map(describe, TABLES))
 
-    def import_history(self, history: Mapping[Table, DataFrame]) -> None:
-        """Fill empty tables with the rows of earlier loads. Filled tables are skipped.
+    def import_history(self, history: Mapping[Table, DataFrame], counted_through: dt.date | None = None) -> None:
+        """Fill empty tables with the rows of earlier loads, which stand in for the first backfill.
 
-        Nothing is written unless all rows are valid. Imported totals become the opening balance: later
-        loads add to them, and replacing an imported day subtracts nothing, because it is unknown whether
-        that day ever reached them. `rebuild_totals` drops the opening balance.
+        Filled tables are skipped, and nothing is written unless all rows are valid. Imported totals become
+        the opening balance that later loads add to. If they are known to count the imported daily rows up
+        to `counted_through`, reloading one of those days replaces its part; other days are added in full.
         """
         self.require(history)
         pending = {}
@@ -114,7 +119,11 @@ class Store:
             else:
                 logger.warning("The %s table has rows already; its history is not imported again", table.name)
         counts = self._validate(pending)
-        run_together(self.spark, [partial(self._import, table, pending[table], counts[table]) for table in counts])
+        if counts.get(DAILY):
+            self.mark_initialized()
+        if TOTALS in pending:
+            self._open_balance(pending[TOTALS], history.get(DAILY), counted_through)
+        self._write_all(pending, counts)
 
     def write(self, rows_by_table: Mapping[Table, DataFrame]) -> None:
         """Validate all rows, then replace the partitions that they fall in. The log is appended to.
@@ -122,8 +131,7 @@ class Store:
         A chain-day without new rows keeps its stored ones, so a source outage can't erase history.
         The rows are read several times; materialize them if they are costly.
         """
-        counts = self._validate(rows_by_table)
-        run_together(self.spark, [partial(self._write, table, rows_by_table[table], counts[table]) for table in counts])
+        self._write_all(rows_by_table, self._validate(rows_by_table))
 
     def refresh_totals(self, loaded: Sequence[ChainDay]) -> None:
         """Bring the totals in line after the daily rows of `loaded` were written. Other chains stay untouched."""
@@ -131,16 +139,16 @@ class Store:
             return
         affected = F.col("chain_id").isin(sorted({chain for _, chain in loaded}))
         if self._has_opening_balance():
-            counted = self._add_days_since_opening(loaded)
+            counted = self._add_counted_days(loaded)
             daily = read_chain_days(self.spark, self.folder.join(DAILY.name), DAILY.schema, counted)
-            opening = self._read_folder(_OPENING_TOTALS, TOTALS.schema)
+            opening = self.read(OPENING_TOTALS)
             totals = merge_totals(opening.where(affected), daily.where(affected))
         else:
             totals = rebuild_totals(self.read(DAILY).where(affected))
         self._write(TOTALS, *materialize_and_count(totals))
 
     def rebuild_totals(self) -> None:
-        """Replace the whole totals table by the sums of the daily table, which it follows from then on."""
+        """Replace the whole totals table by the sums of the daily table, and drop any opening balance for good."""
         self.require([TOTALS])
         totals, row_count = materialize_and_count(rebuild_totals(self.read(DAILY)))
         writer = partitioned_writer(TOTALS.conform(totals), TOTALS.partitions, row_count)
@@ -171,6 +179,9 @@ class Store:
         checks = [partial(table.validate, rows) for table, rows in rows_by_table.items()]
         return dict(zip(rows_by_table, run_together(self.spark, checks), strict=True))
 
+    def _write_all(self, rows_by_table: Mapping[Table, DataFrame], counts: Mapping[Table, int]) -> None:
+        run_together(self.spark, [partial(self._write, table, rows_by_table[table], counts[table]) for table in counts])
+
     def _write(self, table: Table, rows: DataFrame, row_count: int) -> None:
         self.require([table])
         if not row_count:
@@ -182,24 +193,24 @@ class Store:
             append_rows(table.conform(rows), self.folder.join(table.name), row_count)
         self._refresh_view(table)
 
-    def _import(self, table: Table, rows: DataFrame, row_count: int) -> None:
-        if table is TOTALS:
-            # The opening balance comes first: without it, the next load would lose the imported totals.
-            table.conform(rows).write.mode("overwrite").parquet(self.folder.join(_OPENING_TOTALS))
-            rows = self._read_folder(_OPENING_TOTALS, table.schema)
-        self._write(table, rows, row_count)
+    def _open_balance(self, totals: DataFrame, daily: DataFrame | None, counted_through: dt.date | None) -> None:
+        if counted_through and daily is not None:
+            counted = daily.where(F.col("date") <= counted_through)
+            self._add_counted_days(list(count_by_chain_day(counted)))
+            totals = opening_balance(totals, counted)
+        OPENING_TOTALS.conform(totals).write.parquet(self.folder.join(OPENING_TOTALS.name), "overwrite")
 
     def _has_opening_balance(self) -> bool:
-        return self.folder.exists(_OPENING_TOTALS) and not self.folder.exists(_REBUILT_MARKER)
+        return self.exists(OPENING_TOTALS) and not self.folder.exists(_REBUILT_MARKER)
 
-    def _add_days_since_opening(self, loaded: Sequence[ChainDay]) -> set[ChainDay]:
+    def _add_counted_days(self, loaded: Sequence[ChainDay]) -> set[ChainDay]:
         """Note that the chain-days count toward the totals, and return all that do."""
         noted = set()
-        if self.folder.exists(_DAYS_SINCE_OPENING):
-            rows = collect_parameters(self._read_folder(_DAYS_SINCE_OPENING, CHAIN_DAY_SCHEMA), "chain-days")
+        if self.folder.exists(_COUNTED_DAYS):
+            rows = collect_parameters(self._read_folder(_COUNTED_DAYS, CHAIN_DAY_SCHEMA), "chain-days")
             noted = {ChainDay(*row) for row in rows}
         if new := set(loaded) - noted:
-            append_rows(chain_day_table(self.spark, new), self.folder.join(_DAYS_SINCE_OPENING), len(new))
+            append_rows(chain_day_table(self.spark, new), self.folder.join(_COUNTED_DAYS), len(new))
         return noted | new
 
     def _read_folder(self, relative: str, schema: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,5 +109,12 @@ LOG = Table(
     partitions=(),
 )
 
+# The store's own record of imported totals.
+OPENING_TOTALS = replace(
+    TOTALS,
+    name="_state/opening_totals",
+    columns={column: data_type for column, data_type in TOTALS.columns.items() if column not in _PERCENTAGE},
+)
+
 ROLLUPS = (HOURLY, DAILY, TOTALS)
 TABLES = (*ROLLUPS, LOG)

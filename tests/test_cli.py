@@ -4,6 +4,7 @@ import pytest
 
 from routelens.cli import main
 from routelens.sources.swap_tree import ParquetTree
+from routelens.store import Store
 from tests.samples import WORKED_EXAMPLE, Swap, swaps
 
 
@@ -44,6 +45,21 @@ def test_ingest_and_quarantine(options, tmp_path, capsys):
     assert "2024-01-01 bsc: 1 bad requests" in output and "5 daily rows" in output
 
 
+@pytest.mark.parametrize(
+    ("subject", "table", "rows"),
+    [
+        ("new-venues", "alerts", 4),
+        ("venue-windows", "windows", 16),
+        ("order-sessions", "session_changes", 7),
+        ("clean-swaps", "swaps", 11),
+    ],
+)
+def test_watch(spark, options, tmp_path, subject, table, rows):
+    Store(spark, tmp_path / "store").create()
+    assert main(["watch", subject, options, "--state", f"{tmp_path}/state"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/state/{table}").count() == rows
+
+
 def test_query_over_a_folder_with_changed_arguments(spark, small_dataset, capsys):
     assert main(["query", "cross_chain_venue_matrix", "--folder", small_dataset, "--set", "chains=sol,eth"]) == 0
     assert "|sol_usage|eth_usage|total_usage|" in capsys.readouterr().out

@@ -91,6 +91,18 @@ def test_rerun_on_imported_totals_counts_the_day_as_last_loaded(spark, loader):
     assert [row[0] for row in rows_of(log(loader.store))] == [41, 42, 43, 44, 45]
 
 
+def test_reloading_a_day_that_imported_totals_count_replaces_its_part(spark, loader):
+    history = {
+        TOTALS: table(spark, "stored_totals", [("bsc", "A", 100, 1000, 10, DAY1)]),
+        DAILY: table(spark, "stored_daily", [("bsc", day, "A", 30, 300, 3) for day in (DAY1, DAY2)]),
+    }
+    loader.store.import_history(history, counted_through=DAY1)
+    assert {attempt.run_date for attempt in loader.start(DAY3).attempts} == {DAY2}
+    assert_rows(totals(loader.store), [("bsc", "A", 101, 1100, 11, DAY1)])
+    loader.backfill(DAY1, DAY1)
+    assert_rows(totals(loader.store), [("bsc", "A", 75, 1160, 9, DAY1), *BOTH_DAYS[1:]])
+
+
 def test_rerun_without_legs_keeps_the_stored_rows(loader):
     loader.backfill(DAY1, DAY2)
     assert replace(loader, excluded_tokens=["T2"]).backfill(DAY1, DAY2).records_processed == 0
