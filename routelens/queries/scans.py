@@ -17,7 +17,7 @@ from routelens.queries.inputs import empty_location, history, swap_filter
 from routelens.schemas import MEASURES, VENUE_HOUR
 from routelens.sources import exports, swap_tree
 from routelens.sources.dataset import Dataset, open_dataset
-from routelens.sources.feed import feed_swaps
+from routelens.sources.feed import feed_swaps, read_daily_feed, write_daily_feed
 from routelens.store import ROLLUPS, Table
 
 
@@ -45,11 +45,11 @@ def scan_ndjson(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
-    """Daily usage over the Parquet swaps and a tree of JSON feed files together, repeats included."""
+    """Daily usage over the Parquet swaps and the feed's JSON files together, repeats included."""
     data = open_dataset(spark, dataset)
-    feed_files = swap_tree.JsonTree(spark, empty_location(data, "feed"))
-    feed_files.append(data.table("swap_feed"))
-    swaps = swap_tree.union_sources({"parquet": data.table_for_parsing("swaps"), "feed": feed_files.read()})
+    path = f"{empty_location(data, 'feed')}/lines"
+    write_daily_feed(data.table("swap_feed"), path)
+    swaps = swap_tree.union_sources({"parquet": data.table_for_parsing("swaps"), "feed": read_daily_feed(spark, path)})
     return daily_usage(swap_legs(swap_filter(data).apply(swaps)), F.expr("count_if(source = 'feed') AS feed_legs"))
 
 

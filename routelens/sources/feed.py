@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routelens.files import Folder
 from routelens.functions.strict_json import parse_strict
-from routelens.schemas import UPSTREAM_FIELDS
+from routelens.plans.parameters import parameter_table
+from routelens.plans.writing import partitioned_writer
+from routelens.schemas import CHAIN_DAY, UPSTREAM_FIELDS
 
 # Read as a string, `request` may be either a nested document or a quoted one.
 RECORD_TYPE = f"struct<{', '.join(f'{field}: string' for field in UPSTREAM_FIELDS)}>"
@@ -21,3 +24,16 @@ def feed_swaps(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The rows that `feed_swaps` drops."""
     return lines.where(parse_strict("line", RECORD_TYPE).isNull())
+
+
+def write_daily_feed(lines: DataFrame, path: str) -> None:
+    """Write the raw lines as text files in one folder per chain and day, for uses that don't need the hour."""
+    partitioned_writer(lines.select(*CHAIN_DAY, "line"), CHAIN_DAY, lines.count()).text(path, lineSep="\n")
+
+
+def read_daily_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The swaps in files that are laid out as by `write_daily_feed`."""
+    schema, folder = "line string, chain_id string, date date", Folder(spark, path)
+    if folder.exists() and not folder.has_match("chain_id=*"):
+        return feed_swaps(parameter_table(spark, [], schema))
+    return feed_swaps(spark.read.schema(schema).text(path, lineSep="\n"))

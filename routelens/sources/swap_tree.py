@@ -79,8 +79,7 @@ class SwapTree(ABC):
 
     def has_files(self, wanted: Iterable[ChainDay]) -> bool:
         """Whether any of the chain-days has a data file."""
-        patterns = day_patterns(self.root, "chain", days_by_chain(wanted))
-        return any(self.root.has_match(f"{days}/hour=*/{self.file_pattern}") for days in patterns)
+        return self._has_files(days_by_chain(wanted))
 
     def listing(self, wanted: Iterable[ChainDay] | None = None) -> DataFrame:
         """The files of some or all chain-days, as a `source_files` table. None of them is opened."""
@@ -134,6 +133,10 @@ class SwapTree(ABC):
             basePath=self.root.path, pathGlobFilter=self.file_pattern, ignoreCorruptFiles=False, **self.file_options
         )
 
+    def _has_files(self, selection: Selection) -> bool:
+        patterns = day_patterns(self.root, "chain", selection)
+        return any(self.root.has_match(f"{days}/hour=*/{self.file_pattern}") for days in patterns)
+
     def _paths(self, selection: Selection) -> list[str]:
         """Globs for the selected day folders, or for their hour folders where stray files lie beside those."""
         patterns = []
@@ -181,6 +184,10 @@ class JsonTree(SwapTree):
         lines = stored.selectExpr("chain AS chain_id", "date", "hour", "line", f"{_FILE_ID} AS file_id")
         return feed_swaps(lines).select(*SWAP_IDENTITY, "file_id")
 
+    def _read(self, selection: Selection) -> DataFrame:
+        """Spark's text reader refuses the folder keys unless it finds a file, so folders without any are left out."""
+        return super()._read(selection if self._has_files(selection) else {})
+
 
 def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """All swaps of all sources, repeats included, with the name of each one's origin in `source`."""

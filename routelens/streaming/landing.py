@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from routelens.files import NO_CHECKSUM_FILES
 from routelens.functions.text import fingerprint
 from routelens.plans.parameters import count_by_chain_day
 from routelens.schemas import CHAIN_DAY, SWAP_IDENTITY
@@ -41,8 +40,8 @@ class FeedLanding(StreamJob):
         swaps = self.tree.to_files(feed_swaps(blocks)).writeStream.partitionBy(*FOLDERS)
         rejects = rejected_lines(stream).writeStream
         return {
-            "swaps": swaps.format("parquet").options(path=self.tree.root.path, **NO_CHECKSUM_FILES),
-            "quarantine": rejects.format("parquet").options(path=self.folder.join("quarantine"), **NO_CHECKSUM_FILES),
+            "swaps": swaps.format("parquet").option("path", self.tree.root.path),
+            "quarantine": rejects.format("parquet").option("path", self.folder.join("quarantine")),
         }
 
     def quarantine(self) -> DataFrame:

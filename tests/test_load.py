@@ -1,6 +1,7 @@
 """The load jobs. The unreadable files and failures here are made up for the tests."""
 
 import datetime as dt
+import json
 from dataclasses import replace
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.errors import PySparkRuntimeError
 from routelens.days import chain_days
 from routelens.jobs.load import Loader
 from routelens.operators.store_audits import load_status
-from routelens.sources.swap_tree import ParquetTree
+from routelens.schemas import UPSTREAM_FIELDS
+from routelens.sources.swap_tree import JsonTree, ParquetTree
 from routelens.store import DAILY, HOURLY, LOG, TABLES, TOTALS, Store
 from tests.comparing import assert_rows, rows_of
 from tests.samples import DAY1, DAY2, DAY3, EXCLUDED, WORKED_EXAMPLE, Swap, at, swaps, table, via
@@ -45,6 +47,14 @@ def test_daily_run_loads_only_yesterday(loader):
     assert loader.store.read(LOG).where("end_time > start_time AND created_at IS NOT NULL").count() == 2
 
 
+def test_a_json_source_loads_like_a_parquet_one(spark, loader, tmp_path):
+    lines = [json.dumps(dict(zip(UPSTREAM_FIELDS, swap[3:8], strict=True))) for swap in WORKED_EXAMPLE]
+    source = JsonTree(spark, tmp_path / "feed")
+    source.append(table(spark, "swap_feed", [(0, *swap[:3], line) for swap, line in zip(WORKED_EXAMPLE, lines)]))
+    replace(loader, source=source).backfill(DAY1, DAY2)
+    assert_rows(totals(loader.store), BOTH_DAYS)
+
+
 def test_first_start_backfills_and_later_starts_load_one_day(loader):
     loader.start(DAY3, days=2)
     loader.start(DAY3, days=2)

@@ -78,6 +78,14 @@ def test_stray_files_are_passed_over(tree, tmp_path):
     assert data_files(tree.listing()).count() == 5
 
 
+@pytest.mark.parametrize("kind", [ParquetTree, JsonTree])
+def test_a_day_with_only_unfinished_files_has_no_swaps(spark, tmp_path, kind):
+    folder = tmp_path / "chain=bsc/date=2024-01-01/hour=0"
+    folder.mkdir(parents=True)
+    (folder / "swaps.tmp").write_text("not data")
+    assert_rows(kind(spark, tmp_path).read(), [])
+
+
 def test_view_serves_sql(spark, tree):
     tree.create_view("eth_swaps", ["eth"])
     assert_rows(spark.sql("SELECT order_id FROM eth_swaps"), [("o7",)])

@@ -130,6 +130,26 @@ def test_sessions_do_not_depend_on_arrival_order(spark, tmp_path):
     assert_rows(job.sessions(), expected)
 
 
+def test_a_landed_feed_can_be_followed_as_a_source(spark, tmp_path, deliver):
+    landing, follower = FeedLanding(spark, tmp_path / "landing"), SwapDeduplication(spark, tmp_path / "follower")
+    for number, order in enumerate(["o1", "o2"]):
+        deliver(landing, table(spark, "swap_feed", [(number, "bsc", DAY1, 4, f'{{"orderId":"{order}"}}')]))
+        follower.run(landing.tree.stream())
+    assert_rows(follower.swaps().select("chain_id", "hour", "order_id"), [("bsc", 4, "o1"), ("bsc", 4, "o2")])
+
+
+def test_a_stream_started_on_an_empty_tree_takes_up_later_files(spark, tmp_path):
+    (tmp_path / "source").mkdir()
+    source, job = ParquetTree(spark, tmp_path / "source"), SwapDeduplication(spark, tmp_path / "job")
+    [query] = job.start(source.stream(), interval="1 second")
+    try:
+        source.append(swaps(spark, [Swap()]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.swaps(), [Swap()[:-1]])
+
+
 def test_landing_writes_each_line_once_and_hides_uncommitted_files(spark, tmp_path, deliver):
     def lines(first_id, *texts):
         rows = [(number, "bsc", DAY1, 4, text) for number, text in enumerate(texts, first_id)]
