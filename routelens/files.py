@@ -55,26 +55,31 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        if not self._file_system.rename(self._at(source), self._at(target)):
+            raise OSError(f"can't move {self.join(source)} to {self.join(target)}")
+
     def _at(self, relative: str):
         return self._hadoop_path(self.join(relative))
 
 
 class ScratchFolder(Folder):
-    """A folder that this object makes, and that goes away with `discard` or when the application ends."""
+    """A folder that this object makes, and that goes away with `discard` or when the application ends.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A `nested` one lies in another scratch folder and goes away with that at the latest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, nested: bool = False):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{self.path} exists already and can't serve as a scratch folder")
         self.make()
-        self._file_system.deleteOnExit(self._at(""))
-
-    def move(self, source: str, target: str) -> None:
-        if not self._file_system.rename(self._at(source), self._at(target)):
-            raise OSError(f"can't move {self.join(source)} to {self.join(target)}")
+        if not nested:
+            self._file_system.deleteOnExit(self._at(""))
 
     def discard(self) -> None:
         self._file_system.delete(self._at(""), True)
+        self._file_system.cancelDeleteOnExit(self._at(""))
 
     def __enter__(self) -> ScratchFolder:
         return self

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
+from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.files import NO_CHECKSUM_FILES, ScratchFolder
@@ -16,6 +19,7 @@ from routelens.files import NO_CHECKSUM_FILES, ScratchFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _current_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,12 +38,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard whatever is materialized inside the block at its end, so that long-lived jobs leave nothing behind."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard whatever is materialized inside the block at its end, so that long-lived jobs leave nothing behind.
+
+    The block is given a `materialize` for its result, whose tables outlive it.
+    """
+    keep = partial(_write_table, scope=_current_scope.get())
     with scratch_folder(spark, "steps") as folder:
         token = _current_scope.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _current_scope.reset(token)
 
@@ -49,16 +57,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint, it also tells
     the optimizer the real size of the rows, so they are broadcast only when they are measurably small.
-    The table lasts until the enclosing `scratch_scope` or, without one, the application ends.
+    The table lasts until it is released, or the enclosing `scratch_scope` or the application ends.
     """
-    folder = _current_scope.get() or scratch_folder(rows.sparkSession, "step")
-    path = folder.join(uuid.uuid4().hex)
-    rows.write.options(**NO_CHECKSUM_FILES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, _current_scope.get())
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, with the number of rows taken from the same pass."""
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, with aggregates over the rows taken from the same pass."""
     observation = Observation()
-    written = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return written, observation.get["rows"]
+    written = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return written, observation.get
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows."""
+    written, measured = materialize_and_measure(rows, count=F.count("*"))
+    return written, measured["count"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Discard tables that `materialize` returned and that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.discard()
+
+
+def _write_table(rows: DataFrame, scope: ScratchFolder | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, scope.join(uuid.uuid4().hex), nested=True) if scope else scratch_folder(spark, "step")
+    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.path, "append")
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
