@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelens.llm.edit_distance import banded_distance
-from routelens.llm.rows import DOCUMENT, attach, bind, document_key, keyed_texts, written_steps
+from routelens.llm.rows import DOCUMENT, attach, bind, document_key, keyed_texts, select_by_id, written_steps
 from routelens.llm.tiles import into_tiles, map_tiles
 from routelens.llm.words import NOT_SPACE
 from routelens.plans.groups import join_summary
-from routelens.plans.scratch import materialize
+from routelens.plans.scratch import materialize, materialize_and_count
 
 # What a line weighs in a block besides its characters. This bounds the number of short lines in one.
 _LINE_WEIGHT = 500
@@ -110,7 +110,8 @@ def _probe_index(lines: DataFrame, max_edits: int) -> DataFrame:
     hits = join_summary(probes, index, ["entry"]).where("listed > 1 or id != listed_id")
     both = F.array(F.struct("id", "probed"), F.struct(F.col("listed_id").alias("id"), F.lit(True).alias("probed")))
     met = hits.select("entry", F.inline(both)).groupBy("entry", "id").agg(F.max("probed").alias("probed"))
-    return materialize(materialize(met).join(lines, "id"))
+    met, count = materialize_and_count(met)
+    return materialize(select_by_id(lines, "id", met.select("id"), count).join(met, "id"))
 
 
 def _near_repeats(lists: DataFrame, max_edits: int, chars_per_block: int) -> DataFrame:

@@ -14,6 +14,7 @@ from routelens.session import default_settings
 
 DOCUMENT = ["doc", "variant"]
 NO_ID = 2**63 - 1
+MAX_BROADCAST_IDS = 2_000_000
 
 _STEP_SETTINGS = {
     # Every step ends in a written table, so its shuffle files can go as soon as it is done.
@@ -55,16 +56,28 @@ def extend(rows: DataFrame, value: Column, columns: NewColumns) -> DataFrame:
 def attach(rows: DataFrame, key: Mapping[str, Column], results: DataFrame, columns: NewColumns) -> DataFrame:
     """Look each row up in `results`, which has one row per key, and add the columns derived from what is found.
 
-    `columns` is given the other columns of the result as a struct, which is null if there is none.
+    `columns` is given the other columns of the result as a struct, which is null if there is none. Results are far
+    smaller than texts, so each partition's are hashed and the texts need no sorting.
     """
     name = unused_name(rows)
     own_key = {f"{name}_{part}": value for part, value in key.items()}
     found = F.struct(*(column for column in results.columns if column not in key))
     packed = results.select(*key, found).toDF(*own_key, name)
-    joined = rows.withColumns(own_key).join(packed, list(own_key), "left")
+    joined = rows.withColumns(own_key).join(packed.hint("shuffle_hash"), list(own_key), "left")
     return joined.withColumns(columns(F.col(name))).drop(name, *own_key)
 
 
+def select_by_id(rows: DataFrame, id_column: str, ids: DataFrame, count: int, how: str = "semi") -> DataFrame:
+    """The rows whose id is (semi) or isn't (anti) among the `count` integers in the one column of `ids`.
+
+    Up to `MAX_BROADCAST_IDS` are broadcast, so the texts stay where they are. More are joined by a shuffle.
+    """
+    listed = ids.toDF(name := unused_name(rows))
+    if count <= MAX_BROADCAST_IDS:
+        listed = F.broadcast(listed)
+    return rows.join(listed, F.col(id_column) == F.col(name), how)
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with the value computed once, even if it is used inside a function over an array's elements."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

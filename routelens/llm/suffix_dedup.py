@@ -58,7 +58,7 @@ def remove_repeated_passages(
     suffixes = _SparseSuffixes(min_words, max(1, min_words // 3) if anchor_words is None else anchor_words)
     texts = keyed_texts(docs, id_column, text_column)
     with written_steps(docs.sparkSession) as keep:
-        wanted = texts.join(_recurring_anchors(texts, suffixes), DOCUMENT)
+        wanted = texts.join(_recurring_anchors(texts, suffixes).hint("shuffle_hash"), DOCUMENT)
         suffix_array = wanted.mapInArrow(suffixes.cut, _SUFFIX_SCHEMA).orderBy("anchor", "after", *DOCUMENT, "position")
         matches = _close_windows(materialize(suffix_array.mapInArrow(suffixes.match, _MATCH_SCHEMA)))
         span = F.struct("start", "end")

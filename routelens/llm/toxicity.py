@@ -109,7 +109,7 @@ def fit_toxicity(
             return ToxicityModel(lexicons, [0.0] * 2 * len(cue_names(lexicons)), float(np.log(_DOUBT)), None)
         label_model, labelled = _with_posteriors(evidence)
         examples = _soft_examples(labelled, lexicons).coalesce(1 + kinds // _EXAMPLES_PER_TASK)
-        classifier = LogisticRegression(weightCol="weight", regParam=regularization, tol=1e-5).fit(examples)
+        classifier = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=30).fit(examples)
     return ToxicityModel(lexicons, classifier.coefficients.toArray().tolist(), classifier.intercept, label_model)
 
 
