@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from routelens.llm.components import connected_components
 from routelens.llm.partenum import PartEnum, ShingleSets
-from routelens.llm.rows import DOCUMENT, attach, document_key, keyed_texts, written_steps
+from routelens.llm.rows import DOCUMENT, attach, document_key, keyed_texts, select_by_id, written_steps
 from routelens.llm.signature_index import IndexSizes, candidate_clusters, describe_sets, shared_signatures
 from routelens.llm.tiles import into_tiles, map_tiles
 from routelens.llm.words import as_lists, in_pieces
 from routelens.plans.groups import join_summary, most_common
-from routelens.plans.scratch import materialize, materialize_and_measure
+from routelens.plans.scratch import materialize, materialize_and_count, materialize_and_measure
 
 # What a set weighs in a block besides its shingles. This bounds the number of tiny sets in one.
 _SET_WEIGHT = 200
@@ -77,7 +77,7 @@ class JaccardJoin:
         with written_steps(docs.sparkSession) as keep:
             _, membership, candidates = self._search(docs)
             surplus = keep(self._roots(membership, candidates).select("node"))
-        return docs.join(surplus, docs[self.id_column] == surplus["node"], "anti")
+        return select_by_id(docs, self.id_column, surplus, surplus.count(), "anti")
 
     def pairs(self, docs: DataFrame) -> SimilarPairs:
         """Every link. Unlike `components`, this grows with the square of a group of near copies."""
@@ -115,11 +115,13 @@ class JaccardJoin:
         membership = sets.join(representatives, identity).select("doc", "representative")
 
         clusters = candidate_clusters(shared_signatures(texts, sets, seen["shingles"] or 0, *signing), distinct_sets)
-        shingled = texts.join(materialize(clusters), DOCUMENT).mapInArrow(
+        clusters, count = materialize_and_count(clusters)
+        wanted = select_by_id(texts, "doc", clusters.select("doc"), count).dropDuplicates(DOCUMENT)
+        shingled = wanted.join(clusters, DOCUMENT).mapInArrow(
             partial(_with_shingles, shingle_words=self.shingle_words),
             "doc long, variant long, clusters array<long>, n_shingles long, shingles array<long>",
         )
-        members = shingled.dropDuplicates(DOCUMENT).withColumn("cluster", F.explode("clusters"))
+        members = shingled.withColumn("cluster", F.explode("clusters"))
         return sets, membership, materialize(members.select("cluster", "doc", "n_shingles", "shingles"))
 
     def _roots(self, membership: DataFrame, candidates: DataFrame) -> DataFrame:

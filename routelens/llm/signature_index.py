@@ -1,8 +1,8 @@
 """Gathering the sets that share a PartEnum signature into clusters of candidates.
 
 A corpus has about as many signatures as words, and nearly all occur once. They are therefore shuffled packed into
-arrays, by bucket, and become rows only if they turn out to be shared. A set is known here by its `handle`, an even
-hash that its copies have too; a `holder` is that handle plus the parity of a band.
+arrays, by bucket, and become rows only if they turn out to be shared. A set is known here by its `handle`, a hash
+that its copies have too.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from routelens.plans.scratch import materialize
 
 _SET_SCHEMA = """doc long, variant long, n_shingles long, handle long, checksum long,
     spare_0 long, spare_1 long, scouted_0 array<long>, scouted_1 array<long>"""
-_BLOCK_SCHEMA = "bucket long, keys array<int>, holders array<long>"
-_SHARED_SCHEMA = "holder long, frequency long, cluster long, signatures long"
+_BLOCK_SCHEMA = "bucket long, keys array<int>, handles array<long>"
+_SHARED_SCHEMA = "handle long, frequency long, cluster long, signatures long"
 _HOT_FREQUENCY = 2**62
 
 
@@ -57,7 +57,7 @@ def describe_sets(texts: DataFrame, scheme: PartEnum, shingle_words: int, sizes:
                 told = told[np.argsort(owner[told], kind="stable")]
                 counts = np.bincount(owner[told], minlength=len(piece))
                 scouted[f"scouted_{parity}"] = as_lists(values[told].view(np.int64), counts)
-            identity = {"n_shingles": sets.sizes, "handle": _handles(sets), "checksum": sets.fingerprints(2)}
+            identity = {"n_shingles": sets.sizes, "handle": sets.fingerprints(1), "checksum": sets.fingerprints(2)}
             yield pa.record_batch({**{name: piece[name] for name in DOCUMENT}, **identity, **spare, **scouted})
 
     scouts = texts.withColumn("scout", F.pmod(F.xxhash64(*DOCUMENT), F.lit(sizes.scout_every)) == 0)
@@ -67,15 +67,20 @@ def describe_sets(texts: DataFrame, scheme: PartEnum, shingle_words: int, sizes:
 def shared_signatures(
     texts: DataFrame, sets: DataFrame, total_shingles: int, scheme: PartEnum, shingle_words: int, sizes: IndexSizes
 ) -> DataFrame:
-    """How many `signatures` of a `holder` have a certain `frequency` and lowest handle, which names their `cluster`."""
+    """How many `signatures` of a set and `parity` have a certain `frequency` and lowest handle, their `cluster`.
+
+    Even and odd bands have nothing in common, so they are shuffled one after the other, in half the space.
+    """
     hot = _hot_signatures(sets, sizes)
-    buckets = texts.sparkSession.sparkContext.defaultParallelism + total_shingles // sizes.signatures_per_bucket
+    buckets = texts.sparkSession.sparkContext.defaultParallelism + total_shingles // sizes.signatures_per_bucket // 2
     pack = partial(_pack, hot=hot["signature"].to_numpy(), buckets=buckets)
 
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post(batches: Iterable[pa.RecordBatch], parity: int) -> Iterator[pa.RecordBatch]:
         held = []
         for piece in in_pieces(batches):
-            held += _postings(ShingleSets.of(piece["text"].unique(), shingle_words), scheme)
+            own = ShingleSets.of(piece["text"].unique(), shingle_words)
+            values, owner, _ = scheme.sign(own, parity)
+            held.append(np.stack([values.view(np.int64), own.fingerprints(1)[owner]]))
             if sum(postings.shape[1] for postings in held) >= sizes.signatures_per_bucket:
                 yield pack(np.hstack(held))
                 held = []
@@ -85,8 +90,13 @@ def shared_signatures(
     def match(blocks: pa.Table) -> pa.Table:
         return _match(blocks, hot["cluster"].to_numpy())
 
-    matched = texts.select("text").mapInArrow(post, _BLOCK_SCHEMA).groupBy("bucket").applyInArrow(match, _SHARED_SCHEMA)
-    return matched.groupBy("holder", "frequency", "cluster").agg(F.sum("signatures").alias("signatures"))
+    def shared_in(parity: int) -> DataFrame:
+        blocks = texts.select("text").mapInArrow(partial(post, parity=parity), _BLOCK_SCHEMA)
+        matched = blocks.groupBy("bucket").applyInArrow(match, _SHARED_SCHEMA)
+        summed = matched.groupBy("handle", "frequency", "cluster").agg(F.sum("signatures").alias("signatures"))
+        return materialize(summed.withColumn("parity", F.lit(parity)))
+
+    return shared_in(0).union(shared_in(1))
 
 
 def candidate_clusters(shared: DataFrame, distinct_sets: DataFrame) -> DataFrame:
@@ -95,10 +105,9 @@ def candidate_clusters(shared: DataFrame, distinct_sets: DataFrame) -> DataFrame
     Each set first spends its spare signatures on the most frequent ones, which rids it of boilerplate. A cluster
     is then merged into the lowest cluster of the set that names it, so that near copies end up in just one.
     """
-    by_set = shared.withColumn("parity", F.pmod("holder", F.lit(2))).withColumn("handle", F.expr("holder - parity"))
     commonest_first = Window.partitionBy("handle", "checksum", "parity").orderBy(F.desc("frequency"), "cluster")
     kept = materialize(
-        by_set.join(distinct_sets, "handle")
+        shared.join(distinct_sets, "handle")
         .withColumn("spent", F.sum("signatures").over(commonest_first))
         .where("spent > if(parity = 0, spare_0, spare_1)")
         .select("handle", *DOCUMENT, "cluster")
@@ -109,17 +118,6 @@ def candidate_clusters(shared: DataFrame, distinct_sets: DataFrame) -> DataFrame
     return merged.groupBy(*DOCUMENT).agg(F.collect_set(F.coalesce("lowest", "cluster")).alias("clusters"))
 
 
-def _handles(sets: ShingleSets) -> np.ndarray:
-    return sets.fingerprints(1) & ~1
-
-
-def _postings(sets: ShingleSets, scheme: PartEnum) -> list[np.ndarray]:
-    """For either parity, a row of signatures over a row of their holders."""
-    handles = _handles(sets)
-    signed = [scheme.sign(sets, parity) for parity in (0, 1)]
-    return [np.stack([own.values.view(np.int64), handles[own.owner] + parity]) for parity, own in enumerate(signed)]
-
-
 def _hot_signatures(sets: DataFrame, sizes: IndexSizes) -> pa.Table:
     scouted = sets.select("handle", F.explode(F.concat("scouted_0", "scouted_1")).alias("signature"))
     counted = scouted.groupBy("signature").agg(
@@ -133,14 +131,14 @@ def _hot_signatures(sets: DataFrame, sizes: IndexSizes) -> pa.Table:
 def _pack(postings: np.ndarray, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket. Half of a signature's bits choose the bucket and the other half are its key in there.
 
-    Hot signatures go to negative buckets, chosen with the holder, and their key is their place among the hot.
+    Hot signatures go to negative buckets, chosen with the handle, and their key is their place among the hot.
     """
-    signatures, holders = postings
+    signatures, handles = postings
     bucket, keys = (signatures >> 32) % buckets, signatures.astype(np.int32)
     if len(hot):
         place = np.searchsorted(hot, signatures).clip(max=len(hot) - 1)
         salted = np.flatnonzero(hot[place] == signatures)
-        bucket[salted] = -1 - combine(signatures[salted], holders[salted]).view(np.int64) % buckets
+        bucket[salted] = -1 - combine(signatures[salted], handles[salted]).view(np.int64) % buckets
         keys[salted] = place[salted]
     order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
     starts = np.flatnonzero(run_starts(bucket[order]))
@@ -149,28 +147,28 @@ def _pack(postings: np.ndarray, hot: np.ndarray, buckets: int) -> pa.RecordBatch
         {
             "bucket": bucket[order[starts]],
             "keys": as_lists(keys[order], counts),
-            "holders": as_lists(holders[order], counts),
+            "handles": as_lists(handles[order], counts),
         }
     )
 
 
 def _match(blocks: pa.Table, hot_clusters: np.ndarray) -> pa.Table:
     """The shared signatures of one bucket."""
-    keys, holders = (blocks[name].combine_chunks().flatten().to_numpy() for name in ("keys", "holders"))
+    keys, handles = (blocks[name].combine_chunks().flatten().to_numpy() for name in ("keys", "handles"))
     order = np.argsort(keys)
     first = run_starts(keys[order])
     is_hot = blocks["bucket"][0].as_py() < 0
     order = order[is_hot | ~(first & np.append(first[1:], True))]
-    order = order[np.lexsort([holders[order], keys[order]])]
-    order = order[run_starts(keys[order], holders[order])]
-    keys, holders = keys[order], holders[order]
+    order = order[np.lexsort([handles[order], keys[order]])]
+    order = order[run_starts(keys[order], handles[order])]
+    keys, handles = keys[order], handles[order]
 
     if is_hot:
         frequency, cluster = np.full(len(keys), _HOT_FREQUENCY), hot_clusters[keys]
     else:
         starts = np.flatnonzero(run_starts(keys))
         counts = np.diff(starts, append=len(keys))
-        frequency, cluster = np.repeat(counts, counts), np.repeat(holders[starts] & ~1, counts)
-    shared = pa.table({"holder": holders, "frequency": frequency, "cluster": cluster}).filter(frequency > 1)
+        frequency, cluster = np.repeat(counts, counts), np.repeat(handles[starts], counts)
+    shared = pa.table({"handle": handles, "frequency": frequency, "cluster": cluster}).filter(frequency > 1)
     counted = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
     return counted.rename_columns({"count_all": "signatures"})
