@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Writer options that concern only `file:` paths: no .crc file beside each data file, as Parquet pages
@@ -17,12 +20,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def join(self, relative: str) -> str:
         return f"{self.path}/{relative}" if relative else self.path
 
+    def qualified(self, relative: str) -> str:
+        """The path with its file system and from the top, so that it means the same to every process."""
+        return self._file_system.makeQualified(self._at(relative)).toString()
+
     def exists(self, relative: str = "") -> bool:
         return self._file_system.exists(self._at(relative))
 
@@ -38,14 +46,31 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return bool(self._file_system.globStatus(self._at(pattern)))
 
-    def file_sizes(self, relative: str, limit: int) -> list[int]:
-        """The sizes of the first `limit` non-empty files at or below a path, without listing the rest."""
-        files = self._file_system.listFiles(self._at(relative), True)
-        sizes = []
-        while len(sizes) < limit and files.hasNext():
-            if size := files.next().getLen():
-                sizes.append(size)
-        return sizes
+    def count_entries(self) -> tuple[int, int]:
+        """The numbers of folders and of files below this folder."""
+        summary = self._file_system.getContentSummary(self._at(""))
+        return summary.getDirectoryCount() - 1, summary.getFileCount()
+
+    def read_json(self, relative: str) -> dict:
+        """What `replace_json` wrote last; empty if there is no such file."""
+        if not self.exists(relative):
+            return {}
+        stream = self._file_system.open(self._at(relative))
+        try:
+            return json.loads(self._java("org.apache.hadoop.io.IOUtils").readFullyToByteArray(stream))
+        finally:
+            stream.close()
+
+    def replace_json(self, relative: str, content: Mapping) -> None:
+        """Write a small file under another name and rename it, so that no reader or crash meets half of it."""
+        draft = f"{relative}.draft"
+        self.write_text(draft, json.dumps(content, indent=2))
+        option = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        files = self._java("org.apache.hadoop.fs.FileContext")
+        context = files.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+        context.rename(self._at(draft), self._at(relative), options)
 
     def write_text(self, relative: str, text: str) -> None:
         """Write a small marker or metadata file."""
@@ -59,22 +84,22 @@ class Folder:
         if not self._file_system.rename(self._at(source), self._at(target)):
             raise OSError(f"can't move {self.join(source)} to {self.join(target)}")
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
     def _at(self, relative: str):
         return self._hadoop_path(self.join(relative))
 
 
 class ScratchFolder(Folder):
-    """A folder that this object makes, and that goes away with `discard` or when the application ends.
-
-    A `nested` one lies in another scratch folder and goes away with that at the latest.
-    """
+    """A folder that this object makes and that `discard` removes. With `until_exit`, so does the application's end."""
 
-    def __init__(self, spark: SparkSession, path: str, nested: bool = False):
+    def __init__(self, spark: SparkSession, path: str, until_exit: bool = True):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{self.path} exists already and can't serve as a scratch folder")
         self.make()
-        if not nested:
+        if until_exit:
             self._file_system.deleteOnExit(self._at(""))
 
     def discard(self) -> None:

@@ -59,12 +59,13 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
 def number_runs(rows: DataFrame, group: Sequence[str], run: Sequence[str], name: str) -> DataFrame:
     """Number rows that are in order already. A run is an unbroken stretch of a group within one partition.
 
-    A row's number is its place in its run plus the length of the runs that sort before it.
+    A row's number is its place in its run plus the length of the runs that sort before it. These shifts are written
+    down too, so that Spark knows how few they are before it would shuffle the rows to meet them.
     """
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     runs = placed.groupBy(*group, *run).agg(F.count("*").alias("length"), F.max("_place").alias("last_place"))
     rows_so_far = F.sum("length").over(Window.partitionBy(*group).orderBy(*run))
-    shifts = runs.select(*group, *run, (rows_so_far - F.col("last_place")).alias("_shift"))
+    shifts = materialize(runs.select(*group, *run, (rows_so_far - F.col("last_place")).alias("_shift")))
     return placed.join(shifts, [*group, *run]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 

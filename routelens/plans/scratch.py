@@ -84,7 +84,10 @@ def release(*tables: DataFrame) -> None:
 
 def _write_table(rows: DataFrame, scope: ScratchFolder | None) -> DataFrame:
     spark = rows.sparkSession
-    folder = ScratchFolder(spark, scope.join(uuid.uuid4().hex), nested=True) if scope else scratch_folder(spark, "step")
+    if scope:
+        folder = ScratchFolder(spark, scope.join(uuid.uuid4().hex), until_exit=False)
+    else:
+        folder = scratch_folder(spark, "step")
     rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.path, "append")
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _table_folders[table] = folder

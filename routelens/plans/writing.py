@@ -8,21 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from routelens.files import NO_CHECKSUM_FILES
 
-# Up to this many rows, a write spends its time on creating files and no folder can be too big for a task.
-SMALL_WRITE_ROWS = 250_000
 
-
-def partitioned_writer(rows: DataFrame, folders: Sequence[str], row_count: int | None = None) -> DataFrameWriter:
-    """A writer that leaves few files per folder without making one task write a hot folder alone.
-
-    Large writes are rebalanced, which splits big folders over tasks and packs small ones together.
-    That would put all folders of a write known to be small in one task, so it is hashed over the cores instead.
-    """
-    if row_count is not None and row_count <= SMALL_WRITE_ROWS:
-        arranged = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
-    else:
-        arranged = rows.hint("rebalance", *folders)
-    return arranged.write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)
+def partitioned_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+    """A writer that splits a hot folder over many tasks and packs small ones together, by their size in bytes."""
+    return rows.hint("rebalance", *folders).write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)
 
 
 def replace_partitions(writer: DataFrameWriter, path: str) -> None:
@@ -30,6 +19,11 @@ def replace_partitions(writer: DataFrameWriter, path: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def append_rows(rows: DataFrame, path: str, row_count: int) -> None:
-    """Add rows to an unpartitioned Parquet table in as few files as their number allows."""
-    rows.coalesce(1 + row_count // SMALL_WRITE_ROWS).write.options(**NO_CHECKSUM_FILES).parquet(path, "append")
+def replace_table(writer: DataFrameWriter, path: str) -> None:
+    """Write Parquet in place of a whole table that no one is reading."""
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add rows to an unpartitioned Parquet table in as few files as their size allows."""
+    rows.hint("rebalance").write.options(**NO_CHECKSUM_FILES).parquet(path, "append")

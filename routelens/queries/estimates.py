@@ -68,4 +68,4 @@ def venue_profile_clusters(spark: SparkSession, dataset: str | Dataset, profiles
 def unusual_traffic_scores(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How unlike normal traffic each token and order behaves, with candidates for exclusion flagged."""
     data = open_dataset(spark, dataset)
-    return unusual_traffic.score_traffic(data.table_for_parsing("swaps"), swap_filter(data))
+    return unusual_traffic.score_traffic(data.table("swaps"), swap_filter(data))

@@ -29,7 +29,7 @@ def swap_filter(data: Dataset) -> SwapFilter:
 
 def counted_swaps(data: Dataset) -> DataFrame:
     """The swaps that pass the chain and token filters."""
-    return swap_filter(data).apply(data.table_for_parsing("swaps"))
+    return swap_filter(data).apply(data.table("swaps"))
 
 
 def counted_legs(data: Dataset) -> DataFrame:

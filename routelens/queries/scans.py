@@ -40,7 +40,7 @@ def scan_date_range(
 
 def scan_ndjson(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The JSON feed's lines as swaps, without the lines that aren't one JSON object."""
-    swaps = feed_swaps(open_dataset(spark, dataset).table_for_parsing("swap_feed"))
+    swaps = feed_swaps(open_dataset(spark, dataset).table("swap_feed"))
     return swaps.select(*swaps.drop("request").columns, "request", F.isnotnull("request").alias("has_request"))
 
 
@@ -49,7 +49,7 @@ def union_sources(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     data = open_dataset(spark, dataset)
     path = f"{empty_location(data, 'feed')}/lines"
     write_daily_feed(data.table("swap_feed"), path)
-    swaps = swap_tree.union_sources({"parquet": data.table_for_parsing("swaps"), "feed": read_daily_feed(spark, path)})
+    swaps = swap_tree.union_sources({"parquet": data.table("swaps"), "feed": read_daily_feed(spark, path)})
     return daily_usage(swap_legs(swap_filter(data).apply(swaps)), F.expr("count_if(source = 'feed') AS feed_legs"))
 
 

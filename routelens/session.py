@@ -12,21 +12,17 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keep streaming state on disk, as it grows with every window that stays open for late swaps.
+    # Keep streaming state on disk, as it grows with the number of venues.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# For every session: sources, datasets and streaming jobs apply them to the one they are given.
-SQL_SETTINGS = {
-    # Of repeated JSON keys the last one counts. Spark's variant reader would otherwise reject the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rollups are small but go to many folders, so even a small write is worth sharing among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Parsing outweighs opening a file by far. At the usual 4 MB, the many small files of quiet hours
     # would be spread over the tasks while a busy hour's few large ones were packed into a single task.
     "spark.sql.files.openCostInBytes": "128k",
@@ -43,10 +39,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Give a session the `SQL_SETTINGS` that its owner hasn't chosen otherwise."""
-    for name, value in SQL_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """Give a session the one setting that right results need: of repeated JSON keys, the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -13,9 +13,6 @@ from routelens.plans.parameters import collect_parameters
 from routelens.schemas import DATASET_TABLES
 from routelens.session import configure
 
-# A Parquet file can't be split below a row group, which is seldom smaller than this.
-_ROW_GROUP_BYTES = 32 * 1024 * 1024
-
 
 class Dataset(ABC):
     """Raw swaps, stored rollups, the chains to process and the tokens whose swaps are left out."""
@@ -30,10 +27,6 @@ class Dataset(ABC):
     def table(self, name: str) -> DataFrame:
         """One of the `DATASET_TABLES`, with the chain as `chain_id`."""
 
-    def table_for_parsing(self, name: str) -> DataFrame:
-        """`table`, laid out for work that costs far more per row than reading does."""
-        return self.table(name)
-
 
 class FolderDataset(Dataset):
     """A folder that holds each table as NAME.parquet."""
@@ -45,17 +38,6 @@ class FolderDataset(Dataset):
     def table(self, name: str) -> DataFrame:
         return self._scan(name).withColumnRenamed("chain", "chain_id")
 
-    def table_for_parsing(self, name: str) -> DataFrame:
-        """Deal a table of too few row groups to occupy the cores out by row number, which is even and repeatable.
-
-        Any larger table is parsed where it is read, without a shuffle.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = self._folder.file_sizes(f"{name}.parquet", limit=cores)
-        if sum(1 + size // _ROW_GROUP_BYTES for size in sizes) >= cores:
-            return self.table(name)
-        return self._scan(name).repartition(cores, "_metadata.row_index").withColumnRenamed("chain", "chain_id")
-
     @cached_property
     def chains(self) -> list[str]:
         return self._setting("chain_config", "chain_id")

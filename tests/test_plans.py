@@ -15,9 +15,9 @@ from routelens.operators.legs import SwapFilter, swap_legs
 from routelens.plans import parameters
 from routelens.plans.concurrency import run_together
 from routelens.plans.groups import number_rows, with_group_total
-from routelens.plans.scratch import materialize, materialize_and_count, scratch_scope, shared_folder
+from routelens.plans.scratch import materialize, materialize_and_count, release, scratch_scope, shared_folder
 from routelens.plans.writing import partitioned_writer
-from routelens.session import SQL_SETTINGS, configure
+from routelens.queries import audits, scans, usage
 from routelens.sources.dataset import FolderDataset
 from tests.comparing import assert_same_table
 
@@ -72,9 +72,12 @@ def test_requests_are_parsed_in_one_step_on_the_jvm(raw_swaps, operator, shuffle
     assert "Python" not in plan
 
 
-def test_a_table_of_many_files_is_parsed_where_it_is_read(spark, raw_swaps, tmp_path):
-    raw_swaps.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/swaps.parquet")
-    assert "Exchange" not in plan_of(FolderDataset(spark, tmp_path).table_for_parsing("swaps"))
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(usage.route_legs, 0), (scans.scan_ndjson, 0), (audits.swap_filter_funnel, 1), (usage.hourly_usage, 2)],
+)
+def test_queries_parse_where_they_read(spark, small_dataset, query, shuffles):
+    assert plan_of(query(spark, small_dataset)).count("Exchange") == shuffles
 
 
 def test_top_venues_are_cut_before_the_shuffle(spark, small_dataset):
@@ -131,8 +134,19 @@ def test_oversized_parameters_are_refused_rather_than_cut(spark, monkeypatch):
         parameters.collect_parameters(spark.range(4), "ids")
 
 
-def test_settings_chosen_by_the_sessions_owner_are_kept(spark):
-    session, chosen = spark.newSession(), {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
-    session.conf.set(*chosen, "false")
-    configure(session)
-    assert {name: session.conf.get(name) for name in SQL_SETTINGS} == {**SQL_SETTINGS, **chosen}
+def test_a_step_can_be_released_early_or_outlive_its_scope(spark):
+    with scratch_scope(spark) as keep:
+        step = materialize(spark.range(5))
+        result, file = keep(step), Path(step.inputFiles()[0].removeprefix("file://"))
+        release(step, spark.range(1))
+        assert not file.exists()
+    assert result.count() == 5
+
+
+def test_opening_a_dataset_changes_only_the_setting_that_results_depend_on(spark, small_dataset):
+    session = spark.newSession()
+    for name in ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "spark.sql.files.openCostInBytes"):
+        session.conf.unset(name)
+    before = session.conf.getAll
+    FolderDataset(session, small_dataset)
+    assert session.conf.getAll == {**before, "spark.sql.variant.allowDuplicateKeys": "true"}
