@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routelens.functions.strict_json import elements, fits, is_strict_json, parse_strict
+from routelens.functions.strict_json import as_text, elements, fits, is_strict_json, parse_strict
 
 # Venue and weight are read as text because upstream sends both as strings and as numbers.
 REQUEST_TYPE = """
@@ -34,7 +34,8 @@ def lenient_route_plans(request: Column | str) -> Column:
         return elements(F.try_variant_get(parent, path, "variant"))
 
     def entry(value: Column) -> Column:
-        return F.struct(*(F.try_variant_get(value, f"$.{name}", "string").alias(name) for name in ("dex", "weight")))
+        dex = as_text(F.try_variant_get(value, "$.dex", "variant"))
+        return F.struct(dex.alias("dex"), F.try_variant_get(value, "$.weight", "string").alias("weight"))
 
     def sub_router(value: Column) -> Column:
         return F.struct(F.transform(children(value, "$.dexes"), entry).alias("dexes"))

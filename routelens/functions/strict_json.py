@@ -7,15 +7,20 @@ envelope, so one pass also shows whether it is exactly one value and whether all
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
 
+# The envelope's two members. No text can know their names, so any that breaks out of the first gives itself away.
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+
 
 def parse_strict(text: Column | str, data_type: str) -> Column:
     """`text` as a value of `data_type`; null unless it is strict JSON of that shape throughout."""
-    return F.get(_accepted_envelopes(text, data_type), 0)["content"][0]
+    return F.map_values(F.get(_accepted_envelopes(text, data_type), 0)["members"])[0][0]
 
 
 def fits(text: Column | str, data_type: str) -> Column:
@@ -38,6 +43,13 @@ def elements(value: Column) -> Column:
     return F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.map_values(members(value)))
 
 
+def as_text(value: Column) -> Column:
+    """A variant as `parse_strict` reads it into a string. That keeps 7.0 apart from 7, which a plain cast doesn't."""
+    # Whole numbers only become decimals beyond 64 bits, so a shorter one was written with a fraction.
+    has_fraction = F.schema_of_variant(value).rlike(r"^DECIMAL\((\d|1[0-8]|\d+(?=,[1-9])),")
+    return F.when(has_fraction, value.try_cast("double").cast("string")).otherwise(value.try_cast("string"))
+
+
 def json_type(value: Column | str) -> Column:
     """A variant's kind: 'object', 'array', 'string', 'boolean', 'null' or 'number'.
 
@@ -55,9 +67,12 @@ def json_type(value: Column | str) -> Column:
 def _accepted_envelopes(text: Column | str, data_type: str) -> Column:
     """The parsed envelope in an array, or an empty array. Filtering an array evaluates the parse only once."""
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{data_type}>, closed boolean, rejected string",
+        F.concat(F.lit(f'{{"members":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}')),
+        f"members map<string, array<{data_type}>>, rejected string",
         _OPTIONS,
     )
-    is_accepted = F.expr("parsed -> parsed.closed AND parsed.rejected IS NULL AND size(parsed.content) = 1")
+    is_accepted = F.expr(
+        f"""parsed -> parsed.rejected IS NULL AND map_keys(parsed.members) = array('{_OPENING}', '{_CLOSING}')
+            AND size(get(map_values(parsed.members), 0)) = 1"""
+    )
     return F.call_function("filter", F.array(envelope), is_accepted)

@@ -1,6 +1,7 @@
 """Filtering swaps and reading their routes. The broken documents here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -32,6 +33,12 @@ REQUESTS = [
     (SOUND[:-1], "invalid_json", "", ""),
     (SOUND + "}", "invalid_json", "", ""),
     (SOUND + "]}", "invalid_json", "", ""),
+    (SOUND + '],"x":[1', "invalid_json", "", ""),
+    (SOUND + '],"closed":true} junk', "invalid_json", "", ""),
+    ('1],"content":[' + SOUND, "invalid_json", "", ""),
+    (SOUND + '],"x":[]}} junk', "invalid_json", "", ""),
+    (SOUND + ']},"x":{"y":[1', "invalid_json", "", ""),
+    ('null]},"members":{"x":[' + SOUND, "invalid_json", "", ""),
     (SOUND + SOUND, "invalid_json", "", ""),
     (f"{SOUND},{SOUND}", "invalid_json", "", ""),
     (SOUND.replace('"', "'"), "invalid_json", "", ""),
@@ -95,6 +102,33 @@ def test_names_lose_only_their_double_quotes(spark):
     assert_rows(legs.select("dex_name"), [("A",), (" a ",), ("O'V, \\x",), ("霧舟🪶",), ("",), ("7",), ("true",)])
 
 
+def test_both_readers_name_a_numeric_venue_alike(spark):
+    entries = ",".join(f'{{"dex":{dex}}}' for dex in ("7", "7.0", "-7.50", "1e2", "0.25", "1" * 25, '"7.00"', "true"))
+    sound, irregular = (Swap(request=with_entries(f"[{entries}{stray}]")) for stray in ("", ',"stray"'))
+    names = swap_legs(swaps(spark, [sound])).select("entry_no", "dex_name").collect()
+    assert_rows(lenient_swap_legs(swaps(spark, [irregular])).select("entry_no", "dex_name"), names)
+
+
+def test_mutated_text_is_accepted_exactly_if_it_is_json(spark):
+    def is_json(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    chance, texts = random.Random(7), set()
+    scraps = [*'[]{}",: 1\\', "", "null", '],"x":[', ']},"members":{"x":[', "]}}", '"dex":', SOUND]
+    while len(texts) < 4000:
+        text = SOUND
+        for _ in range(chance.randint(1, 3)):
+            at = chance.choice([0, len(text), chance.randrange(len(text))])
+            text = text[:at] + chance.choice(scraps) + text[at + chance.randint(0, 2) :]
+        texts.add(text)
+    faults = swaps(spark, [Swap(request=text) for text in texts]).select("request", request_fault("request")).collect()
+    assert {text for text, fault in faults if fault != "invalid_json"} == set(filter(is_json, texts))
+
+
 def test_long_routes_are_read_whole(spark):
     request = route([[(f"venue {number}", 1) for number in range(5000)]])
     assert swap_legs(swaps(spark, [Swap(request=request)])).count() == 5000
