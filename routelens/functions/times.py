@@ -24,6 +24,15 @@ def parse_block_time(text: Column | str) -> Column:
     return in_utc.when(trimmed.rlike(rf"{_CLOCK_TIME}{_ZONE}\z"), trimmed).try_cast("timestamp")
 
 
+def utc_text(time: Column | str) -> Column:
+    """A timestamp as the UTC text that `parse_block_time` reads back."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
+
+
+def utc_date(time: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
+
+
 def floor_time(time: Column | str, seconds: int) -> Column:
     """The start of the UTC bucket of the given length that holds `time`."""
     micros = F.unix_micros(time)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.files import Folder
 from routelens.functions.strict_json import parse_strict
+from routelens.plans.columns import with_column_once
 from routelens.plans.parameters import parameter_table
 from routelens.plans.writing import partitioned_writer
 from routelens.schemas import CHAIN_DAY, UPSTREAM_FIELDS
@@ -17,18 +18,29 @@ RECORD_TYPE = f"struct<{', '.join(f'{field}: string' for field in UPSTREAM_FIELD
 
 def feed_swaps(lines: DataFrame) -> DataFrame:
     """Replace the column `line` by the swap that it holds, dropping lines that aren't one JSON object."""
-    records = F.array_compact(F.array(parse_strict("line", RECORD_TYPE)))
-    return lines.select("*", F.inline(records)).drop("line").withColumnsRenamed(UPSTREAM_FIELDS)
+    return sift_lines(lines).where("accepted").drop("accepted", "line")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The rows that `feed_swaps` drops."""
-    return lines.where(parse_strict("line", RECORD_TYPE).isNull())
+    return sift_lines(lines).where("NOT accepted").select(*lines.columns)
+
+
+def sift_lines(lines: DataFrame) -> DataFrame:
+    """Parse each line once. An `accepted` one gives way to its swap's columns; any other stays in `line`."""
+    parsed = with_column_once(lines, "record", parse_strict("line", RECORD_TYPE))
+    outcome = {"accepted": F.isnotnull("record"), "line": F.when(F.isnull("record"), F.col("line"))}
+    return parsed.withColumns(outcome).select("*", "record.*").drop("record").withColumnsRenamed(UPSTREAM_FIELDS)
+
+
+def on_one_line(text: Column | str) -> Column:
+    """A record with tabs for its line feeds. JSON allows and forbids the two in the same places."""
+    return F.replace(text, F.lit("\n"), F.lit("\t")).alias("line")
 
 
 def write_daily_feed(lines: DataFrame, path: str) -> None:
     """Write the raw lines as text files in one folder per chain and day, for uses that don't need the hour."""
-    partitioned_writer(lines.select(*CHAIN_DAY, "line"), CHAIN_DAY, lines.count()).text(path, lineSep="\n")
+    partitioned_writer(lines.select(*CHAIN_DAY, on_one_line("line")), CHAIN_DAY).text(path, lineSep="\n")
 
 
 def read_daily_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -12,28 +12,32 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from routelens.days import ChainDay, days_by_chain
-from routelens.files import Folder
+from routelens.files import NO_CHECKSUM_FILES, Folder
 from routelens.plans.parameters import parameter_table
 
 # The days wanted for each chain; None stands for all.
 Selection = Mapping[str, Sequence[dt.date] | None]
 
+# What Spark calls the folder of an empty name.
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def chain_folders(root: Folder, chain_key: str) -> dict[str, str]:
     """The folder of each chain. Spark percent-encodes special characters in folder names."""
     if not root.exists():
         raise FileNotFoundError(f"there is no folder at {root.path}")
-    return {unquote(folder.partition("=")[2]): folder for folder in root.glob(f"{chain_key}=*")}
+    folders = root.glob(f"{chain_key}=*")
+    return {unquote(folder.partition("=")[2]).replace(UNNAMED, ""): folder for folder in folders}
 
 
-def day_patterns(root: Folder, chain_key: str, selection: Selection) -> list[str]:
+def day_patterns(root: Folder, chain_key: str, selection: Selection, date_key: str = "date") -> list[str]:
     """One glob for the selected day folders of each chain that has a folder."""
     patterns = []
     for chain, folder in chain_folders(root, chain_key).items():
         if chain in selection:
             days = selection[chain]
             dates = "*" if days is None else "{" + ",".join(sorted({day.isoformat() for day in days})) + "}"
-            patterns.append(f"{folder}/date={dates}")
+            patterns.append(f"{folder}/{date_key}={dates}")
     return patterns
 
 
@@ -45,3 +49,20 @@ def read_chain_days(spark: SparkSession, location: str, schema: str, wanted: Ite
     if not paths:
         return parameter_table(spark, [], schema)
     return spark.read.schema(schema).option("basePath", root.path).parquet(*paths)
+
+
+def stored_chain_days(root: Folder, chains: Iterable[str]) -> dict[ChainDay, str]:
+    """The folder of each day that the chains have in such a table. No file is listed or opened."""
+    folders = chain_folders(root, "chain_id")
+    return {
+        ChainDay(dt.date.fromisoformat(folder.rpartition("=")[2]), chain): folder
+        for chain in set(chains) & set(folders)
+        for folder in root.glob(f"{folders[chain]}/date=*")
+    }
+
+
+def replace_by_no_rows(like: DataFrame, root: Folder, folders: Iterable[str]) -> None:
+    """Replace the partitions whose new version has no rows, which a partitioned write would leave as they were."""
+    for folder in folders:
+        keys = [level.partition("=")[0] for level in folder.split("/")]
+        like.drop(*keys).limit(0).write.options(**NO_CHECKSUM_FILES).parquet(root.join(folder), "overwrite")

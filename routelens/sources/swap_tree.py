@@ -4,42 +4,50 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
+from itertools import pairwise
 from operator import or_
-from typing import ClassVar, TypeVar
+from posixpath import basename, dirname
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from routelens.days import ChainDay, days_by_chain, days_touched
 from routelens.files import Folder
+from routelens.functions.paths import chain_of_uri, folder_keys, is_data_file
+from routelens.functions.times import utc_text
 from routelens.plans.columns import union_by_name
 from routelens.plans.parameters import parameter_table
 from routelens.plans.writing import partitioned_writer
-from routelens.schemas import DATASET_TABLES, FOLDER_KEYS, SWAP_IDENTITY, UPSTREAM_FIELDS
+from routelens.schemas import DATASET_TABLES, SWAP_IDENTITY, UPSTREAM_FIELDS
 from routelens.session import configure
-from routelens.sources.feed import feed_swaps
+from routelens.sources.feed import feed_swaps, on_one_line
 from routelens.sources.partitions import Selection, chain_folders, day_patterns
 
 FOLDERS = ("chain", "date", "hour")
 
+# For each date from which they hold, the Spark types of those upstream fields that aren't text.
+FieldTypes = Mapping[dt.date, Mapping[str, str]]
+
 # Where a streaming file sink lists the files it has committed.
 _STREAM_MANIFEST = "_spark_metadata"
 
 # Identifies the file of a swap that doesn't name one itself, and the same file in a listing.
 _FILE_ID = "xxhash64(_metadata.file_path)"
 
-Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
-
 
 class SwapTree(ABC):
-    """A source tree. A read lists only the day folders it needs, so its cost doesn't grow with history."""
+    """A source tree. A read lists only the day folders it needs, so its cost doesn't grow with history.
+
+    Reads, streams and checks all go by `is_data_file`. Spark applies conditions on a file's path to its listing,
+    so nothing else in the tree is ever opened, whatever its name or depth.
+    """
 
     file_format: ClassVar[str]
-    file_schema: ClassVar[str]
-    file_pattern: ClassVar[str]
+    extensions: ClassVar[Sequence[str]]
     file_options: ClassVar[Mapping[str, str]]
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,17 +77,17 @@ class SwapTree(ABC):
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """All swaps, present and future, as a stream of arriving files."""
-        reader = self._declare(self.spark.readStream)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # Spark would otherwise pass over a file that is stamped a week earlier than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        hour_folders = "" if self.root.exists(_STREAM_MANIFEST) else "chain=*/date=*/hour=*"
-        return self._to_swaps(reader.load(self.root.join(hour_folders)))
+
+        def reader() -> DataStreamReader:
+            # Spark would otherwise pass over a file that is stamped a week earlier than the newest one.
+            patient = self.spark.readStream.option("maxFileAge", "36500d")
+            return patient.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else patient
+
+        return self._swaps(partial(self._scan, reader, self._sink() or self.root.join("chain=*/date=*")))
 
     def has_files(self, wanted: Iterable[ChainDay]) -> bool:
         """Whether any of the chain-days has a data file."""
-        return self._has_files(days_by_chain(wanted))
+        return not self.listing(wanted).where(is_data_file(F.col("path"), self.extensions)).isEmpty()
 
     def listing(self, wanted: Iterable[ChainDay] | None = None) -> DataFrame:
         """The files of some or all chain-days, as a `source_files` table. None of them is opened."""
@@ -89,14 +97,14 @@ class SwapTree(ABC):
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         return files.select(
             F.expr(_FILE_ID).alias("file_id"),
-            F.regexp_extract("path", r".*/(chain=.*)", 1).alias("path"),
+            self._split_at_root(F.col("path"))[1].alias("path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the tree. Their chain, date and hour are kept only in the folder names."""
-        writer = partitioned_writer(self.to_files(rows), FOLDERS, rows.count())
+        writer = partitioned_writer(self.to_files(rows), FOLDERS)
         writer.format(self.file_format).options(**self.file_options).mode("append").save(self.root.path)
 
     @staticmethod
@@ -104,89 +112,101 @@ class SwapTree(ABC):
     def to_files(rows: DataFrame) -> DataFrame:
         """Rows under the column names that the files and folders use."""
 
-    @staticmethod
     @abstractmethod
-    def _to_swaps(stored: DataFrame) -> DataFrame:
-        """The rows of the files as swaps."""
+    def _swaps(self, scan: Callable[[str], DataFrame]) -> DataFrame:
+        """The swaps in the data files, which `scan` reads with a given schema."""
 
     def _read(self, selection: Selection) -> DataFrame:
-        if self.root.exists(_STREAM_MANIFEST):
-            return self._read_committed(selection)
-        paths = self._paths(selection)
-        if not paths:
-            return parameter_table(self.spark, [], DATASET_TABLES["swaps"]).withColumnRenamed("chain", "chain_id")
-        return self._to_swaps(self._declare(self.spark.read).load(paths))
-
-    def _read_committed(self, selection: Selection) -> DataFrame:
-        """Read a tree that a stream wrote through its manifest, which hides the files of failed tasks."""
-        conditions = (
-            (F.col("chain") == chain) & (F.lit(True) if days is None else F.col("date").isin(list(days)))
-            for chain, days in selection.items()
-        )
-        stored = self._declare(self.spark.read).load(self.root.path)
-        return self._to_swaps(stored.where(reduce(or_, conditions, F.lit(False))))
-
-    def _declare(self, reader: Reader) -> Reader:
-        """An unreadable file is always an error, so that a partly read day can't be logged as a success."""
-        declared = reader.format(self.file_format).schema(f"{self.file_schema}, {FOLDER_KEYS}")
-        return declared.options(
-            basePath=self.root.path, pathGlobFilter=self.file_pattern, ignoreCorruptFiles=False, **self.file_options
-        )
-
-    def _has_files(self, selection: Selection) -> bool:
-        patterns = day_patterns(self.root, "chain", selection)
-        return any(self.root.has_match(f"{days}/hour=*/{self.file_pattern}") for days in patterns)
+        if sink := self._sink():
+            conditions = (
+                (F.col("chain_id") == chain) & (F.lit(True) if days is None else F.col("date").isin(list(days)))
+                for chain, days in selection.items()
+            )
+            committed = self._swaps(partial(self._scan, lambda: self.spark.read, sink))
+            return committed.where(reduce(or_, conditions, F.lit(False)))
+        if paths := self._paths(selection):
+            return self._swaps(partial(self._scan, lambda: self.spark.read, paths))
+        return parameter_table(self.spark, [], DATASET_TABLES["swaps"]).withColumnRenamed("chain", "chain_id")
+
+    def _scan(
+        self, reader: Callable[[], DataFrameReader | DataStreamReader], paths: str | list[str], schema: str
+    ) -> DataFrame:
+        """An unreadable data file is always an error, so that a partly read day can't be logged as a success."""
+        options = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, **self.file_options}
+        stored = reader().load(paths, self.file_format, schema, **options)
+        root, path = self._split_at_root(F.col("_metadata.file_path"))
+        if self._sink() not in (None, self.root.path):
+            stored = stored.where(root.endswith(f"/{basename(self.root.path)}"))
+        chain, date, hour = folder_keys(path).values()
+        keys = {"chain_id": chain_of_uri(chain), "date": date, "hour": hour, "own_file_id": F.expr(_FILE_ID)}
+        return stored.where(is_data_file(path, self.extensions)).withColumns(keys)
+
+    def _split_at_root(self, path: Column) -> tuple[Column, Column]:
+        root = F.substring_index(path, "/chain=", self.root.path.count("/chain=") + 1)
+        return root, F.substr(path, F.length(root) + 2)
+
+    def _sink(self) -> str | None:
+        """The folder of the stream that writes the tree, if one does. Its manifest hides the files of failed tasks."""
+        folders = [self.root.path, *([dirname(self.root.path)] if "=" in basename(self.root.path) else [])]
+        return next((folder for folder in folders if Folder(self.spark, folder).exists(_STREAM_MANIFEST)), None)
 
     def _paths(self, selection: Selection) -> list[str]:
-        """Globs for the selected day folders, or for their hour folders where stray files lie beside those."""
-        patterns = []
-        for days in day_patterns(self.root, "chain", selection):
-            untidy = {stray.rpartition("/")[0] for stray in self.root.glob(f"{days}/{self.file_pattern}")}
-            folders = self.root.glob(days) if untidy else [days]
-            patterns += [f"{folder}/hour=*" if folder in untidy else folder for folder in folders]
+        patterns = day_patterns(self.root, "chain", selection)
         return [self.root.join(pattern) for pattern in patterns if self.root.has_match(pattern)]
 
 
 class ParquetTree(SwapTree):
-    """Parquet files with the upstream field names. `file_id` is optional in them."""
+    """Parquet files with the upstream field names. `file_id` is optional in them.
+
+    Fields are text unless `field_types` says otherwise, as in {date: {"orderId": "bigint", "BlockTime": "timestamp"}}.
+    Either way they are read as text: numbers in decimal and times in UTC.
+    """
 
     file_format = "parquet"
-    file_schema = f"{', '.join(f'{field} string' for field in UPSTREAM_FIELDS)}, file_id bigint"
-    file_pattern = "*.parquet"
+    extensions = ("parquet",)
     # Requests compress well but are costly to parse. Short row groups let several tasks share a busy hour's file.
     file_options: ClassVar = {"parquet.block.row.count.limit": "100000"}
 
+    def __init__(self, spark: SparkSession, root: str, field_types: FieldTypes | None = None):
+        super().__init__(spark, root)
+        self.field_types = {dt.date.min: {}, **(field_types or {})}
+        if unknown := {field for types in self.field_types.values() for field in types} - set(UPSTREAM_FIELDS):
+            raise ValueError(f"the source has no fields called {', '.join(sorted(unknown))}")
+
     @staticmethod
     def to_files(rows: DataFrame) -> DataFrame:
         upstream_names = {column: field for field, column in UPSTREAM_FIELDS.items()}
         return rows.withColumnsRenamed({"chain_id": "chain", **upstream_names})
 
-    @staticmethod
-    def _to_swaps(stored: DataFrame) -> DataFrame:
-        ordered = stored.select(*FOLDERS, *UPSTREAM_FIELDS, F.expr(f"coalesce(file_id, {_FILE_ID}) AS file_id"))
-        return ordered.withColumnsRenamed({"chain": "chain_id", **UPSTREAM_FIELDS})
+    def _swaps(self, scan: Callable[[str], DataFrame]) -> DataFrame:
+        def period(first: dt.date, end: dt.date | None) -> DataFrame:
+            types = {**dict.fromkeys(UPSTREAM_FIELDS, "string"), **self.field_types[first], "file_id": "bigint"}
+            stored = scan(", ".join(f"{field} {data_type}" for field, data_type in types.items()))
+            stored = stored if first == dt.date.min else stored.where(F.col("date") >= first)
+            stored = stored if end is None else stored.where(F.col("date") < end)
+            texts = (
+                (utc_text(field) if types[field].lower() == "timestamp" else F.col(field).cast("string")).alias(column)
+                for field, column in UPSTREAM_FIELDS.items()
+            )
+            file_id = F.coalesce("file_id", "own_file_id").alias("file_id")
+            return stored.select("chain_id", "date", "hour", *texts, file_id)
+
+        return union_by_name(period(*span) for span in pairwise([*sorted(self.field_types), None]))
 
 
 class JsonTree(SwapTree):
     """Newline-delimited JSON files. Reads return swaps; `append` takes raw text in the column `line`."""
 
     file_format = "text"
-    file_schema = "line string"
-    file_pattern = "*.{json,jsonl,ndjson,txt}"
+    extensions = ("json", "jsonl", "ndjson", "txt")
     file_options: ClassVar = {"lineSep": "\n"}
 
     @staticmethod
     def to_files(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("chain_id", "chain").select(*FOLDERS, "line")
-
-    @staticmethod
-    def _to_swaps(stored: DataFrame) -> DataFrame:
-        lines = stored.selectExpr("chain AS chain_id", "date", "hour", "line", f"{_FILE_ID} AS file_id")
-        return feed_swaps(lines).select(*SWAP_IDENTITY, "file_id")
+        return rows.withColumnRenamed("chain_id", "chain").select(*FOLDERS, on_one_line("line"))
 
-    def _read(self, selection: Selection) -> DataFrame:
-        """Spark's text reader refuses the folder keys unless it finds a file, so folders without any are left out."""
-        return super()._read(selection if self._has_files(selection) else {})
+    def _swaps(self, scan: Callable[[str], DataFrame]) -> DataFrame:
+        return feed_swaps(scan("line string")).select(*SWAP_IDENTITY, F.col("own_file_id").alias("file_id"))
 
 
 def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:

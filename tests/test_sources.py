@@ -12,7 +12,7 @@ from routelens.days import ChainDay
 from routelens.operators.source_audits import data_files
 from routelens.plans.groups import number_runs
 from routelens.sources import exports
-from routelens.sources.feed import feed_swaps, rejected_lines
+from routelens.sources.feed import feed_swaps, read_daily_feed, rejected_lines, write_daily_feed
 from routelens.sources.swap_tree import JsonTree, ParquetTree, union_sources
 from tests.comparing import assert_rows, assert_same_table
 from tests.samples import DAY1, DAY2, DAY3, WORKED_EXAMPLE, Swap, at, swaps, table, via
@@ -29,6 +29,7 @@ def tree(spark, tmp_path):
 
 def test_tree_returns_what_was_written(spark, tmp_path):
     rows = [*WORKED_EXAMPLE, Swap(), Swap(), *(Swap(chain_id=chain) for chain in ("007", "a b", "a/b=c", "x*", "50%"))]
+    rows += [Swap(chain_id=chain) for chain in ("", "a+b%2B")]
     tree = ParquetTree(spark, tmp_path)
     tree.append(swaps(spark, rows))
     assert_rows(tree.read(), rows)
@@ -74,7 +75,14 @@ def test_stray_files_are_passed_over(tree, tmp_path):
     shutil.copy(data_file, day / "misplaced.parquet")
     for name in ("unfinished.parquet.tmp", "_done", ".swaps.parquet.crc"):
         (day / "hour=0" / name).write_text("not data")
+    for stray in ("hour=0/old", "hour=0/copy=1", "backup", "hour=all", "old/chain=bsc/date=2024-01-01/hour=0"):
+        (day / stray).mkdir(parents=True)
+        shutil.copy(data_file, day / stray / "copy.parquet")
+        (day / stray / "broken.parquet").write_text("not data")
     assert_rows(tree.read(), WORKED_EXAMPLE)
+    streamed = tree.stream().writeStream.format("memory").queryName("streamed").trigger(availableNow=True)
+    streamed.option("checkpointLocation", f"{tmp_path}/_progress").start().awaitTermination()
+    assert_rows(tree.spark.table("streamed"), WORKED_EXAMPLE)
     assert data_files(tree.listing()).count() == 5
 
 
@@ -86,6 +94,22 @@ def test_a_day_with_only_unfinished_files_has_no_swaps(spark, tmp_path, kind):
     assert_rows(kind(spark, tmp_path).read(), [])
 
 
+def test_declared_field_types_are_read_as_text_from_their_date_on(spark, settings, tmp_path):
+    settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    time = pa.array([at("2024-01-02 03:04:05.678")], pa.timestamp("us", "UTC"))
+    for day, fields in {DAY1: {"orderId": ["o1"]}, DAY2: {"orderId": [2**62], "BlockTime": time}}.items():
+        (folder := tmp_path / f"chain=bsc/date={day}/hour=0").mkdir(parents=True)
+        pq.write_table(pa.table(fields), folder / "swaps.parquet")
+    tree = ParquetTree(spark, tmp_path, {DAY2: {"orderId": "bigint", "BlockTime": "timestamp"}})
+    assert_rows(tree.read().select("order_id", "block_time"), [("o1", None), (str(2**62), "2024-01-02 03:04:05.678")])
+
+
+def test_a_line_break_neither_loses_a_record_nor_makes_one(spark, tmp_path):
+    lines = ['{"orderId":\n"kept"}', 'junk\n{"orderId":"piece"}', '{"orderId":"bro\nken"}']
+    write_daily_feed(table(spark, "swap_feed", [(0, "bsc", DAY1, 0, line) for line in lines]), f"{tmp_path}/feed")
+    assert_rows(read_daily_feed(spark, f"{tmp_path}/feed").select("order_id"), [("kept",)])
+
+
 def test_view_serves_sql(spark, tree):
     tree.create_view("eth_swaps", ["eth"])
     assert_rows(spark.sql("SELECT order_id FROM eth_swaps"), [("o7",)])
@@ -98,6 +122,7 @@ def test_feed_lines(spark):
         "{}",
     ]
     bad = ["", " ", "null", '"keep-alive"', "[{}]", '{"orderId":"o', "{} {}", "{'orderId':'o'}"]
+    bad.append('{"orderId":"x"}],"y":[1')
     lines = table(spark, "swap_feed", [(number, "bsc", DAY1, 0, line) for number, line in enumerate(good + bad)])
     assert_rows(
         feed_swaps(lines).select("line_id", "order_id", "input_token", "request"),
