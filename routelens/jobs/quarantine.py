@@ -6,12 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelens.days import ChainDay
+from routelens.days import ChainDay, days_by_chain
+from routelens.files import Folder
 from routelens.operators.swap_audits import bad_requests
 from routelens.plans.parameters import count_by_chain_day
-from routelens.plans.scratch import materialize
+from routelens.plans.scratch import materialize, scratch_scope
 from routelens.plans.writing import partitioned_writer, replace_partitions
 from routelens.schemas import CHAIN_DAY
+from routelens.sources.partitions import replace_by_no_rows, stored_chain_days
 
 logger = logging.getLogger(__name__)
 
@@ -26,13 +28,18 @@ class Quarantine:
         self.location = str(location)
 
     def screen(self, swaps: DataFrame) -> dict[ChainDay, int]:
-        """Set the bad requests among `swaps` aside and count them per chain-day. Their chain-days are replaced."""
-        bad = materialize(bad_requests(swaps))
-        counts = count_by_chain_day(bad)
-        replace_partitions(partitioned_writer(bad, CHAIN_DAY, sum(counts.values())), self.location)
+        """Set the bad requests among `swaps` aside and count them. Every chain-day that has swaps is replaced."""
+        screened, root = count_by_chain_day(swaps), Folder(self.spark, self.location)
+        with scratch_scope(self.spark):
+            bad = materialize(bad_requests(swaps))
+            counts = count_by_chain_day(bad)
+            replace_partitions(partitioned_writer(bad, CHAIN_DAY), self.location)
+            stored = stored_chain_days(root, days_by_chain(screened))
+            replace_by_no_rows(bad, root, [stored[day] for day in screened if day in stored and day not in counts])
         logger.info("Set %d requests from %d chain-days aside", sum(counts.values()), len(counts))
         return counts
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.schema(_SCHEMA).parquet(self.location)
+        """All rows. Spark reads the folder of an empty chain name as null, which no chain is."""
+        rows = self.spark.read.schema(_SCHEMA).parquet(self.location).fillna({"chain_id": ""})
         return rows.select(*CHAIN_DAY, "hour", "order_id", "file_id", "request", "reason")

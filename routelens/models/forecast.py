@@ -1,8 +1,8 @@
 """Forecasting each venue's daily usage.
 
 A venue has a level, which is an exponentially weighted mean of its history, and a weekend factor. How
-quickly the level forgets is learned: each candidate half-life forecasts the last week of the history
-from the weeks before it, and the one with the smallest error is used.
+quickly the level forgets and how far the factor leans toward the chain's is learned: each pair of
+candidates forecasts the last week of the history from the weeks before it, and the best is used.
 """
 
 from __future__ import annotations
@@ -21,7 +21,14 @@ HORIZON_DAYS = 7
 HALF_LIVES = (2.0, 4.0, 8.0, 16.0, 64.0)
 
 # A venue's weekend factor leans toward its chain's as if it had this many more legs a day that follow the chain.
-_PRIOR_LEGS = 5
+PRIOR_LEGS = (1.0, 4.0, 16.0, 64.0)
+
+
+class Smoothing(NamedTuple):
+    """One of the `HALF_LIVES` and one of the `PRIOR_LEGS`."""
+
+    half_life: float
+    prior_legs: float
 
 
 class HeldOutError(NamedTuple):
@@ -37,19 +44,20 @@ def forecast_usage(daily: DataFrame, trained_until: dt.date, horizon: int = HORI
     The baseline is the venue's mean over its chain's loaded days. Later rows only ever supply `actual`.
     """
     history = daily.where(F.col("date") <= trained_until)
-    half_life = choose_half_life(history, trained_until, horizon)
-    forecasts = _with_actuals(_predict(_fit(history, trained_until, [half_life]), trained_until, horizon), daily)
+    half_life, prior_legs = choose_smoothing(history, trained_until, horizon)
+    model = _fit(history, trained_until, [half_life], [prior_legs])
+    forecasts = _with_actuals(_predict(model, trained_until, horizon), daily)
     return forecasts.select(*VENUE, "date", "actual", "baseline", "forecast")
 
 
-def choose_half_life(history: DataFrame, trained_until: dt.date, horizon: int = HORIZON_DAYS) -> float:
-    """The candidate that best forecasts the history's last `horizon` days; the longest if there is too little."""
+def choose_smoothing(history: DataFrame, trained_until: dt.date, horizon: int = HORIZON_DAYS) -> Smoothing:
+    """The candidates that best forecast the history's last `horizon` days; the smoothest if there is too little."""
     cut = trained_until - dt.timedelta(days=horizon)
-    trials = _predict(_fit(history.where(F.col("date") <= cut), cut, HALF_LIVES), cut, horizon)
+    trials = _predict(_fit(history.where(F.col("date") <= cut), cut, HALF_LIVES, PRIOR_LEGS), cut, horizon)
     on_loaded_days = join_summary(trials, history.select(*CHAIN_DAY).distinct(), CHAIN_DAY)
-    errors = _with_actuals(on_loaded_days, history).groupBy("half_life").agg(_error("forecast").alias("error"))
-    best = errors.orderBy(F.round("error", 6), F.desc("half_life")).first()
-    return best["half_life"] if best else max(HALF_LIVES)
+    errors = _with_actuals(on_loaded_days, history).groupBy(*Smoothing._fields).agg(_error("forecast").alias("error"))
+    best = errors.orderBy(F.round("error", 6), *map(F.desc, Smoothing._fields)).drop("error").first()
+    return Smoothing(*best) if best else Smoothing(max(HALF_LIVES), max(PRIOR_LEGS))
 
 
 def held_out_error(forecasts: DataFrame) -> HeldOutError:
@@ -57,8 +65,8 @@ def held_out_error(forecasts: DataFrame) -> HeldOutError:
     return HeldOutError(*(error or 0.0 for error in forecasts.agg(_error("forecast"), _error("baseline")).first()))
 
 
-def _fit(history: DataFrame, until: dt.date, half_lives: Sequence[float]) -> DataFrame:
-    """Per venue and half-life: `level`, `weekend_factor` and `baseline`.
+def _fit(history: DataFrame, until: dt.date, half_lives: Sequence[float], prior_legs: Sequence[float]) -> DataFrame:
+    """Per venue and pair of candidates: `level`, `weekend_factor` and `baseline`.
 
     A loaded day on which a venue has no row counts as 0. Dividing by the chain's days does that
     without filling the zeros in.
@@ -84,11 +92,12 @@ def _fit(history: DataFrame, until: dt.date, half_lives: Sequence[float]) -> Dat
         )
     )
     venues = weighted.groupBy(*VENUE, "half_life").agg(*sums("usage_count", "legs"))
-    return join_summary(venues, chains, ["chain_id", "half_life"]).selectExpr(
+    joined = join_summary(venues, chains, ["chain_id", "half_life"])
+    return joined.withColumn("prior_legs", F.explode(F.lit(list(prior_legs)))).selectExpr(
         *VENUE,
-        "half_life",
-        f"""coalesce(try_divide(try_divide(weekend_legs, weekend_days) + {_PRIOR_LEGS} * prior,
-                                try_divide(weekday_legs, weekday_days) + {_PRIOR_LEGS}), 1) AS weekend_factor""",
+        *Smoothing._fields,
+        """coalesce(try_divide(try_divide(weekend_legs, weekend_days) + prior_legs * prior,
+                               try_divide(weekday_legs, weekday_days) + prior_legs), 1) AS weekend_factor""",
         """try_divide(recent_weekday_legs + recent_weekend_legs,
                       recent_weekday_days + recent_weekend_days * weekend_factor) AS level""",
         "(weekday_legs + weekend_legs) / (weekday_days + weekend_days) AS baseline",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routelens.functions.ratios import percentage, share
@@ -41,17 +41,21 @@ def route_shape_profile(swaps: DataFrame) -> DataFrame:
 def routed_share(swaps: DataFrame) -> DataFrame:
     """Each venue's daily share when every swap counts as one, however many legs it is split into.
 
-    A swap is divided evenly among its hops, and a hop among its legs by weight; evenly too unless all
-    of the hop's weights are known and positive.
+    A swap is divided evenly among its hops, and a hop among its legs by weight, so a leg of weight 0 gets nothing.
+    A hop with an unknown or negative weight, or with nothing but zeros, is divided evenly among its distinct venues.
     """
     legs = (
         with_route(swaps)
         .selectExpr(*CHAIN_DAY, "filter(flatten(route), hop -> size(hop) > 0) AS hops")
         .selectExpr(*CHAIN_DAY, "size(hops) AS hop_count", "explode(hops) AS hop")
-        .selectExpr("*", "aggregate(hop, 0L, (sum, leg) -> sum + if(leg.weight > 0, leg.weight, NULL)) AS hop_weight")
-        .selectExpr("*", "inline(hop)")
+        .selectExpr(
+            "*",
+            "aggregate(hop, 0L, (sum, leg) -> sum + if(leg.weight >= 0, leg.weight, NULL)) AS hop_weight",
+            "transform(array_distinct(hop.dex_name), name -> named_struct('dex_name', name, 'weight', 1)) AS venues",
+        )
+        .selectExpr("*", "inline(if(hop_weight > 0, hop, venues))")
     )
-    part_of_swap = F.expr("coalesce(weight / hop_weight, 1 / size(hop)) / hop_count")
+    part_of_swap = F.expr("weight / if(hop_weight > 0, hop_weight, size(venues)) / hop_count")
     routed = materialize(legs.groupBy(*VENUE_DAY).agg(F.sum(part_of_swap).alias("routed_swaps")))
     with_total = with_group_total(routed, CHAIN_DAY, "routed_swaps")
     return with_total.select(*routed.columns, share("routed_swaps", "group_total").alias("share"))
@@ -97,16 +101,27 @@ def venue_cooccurrence(swaps: DataFrame) -> DataFrame:
 
 
 def hop_transitions(swaps: DataFrame) -> DataFrame:
-    """How often a leg on `from_dex` is followed by a leg on `to_dex` in the next hop of the same plan."""
+    """How often a leg on `from_dex` is followed by a leg on `to_dex` in the next hop of the same plan.
+
+    A hop's legs are counted per venue first, so a finely split route makes no more pairs than its venues do.
+    """
+
+    def tally(hop: Column) -> Column:
+        names = hop["dex_name"]
+        return F.transform(
+            F.array_distinct(names), lambda name: F.struct(name, F.size(names) - F.size(F.array_remove(names, name)))
+        )
+
     return (
         with_route(swaps)
         .selectExpr("chain_id", "explode(route) AS plan")
         .where("size(plan) > 1")
+        .withColumn("plan", F.transform("plan", tally))
         .selectExpr("chain_id", "inline(arrays_zip(plan, slice(plan, 2, size(plan)))) AS (hop, next_hop)")
-        .selectExpr("chain_id", "next_hop", "explode(hop.dex_name) AS from_dex")
-        .selectExpr("chain_id", "from_dex", "explode(next_hop.dex_name) AS to_dex")
+        .selectExpr("chain_id", "next_hop", "inline(hop) AS (from_dex, from_legs)")
+        .selectExpr("chain_id", "from_dex", "from_legs", "inline(next_hop) AS (to_dex, to_legs)")
         .groupBy("chain_id", "from_dex", "to_dex")
-        .agg(F.count("*").alias("transitions"))
+        .agg(F.expr("sum(bigint(from_legs) * to_legs) AS transitions"))
     )
 
 

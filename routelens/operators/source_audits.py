@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routelens.days import ChainDay, days_between
+from routelens.functions.paths import folder_keys, is_data_file
 from routelens.functions.ratios import share
 from routelens.functions.times import HOUR, hour_start, parse_block_time, seconds_between
 from routelens.plans.groups import join_summary
@@ -18,14 +19,14 @@ from routelens.schemas import CHAIN_DAY, SWAP_IDENTITY
 # The UTC hour at which the daily job loads the previous day.
 DAILY_RUN_HOUR = 9
 
-_DATA_FILE = r"^chain=([^/]*)/date=(\d{4}-\d\d-\d\d)/hour=(\d\d?)/[^/]*\.parquet\z"
+# A day's late files are taken to have landed once so many more days have ended.
+SETTLING_DAYS = 3
 
 
 def data_files(listing: DataFrame) -> DataFrame:
     """The listed files that lie where swaps belong, with the chain, date and hour of their folder."""
-    chain, date, hour = (F.regexp_extract("path", _DATA_FILE, group) for group in (1, 2, 3))
-    located = listing.withColumns({"chain_id": chain, "date": date.try_cast("date"), "hour": hour.try_cast("int")})
-    return located.where("date IS NOT NULL")
+    files = listing.where(is_data_file(F.col("path")))
+    return files.withColumns(folder_keys(F.col("path"))).withColumnRenamed("chain", "chain_id")
 
 
 def source_availability(listing: DataFrame, expected: Sequence[ChainDay]) -> DataFrame:
@@ -123,14 +124,23 @@ def late_swap_impact(swaps: DataFrame, listing: DataFrame, run_hour: int = DAILY
     )
 
 
-def landing_curve(swaps: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per chain, how complete a day is if it is loaded `wait_hours` after its end, for each wait that adds swaps."""
-    per_file = swaps.groupBy(*CHAIN_DAY, "file_id").agg(F.count("*").alias("swaps")).join(listing, "file_id")
-    wait_hours = F.greatest(F.ceil(seconds_between(hour_start("date", 24), "modified_at") / HOUR), F.lit(0))
-    steps = per_file.groupBy("chain_id", wait_hours.alias("wait_hours")).agg(F.sum("swaps").alias("swap_count"))
+def landing_curve(
+    swaps: DataFrame, listing: DataFrame, as_of: dt.date, settling_days: int = SETTLING_DAYS
+) -> DataFrame:
+    """Per chain, how complete a day is if it is loaded `wait_hours` after its end, for each wait that adds swaps.
+
+    Only days that ended `settling_days` before `as_of` count, since later ones would look complete without their
+    late files. Swaps of unlisted files have a row without a wait, and the curve stays below 100 by their share.
+    """
+    settled = swaps.where(F.col("date") < as_of - dt.timedelta(days=settling_days))
+    per_file = settled.groupBy(*CHAIN_DAY, "file_id").agg(F.count("*").alias("swaps")).join(listing, "file_id", "left")
+    hours_late = F.ceil(seconds_between(hour_start("date", 24), "modified_at") / HOUR)
+    wait_hours = F.when(hours_late < 0, 0).otherwise(hours_late).alias("wait_hours")
+    steps = per_file.groupBy("chain_id", wait_hours).agg(F.sum("swaps").alias("swap_count"))
     chain = Window.partitionBy("chain_id")
-    landed, expected = F.sum("swap_count").over(chain.orderBy("wait_hours")), F.sum("swap_count").over(chain)
-    return steps.withColumn("completeness", share(landed, expected))
+    landed = F.sum("swap_count").over(chain.orderBy(F.asc_nulls_last("wait_hours")))
+    completeness = share(landed, F.sum("swap_count").over(chain))
+    return steps.withColumn("completeness", F.when(F.isnotnull("wait_hours"), completeness))
 
 
 def feed_reconciliation(swaps: DataFrame, feed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from routelens.plans.columns import union_by_name
 from routelens.plans.groups import join_summary, most_common
-from routelens.plans.scratch import materialize, materialize_and_count
+from routelens.plans.scratch import materialize, materialize_and_count, release
 from routelens.schemas import CHAIN, TOKEN_PAIR
 
 _TOKEN = ["chain_id", "token"]
@@ -36,11 +36,14 @@ def token_components(links: DataFrame) -> DataFrame:
     moves, remaining = [], materialize(links)
     for step in count():
         moves.append(materialize(_choose_leaders(remaining, step)))
-        remaining, link_count = materialize_and_count(_contract(remaining, moves[-1]))
+        contracted, link_count = materialize_and_count(_contract(remaining, moves[-1]))
+        release(remaining)
+        remaining = contracted
         if not link_count:
             break
 
     roots = materialize(reduce(lambda later, earlier: _follow(earlier, later), reversed(moves)))
+    release(remaining, *moves)
     components = roots.groupBy("chain_id", "leader").agg(
         F.min("token").alias("component"), F.count("*").alias("component_size")
     )
@@ -63,6 +66,7 @@ def token_hub_distance(links: DataFrame) -> DataFrame:
         if not size:
             break
         levels.append(level)
+    release(links, level)
 
     distances = union_by_name(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
     located = tokens.join(distances, _TOKEN, "left").join(hubs.toDF("chain_id", "hub"), "chain_id")

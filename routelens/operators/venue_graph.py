@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelens.plans.groups import join_summary, with_group_total
-from routelens.plans.scratch import materialize
+from routelens.plans.scratch import materialize, release, scratch_scope
 from routelens.schemas import CHAIN, VENUE
 
 ITERATIONS = 20
@@ -25,16 +25,22 @@ def venue_pagerank(transitions: DataFrame, iterations: int = ITERATIONS, damping
     What is spread evenly in an iteration, the random jumps and the scores of dead ends, flows through a
     pool node. An iteration is then one join and one aggregation, with no separate pass for that mass.
     """
-    links = materialize(_links_with_pool(materialize(transitions)))
+    with scratch_scope(transitions.sparkSession) as keep:
+        return keep(_iterate(materialize(_links_with_pool(materialize(transitions))), iterations, damping))
+
+
+def _iterate(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     from_pool = F.col("dex_name") == _POOL
     passed_on = F.col("share") * (F.col("score") * damping + F.when(from_pool, 1 - damping).otherwise(0))
     receiver = ["chain_id", F.col("to_dex").alias("dex_name")]
 
-    scores = links.where(from_pool).groupBy(*receiver).agg(F.sum("share").alias("score"))
+    written = scores = links.where(from_pool).groupBy(*receiver).agg(F.sum("share").alias("score"))
     for done in range(1, iterations + 1):
         scores = join_summary(links, scores, VENUE).groupBy(*receiver).agg(F.sum(passed_on).alias("score"))
-        if done % _ITERATIONS_PER_WRITE == 0:
+        if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
             scores = materialize(scores)
+            release(written)
+            written = scores
     return scores.where(~from_pool)
 
 

@@ -97,29 +97,29 @@ def late_swap_impact(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     return source_audits.late_swap_impact(data.table("swaps"), data.table("source_files"))
 
 
-def landing_curve(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
+def landing_curve(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF) -> DataFrame:
     """How complete a day's swaps are after each further hour of waiting, to weigh a later run against reloads."""
     data = open_dataset(spark, dataset)
-    return source_audits.landing_curve(data.table("swaps"), data.table("source_files"))
+    return source_audits.landing_curve(data.table("swaps"), data.table("source_files"), as_of)
 
 
 def feed_reconciliation(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """How much the Parquet source and the JSON feed overlap, to know before combining them."""
     data = open_dataset(spark, dataset)
-    return source_audits.feed_reconciliation(data.table("swaps"), feed_swaps(data.table_for_parsing("swap_feed")))
+    return source_audits.feed_reconciliation(data.table("swaps"), feed_swaps(data.table("swap_feed")))
 
 
 def swap_filter_funnel(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """What becomes of every raw swap: which filter drops it, or whether it yields legs."""
     data = open_dataset(spark, dataset)
-    return swap_audits.swap_filter_funnel(data.table_for_parsing("swaps"), swap_filter(data))
+    return swap_audits.swap_filter_funnel(data.table("swaps"), swap_filter(data))
 
 
 def request_quarantine(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The quarantine table after setting aside every swap whose request can't be read."""
     data = open_dataset(spark, dataset)
     quarantine = Quarantine(spark, empty_location(data, "quarantine"))
-    quarantine.screen(data.table_for_parsing("swaps"))
+    quarantine.screen(data.table("swaps"))
     return quarantine.read()
 
 
@@ -136,4 +136,4 @@ def weight_split_audit(spark: SparkSession, dataset: str | Dataset) -> DataFrame
 
 def request_schema_drift(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """Which fields and types the requests hold and when, to catch upstream format changes."""
-    return swap_audits.request_schema_drift(open_dataset(spark, dataset).table_for_parsing("swaps"))
+    return swap_audits.request_schema_drift(open_dataset(spark, dataset).table("swaps"))

@@ -1,8 +1,11 @@
 SELECT chain AS chain_id, wait_hours, count(*) AS swap_count,
-       sum(count(*)) OVER (whole_chain ORDER BY wait_hours) / sum(count(*)) OVER whole_chain * 100 AS completeness
+       if(wait_hours IS NULL, NULL, sum(count(*)) OVER (whole_chain ORDER BY wait_hours NULLS LAST))
+           / sum(count(*)) OVER whole_chain * 100 AS completeness
 FROM (
-    SELECT chain, greatest(ceil((epoch(modified_at) - epoch(date + 1)) / 3600), 0)::BIGINT AS wait_hours
-    FROM swaps JOIN source_files USING (file_id)
+    SELECT chain, ceil((epoch(modified_at) - epoch(date + 1)) / 3600)::BIGINT AS hours_late,
+           if(hours_late < 0, 0, hours_late) AS wait_hours
+    FROM swaps LEFT JOIN source_files USING (file_id)
+    WHERE date <= '2025-03-13'
 )
 GROUP BY chain, wait_hours
 WINDOW whole_chain AS (PARTITION BY chain)

@@ -1,7 +1,10 @@
 -- uses: legs
 WITH parts AS (
     SELECT chain_id, date, dex_name,
-           if(min(coalesce(weight, 0)) OVER hop > 0, weight / nullif(sum(weight) OVER hop, 0), 1 / count(*) OVER hop)
+           if(min(coalesce(weight, -1)) OVER hop >= 0 AND sum(weight) OVER hop > 0,
+              weight / nullif(sum(weight) OVER hop, 0),
+              1 / count(DISTINCT dex_name) OVER hop
+                / count(*) OVER (PARTITION BY swap_no, plan_no, sub_router_no, dex_name))
                / count(DISTINCT (plan_no, sub_router_no)) OVER (PARTITION BY swap_no) AS part
     FROM legs
     WINDOW hop AS (PARTITION BY swap_no, plan_no, sub_router_no)

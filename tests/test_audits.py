@@ -28,6 +28,13 @@ def test_quarantine_counts_per_chain_day_and_can_run_again(spark, tmp_path):
     assert_rows(quarantine.read().select("request", "reason"), [*[("{", "invalid_json")] * 2, ("[]", "wrong_shape")])
 
 
+def test_screening_a_repaired_day_takes_its_rows_out_of_the_quarantine(spark, tmp_path):
+    quarantine = Quarantine(spark, tmp_path)
+    quarantine.screen(swaps(spark, [Swap(request="{"), Swap("", request="{"), Swap("", DAY2, request="{")]))
+    assert quarantine.screen(swaps(spark, [Swap(), Swap("")])) == {}
+    assert_rows(quarantine.read().select("chain_id", "date"), [("", DAY2)])
+
+
 def test_exclusion_impact_tells_exact_from_near_matches(spark):
     pairs = [("Té", "Té"), ("Té", " té "), ("té", None), (None, "TÉ"), ("Té", "U")]
     rows = swaps(spark, [Swap(input_token=sold, output_token=bought) for sold, bought in pairs])
@@ -173,5 +180,6 @@ def test_preview_tells_added_changed_and_removed_rows_apart(spark):
 def test_landing_curve_counts_whole_hours_after_the_day(spark):
     landings = ["2024-01-01 05:00", "2024-01-02 00:00", "2024-01-02 00:00:01", "2024-01-03 02:00"]
     listing = table(spark, "source_files", [(number, "", 0, at(time)) for number, time in enumerate(landings)])
-    curve = source_audits.landing_curve(swaps(spark, [Swap(file_id=number) for number in range(5)]), listing)
-    assert_rows(curve, [("bsc", 0, 2, 50.0), ("bsc", 1, 1, 75.0), ("bsc", 26, 1, 100.0)])
+    settled, still_open = [Swap(file_id=number) for number in range(5)], [Swap(date=DAY2, file_id=0)] * 9
+    curve = source_audits.landing_curve(swaps(spark, settled + still_open), listing, as_of=DAY1.replace(day=5))
+    assert_rows(curve, [("bsc", 0, 2, 40.0), ("bsc", 1, 1, 60.0), ("bsc", 26, 1, 80.0), ("bsc", None, 1, None)])

@@ -29,6 +29,12 @@ def test_routed_share_gives_every_swap_the_same_weight(spark):
     assert_rows(shares.drop("chain_id", "date"), [("A", 1.375, 68.75), ("B", 0.375, 18.75), ("C", 0.25, 12.5)])
 
 
+def test_routed_share_gives_nothing_for_zero_weights_or_finer_splits(spark):
+    hops = [[("A", 100), *[("B", 0)] * 3], [("A", None), *[("C", 5)] * 3], [("A", 0), *[("D", 0)] * 3], [("A", 1)]]
+    shares = routing.routed_share(swaps(spark, [Swap(request=route([hop])) for hop in hops]))
+    assert_rows(shares.select("dex_name", "share"), [("A", 75.0), ("B", 0.0), ("C", 12.5), ("D", 12.5)])
+
+
 def test_transitions_stop_at_empty_hops_and_plan_ends(spark):
     transitions = routing.venue_hop_transitions(swaps(spark, [Swap(request=BROKEN_ROUTE), Swap(request=via("A", "A"))]))
     assert_rows(transitions, [("bsc", "A", "B", 2, 2 / 3), ("bsc", "A", "A", 1, 1 / 3)])
