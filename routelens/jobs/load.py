@@ -8,24 +8,26 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routelens.days import ChainDay, chain_days, days_before, days_between, days_by_chain, utc_now
-from routelens.operators.legs import SwapFilter, swap_legs
+from routelens.operators.dashboard import select_rows
+from routelens.operators.legs import SwapFilter, allows_tokens, swap_legs
 from routelens.operators.rollups import hourly_and_daily_usage
 from routelens.operators.source_audits import reload_plan
 from routelens.plans.columns import union_by_name
 from routelens.plans.concurrency import run_together
-from routelens.plans.parameters import count_by_chain_day
+from routelens.plans.parameters import collect_parameters, count_by_chain_day
 from routelens.plans.scratch import materialize, scratch_scope
 from routelens.sources.swap_tree import SwapTree
-from routelens.store import DAILY, HOURLY, LOG, Attempt, Store
+from routelens.store import DAILY, HOURLY, LOG, Attempt, ConstraintError, Store
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +36,7 @@ MODES = ("init", "daily")
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _CANCELLED = "[SPARK_JOB_CANCELLED]"
+_UNREADABLE = "[FAILED_READ_FILE"
 
 
 @dataclass(frozen=True)
@@ -98,26 +101,58 @@ class Loader:
         stale = count_by_chain_day(reload_plan(files, self.store.read(LOG), self.chains, as_of))
         return self.load(stale, rebuild_totals=True)
 
-    def load(self, wanted: Iterable[ChainDay], rebuild_totals: bool = False) -> LoadResult:
-        """Load the chain-days and log each. One that can't be read is logged as failed and holds up no other."""
+    def retry_failed(self, day: dt.date) -> LoadResult:
+        """Load a day again for the configured chains whose latest attempt at it failed."""
+        attempts = self.store.read(LOG).where((F.col("run_date") == day) & F.col("chain_id").isin(list(self.chains)))
+        latest = attempts.groupBy("chain_id").agg(F.max_by("status", "run_id").alias("status"))
+        failed = collect_parameters(latest.where("status = 'failed'"), "chains")
+        return self.load(chain_days((row["chain_id"] for row in failed), [day]))
+
+    def restate(self, earlier_tokens: Sequence[str]) -> LoadResult:
+        """Take the swaps of newly excluded tokens out of a store that was loaded with `earlier_tokens` excluded.
+
+        Only the stored chain-days that lose legs are loaded again. One whose source files are gone is kept.
+        """
+        stored = count_by_chain_day(select_rows(self.store.read(DAILY), self.chains))
+        swaps = self.source.read_chain_days(stored)
+        for date, chain in sorted(stored.keys() - count_by_chain_day(swaps)):
+            logger.warning("Chain %s has no source files for %s any more, so that day is kept as it is", chain, date)
+        counted = SwapFilter(self.chains, earlier_tokens).apply(swaps)
+        lost = counted.where(~F.coalesce(allows_tokens(self.excluded_tokens), F.lit(False)))
+        return self.load(count_by_chain_day(swap_legs(lost)), trust_empty=True)
+
+    def load(self, wanted: Iterable[ChainDay], rebuild_totals: bool = False, trust_empty: bool = False) -> LoadResult:
+        """Load the chain-days and log each. A day that can't be read or a chain that can't be stored holds up no other.
+
+        A chain-day without legs keeps its stored rows, so that an outage can't erase history, unless `trust_empty`.
+        """
         self.store.require()
         wanted, started = sorted(set(wanted)), utc_now()
         errors: dict[ChainDay, str] = {}
+        records: dict[ChainDay, int] = {}
+
+        def save(usage: DataFrame, days: Sequence[ChainDay]) -> None:
+            written = write_rollups(self.store, select_rows(usage, list(days_by_chain(days))))
+            if trust_empty:
+                self.store.write_no_rows(set(days) - set(written))
+            if not rebuild_totals:
+                self.store.refresh_totals(days if trust_empty else list(written))
+            records.update(written)
+
         try:
             with scratch_scope(self.store.spark):
-                parts = self._extract(wanted, errors)
-                records = write_rollups(self.store, union_by_name(parts)) if parts else {}
+                if parts := self._extract(wanted, errors):
+                    extracted = [day for day in wanted if day not in errors]
+                    _isolating_chains(partial(save, union_by_name(parts)), extracted, errors)
                 if rebuild_totals:
                     self.store.rebuild_totals()
-                else:
-                    self.store.refresh_totals(list(records))
         except Exception as error:
             log_attempts(self.store, wanted, started, {}, dict.fromkeys(wanted, _summary(error)))
             raise
         return log_attempts(self.store, wanted, started, records, errors)
 
     def _extract(self, wanted: Sequence[ChainDay], errors: dict[ChainDay, str]) -> list[DataFrame]:
-        """Roll the chain-days up in one job. If that fails, narrow the fault down by chain and then by day."""
+        """Roll the chain-days up in one job. If a file can't be read, find its chain and then its day."""
         if not wanted:
             return []
         days = days_by_chain(wanted)
@@ -125,7 +160,7 @@ class Loader:
             swaps = SwapFilter(list(days), self.excluded_tokens).apply(self.source.read_chain_days(wanted))
             return [materialize(hourly_and_daily_usage(swap_legs(swaps)))]
         except _SPARK_ERRORS as error:
-            if _CANCELLED in _summary(error):
+            if _UNREADABLE not in _summary(error):
                 raise
             if len(wanted) == 1:
                 errors[wanted[0]] = _summary(error)
@@ -138,6 +173,25 @@ class Loader:
         return [part for subset in narrower for part in self._extract(subset, errors)]
 
 
+def _isolating_chains(
+    save: Callable[[Sequence[ChainDay]], None], wanted: Sequence[ChainDay], errors: dict[ChainDay, str]
+) -> None:
+    """Save all chains at once or, if that fails, each on its own. Saving again is harmless."""
+    days = days_by_chain(wanted)
+    try:
+        save(wanted)
+        return
+    except (*_SPARK_ERRORS, ConstraintError, OSError) as error:
+        if _CANCELLED in _summary(error):
+            raise
+        if len(days) == 1:
+            errors.update(dict.fromkeys(wanted, _summary(error)))
+            logger.error("Can't store %s: %s", wanted[0].chain_id, _summary(error))
+            return
+    for chain, dates in days.items():
+        _isolating_chains(save, chain_days([chain], dates), errors)
+
+
 def write_rollups(store: Store, usage: DataFrame) -> dict[ChainDay, int]:
     """Replace the chain-days of a materialized `hourly_and_daily_usage` and return their numbers of records."""
     write = partial(store.write, {HOURLY: usage.where("hour IS NOT NULL"), DAILY: usage.where("hour IS NULL")})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -10,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.days import ChainDay, days_before, utc_now
+from routelens.functions.times import ALL_TIME
 from routelens.jobs.deploy import deploy
 from routelens.jobs.load import INITIAL_DAYS
 from routelens.jobs.report import Report
 from routelens.operators import rollups, totals
 from routelens.operators.dashboard import select_rows, stack_rollups
-from routelens.plans.parameters import within_chain_days
+from routelens.plans.columns import union_by_name
+from routelens.plans.parameters import collect_parameters, count_by_chain_day, within_chain_days
 from routelens.plans.scratch import materialize
 from routelens.queries.inputs import AS_OF, counted_legs, empty_location, history, new_store, read_totals, tree_loader
 from routelens.schemas import MEASURES, VENUE, VENUE_DAY, VENUE_HOUR
 from routelens.sources.dataset import Dataset, open_dataset
 from routelens.store import DAILY, HOURLY, LOG, ROLLUPS, TABLES, TOTALS, Store
+from routelens.store.catalog import register_tables, unregister_tables
 
 
 def init_store(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
@@ -136,3 +140,54 @@ def rebuild_totals(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     store = new_store(open_dataset(spark, dataset), [DAILY])
     store.rebuild_totals()
     return read_totals(store)
+
+
+def exclusion_restatement(spark: SparkSession, dataset: str | Dataset, earlier_note: str = "test token") -> DataFrame:
+    """A store loaded without the tokens noted as `earlier_note`, after the rest of the list was applied to it."""
+    data = open_dataset(spark, dataset)
+    earlier_rows = data.table("excluded_tokens").where(F.col("note") == earlier_note)
+    earlier_tokens = [row["token"] for row in collect_parameters(earlier_rows, "tokens")]
+    store, key = new_store(data), ["chain_id", "bucket", "dex_name"]
+    with tree_loader(data, store) as loader:
+        delivered = count_by_chain_day(select_rows(data.table("swaps"), data.chains))
+        replace(loader, excluded_tokens=earlier_tokens).load(delivered)
+        before = materialize(stack_rollups(*map(store.read, ROLLUPS)).selectExpr(*key, "usage_count AS earlier_legs"))
+        restated = [ChainDay(attempt.run_date, attempt.chain_id) for attempt in loader.restate(earlier_tokens).attempts]
+    compared = stack_rollups(*map(store.read, ROLLUPS)).join(before, key)
+    return compared.select(
+        *key,
+        *MEASURES,
+        F.col("percentage").cast("double"),
+        "first_seen",
+        F.expr("earlier_legs - usage_count AS removed_legs"),
+        (F.isnotnull("date") & within_chain_days(restated)).alias("restated"),
+    )
+
+
+def store_sql_catalog(spark: SparkSession, dataset: str | Dataset, as_of: dt.date = AS_OF) -> DataFrame:
+    """What a new SQL session finds under the store's table names, before and after the daily job."""
+    data = open_dataset(spark, dataset)
+    store, namespace = new_store(data, TABLES), f"routelens_{uuid.uuid4().hex}"
+
+    def look(stage: str) -> DataFrame:
+        session = spark.newSession()
+        tables = union_by_name(
+            session.table(f"{namespace}.{table.sql_name}").withColumn("table_name", F.lit(table.sql_name))
+            for table in TABLES
+        )
+        bucket = F.coalesce(F.coalesce("date", "run_date").cast("string"), F.lit(ALL_TIME)).alias("bucket")
+        groups = tables.groupBy(F.lit(stage).alias("stage"), "table_name", "chain_id", bucket)
+        summary = groups.agg(F.count("*").alias("row_count"), *rollups.summed_measures())
+        summary.write.parquet(path := f"{empty_location(data, 'catalog')}/{stage}")
+        return spark.read.schema(summary.schema).parquet(path)
+
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{empty_location(data, 'namespace')}'")
+    try:
+        register_tables(spark, store.folder.path, namespace)
+        before = look("before")
+        with tree_loader(data, store, days_before(as_of, 1)) as loader:
+            loader.run_daily(as_of)
+        return before.union(look("after"))
+    finally:
+        unregister_tables(spark, namespace)
+        spark.sql(f"DROP NAMESPACE {namespace}")

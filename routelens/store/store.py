@@ -2,43 +2,36 @@
 
 Parquet has no transactions, so every write is repeatable instead, and running a job again is all it
 takes to recover from a crash. Hourly and daily rows are replaced a chain-day at a time. Totals are
-never incremented in place but derived anew: from the daily table or, where totals were imported, from
-that opening balance plus the chain-days loaded since. A store has one writing job at a time.
+never incremented in place but derived anew, from a balance and the daily rows after it. A store has
+one writing job at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelens.days import ChainDay, utc_now
+from routelens.days import ChainDay, days_by_chain, utc_now
 from routelens.files import Folder
-from routelens.operators.totals import merge_totals, opening_balance, rebuild_totals
+from routelens.operators.totals import rebuild_totals
 from routelens.plans.columns import union_by_name
 from routelens.plans.concurrency import run_together
-from routelens.plans.parameters import (
-    CHAIN_DAY_SCHEMA,
-    chain_day_table,
-    collect_parameters,
-    count_by_chain_day,
-    parameter_table,
-)
-from routelens.plans.scratch import materialize_and_count
+from routelens.plans.parameters import count_by_chain_day, parameter_table
+from routelens.plans.scratch import materialize_and_measure, scratch_scope
 from routelens.plans.writing import append_rows, partitioned_writer, replace_partitions
-from routelens.sources.partitions import read_chain_days
-from routelens.store.tables import DAILY, LOG, OPENING_TOTALS, TABLES, TOTALS, Table
+from routelens.sources.partitions import chain_folders, replace_by_no_rows, stored_chain_days
+from routelens.store.ledger import Ledger
+from routelens.store.tables import DAILY, HOURLY, LOG, TABLES, TOTALS, Table
 
 logger = logging.getLogger(__name__)
 
 _SCHEMAS = "_state/schemas"
-_COUNTED_DAYS = "_state/counted_days"
-_REBUILT_MARKER = "_state/totals_rebuilt_at"
 _INITIALIZED_MARKER = "_state/initialized_at"
 
 _ROW_COUNT_SCHEMA = "table_name string, present boolean, row_count bigint"
@@ -62,6 +55,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._ledger = Ledger(spark, self.folder)
         self._serves_sql = False
 
     def create(self, tables: Iterable[Table] = TABLES) -> Store:
@@ -76,7 +70,7 @@ class Store:
         return self.folder.exists(table.name)
 
     def is_empty(self, table: Table) -> bool:
-        """Whether the table's folder holds only hidden files. No data file is ever written without rows."""
+        """Whether the table has never had rows, so that its folder holds only hidden files."""
         return not self.folder.has_match(f"{table.name}/[^_.]*")
 
     def require(self, tables: Iterable[Table] = TABLES) -> None:
@@ -86,7 +80,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         self.require([table])
-        return self._read_folder(table.name, table.schema).select(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(self.folder.join(table.name)).select(*table.columns)
 
     def register_views(self) -> None:
         """Offer the tables to SQL under their `sql_name`. The views follow this object's later writes."""
@@ -122,7 +116,7 @@ class Store:
         if counts.get(DAILY):
             self.mark_initialized()
         if TOTALS in pending:
-            self._open_balance(pending[TOTALS], history.get(DAILY), counted_through)
+            self._ledger.open(pending[TOTALS], history.get(DAILY), counted_through)
         self._write_all(pending, counts)
 
     def write(self, rows_by_table: Mapping[Table, DataFrame]) -> None:
@@ -133,28 +127,25 @@ class Store:
         """
         self._write_all(rows_by_table, self._validate(rows_by_table))
 
+    def write_no_rows(self, days: Collection[ChainDay]) -> None:
+        """Replace the hourly and daily rows of chain-days that are known to have none."""
+        self._ledger.reopen(days)
+        for table in (HOURLY, DAILY):
+            stored = stored_chain_days(self._table_folder(table), days_by_chain(days))
+            self._replace_by_no_rows(table, [stored[day] for day in days if day in stored])
+
     def refresh_totals(self, loaded: Sequence[ChainDay]) -> None:
         """Bring the totals in line after the daily rows of `loaded` were written. Other chains stay untouched."""
-        if not loaded:
-            return
-        affected = F.col("chain_id").isin(sorted({chain for _, chain in loaded}))
-        if self._has_opening_balance():
-            counted = self._add_counted_days(loaded)
-            daily = read_chain_days(self.spark, self.folder.join(DAILY.name), DAILY.schema, counted)
-            opening = self.read(OPENING_TOTALS)
-            totals = merge_totals(opening.where(affected), daily.where(affected))
-        else:
-            totals = rebuild_totals(self.read(DAILY).where(affected))
-        self._write(TOTALS, *materialize_and_count(totals))
+        if loaded:
+            with scratch_scope(self.spark):
+                self._replace_totals(self._ledger.totals(loaded), days_by_chain(loaded))
 
     def rebuild_totals(self) -> None:
-        """Replace the whole totals table by the sums of the daily table, and drop any opening balance for good."""
+        """Replace the totals by the sums of the daily table. Only when that is done are imported totals given up."""
         self.require([TOTALS])
-        totals, row_count = materialize_and_count(rebuild_totals(self.read(DAILY)))
-        writer = partitioned_writer(TOTALS.conform(totals), TOTALS.partitions, row_count)
-        self.folder.write_text(_REBUILT_MARKER, utc_now().isoformat())
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder.join(TOTALS.name))
-        self._refresh_view(TOTALS)
+        with scratch_scope(self.spark):
+            self._replace_totals(rebuild_totals(self.read(DAILY)), None)
+        self._ledger.forget_imported_totals()
 
     def last_run_id(self) -> int:
         """The highest run id in the log, or 0."""
@@ -186,35 +177,30 @@ class Store:
         self.require([table])
         if not row_count:
             return
+        if table is DAILY and self._ledger.closed_through():
+            self._ledger.reopen(count_by_chain_day(rows))
         if table.partitions:
-            writer = partitioned_writer(table.conform(rows), table.partitions, row_count)
+            writer = partitioned_writer(table.conform(rows), table.partitions)
             replace_partitions(writer, self.folder.join(table.name))
         else:
-            append_rows(table.conform(rows), self.folder.join(table.name), row_count)
+            append_rows(table.conform(rows), self.folder.join(table.name))
         self._refresh_view(table)
 
-    def _open_balance(self, totals: DataFrame, daily: DataFrame | None, counted_through: dt.date | None) -> None:
-        if counted_through and daily is not None:
-            counted = daily.where(F.col("date") <= counted_through)
-            self._add_counted_days(list(count_by_chain_day(counted)))
-            totals = opening_balance(totals, counted)
-        OPENING_TOTALS.conform(totals).write.parquet(self.folder.join(OPENING_TOTALS.name), "overwrite")
-
-    def _has_opening_balance(self) -> bool:
-        return self.exists(OPENING_TOTALS) and not self.folder.exists(_REBUILT_MARKER)
-
-    def _add_counted_days(self, loaded: Sequence[ChainDay]) -> set[ChainDay]:
-        """Note that the chain-days count toward the totals, and return all that do."""
-        noted = set()
-        if self.folder.exists(_COUNTED_DAYS):
-            rows = collect_parameters(self._read_folder(_COUNTED_DAYS, CHAIN_DAY_SCHEMA), "chain-days")
-            noted = {ChainDay(*row) for row in rows}
-        if new := set(loaded) - noted:
-            append_rows(chain_day_table(self.spark, new), self.folder.join(_COUNTED_DAYS), len(new))
-        return noted | new
-
-    def _read_folder(self, relative: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.folder.join(relative))
+    def _replace_totals(self, totals: DataFrame, chains: Collection[str] | None) -> None:
+        """Replace the totals of the given chains, or of all, including those that are left without any."""
+        totals, found = materialize_and_measure(totals, count=F.count("*"), chains=F.collect_set("chain_id"))
+        self._write(TOTALS, totals, found["count"])
+        stored = chain_folders(self._table_folder(TOTALS), "chain_id")
+        gone = (stored.keys() if chains is None else stored.keys() & chains) - set(found["chains"])
+        self._replace_by_no_rows(TOTALS, [stored[chain] for chain in gone])
+
+    def _replace_by_no_rows(self, table: Table, folders: Sequence[str]) -> None:
+        if folders:
+            replace_by_no_rows(parameter_table(self.spark, [], table.schema), self._table_folder(table), folders)
+            self._refresh_view(table)
+
+    def _table_folder(self, table: Table) -> Folder:
+        return Folder(self.spark, self.folder.join(table.name))
 
     def _refresh_view(self, table: Table) -> None:
         if self._serves_sql:

@@ -109,12 +109,13 @@ LOG = Table(
     partitions=(),
 )
 
-# The store's own record of imported totals.
+# The store's own records: imported totals, and each chain's totals up to its last closed day.
 OPENING_TOTALS = replace(
     TOTALS,
     name="_state/opening_totals",
     columns={column: data_type for column, data_type in TOTALS.columns.items() if column not in _PERCENTAGE},
 )
+BALANCES = replace(OPENING_TOTALS, name="_state/balances")
 
 ROLLUPS = (HOURLY, DAILY, TOTALS)
 TABLES = (*ROLLUPS, LOG)

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkRuntimeError
 
-from routelens.days import chain_days
+from routelens.days import chain_days, days_before
 from routelens.jobs.load import Loader
 from routelens.operators.store_audits import load_status
 from routelens.schemas import UPSTREAM_FIELDS
@@ -120,12 +120,13 @@ def test_rerun_without_legs_keeps_the_stored_rows(loader):
     assert loader.store.read(HOURLY).count() == 7
 
 
-def test_cancelled_load_is_not_tried_again_chain_by_chain(loader, monkeypatch):
+@pytest.mark.parametrize("fault", ["[SPARK_JOB_CANCELLED] Job 1 cancelled", "All executors are gone"])
+def test_a_fault_outside_the_source_is_not_tried_again_day_by_day(loader, monkeypatch, fault):
     tries = []
 
     def cancel(_tree, wanted):
         tries.append(wanted)
-        raise PySparkRuntimeError("[SPARK_JOB_CANCELLED] Job 1 cancelled")
+        raise PySparkRuntimeError(fault)
 
     monkeypatch.setattr(ParquetTree, "read_chain_days", cancel)
     with pytest.raises(PySparkRuntimeError):
@@ -144,6 +145,56 @@ def test_unreadable_file_fails_only_its_chain_day(loader, settings, tmp_path):
     assert outcomes == [("failed", 0), ("success", 2), ("success", 2), ("success", 0)]
 
 
+def test_a_broken_store_file_fails_only_its_chain_until_it_is_retried(spark, loader, tmp_path):
+    loader.store.import_history({DAILY: table(spark, "stored_daily", [("eth", DAY3, "Z", 1, 1, 1)])})
+    [file] = tmp_path.glob("store/daily/chain_id=eth/*/*.parquet")
+    sound = file.read_bytes()
+    file.write_text("not Parquet")
+    loader.backfill(DAY1, DAY1)
+    assert_rows(log(loader.store), [(1, "bsc", DAY1, "success", 8), (2, "eth", DAY1, "failed", 0)])
+    assert_rows(totals(loader.store), [("bsc", "A", 4, 360, 1, DAY1), *BOTH_DAYS[1:3]])
+
+    file.write_bytes(sound)
+    [retried] = loader.retry_failed(DAY1).attempts
+    assert (retried.chain_id, retried.status) == ("eth", "success")
+    assert_rows(totals(loader.store).where("chain_id = 'eth'"), [BOTH_DAYS[3], ("eth", "Z", 1, 1, 1, DAY3)])
+
+
+@pytest.mark.parametrize("imported", [False, True])
+def test_a_load_opens_no_closed_day_unless_one_is_reloaded(spark, loader, tmp_path, imported):
+    old_days = days_before(DAY1, 20)
+    history = {DAILY: table(spark, "stored_daily", [("bsc", day, "Z", 1, 1, 1) for day in old_days])}
+    if imported:
+        history[TOTALS] = table(spark, "stored_totals", [("bsc", "Z", 20, 20, 20, old_days[0])])
+    loader.store.import_history(history, counted_through=old_days[-1])
+    loader.run_daily(DAY2)
+
+    for day in old_days[:13]:
+        [file] = tmp_path.glob(f"store/daily/chain_id=bsc/date={day}/*.parquet")
+        sound = file.read_bytes()
+        file.write_text("not Parquet")
+    assert not loader.run_daily(DAY3).failures
+    assert_rows(totals(loader.store), [*BOTH_DAYS, ("bsc", "Z", 20, 20, 20, old_days[0])])
+
+    for day in old_days[:13]:
+        next(tmp_path.glob(f"store/daily/chain_id=bsc/date={day}/*.parquet")).write_bytes(sound)
+    loader.source.append(swaps(spark, [Swap(date=old_days[0], request=via("Z", "Z"))]))
+    loader.backfill(old_days[0], old_days[0])
+    assert_rows(totals(loader.store), [*BOTH_DAYS, ("bsc", "Z", 21, 219, 20, old_days[0])])
+
+
+def test_restating_rewrites_only_the_days_that_lose_legs(spark, loader, caplog):
+    loader.store.import_history({DAILY: table(spark, "stored_daily", [("bsc", DAY3, "Z", 1, 1, 1)])})
+    loader.source.append(swaps(spark, [Swap("sol", input_token="t0")]))
+    loader = replace(loader, chains=["bsc", "eth", "sol"])
+    loader.backfill(DAY1, DAY2)
+    restated = replace(loader, excluded_tokens=[*EXCLUDED, "t0"]).restate(EXCLUDED)
+    assert [(attempt.chain_id, attempt.run_date) for attempt in restated.attempts] == [("sol", DAY1), ("bsc", DAY2)]
+    assert_rows(totals(loader.store), [("bsc", "A", 4, 360, 1, DAY1), *BOTH_DAYS[1:], ("bsc", "Z", 1, 1, 1, DAY3)])
+    assert_rows(loader.store.read(HOURLY).select("chain_id", "date").distinct(), [("bsc", DAY1), ("eth", DAY1)])
+    assert "no source files for 2024-01-03" in caplog.text
+
+
 def test_unreachable_source_is_logged_as_failed(spark, loader, tmp_path):
     with pytest.raises(FileNotFoundError):
         replace(loader, source=ParquetTree(spark, tmp_path / "absent")).run_daily(DAY2)

@@ -2,7 +2,9 @@ from decimal import Decimal
 
 import pytest
 
+from routelens.days import ChainDay
 from routelens.store import DAILY, HOURLY, ROLLUPS, TABLES, TOTALS, ConstraintError, Store
+from routelens.store.catalog import register_tables, unregister_tables
 from tests.comparing import assert_rows
 from tests.samples import DAY1, DAY2, at, table
 
@@ -77,3 +79,28 @@ def test_rebuild_drops_totals_that_have_no_daily_rows(spark, store):
     store.import_history({DAILY: daily, TOTALS: drifted})
     store.rebuild_totals()
     assert_rows(store.read(TOTALS).drop("last_updated"), [("bsc", "A", 3, 30, 2, Decimal(100), DAY1)])
+
+
+def test_a_failed_rebuild_leaves_the_totals_and_their_opening_balance(spark, store, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("made up for the test")
+
+    daily = table(spark, "stored_daily", [("bsc", DAY1, "A", 1, 1, 1)])
+    store.import_history({DAILY: daily, TOTALS: table(spark, "stored_totals", [("bsc", "A", 9, 9, 9)])})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("routelens.store.store.replace_partitions", fail)
+        store.rebuild_totals()
+    assert_rows(store.read(TOTALS).select("usage_count"), [(9,)])
+    store.refresh_totals([ChainDay(DAY1, "bsc")])
+    assert_rows(store.read(TOTALS).select("usage_count"), [(10,)])
+
+
+def test_other_sessions_find_registered_tables_and_their_later_rows(spark, store):
+    for _ in range(2):
+        register_tables(spark, store.folder.path, "usage")
+    assert spark.newSession().table("usage.dex_usage_daily").isEmpty()
+    store.write({DAILY: table(spark, "stored_daily", [("007", DAY1, "A", 4, 0, 1)])})
+    assert_rows(spark.newSession().sql("SELECT chain_id, date FROM usage.dex_usage_daily"), [("007", DAY1)])
+    unregister_tables(spark, "usage")
+    assert not spark.catalog.tableExists("usage.etl_run_log")
+    assert store.read(DAILY).count() == 1
