@@ -1,22 +1,28 @@
-"""The report job: every figure and chart series of the dashboard, as tables for a front end to draw."""
+"""The report jobs: every figure and chart series of the dashboard, as tables for a front end to draw."""
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 import logging
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.days import utc_now
-from routelens.files import Folder
+from routelens.files import NO_CHECKSUM_FILES, Folder
+from routelens.functions.ratios import share
 from routelens.functions.times import ALL_TIME, day_label
 from routelens.operators import dashboard
+from routelens.plans.columns import union_by_name
 from routelens.plans.concurrency import run_together
+from routelens.plans.groups import with_group_total
 from routelens.plans.parameters import parameter_table
 from routelens.plans.scratch import materialize_and_count, scratch_scope
+from routelens.plans.writing import partitioned_writer, replace_table
+from routelens.schemas import CHAIN_DAY
 from routelens.sources.exports import write_json_records
 from routelens.store import DAILY, HOURLY, ROLLUPS, Store, Table
 
@@ -24,82 +30,155 @@ logger = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
 
+_EDITIONS = ("edition-a", "edition-b")
 _POINT_SCHEMA = "chain_id string, panel string, bucket string, label string, value double"
+_VIEW_SCHEMA = "chain_id string, selection string, panel string, bucket string, label string, value double"
 _HEADLINE_SCHEMA = (
     "chain_id string, selection string, total_usage bigint, unique_orders bigint, active_dexes bigint, "
     "top_dex string, top_usage bigint"
 )
+_DAILY_PANELS = {"daily": "usage_count", "daily_percent": "share"}
 
 
 class EmptyStoreError(RuntimeError):
     """There is nothing to report because no day has been loaded."""
 
 
-class Report:
-    """A report folder: `panels/`, `headlines/`, the three rollups under `records/`, and a manifest."""
+class _Publication(ABC):
+    """A folder with two editions, of which the manifest names the current one.
+
+    Publishing writes the other edition and then switches the manifest, so a failure leaves the last one whole.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
 
-    def publish(self, store: Store, chains: Sequence[str]) -> None:
-        """Replace the last report by one for the given chains, with all dates selected.
+    def publish(self, store: Store, chains: Sequence[str], date: dt.date | None = None) -> None:
+        """Replace the last edition by one for the given chains, and for one date or all. The store is only read."""
+
+        def snapshot(table: Table) -> tuple[DataFrame, int]:
+            """Read a table's many partitions once, so that all panels show the same state of it."""
+            return materialize_and_count(dashboard.select_rows(self._offered(store, table), chains, date))
 
-        The manifest is written last and says when the report was made. The store is only read.
-        """
         store.require(ROLLUPS)
         if store.is_empty(HOURLY) and store.is_empty(DAILY):
             raise EmptyStoreError(f"the store at {store.folder.path} has neither hourly nor daily rows")
+        edition = next(name for name in _EDITIONS if name != self.manifest().get("edition"))
         with scratch_scope(self.spark):
-            snapshots = run_together(self.spark, [partial(_snapshot, store, table, chains) for table in ROLLUPS])
-            self._write(*(rows for rows, _ in snapshots))
-        row_counts = {table.name: count for table, (_, count) in zip(ROLLUPS, snapshots, strict=True)}
-        manifest = {"generated_at": utc_now().isoformat(), "chains": sorted(set(chains)), "records": row_counts}
-        self.folder.write_text(MANIFEST, json.dumps(manifest, indent=2))
-        logger.info("Published the report at %s", self.folder.path)
+            rollups, counts = zip(*run_together(self.spark, [partial(snapshot, table) for table in ROLLUPS]))
+            self._write(self.folder.join(edition), date, *rollups)
+        manifest = {
+            "edition": edition,
+            "generated_at": utc_now().isoformat(),
+            "chains": sorted(set(chains)),
+            "date": date.isoformat() if date else ALL_TIME,
+            "records": {table.name: count for table, count in zip(ROLLUPS, counts, strict=True)},
+        }
+        self.folder.replace_json(MANIFEST, manifest)
+        logger.info("Published the report at %s", self.folder.join(edition))
+
+    def manifest(self) -> dict:
+        """Which edition is current, when it was made and from what; empty before the first."""
+        return self.folder.read_json(MANIFEST)
+
+    def _offered(self, store: Store, table: Table) -> DataFrame:
+        """The rows from which a selection is made."""
+        return store.read(table)
+
+    @abstractmethod
+    def _write(self, path: str, date: dt.date | None, hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> None:
+        """Write an edition from the selected rows."""
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        nothing = parameter_table(self.spark, [], schema)
+        if not (manifest := self.manifest()):
+            return nothing
+        rows = self.spark.read.schema(schema).parquet(self.folder.join(f"{manifest['edition']}/{name}"))
+        return rows.select(*nothing.columns)
+
+
+class Report(_Publication):
+    """The dashboard for one selection of dates. An edition holds `panels/`, `headlines/` and JSON `records/`."""
 
     def points(self) -> DataFrame:
         """Every point of every panel; none before the first report."""
-        return self._read("panels", _POINT_SCHEMA).select("chain_id", "panel", "bucket", "label", "value")
+        return self._read("panels", _POINT_SCHEMA)
 
     def headlines(self) -> DataFrame:
         """The headline figures of every selection; none before the first report."""
         return self._read("headlines", _HEADLINE_SCHEMA)
 
-    def _write(self, hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> None:
-        tables = {f"panels/panel={name}": points for name, points in panels(hourly, daily, totals).items()}
-        tables["headlines"] = dashboard.headlines(daily, totals)
-        writes = [partial(rows.write.parquet, self.folder.join(name), "overwrite") for name, rows in tables.items()]
+    def _write(self, path: str, date: dt.date | None, hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> None:
+        points = [
+            _kpi_points(dashboard.kpi_by_date(daily) if date else dashboard.kpi_all_time(totals)),
+            _points(dashboard.daily_grid(daily), _DAILY_PANELS),
+            _points(dashboard.hourly_series(hourly), {"hourly": "usage_count"}),
+            *_all_time_points(totals),
+        ]
+        panels = union_by_name(points).drop("selection").write.options(**NO_CHECKSUM_FILES).partitionBy("panel")
+        writes = [
+            partial(replace_table, panels, f"{path}/panels"),
+            partial(replace_table, dashboard.headlines(daily, totals).write, f"{path}/headlines"),
+        ]
         for table, rows in zip(ROLLUPS, (hourly, daily, totals), strict=True):
-            path = self.folder.join(f"records/{table.name}")
-            writes.append(partial(write_json_records, dashboard.in_report_order(rows), path, "overwrite"))
+            records = dashboard.in_report_order(rows)
+            writes.append(partial(write_json_records, records, f"{path}/records/{table.name}", "overwrite"))
         run_together(self.spark, writes)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        if not self.folder.exists(MANIFEST):
-            return parameter_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.folder.join(name))
-
-
-def panels(hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's six panels by name, all in one shape: chain_id, bucket, label and value."""
-    all_time, day = F.lit(ALL_TIME), day_label("date")
-    kpis = dashboard.kpi_all_time(totals).unpivot("chain_id", list(dashboard.KPIS), "kpi", "figure")
-    return {
-        "kpi": _points(kpis, all_time, "figure", label="kpi"),
-        "daily": _points(dashboard.daily_series(daily), day, "usage_count"),
-        "daily_percent": _points(dashboard.daily_share_series(daily), day, "share"),
-        "hourly": _points(dashboard.hourly_series(hourly), F.col("bucket"), "usage_count"),
-        "distribution": _points(dashboard.usage_distribution(totals), all_time, "share"),
-        "top": _points(dashboard.top_venues(totals), all_time, "usage_count"),
-    }
 
+class DateViews(_Publication):
+    """The dashboard with each date selected in turn, kept under `dates/` in a report folder.
 
-def _points(rows: DataFrame, bucket: Column, value: str, label: str = "dex_name") -> DataFrame:
-    points = rows.select("chain_id", bucket, label, F.col(value).cast("double"))
-    return points.toDF("chain_id", "bucket", "label", "value")
+    An edition has one folder per chain and selection. The panels that ignore the date are under the selection 'all'.
+    """
 
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, f"{location}/dates")
 
-def _snapshot(store: Store, table: Table, chains: Sequence[str]) -> tuple[DataFrame, int]:
-    """Read a table's many partitions once, so that all panels show the same state of it."""
-    return materialize_and_count(dashboard.select_rows(store.read(table), chains))
+    def points(self) -> DataFrame:
+        """Every point of every view. A condition on `chain_id` and `selection` reads just that view."""
+        return self._read("views", _VIEW_SCHEMA)
+
+    def _offered(self, store: Store, table: Table) -> DataFrame:
+        """The selector offers the dates on which any chain has daily rows."""
+        rows = store.read(table)
+        return rows.join(store.read(DAILY).select("date").distinct(), "date", "semi") if table is HOURLY else rows
+
+    def _write(self, path: str, date: dt.date | None, hourly: DataFrame, daily: DataFrame, totals: DataFrame) -> None:
+        shares = with_group_total(daily, CHAIN_DAY, "usage_count")
+        points = [
+            _kpi_points(dashboard.kpi_by_date(daily)),
+            _points(shares.withColumn("share", share("usage_count", "group_total")), _DAILY_PANELS),
+            _points(dashboard.hourly_series_by_date(hourly), {"hourly": "usage_count"}),
+            *_all_time_points(totals),
+        ]
+        replace_table(partitioned_writer(union_by_name(points), ["chain_id", "selection"]), f"{path}/views")
+
+
+def _all_time_points(totals: DataFrame) -> list[DataFrame]:
+    return [
+        _points(dashboard.usage_distribution(totals), {"distribution": "share"}),
+        _points(dashboard.top_venues(totals), {"top": "usage_count"}),
+    ]
+
+
+def _kpi_points(kpis: DataFrame) -> DataFrame:
+    figures = kpis.unpivot(kpis.drop(*dashboard.KPIS).columns, list(dashboard.KPIS), "kpi", "figure")
+    return _points(figures, {"kpi": "figure"}, label="kpi")
+
+
+def _points(rows: DataFrame, values: Mapping[str, str], label: str = "dex_name") -> DataFrame:
+    """Each row as a point of the given panels. Its selection is its date or 'all', and so is its bucket by default."""
+
+    def point(panel: str, value: str) -> Column:
+        return F.struct(F.lit(panel).alias("panel"), F.col(value).cast("double").alias("value"))
+
+    selection = day_label("date") if "date" in rows.columns else F.lit(ALL_TIME)
+    return rows.select(
+        "chain_id",
+        selection.alias("selection"),
+        (F.col("bucket") if "bucket" in rows.columns else selection).alias("bucket"),
+        F.col(label).alias("label"),
+        F.inline(F.array(*(point(*panel) for panel in values.items()))),
+    )

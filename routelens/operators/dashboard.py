@@ -76,20 +76,29 @@ def headlines(daily: DataFrame, totals: DataFrame) -> DataFrame:
 
 def daily_series(daily: DataFrame, date: dt.date | None = None) -> DataFrame:
     """Usage for every date and venue that a chain has in the selection, 0 where there is no row."""
-    return _zero_filled(select_rows(daily, date=date), "date")
+    return _zero_filled(select_rows(daily, date=date), "date", F.trunc("date", "month"), CHAIN).drop("period")
+
+
+def daily_grid(daily: DataFrame, date: dt.date | None = None) -> DataFrame:
+    """`daily_series` with each cell's unrounded percent of the chain-day as `share`."""
+    day_totals = select_rows(daily, date=date).groupBy(*CHAIN_DAY).agg(F.sum("usage_count").alias("day_total"))
+    series = join_summary(daily_series(daily, date), day_totals, CHAIN_DAY)
+    return series.withColumn("share", share("usage_count", "day_total")).drop("day_total")
 
 
 def daily_share_series(daily: DataFrame, date: dt.date | None = None) -> DataFrame:
     """`daily_series` as unrounded percent of the chain-day."""
-    selected = select_rows(daily, date=date)
-    day_totals = selected.groupBy(*CHAIN_DAY).agg(F.sum("usage_count").alias("day_total"))
-    series = join_summary(_zero_filled(selected, "date"), day_totals, CHAIN_DAY)
-    return series.select(*CHAIN_DAY, "dex_name", share("usage_count", "day_total").alias("share"))
+    return daily_grid(daily, date).drop("usage_count")
 
 
 def hourly_series(hourly: DataFrame, date: dt.date | None = None) -> DataFrame:
     """Usage for every hour and venue that a chain has in the selection, 0 where there is no row."""
-    return _zero_filled(select_rows(hourly, date=date).withColumn("bucket", hour_label("date", "hour")), "bucket")
+    return _hours_filled(select_rows(hourly, date=date), CHAIN).drop("date")
+
+
+def hourly_series_by_date(hourly: DataFrame) -> DataFrame:
+    """The `hourly_series` of every `date` when it is selected alone, so that no other day's venues are filled in."""
+    return _hours_filled(hourly, ("chain_id", "period"))
 
 
 def usage_distribution(totals: DataFrame) -> DataFrame:
@@ -129,15 +138,23 @@ def _kpis() -> list[Column]:
     return [aggregate.alias(name) for aggregate, name in zip(aggregates, KPIS, strict=True)]
 
 
-def _zero_filled(rollup: DataFrame, bucket: str) -> DataFrame:
-    """The stored cells, plus a zero for each of the chain's buckets in which a venue has no row.
+def _hours_filled(hourly: DataFrame, scope: Sequence[str]) -> DataFrame:
+    grid = _zero_filled(hourly, "hour", F.col("date"), scope).withColumnRenamed("period", "date")
+    return grid.select(*CHAIN_DAY, hour_label("date", "hour").alias("bucket"), "dex_name", "usage_count")
 
-    The zeros are generated from one row per venue, so the full grid is never shuffled. Both bucket
-    lists are bounded by the calendar, however many venues there are.
+
+def _zero_filled(rollup: DataFrame, bucket: str, period: Column, scope: Sequence[str]) -> DataFrame:
+    """A cell for each bucket and venue that occur in the same `scope`, with 0 where nothing is stored.
+
+    The grid is laid out as one row per venue and `period`, which holds a few dozen buckets at most. These rows are
+    dealt over all tasks before they are unfolded, since their size says little about the cells they stand for.
     """
-    calendars = rollup.groupBy(*CHAIN).agg(F.collect_set(bucket).alias("calendar"))
-    venues = rollup.groupBy(*VENUE).agg(F.collect_list(bucket).alias("active"))
-    zeros = join_summary(venues, calendars, CHAIN).selectExpr(
-        "chain_id", f"explode(array_except(calendar, active)) AS {bucket}", "dex_name", "0L AS usage_count"
-    )
-    return rollup.select(*zeros.columns).unionByName(zeros)
+    rows = rollup.withColumn("period", period)
+    calendars = rows.groupBy("chain_id", "period").agg(F.collect_set(bucket).alias("calendar"))
+    cells = F.map_from_entries(F.collect_list(F.struct(bucket, "usage_count")))
+    stored = rows.groupBy(*VENUE, "period").agg(cells.alias("cells"))
+    tasks = int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = join_summary(rows.select(*scope, "dex_name").distinct(), calendars, scope)
+    folded = folded.repartition(tasks, *VENUE, "period").join(stored, [*VENUE, "period"], "left")
+    usage = F.coalesce(F.try_element_at("cells", F.col(bucket)), F.lit(0)).alias("usage_count")
+    return folded.withColumn(bucket, F.explode("calendar")).select("chain_id", "period", bucket, "dex_name", usage)

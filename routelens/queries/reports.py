@@ -6,21 +6,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelens.jobs.report import Report
+from routelens.jobs.report import DateViews, Report
 from routelens.operators import dashboard
 from routelens.queries.inputs import empty_location, history, new_store
 from routelens.sources.dataset import Dataset, open_dataset
 from routelens.store import ROLLUPS
 
 
-def dashboard_report(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
+def dashboard_report(spark: SparkSession, dataset: str | Dataset, date: dt.date | None = None) -> DataFrame:
     """Every point of every panel, as the report job publishes them for the configured chains."""
     data = open_dataset(spark, dataset)
     report = Report(spark, empty_location(data, "report"))
-    report.publish(new_store(data, ROLLUPS), data.chains)
+    report.publish(new_store(data, ROLLUPS), data.chains, date)
     return report.points()
 
 
+def dashboard_date_views(spark: SparkSession, dataset: str | Dataset, date: dt.date | None = None) -> DataFrame:
+    """Every point of the dashboard for each date that its selector offers, as published for the configured chains."""
+    data = open_dataset(spark, dataset)
+    views = DateViews(spark, empty_location(data, "report"))
+    views.publish(new_store(data, ROLLUPS), data.chains, date)
+    return views.points()
+
+
 def dashboard_slice(
     spark: SparkSession, dataset: str | Dataset, chain: str = "bsc", date: dt.date | None = dt.date(2025, 2, 14)
 ) -> DataFrame:
@@ -38,14 +46,14 @@ def kpi_by_date(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     return dashboard.kpi_by_date(open_dataset(spark, dataset).table("stored_daily"))
 
 
-def daily_series(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
-    """Usage by date and venue with zeros filled in, for the stacked daily chart."""
-    return dashboard.daily_series(open_dataset(spark, dataset).table("stored_daily"))
+def daily_series(spark: SparkSession, dataset: str | Dataset, date: dt.date | None = None) -> DataFrame:
+    """Usage by date and venue with zeros filled in, for one date or all, for the stacked daily chart."""
+    return dashboard.daily_series(open_dataset(spark, dataset).table("stored_daily"), date)
 
 
-def daily_share_series(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
-    """Share by date and venue with zeros filled in, for the stacked percentage chart."""
-    return dashboard.daily_share_series(open_dataset(spark, dataset).table("stored_daily"))
+def daily_share_series(spark: SparkSession, dataset: str | Dataset, date: dt.date | None = None) -> DataFrame:
+    """Share by date and venue with zeros filled in, for one date or all, for the stacked percentage chart."""
+    return dashboard.daily_share_series(open_dataset(spark, dataset).table("stored_daily"), date)
 
 
 def hourly_series(spark: SparkSession, dataset: str | Dataset, date: dt.date | None = None) -> DataFrame:

@@ -20,7 +20,10 @@ STORED_DAYS = [dt.date(2025, 2, day) for day in (1, 2, 3, 5, 8, 9, 13, 14, 15, 2
 
 # These run a whole store or stream; other tests cover their corner cases at less cost.
 LOADS = {"init_store", "store_health_check", "initial_backfill", "range_backfill", "onboard_chain", "raw_to_dashboard"}
-QUICK = [name for name in all_queries() if name not in LOADS and not name.startswith("stream_")]
+QUICK = [name for name in all_queries() if name not in LOADS and "stream" not in name]
+
+# These refuse an empty store, or describe it in a row.
+NEED_ROWS = {"dashboard_report", "dashboard_date_views", "store_coverage"}
 
 
 def _swap(chance: random.Random) -> Swap:
@@ -90,6 +93,6 @@ def test_corner_cases_match_sql(request, query_result, corner_cases, name):
     assert_same_table(query_result(request.node, corner_cases), run_sql(sql_definition(name), corner_cases))
 
 
-@pytest.mark.parametrize("name", [name for name in QUICK if name not in ("dashboard_report", "store_coverage")])
+@pytest.mark.parametrize("name", [name for name in QUICK if name not in NEED_ROWS])
 def test_no_rows_in_gives_no_rows_out(request, query_result, without_rows, name):
     assert query_result(request.node, without_rows).num_rows == 0

@@ -32,12 +32,38 @@ def test_report_replaces_the_last_one_and_leaves_the_store_alone(spark, loader,
     assert_rows(report.points().groupBy("panel").count(), points.items())
     manifest = json.loads((tmp_path / "report/manifest.json").read_text())
     assert manifest["generated_at"] and manifest["records"] == {"hourly": 6, "daily": 4, "totals": 3}
-    totals = [json.loads(line) for path in tmp_path.glob("report/records/totals/*.json") for line in path.open()]
+    files = tmp_path.glob(f"report/{manifest['edition']}/records/totals/*.json")
+    totals = [json.loads(line) for path in files for line in path.open()]
     assert [(record["dex_name"], record["percentage"]) for record in totals] == [("A", 62.5), ("B", 25), ("C", 12.5)]
     assert set(tmp_path.glob("store/**/*")) == store_files
     assert (tmp_path / "report/index.html").exists()
 
 
+def test_a_failed_report_leaves_the_last_one_whole(spark, loader, tmp_path, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("made up for the test")
+
+    report = Report(spark, tmp_path / "report")
+    loader.store.create()
+    loader.backfill(DAY1, DAY2)
+    report.publish(loader.store, ["bsc"], DAY2)
+    manifest, points = report.manifest(), report.points().collect()
+    figures = {"total_usage": 1, "unique_orders": 1, "active_dexes": 1, "A": 1}
+    assert {row["label"]: row["value"] for row in points if row["panel"] in ("kpi", "daily")} == figures
+
+    monkeypatch.setattr("routelens.jobs.report.write_json_records", fail)
+    with pytest.raises(OSError):
+        report.publish(loader.store, ["eth"])
+    assert report.manifest() == manifest
+    assert_rows(report.points(), points)
+
+
+def test_zero_cells_are_made_by_many_tasks(spark):
+    daily = daily_rows(spark, {f"venue {number}": [None] * number + [1] for number in range(40)})
+    tasks = dashboard.daily_series(daily).where("usage_count = 0").selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 40 * 39 and len(set(tasks)) == 8
+
+
 def test_report_needs_a_store_with_rows(spark, tmp_path):
     store, report = Store(spark, tmp_path / "store"), Report(spark, tmp_path / "report")
     with pytest.raises(FileNotFoundError):
