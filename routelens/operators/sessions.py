@@ -6,6 +6,8 @@ end a session. Merging spans is associative, so finished sessions can be merged
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,13 @@ def activity_spans(swaps: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return slots.drop("slot")
 
 
-def merge_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Join each order's spans that are at most `gap` seconds apart into sessions."""
-    in_time = Window.partitionBy(*ORDER).orderBy("session_start")
+def merge_spans(spans: DataFrame, gap: int = SESSION_GAP, key: Sequence[str] = ORDER) -> DataFrame:
+    """Join the spans of each order, or other `key`, that are at most `gap` seconds apart into sessions."""
+    in_time = Window.partitionBy(*key).orderBy("session_start")
     latest_end = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens_session", seconds_between(latest_end, "session_start") > gap)
     numbered = marked.withColumn("session_no", F.count_if("opens_session").over(in_time))
-    sessions = numbered.groupBy(*ORDER, "session_no").agg(
+    sessions = numbered.groupBy(*key, "session_no").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("swap_count").alias("swap_count"),

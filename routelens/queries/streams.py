@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routelens.functions.times import hour_start
 from routelens.operators.dashboard import stack_rollups
+from routelens.plans.columns import union_by_name
+from routelens.plans.concurrency import run_together
 from routelens.queries.inputs import empty_location, new_store, swap_filter
 from routelens.schemas import MEASURES, ORDER
 from routelens.sources.dataset import Dataset, open_dataset
-from routelens.store import ROLLUPS
+from routelens.store import DAILY, ROLLUPS
 from routelens.streaming.ingest import IncrementalIngest
+from routelens.streaming.job import MicroBatchJob
 from routelens.streaming.landing import FeedLanding, SwapDeduplication
 from routelens.streaming.replay import replay
 from routelens.streaming.sessions import OrderSessions
 from routelens.streaming.venues import NewVenueAlerts, RunningTotals, SlidingVenueUsage
 
+logger = logging.getLogger(__name__)
+
 
 def stream_incremental_ingest(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     """The hourly, daily and totals rows of a store that was kept current while the swaps arrived."""
@@ -73,3 +82,36 @@ def stream_new_venues(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
     job = NewVenueAlerts(spark, empty_location(data, "alerts"), swap_filter(data), data.table("stored_totals"))
     replay(job, data.table("swaps"), "file_id")
     return job.new_venues()
+
+
+def compact_stream_tables(spark: SparkSession, dataset: str | Dataset, deliveries: int = 6) -> DataFrame:
+    """The daily rows, windows and sessions of three streams whose tables were compacted midway and at the end."""
+    data = open_dataset(spark, dataset)
+    ingest = IncrementalIngest(spark, empty_location(data, "ingest"), new_store(data), swap_filter(data))
+    sliding = SlidingVenueUsage(spark, empty_location(data, "windows"), swap_filter(data))
+    sessions = OrderSessions(spark, empty_location(data, "sessions"))
+
+    def compact(job: MicroBatchJob) -> None:
+        for compaction in job.compact():
+            logger.info("%s", compaction)
+
+    def run(job: MicroBatchJob) -> None:
+        replay(job, data.table("swaps"), "file_id", deliveries, midway=partial(compact, job))
+        compact(job)
+
+    run_together(spark, [partial(run, job) for job in (ingest, sliding, sessions)])
+    results = {
+        "daily": ingest.store.read(DAILY).withColumn("start_time", hour_start("date", 0)),
+        "window": sliding.windows().withColumnRenamed("window_start", "start_time"),
+        "session": sessions.sessions().withColumnRenamed("session_start", "start_time"),
+    }
+    return union_by_name(rows.withColumn("kind", F.lit(kind)) for kind, rows in results.items()).selectExpr(
+        "kind",
+        "chain_id",
+        "coalesce(dex_name, order_id) AS subject",
+        "start_time",
+        "session_end",
+        "coalesce(usage_count, swap_count) AS item_count",
+        "total_weight",
+        "unique_orders",
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,32 +11,36 @@ from routelens.days import utc_now
 from routelens.jobs.load import log_attempts, write_rollups
 from routelens.operators.legs import SwapFilter, swap_legs
 from routelens.operators.rollups import additive_measures, hourly_and_daily_usage
+from routelens.plans.concurrency import run_together
 from routelens.plans.parameters import count_by_chain_day
 from routelens.plans.scratch import materialize
-from routelens.schemas import VENUE_HOUR
+from routelens.schemas import MEASURES, VENUE_DAY, VENUE_HOUR
 from routelens.store import Store
 from routelens.streaming.job import MicroBatchJob
-from routelens.streaming.tables import ChainDayBatchTable
+from routelens.streaming.tables import BatchTable, before_batch, summed_by
 
-_ORDER_USAGE = (
-    "hour int, dex_name string, order_id string, usage_count bigint, total_weight bigint, chain_id string, date date"
-)
+_VENUE_HOUR = "chain_id string, date date, hour int, dex_name string"
+_ADDITIONS = f"{_VENUE_HOUR}, usage_count bigint, total_weight bigint, unique_orders bigint"
+_DAY_ORDER = [*VENUE_DAY, "order_id"]
 
 
 class IncrementalIngest(MicroBatchJob):
     """Updates the hourly, daily and totals tables and the log after every batch of swaps.
 
-    Distinct orders can't be added from batch to batch, so each batch is reduced to usage per order and
-    kept. The chain-days it touches are then recomputed from those compact rows: a file that is days
-    late corrects its own chain-day, and no request is ever parsed twice. The stream must carry all
-    swaps of the chain-days it touches, since their stored rows are replaced.
+    A batch's orders are looked up among those that its venues have had that day, so it can add just the new ones to
+    their hours and days. The store's rows are the sums of these additions: a file that is days late corrects its own
+    chain-day, and no earlier swap is parsed or aggregated again. The stream must carry all swaps of the chain-days it
+    touches, since their stored rows are replaced.
     """
 
     def __init__(self, spark: SparkSession, location: str, store: Store, swap_filter: SwapFilter):
         super().__init__(spark, location)
         self.store = store
         self.swap_filter = swap_filter
-        self._order_usage = ChainDayBatchTable(spark, self.folder.join("order_usage"), _ORDER_USAGE)
+        summed = summed_by(VENUE_HOUR, MEASURES)
+        self._additions = BatchTable(spark, self.folder.join("additions"), _ADDITIONS, merge=summed)
+        self._orders = BatchTable(spark, self.folder.join("orders"), f"{_VENUE_HOUR}, order_id string")
+        self.tables = [self._additions, self._orders]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return swap_legs(self.swap_filter.apply(stream)).select(*VENUE_HOUR, "order_id", "weight")
@@ -45,14 +51,24 @@ class IncrementalIngest(MicroBatchJob):
         touched = count_by_chain_day(arrived)
         if not touched:
             return
-        self._order_usage.write(arrived, batch_id, sum(touched.values()))
-
-        measures = [
-            F.sum("usage_count").alias("usage_count"),
-            F.sum("total_weight").alias("total_weight"),
-            F.count_distinct("order_id").alias("unique_orders"),
-        ]
-        usage = hourly_and_daily_usage(self._order_usage.read_chain_days(touched), measures)
-        records = write_rollups(self.store, materialize(usage))
+
+        known = before_batch(self._orders.read_chain_days(touched), batch_id).join(arrived, _DAY_ORDER, "semi")
+        known_hours = known.groupBy(*_DAY_ORDER).agg(F.collect_set("hour").alias("known_hours"))
+        marked = materialize(arrived.join(known_hours, _DAY_ORDER, "left"))
+        new_to_day = F.isnotnull("order_id") & F.isnull("known_hours")
+        new_to_hour = new_to_day | ~F.array_contains("known_hours", F.col("hour"))
+        additions = hourly_and_daily_usage(
+            marked.withColumns({"new_to_hour": new_to_hour, "new_order": F.when(new_to_day, F.col("order_id"))}),
+            [
+                F.sum("usage_count").alias("usage_count"),
+                F.sum("total_weight").alias("total_weight"),
+                F.expr("if(hour IS NULL, count(DISTINCT new_order), count_if(new_to_hour)) AS unique_orders"),
+            ],
+        )
+        new_orders = marked.where(new_to_hour).select(*VENUE_HOUR, "order_id")
+        writes = [partial(self._additions.write, additions), partial(self._orders.write, new_orders)]
+        run_together(self.spark, [partial(write, batch_id) for write in writes])
+
+        records = write_rollups(self.store, materialize(self._additions.merged(touched)))
         self.store.refresh_totals(list(records))
         log_attempts(self.store, list(touched), started, records, errors={})

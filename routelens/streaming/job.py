@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from routelens.files import Folder
 from routelens.plans.scratch import scratch_scope
 from routelens.session import configure
-
-_POLL_SECONDS = 10
+from routelens.streaming.tables import BatchTable, Compaction
 
 
 class StreamJob(ABC):
@@ -21,40 +21,46 @@ class StreamJob(ABC):
         self.spark = configure(spark)
         self.folder = Folder(spark, location)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume where the job stopped. It looks for input every `interval`, or ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", self.folder.join(f"progress/{name}")).trigger(**trigger).start()
-            for name, writer in self.writers(stream).items()
-        ]
+        return self.writer(stream).option("checkpointLocation", self.folder.join("progress")).trigger(**trigger).start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """`start` the job and wait for its end. If one of its queries fails, the others are stopped too."""
-        running = queries = self.start(stream, interval)
+        """`start` the job and wait for its end."""
+        query = self.start(stream, interval)
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, by the name under which each records its progress."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's streaming query, ready to start."""
 
 
 class MicroBatchJob(StreamJob):
-    """A job that handles each batch itself. After a failure, Spark hands it the same batch again."""
+    """A job that handles each batch itself. After a failure, Spark hands it the same batch again.
+
+    Its `tables` are compacted after every `compact_every` batches, so their folders and files stay few.
+    """
 
     output_mode = "append"
+    compact_every = 12
+    tables: Sequence[BatchTable] = ()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 self.write_batch(batch, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                self.compact()
+
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
 
-        return {"batches": self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)}
+    def compact(self) -> list[Compaction]:
+        """Merge the batch folders of the job's tables. Call this only while the job is stopped."""
+        return [table.compact() for table in self.tables]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, including any aggregation whose state Spark keeps."""

@@ -8,15 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from routelens.functions.text import fingerprint
 from routelens.plans.parameters import count_by_chain_day
-from routelens.schemas import CHAIN_DAY, SWAP_IDENTITY
-from routelens.sources.feed import feed_swaps, rejected_lines
+from routelens.schemas import CHAIN_DAY, FOLDER_KEYS, SWAP_IDENTITY
+from routelens.sources.feed import sift_lines
 from routelens.sources.swap_tree import FOLDERS, ParquetTree
 from routelens.streaming.job import MicroBatchJob, StreamJob
-from routelens.streaming.tables import ChainDayBatchTable, before_batch
+from routelens.streaming.tables import BatchTable, before_batch
 
-_LINES_PER_BLOCK = 100_000
-
-_REJECTED_LINES = "line_id bigint, chain_id string, date date, hour int, line string"
+_REJECTED_LINES = f"line_id bigint, line string, outcome string, {FOLDER_KEYS}"
 _CLEAN_SWAPS = (
     "hour int, order_id string, input_token string, output_token string, request string, block_time string, "
     "fingerprint binary, chain_id string, date date"
@@ -26,27 +24,24 @@ _CLEAN_SWAPS = (
 class FeedLanding(StreamJob):
     """Lands JSON lines as a Parquet source tree and sets the lines that aren't swaps aside.
 
-    Both outputs use Spark's file sink, whose manifest makes every line appear exactly once.
+    Each line is parsed once, where it is read. The tree and the quarantine are two folders of one file sink, whose
+    manifest makes every line appear exactly once in one of them.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.tree = ParquetTree(spark, self.folder.join("swaps"))
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        # An hour's lines meet in one task and file, unless the hour is busy enough to span several blocks.
-        cores = self.spark.sparkContext.defaultParallelism
-        blocks = stream.repartition(cores, "chain_id", "date", "hour", F.expr(f"line_id DIV {_LINES_PER_BLOCK}"))
-        swaps = self.tree.to_files(feed_swaps(blocks)).writeStream.partitionBy(*FOLDERS)
-        rejects = rejected_lines(stream).writeStream
-        return {
-            "swaps": swaps.format("parquet").option("path", self.tree.root.path),
-            "quarantine": rejects.format("parquet").option("path", self.folder.join("quarantine")),
-        }
+        self._sink = self.folder.join("lines")
+        self.tree = ParquetTree(spark, f"{self._sink}/outcome=landed")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        sifted = sift_lines(stream).withColumn("outcome", F.expr("if(accepted, 'landed', 'quarantined')"))
+        files = self.tree.to_files(sifted.drop("accepted")).hint("rebalance", "outcome", *FOLDERS)
+        return files.writeStream.partitionBy("outcome", *FOLDERS).format("parquet").option("path", self._sink)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines."""
-        return self.spark.read.schema(_REJECTED_LINES).parquet(self.folder.join("quarantine"))
+        lines = self.spark.read.schema(_REJECTED_LINES).parquet(self._sink).where("outcome = 'quarantined'")
+        return lines.selectExpr("line_id", "coalesce(chain, '') AS chain_id", "date", "hour", "line")
 
     def summary(self) -> DataFrame:
         """Per chain-day, counted from the written tables: landed and rejected lines, requests and orders."""
@@ -70,7 +65,8 @@ class SwapDeduplication(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._clean = ChainDayBatchTable(spark, self.folder.join("swaps"), _CLEAN_SWAPS)
+        self._clean = BatchTable(spark, self.folder.join("swaps"), _CLEAN_SWAPS)
+        self.tables = [self._clean]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SWAP_IDENTITY)
@@ -79,7 +75,7 @@ class SwapDeduplication(MicroBatchJob):
         touched = count_by_chain_day(batch)
         known = before_batch(self._clean.read_chain_days(touched), batch_id).select("fingerprint")
         distinct = batch.withColumn("fingerprint", fingerprint(*SWAP_IDENTITY)).dropDuplicates(["fingerprint"])
-        self._clean.write(distinct.join(known, "fingerprint", "anti"), batch_id, sum(touched.values()))
+        self._clean.write(distinct.join(known, "fingerprint", "anti"), batch_id)
 
     def swaps(self) -> DataFrame:
         """Every distinct swap so far."""

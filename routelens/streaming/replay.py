@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -19,10 +20,17 @@ DELIVERIES = 3
 _MIN_ROWS_PER_FILE = 500
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> None:
+def replay(
+    job: StreamJob,
+    rows: DataFrame,
+    arrival: str,
+    deliveries: int = DELIVERIES,
+    midway: Callable[[], object] | None = None,
+) -> None:
     """Deliver all rows to the job as files, in order of the non-null numeric column `arrival`.
 
     The job is stopped after each delivery and resumed for the next, as a scheduler would run it.
+    `midway` is called in the pause after half of the deliveries.
     """
     spark = rows.sparkSession
     fractions = [delivery / deliveries for delivery in range(deliveries)]
@@ -41,5 +49,7 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELI
         run_together(spark, [partial(pack, number, *span) for number, span in enumerate(spans)])
         folder.make("inbox")
         for number in range(len(spans)):
+            if midway and number == len(spans) // 2:
+                midway()
             folder.move(f"packed/{number}", f"inbox/{number}")
             job.run(spark.readStream.schema(rows.schema).parquet(folder.join("inbox/*")))

@@ -5,56 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routelens.functions.times import utc_date
 from routelens.operators.sessions import SESSION_GAP, activity_spans, merge_spans
-from routelens.plans.scratch import materialize
 from routelens.schemas import ORDER
 from routelens.streaming.job import MicroBatchJob
-from routelens.streaming.tables import BatchTable, before_batch
+from routelens.streaming.tables import BatchTable
 
-_SESSION = [*ORDER, "session_start", "session_end", "swap_count"]
-_CHANGES = (
-    "chain_id string, order_id string, session_start timestamp, session_end timestamp, swap_count bigint, "
-    "retracted boolean, end_second bigint"
-)
+_SPANS = "chain_id string, order_id string, date date, session_start timestamp, session_end timestamp, swap_count long"
 
 
 class OrderSessions(MicroBatchJob):
     """Maintains sessions that end after `gap` seconds without a swap. A late swap can extend or merge them.
 
-    Spark's own session windows would either drop late swaps or hold every session in state, and would
-    sort a bot's swaps in one task. Here the sessions live in a table of changes: a batch retracts the
-    sessions that it extends and adds the merged ones.
+    Spark's own session windows would either drop late swaps or hold every session in state, and would sort a bot's
+    swaps in one task. Merging spans is associative, so here a batch just files its own under their day and reads
+    nothing back. Compaction merges them within each day, and reading merges the rest.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap: int = SESSION_GAP):
         super().__init__(spark, location)
         self.gap = gap
-        self._changes = BatchTable(spark, self.folder.join("session_changes"), _CHANGES)
+        self._spans = BatchTable(spark, self.folder.join("spans"), _SPANS, merge=self._merge_within_days)
+        self.tables = [self._spans]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ORDER, "block_time")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(activity_spans(batch, self.gap))
-        earliest = arrived.agg(F.unix_seconds(F.min("session_start"))).first()[0]
-        if earliest is None:
-            return
-        earlier = before_batch(self._changes.read(), batch_id).where(F.col("end_second") >= earliest - self.gap)
-        affected = _standing(earlier.join(arrived, list(ORDER), "semi"))
-        merged = merge_spans(affected.unionByName(arrived), self.gap)
-
-        # A session that came out of the merge as it went in is on both sides, and needs no change.
-        sides = merged.withColumn("retracted", F.lit(False)).unionByName(affected.withColumn("retracted", F.lit(True)))
-        changes = sides.groupBy(*_SESSION).agg(F.count("*").alias("sides"), F.max("retracted").alias("retracted"))
-        # Parquet keeps each file's range of a plain number, so later batches skip sessions that ended long before.
-        end_second = F.unix_seconds("session_end").alias("end_second")
-        self._changes.write(changes.where("sides = 1").select(*_SESSION, "retracted", end_second), batch_id)
+        self._spans.write(activity_spans(batch, self.gap).withColumn("date", utc_date("session_start")), batch_id)
 
     def sessions(self) -> DataFrame:
         """All sessions so far, open ones included."""
-        return _standing(self._changes.read())
+        return merge_spans(self._spans.read(), self.gap)
 
-
-def _standing(changes: DataFrame) -> DataFrame:
-    """The sessions that were added and not retracted. Sessions only grow, so none is ever added twice."""
-    return changes.where("NOT retracted").join(changes.where("retracted"), _SESSION, "anti").select(*_SESSION)
+    def _merge_within_days(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, self.gap, [*ORDER, "date"]).withColumn("batch_id", F.lit(None).cast("bigint"))

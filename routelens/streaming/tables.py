@@ -2,54 +2,162 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelens.days import ChainDay
-from routelens.files import NO_CHECKSUM_FILES, Folder
+from routelens.days import ChainDay, days_by_chain
+from routelens.files import Folder, ScratchFolder
+from routelens.plans.parameters import parameter_table
 from routelens.plans.writing import partitioned_writer, replace_partitions
 from routelens.schemas import CHAIN_DAY
-from routelens.sources.partitions import read_chain_days
+from routelens.sources.partitions import day_patterns
 
+_STATE = "_state.json"
 
-class _BatchOwnedTable:
-    def __init__(self, spark: SparkSession, location: str, schema: str):
-        self._spark = spark
-        self._location = location
-        self._schema = f"{schema}, batch_id bigint"
-        Folder(spark, location).make()
+# The files hold all columns, so that they can be read at any depth. These are the names of the folders.
+_FOLDER_NAMES = {"chain_id": "chain", "date": "day", "batch_id": "batch"}
 
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their `batch_id`."""
-        return self._spark.read.schema(self._schema).parquet(self._location)
 
+class Compaction(NamedTuple):
+    """What compacting did to one table."""
 
-class BatchTable(_BatchOwnedTable):
-    """One folder per batch, for consumers that follow the changes."""
+    table: str
+    folders_before: int
+    files_before: int
+    folders_after: int
+    files_after: int
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{self._location}/batch_id={batch_id}", "overwrite")
+    def __str__(self) -> str:
+        return "{}: {} folders and {} files before, {} and {} after".format(*self)
+
+
+class BatchTable:
+    """A Parquet table with a folder per partition and, inside that, one per batch since the last compaction.
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """For a table of updates: each key's row from the last batch that has one."""
-        rows = self.read()
-        values = [column for column in rows.columns if column not in (*key, "batch_id")]
-        return rows.groupBy(*key).agg(*(F.max_by(value, "batch_id").alias(value) for value in values))
+    `merge` reduces the rows of many batches to fewer that mean the same, and keeps each in its partition.
+    """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        partitions: Sequence[str] = CHAIN_DAY,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._spark = spark
+        self._folder = Folder(spark, location)
+        self._schema = f"{schema}, batch_id bigint"
+        self._partitions = partitions
+        self._merge = merge
+        self._any_partition = "/".join(f"{_FOLDER_NAMES[column]}=*" for column in partitions)
 
-class ChainDayBatchTable(_BatchOwnedTable):
-    """One folder per chain-day and batch, for jobs that look back at just the days a batch touches."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, unless a compaction has taken them in already."""
+        state = self._finish_compaction()
+        if batch_id > state.get("compacted", -1):
+            self._replace(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self._folder, "batch_id")
+            self._folder.replace_json(_STATE, {**state, "written": batch_id})
 
-    def write(self, rows: DataFrame, batch_id: int, max_rows: int) -> None:
-        owned = rows.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(partitioned_writer(owned, [*CHAIN_DAY, "batch_id"], max_rows), self._location)
+    def read(self) -> DataFrame:
+        """The rows of all batches, with their `batch_id`."""
+        return self._read([self._any_partition])
 
     def read_chain_days(self, wanted: Iterable[ChainDay]) -> DataFrame:
-        return read_chain_days(self._spark, self._location, self._schema, wanted)
+        """`read`, without listing any other day."""
+        return self._read(day_patterns(self._folder, "chain", days_by_chain(wanted), "day") if self.exists() else [])
+
+    def merged(self, wanted: Iterable[ChainDay] | None = None) -> DataFrame:
+        """What all batches together say about some or all chain-days."""
+        return self._merge(self.read() if wanted is None else self.read_chain_days(wanted)).drop("batch_id")
+
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def compact(self) -> Compaction:
+        """Replace each partition that has batch folders by its merged rows. The stream must not be writing meanwhile.
+
+        The merged rows are first written aside and compared with the table. From then until they are in place, they
+        stand in for their partitions, so the table is whole wherever this stops.
+        """
+        if not self.exists():
+            return Compaction(self._folder.path, 0, 0, 0, 0)
+        before, state = self._folder.count_entries(), self._finish_compaction()
+        if partitions := self._fully_written_partitions(state.get("written", -1)):
+            name = f"_merged-{uuid.uuid4().hex}"
+            aside = ScratchFolder(self._spark, self._folder.join(name), until_exit=False)
+            merged = self._merge(self._load(map(self._folder.join, partitions)))
+            try:
+                self._replace(merged, aside)
+                if _checksum(self._load(map(aside.join, partitions))) != _checksum(merged):
+                    raise RuntimeError(f"the merged rows of {self._folder.path} differ from the table's")
+            except Exception:
+                aside.discard()
+                raise
+            self._folder.replace_json(_STATE, {**state, "compacted": state["written"], "aside": name})
+            self._finish_compaction()
+            aside.discard()
+        return Compaction(self._folder.path, *before, *self._folder.count_entries())
+
+    def _fully_written_partitions(self, written: int) -> list[str]:
+        """The partitions with batch folders, except those in which a batch stopped halfway."""
+        batches = defaultdict(list)
+        for folder in self._folder.glob(f"{self._any_partition}/batch=*"):
+            partition, _, batch_id = folder.rpartition("/batch=")
+            batches[partition].append(int(batch_id))
+        return [partition for partition, own in batches.items() if max(own) <= written]
+
+    def _finish_compaction(self) -> dict:
+        """Put merged rows that still lie aside in place, and return the table's state."""
+        state = self._folder.read_json(_STATE)
+        if aside := state.pop("aside", None):
+            self._replace(self._load([self._folder.join(f"{aside}/chain=*")]), self._folder)
+            self._folder.replace_json(_STATE, state)
+        return state
+
+    def _read(self, patterns: Sequence[str]) -> DataFrame:
+        aside = self._folder.read_json(_STATE).get("aside")
+        if not aside:
+            return self._load(self._folder.join(pattern) for pattern in patterns if self._folder.has_match(pattern))
+        folders = {
+            folder.removeprefix(place): folder
+            for place in ("", f"{aside}/")
+            for pattern in patterns
+            for folder in self._folder.glob(place + pattern)
+        }
+        return self._load(map(self._folder.join, folders.values()))
+
+    def _load(self, paths: Iterable[str]) -> DataFrame:
+        if paths := list(paths):
+            return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return parameter_table(self._spark, [], self._schema)
+
+    def _replace(self, rows: DataFrame, folder: Folder, *inner: str) -> None:
+        folders = {_FOLDER_NAMES[column]: F.col(column) for column in (*self._partitions, *inner)}
+        replace_partitions(partitioned_writer(rows.withColumns(folders), list(folders)), folder.path)
+
+
+def summed_by(key: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The `merge` of a table in which each batch adds to a key's values."""
+    aggregates = [*(f"sum({value}) AS {value}" for value in values), "max(batch_id) AS batch_id"]
+    return lambda rows: rows.groupBy(*key).agg(*map(F.expr, aggregates))
+
+
+def latest_by(key: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The `merge` of a table in which each batch replaces a key's values."""
+    aggregates = [f"max_by({value}, batch_id) AS {value}" for value in (*values, "batch_id")]
+    return lambda rows: rows.groupBy(*key).agg(*map(F.expr, aggregates))
 
 
 def before_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """The rows of earlier batches: without whatever a failed attempt at this batch left behind."""
     return rows.where(F.col("batch_id") < batch_id)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)"))).first())

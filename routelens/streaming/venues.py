@@ -1,11 +1,14 @@
-"""Live views of venue usage. Spark keeps their running sums, so a replayed batch is never added twice."""
+"""Live views of venue usage. A replayed batch is never added twice."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelens.functions.times import hour_label
+from routelens.days import ChainDay
+from routelens.functions.times import hour_label, utc_date
 from routelens.operators.legs import SwapFilter, swap_legs
 from routelens.operators.rollups import additive_measures, timed_swaps
 from routelens.operators.trends import rank_venues
@@ -13,7 +16,7 @@ from routelens.plans.scratch import materialize
 from routelens.plans.writing import partitioned_writer, replace_partitions
 from routelens.schemas import CHAIN, VENUE
 from routelens.streaming.job import MicroBatchJob
-from routelens.streaming.tables import BatchTable, before_batch
+from routelens.streaming.tables import BatchTable, before_batch, latest_by, summed_by
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_SLIDE = "15 minutes"
@@ -60,33 +63,28 @@ class RunningTotals(MicroBatchJob):
 class SlidingVenueUsage(MicroBatchJob):
     """Tracks each venue's usage over the last hour of block time, every quarter of an hour.
 
-    Each batch writes the windows that it changed. By default every window stays open for late swaps;
-    `allowed_lateness`, such as '4 days', bounds the state at the price of ignoring swaps later than that.
+    Each batch writes what it adds to its windows, under the day on which they start. No window is held in state,
+    and none is ever closed to late swaps.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, location: str, swap_filter: SwapFilter, allowed_lateness: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str, swap_filter: SwapFilter):
         super().__init__(spark, location)
         self.swap_filter = swap_filter
-        self.allowed_lateness = allowed_lateness
-        self._windows = BatchTable(spark, self.folder.join("windows"), _WINDOWS)
+        summed = summed_by(["chain_id", "date", "window_start", "dex_name"], ["usage_count", "total_weight"])
+        self._windows = BatchTable(spark, self.folder.join("windows"), f"{_WINDOWS}, date date", merge=summed)
+        self.tables = [self._windows]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        legs = swap_legs(timed_swaps(self.swap_filter.apply(stream)))
-        if self.allowed_lateness:
-            legs = legs.withWatermark("time", self.allowed_lateness)
-        usage = legs.groupBy(*VENUE, F.window("time", WINDOW_LENGTH, WINDOW_SLIDE)).agg(*additive_measures())
-        return usage.withColumn("window_start", F.col("window.start")).drop("window")
+        return swap_legs(timed_swaps(self.swap_filter.apply(stream))).select(*VENUE, "time", "weight")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.write(batch, batch_id)
+        usage = batch.groupBy(*VENUE, F.window("time", WINDOW_LENGTH, WINDOW_SLIDE)).agg(*additive_measures())
+        starts = {"window_start": F.col("window.start"), "date": utc_date("window.start")}
+        self._windows.write(usage.withColumns(starts).drop("window"), batch_id)
 
-    def windows(self) -> DataFrame:
-        """The current usage of every window, open ones included."""
-        return self._windows.latest(["chain_id", "window_start", "dex_name"])
+    def windows(self, wanted: Iterable[ChainDay] | None = None) -> DataFrame:
+        """The current usage of every window that starts on some or all chain-days, open ones included."""
+        return self._windows.merged(wanted).drop("date")
 
 
 class NewVenueAlerts(MicroBatchJob):
@@ -98,8 +96,10 @@ class NewVenueAlerts(MicroBatchJob):
         super().__init__(spark, location)
         self.swap_filter = swap_filter
         self.known_venues = known_venues
-        self._sightings = BatchTable(spark, self.folder.join("sightings"), _SIGHTINGS)
-        self._alerts = BatchTable(spark, self.folder.join("alerts"), f"{_SIGHTINGS}, alerted_at timestamp")
+        latest = latest_by(VENUE, ["first_bucket", "usage_count"])
+        self._sightings = BatchTable(spark, self.folder.join("sightings"), _SIGHTINGS, CHAIN, latest)
+        self._alerts = BatchTable(spark, self.folder.join("alerts"), f"{_SIGHTINGS}, alerted_at timestamp", CHAIN)
+        self.tables = [self._sightings, self._alerts]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         legs = swap_legs(self.swap_filter.apply(stream))
@@ -118,4 +118,4 @@ class NewVenueAlerts(MicroBatchJob):
 
     def new_venues(self) -> DataFrame:
         """Every unknown venue with its earliest hour and its legs so far."""
-        return self._sightings.latest(VENUE)
+        return self._sightings.merged()

@@ -16,6 +16,7 @@ from routelens.streaming.ingest import IncrementalIngest
 from routelens.streaming.landing import FeedLanding, SwapDeduplication
 from routelens.streaming.replay import replay
 from routelens.streaming.sessions import OrderSessions
+from routelens.streaming.tables import BatchTable
 from routelens.streaming.venues import NewVenueAlerts, RunningTotals, SlidingVenueUsage
 from tests.comparing import assert_rows, assert_same_table
 from tests.samples import DAY1, DAY2, EXCLUDED, WORKED_EXAMPLE, Swap, at, route, swaps, table, via
@@ -39,10 +40,10 @@ def deliver(spark, tmp_path):
 
 
 def forget_last_commit(job):
-    for commits in Path(job.folder.path).glob("progress/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+    commits = Path(job.folder.path, "progress/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def test_ingest_of_a_tree_with_late_files_equals_a_batch_load(spark, tmp_path):
@@ -67,6 +68,55 @@ def test_ingest_of_a_tree_with_late_files_equals_a_batch_load(spark, tmp_path):
     assert_rows(attempts, [("bsc", DAY1, 3), ("bsc", DAY2, 1), ("eth", DAY1, 1)])
 
 
+def test_a_batch_adds_only_to_its_hours_and_counts_orders_once_across_compactions(spark, tmp_path, deliver):
+    job = IncrementalIngest(spark, tmp_path / "job", Store(spark, tmp_path / "store").create(), FILTER)
+    deliver(job, swaps(spark, [Swap(), Swap(hour=1), Swap(hour=2, order_id="o2")]))
+    job.compact()
+    deliver(job, swaps(spark, [Swap(hour=1), Swap(hour=1, order_id="o2"), Swap(hour=1, order_id=None)]))
+    added = spark.read.parquet(f"{tmp_path}/job/additions/chain=bsc/day={DAY1}/batch=1")
+    assert_rows(added.select("hour", "usage_count", "unique_orders"), [(1, 3, 1), (None, 3, 0)])
+
+    job.compact()
+    forget_last_commit(job)
+    deliver(job, swaps(spark, []))
+    hourly, daily, totals = (job.store.read(rollup).select("usage_count", "unique_orders") for rollup in ROLLUPS)
+    assert_rows(hourly, [(1, 1), (4, 2), (1, 1)])
+    assert_rows(daily.union(totals), [(6, 2)] * 2)
+
+
+def test_many_small_batches_leave_no_state_and_few_folders(spark, tmp_path):
+    job, inbox = SlidingVenueUsage(spark, tmp_path / "job", FILTER), str(tmp_path / "inbox")
+    job.compact_every = 4
+    rows = swaps(spark, [Swap(block_time="2024-01-01 10:00:00")] * 9)
+    rows.write.option("maxRecordsPerFile", 1).parquet(inbox)
+    job.run(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox))
+    assert_rows(job.windows().select("usage_count"), [(9,)] * 4)
+    assert len(list(tmp_path.glob("job/windows/**/*.parquet"))) == 2 and not (tmp_path / "job/progress/state").exists()
+    [compaction] = job.compact()
+    assert (compaction.folders_before, compaction.folders_after) == (3, 2)
+
+
+def test_an_interrupted_compaction_leaves_the_table_whole(spark, tmp_path, deliver, monkeypatch):
+    job, replace = OrderSessions(spark, tmp_path / "job"), BatchTable._replace
+    for time in ("2024-01-01 23:40:00", "2024-01-01 23:50:00", "2024-01-02 00:10:00"):
+        deliver(job, swaps(spark, [Swap(block_time=time)]))
+    session = [("bsc", "o1", at("23:40"), at("2024-01-02 00:10"), 3)]
+
+    def die_while_replacing(own, rows, folder):
+        if "_merged" in folder.path:
+            return replace(own, rows, folder)
+        replace(own, rows.where("day(date) = 1"), folder)
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(BatchTable, "_replace", die_while_replacing)
+        job.compact()
+    assert_rows(job.sessions(), session)
+    job.compact()
+    assert_rows(job.sessions(), session)
+    assert not list(tmp_path.glob("job/spans/*/*/batch=*"))
+
+
 def test_running_totals_add_a_replayed_batch_once(spark, tmp_path, deliver):
     opening = table(spark, "stored_totals", [("bsc", "A", 1, 5, 1, None), ("sol", "S", 9, 9, 9, DAY2)])
     job = RunningTotals(spark, tmp_path / "job", FILTER, opening)
@@ -141,7 +191,7 @@ def test_a_landed_feed_can_be_followed_as_a_source(spark, tmp_path, deliver):
 def test_a_stream_started_on_an_empty_tree_takes_up_later_files(spark, tmp_path):
     (tmp_path / "source").mkdir()
     source, job = ParquetTree(spark, tmp_path / "source"), SwapDeduplication(spark, tmp_path / "job")
-    [query] = job.start(source.stream(), interval="1 second")
+    query = job.start(source.stream(), interval="1 second")
     try:
         source.append(swaps(spark, [Swap()]))
         query.processAllAvailable()
@@ -158,7 +208,7 @@ def test_landing_writes_each_line_once_and_hides_uncommitted_files(spark, tmp_pa
     job = FeedLanding(spark, tmp_path / "job")
     deliver(job, lines(1, '{"orderId":"o1","request":{}}', ""))
     deliver(job, lines(3, '{"orderId":"o1"}', '{"orderId":"o1"}', '{"ord'), crash=True)
-    landed = next(tmp_path.glob("job/swaps/chain=bsc/date=2024-01-01/hour=4/*.parquet"))
+    landed = next(tmp_path.glob("job/lines/outcome=landed/chain=bsc/date=2024-01-01/hour=4/*.parquet"))
     shutil.copy(landed, landed.with_name("left-by-a-lost-executor.parquet"))
     assert_rows(job.summary(), [("bsc", DAY1, 3, 2, 1, 1)])
     assert_rows(job.quarantine().select("line_id", "line"), [(2, ""), (5, '{"ord')])
