@@ -10,13 +10,14 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelens.days import chain_days, days_before, utc_now
+from routelens.days import chain_days, days_before, days_between, utc_now
 from routelens.functions.times import ALL_TIME
 from routelens.jobs.deploy import deploy
 from routelens.jobs.load import INITIAL_DAYS, MODES, Loader, LoadResult
 from routelens.jobs.preflight import check_source
 from routelens.jobs.quarantine import Quarantine
-from routelens.jobs.report import EmptyStoreError, Report
+from routelens.jobs.report import DateViews, EmptyStoreError, Report
+from routelens.models.forecast import HORIZON_DAYS
 from routelens.operators.legs import SwapFilter
 from routelens.operators.store_audits import load_status
 from routelens.plans.scratch import materialize
@@ -28,14 +29,16 @@ from routelens.sources.dataset import FolderDataset
 from routelens.sources.exports import write_csv, write_json_records
 from routelens.sources.swap_tree import JsonTree, ParquetTree, SwapTree
 from routelens.store import TABLES, TOTALS, Store
+from routelens.store.catalog import register_tables, unregister_tables
 from routelens.streaming.ingest import IncrementalIngest
+from routelens.streaming.job import MicroBatchJob
 from routelens.streaming.landing import SwapDeduplication
 from routelens.streaming.sessions import OrderSessions
 from routelens.streaming.venues import NewVenueAlerts, SlidingVenueUsage
 
 logger = logging.getLogger(__name__)
 
-_TREES = {"parquet": ParquetTree, "ndjson": JsonTree}
+_WATCHED = ["new-venues", "venue-windows", "order-sessions", "clean-swaps"]
 _SHOWN_ROWS = 50
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
@@ -55,6 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Create the store's tables if they are absent, optionally with earlier history."""
+    if options.history and not options.counted_through:
+        raise ValueError("--history needs --counted-through, or loading an imported day again would count it twice")
     store = Store(spark, options.store).create()
     if options.history:
         store.import_history(history(FolderDataset(spark, options.history), TABLES), options.counted_through)
@@ -82,30 +87,37 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _summarize(_loader(spark, options).catch_up(options.as_of))
 
 
+def _retry(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Load a day again for the chains that the log shows as failed."""
+    return _summarize(_loader(spark, options).retry_failed(options.day))
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Take the swaps of newly excluded tokens out of the days already loaded."""
+    return _summarize(_loader(spark, options).restate(options.earlier_tokens))
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Keep the store current as a stream: once for all new files, or continuously."""
-    swap_filter = SwapFilter(options.chains, options.excluded_tokens)
-    job = IncrementalIngest(spark, options.state, Store(spark, options.store).create(), swap_filter)
-    job.run(_source(spark, options).stream(options.max_files), options.interval)
+    Store(spark, options.store).create()
+    _stream_job(spark, options, "ingest").run(_source(spark, options).stream(options.max_files), options.interval)
     return True
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Follow the source as a stream and keep alerts, sliding windows, sessions or a copy without repeats."""
-    swap_filter = SwapFilter(options.chains, options.excluded_tokens)
-    if options.subject == "new-venues":
-        # A copy, because loads replace the files of the totals table while the stream is running.
-        job = NewVenueAlerts(spark, options.state, swap_filter, materialize(Store(spark, options.store).read(TOTALS)))
-    elif options.subject == "venue-windows":
-        job = SlidingVenueUsage(spark, options.state, swap_filter)
-    elif options.subject == "order-sessions":
-        job = OrderSessions(spark, options.state)
-    else:
-        job = SwapDeduplication(spark, options.state)
+    job = _stream_job(spark, options, options.subject)
     job.run(_source(spark, options).stream(options.max_files), options.interval)
     return True
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge the per-batch folders of a stream that is stopped."""
+    for compaction in _stream_job(spark, options, options.subject).compact():
+        print(compaction)
+    return True
+
+
 def _rebuild_totals(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Replace the totals by the sums of the daily table."""
     Store(spark, options.store).rebuild_totals()
@@ -114,7 +126,8 @@ def _rebuild_totals(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Publish the dashboard's figures and series."""
-    Report(spark, options.report).publish(Store(spark, options.store), options.chains)
+    publication = DateViews if options.by_date else Report
+    publication(spark, options.report).publish(Store(spark, options.store), options.chains, options.date)
     return True
 
 
@@ -148,14 +161,26 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _output(spark.sql(options.statement), options)
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Name the store's tables in the session's catalog, so that other SQL sessions find them."""
+    if options.remove:
+        unregister_tables(spark, options.namespace)
+    else:
+        register_tables(spark, options.store, options.namespace)
+    return True
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run a ready-made query over the store and the source's last days, or over a dataset folder."""
+    """Run a ready-made query over the store and the source, or over a dataset folder."""
     query = all_queries()[options.name]
     if options.folder:
         dataset, implied = options.folder, {}
     elif options.store and options.source and options.chains:
-        dataset = LiveDataset(_loader(spark, options), days_before(options.as_of, options.days))
-        implied = {name: getattr(options, name) for name in ("as_of", "days") if name in defaults_of(query)}
+        dataset = LiveDataset(_loader(spark, options), options.between and days_between(*options.between))
+        # Models are tested on the last complete week.
+        trained_until = options.as_of - dt.timedelta(days=HORIZON_DAYS + 1)
+        dates = {"as_of": options.as_of, "days": options.days, "trained_until": trained_until, "date": None}
+        implied = {name: value for name, value in dates.items() if name in defaults_of(query)}
     else:
         raise ValueError("a query needs either --folder, or --store, --source and --chains")
     chosen = dict(_parse_argument(assignment, defaults_of(query)) for assignment in options.set)
@@ -180,13 +205,27 @@ def _describe_queries() -> str:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> SwapTree:
-    return _TREES[options.source_format](spark, options.source)
+    if options.source_format == "ndjson":
+        return JsonTree(spark, options.source)
+    return ParquetTree(spark, options.source, dict(options.source_types))
 
 
 def _loader(spark: SparkSession, options: argparse.Namespace) -> Loader:
     return Loader(_source(spark, options), Store(spark, options.store), options.chains, options.excluded_tokens)
 
 
+def _stream_job(spark: SparkSession, options: argparse.Namespace, subject: str) -> MicroBatchJob:
+    swap_filter, store = SwapFilter(options.chains, options.excluded_tokens), Store(spark, options.store)
+    if subject == "ingest":
+        return IncrementalIngest(spark, options.state, store, swap_filter)
+    if subject == "new-venues":
+        # A copy, because loads replace the files of the totals table while the stream is running.
+        return NewVenueAlerts(spark, options.state, swap_filter, materialize(store.read(TOTALS)))
+    if subject == "venue-windows":
+        return SlidingVenueUsage(spark, options.state, swap_filter)
+    return (OrderSessions if subject == "order-sessions" else SwapDeduplication)(spark, options.state)
+
+
 def _summarize(result: LoadResult) -> bool:
     for attempt in result.attempts:
         print(f"{attempt.run_date} {attempt.chain_id}: {attempt.status}, {attempt.records_processed} records")
@@ -226,7 +265,8 @@ def _parser() -> argparse.ArgumentParser:
         add = subparser.add_argument
         add("--store", required="store" in needed, help="folder of the rollup tables and the run log")
         add("--source", required="source" in needed, help="root of the chain=/date=/hour= tree")
-        add("--source-format", choices=_TREES, default="parquet")
+        add("--source-format", choices=["parquet", "ndjson"], default="parquet")
+        add("--source-types", type=_field_types, action="append", default=[], help=_field_types.__doc__)
         add("--report", required="report" in needed, help="folder of the published report")
         add("--chains", required="chains" in needed, type=_comma_list, help="comma-separated chain ids")
         add("--excluded-tokens", type=_comma_list, default=[], help="comma-separated token addresses")
@@ -244,14 +284,25 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last", type=dt.date.fromisoformat)
     command("onboard", _onboard, *loading).add_argument("new_chain")
     command("catch-up", _catch_up, *loading)
+    command("retry", _retry, *loading).add_argument("day", type=dt.date.fromisoformat)
+    restate = command("restate", _restate, *loading)
+    restate.add_argument("--earlier-tokens", type=_comma_list, default=[], help="those excluded when it was loaded")
     ingest, watch = command("ingest", _ingest, *loading), command("watch", _watch, *loading)
-    watch.add_argument("subject", choices=["new-venues", "venue-windows", "order-sessions", "clean-swaps"])
-    for stream in (ingest, watch):
+    watch.add_argument("subject", choices=_WATCHED)
+    compact = command("compact", _compact, "store", "chains")
+    compact.add_argument("subject", choices=["ingest", *_WATCHED])
+    for stream in (ingest, watch, compact):
         stream.add_argument("--state", required=True, help="folder for this stream's progress and tables")
+    for stream in (ingest, watch):
         stream.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
         stream.add_argument("--max-files", type=int, help="most files per batch")
     command("rebuild-totals", _rebuild_totals, "store")
-    command("report", _report, "store", "report", "chains")
+    report = command("report", _report, "store", "report", "chains")
+    report.add_argument("--date", type=dt.date.fromisoformat, help="select this date instead of all")
+    report.add_argument("--by-date", action="store_true", help="publish a view for each date instead")
+    catalog = command("catalog", _catalog, "store")
+    catalog.add_argument("namespace")
+    catalog.add_argument("--remove", action="store_true", help="take the names away again; the data stays")
     command("deploy", _deploy, "report", *loading)
     command("check", _check, *loading)
     command("quarantine", _quarantine, "source", "chains").add_argument("quarantine", help="folder of the table")
@@ -262,6 +313,7 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _describe_queries()
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--folder", help="read this dataset folder instead of the store and the source")
+    query.add_argument("--between", nargs=2, type=dt.date.fromisoformat, help="read only these days of the source")
     query.add_argument("--set", action="append", default=[], metavar="ARGUMENT=VALUE", help="change a default")
     for subparser in (sql, query):
         output = subparser.add_mutually_exclusive_group()
@@ -270,5 +322,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _field_types(text: str) -> tuple[dt.date, dict[str, str]]:
+    """[FIRST_DATE:]FIELD=TYPE,... for Parquet fields that aren't text; repeat it for each change"""
+    first, _, assignments = text.rpartition(":")
+    types = dict(assignment.split("=") for assignment in _comma_list(assignments))
+    return dt.date.fromisoformat(first) if first else dt.date.min, types
+
+
 def _comma_list(text: str) -> list[str]:
     return [item for item in text.split(",") if item]

@@ -14,9 +14,9 @@ from routelens.sources.dataset import Dataset
 
 
 class LiveDataset(Dataset):
-    """A loader's store, and what its source holds for all chains on the given days. Neither is ever written."""
+    """A loader's store, and its source for all chains on all days or the given ones. Neither is ever written."""
 
-    def __init__(self, loader: Loader, days: Sequence[dt.date]):
+    def __init__(self, loader: Loader, days: Sequence[dt.date] | None = None):
         super().__init__(loader.store.spark)
         self.chains = loader.chains
         self.excluded_tokens = loader.excluded_tokens
@@ -28,7 +28,7 @@ class LiveDataset(Dataset):
         if name == "swaps":
             return self._source.read(days=self._days)
         if name == "source_files":
-            return self._source.listing(chain_days(self._source.chains(), self._days))
+            return self._source.listing(self._days and chain_days(self._source.chains(), self._days))
         for table, history_name in HISTORY.items():
             if name == history_name:
                 return self._store.read(table).drop("percentage")

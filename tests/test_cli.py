@@ -5,7 +5,7 @@ import pytest
 from routelens.cli import main
 from routelens.sources.swap_tree import ParquetTree
 from routelens.store import Store
-from tests.samples import WORKED_EXAMPLE, Swap, swaps
+from tests.samples import DAY1, WORKED_EXAMPLE, Swap, swaps
 
 
 @pytest.fixture
@@ -30,6 +30,7 @@ def test_deploy_check_and_export(options, tmp_path, capsys):
 
 
 def test_exit_code_shows_failures(options, tmp_path):
+    assert main(["init", options, "--history", str(tmp_path)]) == 1
     assert main(["init", options]) == 0
     assert main(["report", options]) == 1
     assert main(["backfill", "2024-01-02", "2024-01-01", options]) == 1
@@ -50,7 +51,7 @@ def test_ingest_and_quarantine(options, tmp_path, capsys):
     [
         ("new-venues", "alerts", 4),
         ("venue-windows", "windows", 16),
-        ("order-sessions", "session_changes", 7),
+        ("order-sessions", "spans", 7),
         ("clean-swaps", "swaps", 11),
     ],
 )
@@ -58,6 +59,8 @@ def test_watch(spark, options, tmp_path, subject, table, rows):
     Store(spark, tmp_path / "store").create()
     assert main(["watch", subject, options, "--state", f"{tmp_path}/state"]) == 0
     assert spark.read.parquet(f"{tmp_path}/state/{table}").count() == rows
+    assert main(["compact", subject, options, "--state", f"{tmp_path}/state"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/state/{table}").count() == rows
 
 
 def test_query_over_a_folder_with_changed_arguments(spark, small_dataset, capsys):
@@ -70,3 +73,16 @@ def test_query_over_a_folder_with_changed_arguments(spark, small_dataset, capsys
 def test_query_over_the_deployment_takes_its_dates(options, capsys):
     assert main(["query", "source_hour_gaps", options]) == 0
     assert "|eth     |2024-01-01 01:00:00|2024-01-03 00:00:00|47   |" in capsys.readouterr().out
+
+
+def test_queries_read_the_whole_source_unless_days_are_named(spark, tmp_path):
+    def run(name, *more):
+        deployment = f"--source {tmp_path}/source --store {tmp_path}/store --chains bsc --as-of 2024-01-11".split()
+        assert main(["query", name, *deployment, *more, "--json", output := f"{tmp_path}/{name}{len(more)}"]) == 0
+        return spark.read.json(output)
+
+    ten_days = [Swap(date=DAY1.replace(day=day)) for day in range(1, 11)]
+    ParquetTree(spark, tmp_path / "source").append(swaps(spark, ten_days))
+    Store(spark, tmp_path / "store").create()
+    assert run("period_share").first()["usage_count"] == run("reload_plan").count() == 10
+    assert run("period_share", "--between", "2024-01-02", "2024-01-04").first()["usage_count"] == 3
