@@ -10,16 +10,18 @@ from fractions import Fraction
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from routelens.llm.rows import unused_name
-from routelens.llm.spans import ARROW_SPANS, SPANS, cut_spans, merge_spans, words_in
+from routelens.llm.rows import limit_arrow_batches, unused_name
+from routelens.llm.spans import ARROW_SPANS, byte_ranges, cut_byte_ranges, merge_spans, words_in
 from routelens.llm.suffix_automaton import Item, SuffixAutomaton
 from routelens.llm.words import ALPHANUMERIC_LOWER
 from routelens.plans.columns import with_column_once
 from routelens.plans.scratch import materialize, release
 
-_FINDINGS = f"n_words long, spans {SPANS}, item_ids array<string>"
-_ARROW_FINDINGS = pa.struct([("n_words", pa.int64()), ("spans", ARROW_SPANS), ("item_ids", pa.list_(pa.string()))])
+_FINDINGS = pa.struct(
+    {"n_words": pa.int64(), "spans": ARROW_SPANS, "byte_ranges": ARROW_SPANS, "item_ids": pa.list_(pa.string())}
+)
 
 
 @dataclass(frozen=True)
@@ -63,11 +65,12 @@ class Decontaminator:
         scanned, name = self._scan(docs)
         found = F.col(name)
         kept = scanned.where(words_in(found["spans"]) <= found["n_words"] * max_hit_share)
-        remainder = cut_spans(F.col(self.text_column), found["spans"], ALPHANUMERIC_LOWER)
+        remainder = cut_byte_ranges(F.col(self.text_column), found["byte_ranges"])
         return kept.withColumn(self.text_column, remainder).drop(name)
 
     def _scan(self, docs: DataFrame) -> tuple[DataFrame, str]:
         """The documents with the findings of all passes in one more column, and its name."""
+        limit_arrow_batches(docs.sparkSession)
         name, written = unused_name(docs), None
         scanners = self._scanners()
         scanned = with_column_once(docs, name, next(scanners)(self.text_column))
@@ -76,8 +79,9 @@ class Decontaminator:
             if previous is not None:
                 release(previous)
             known, new = F.col(name), F.col(f"{name}_new")
-            merged = known.withField("spans", merge_spans(F.concat(known["spans"], new["spans"])))
-            merged = merged.withField("item_ids", F.array_union(known["item_ids"], new["item_ids"]))
+            merged = known.withField("item_ids", F.array_union(known["item_ids"], new["item_ids"]))
+            for field in ("spans", "byte_ranges"):
+                merged = merged.withField(field, merge_spans(F.concat(known[field], new[field])))
             scanned = with_column_once(written, f"{name}_new", scanner(self.text_column))
             scanned = scanned.withColumn(name, merged).drop(f"{name}_new")
         return scanned, name
@@ -93,7 +97,7 @@ class Decontaminator:
 
 
 def _scanner(part: pa.Table, min_words: int, coverage: Fraction) -> Callable[[str], Column]:
-    @F.arrow_udf(_FINDINGS)
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan_for_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worded = ((row["item_id"], _words(row["text"])) for row in part.to_pylist())
         automaton = SuffixAutomaton(
@@ -102,10 +106,11 @@ def _scanner(part: pa.Table, min_words: int, coverage: Fraction) -> Callable[[st
         for texts in batches:
             findings = []
             for text in texts.cast(pa.binary()):
-                words = _words(text.as_py() or b"")
+                words = _words(raw := text.as_py() or b"")
                 spans, names = automaton.scan(words)
-                findings.append((len(words), spans, list(names - {None})))
-            yield pa.array(findings, _ARROW_FINDINGS)
+                ranges = spans and byte_ranges(raw, spans, ALPHANUMERIC_LOWER)
+                findings.append((len(words), spans, ranges, list(names - {None})))
+            yield pa.array(findings, _FINDINGS)
 
     return scan_for_items
 

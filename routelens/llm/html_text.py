@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelens.llm.html_lines import HEADINGS, Element, Line, read_lines
+from routelens.llm.rows import limit_arrow_batches
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", smoothing: float = 1.0) -> DataFrame:
@@ -31,6 +32,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", smoothing: fl
         htmls = ((html.as_py() or b"").decode(errors="replace") for html in batch.cast(pa.binary()))
         return pa.array([main_text(html, smoothing) for html in htmls], pa.string())
 
+    limit_arrow_batches(pages.sparkSession)
     return pages.withColumn("text", extract(html_column))
 
 

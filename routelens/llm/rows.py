@@ -16,6 +16,7 @@ DOCUMENT = ["doc", "variant"]
 NO_ID = 2**63 - 1
 MAX_BROADCAST_IDS = 2_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP_SETTINGS = {
     # Every step ends in a written table, so its shuffle files can go as soon as it is done.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -26,9 +27,19 @@ _STEP_SETTINGS = {
 NewColumns = Callable[[Column], dict[str, Column]]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session's owner has chosen a size.
+
+    A batch is held several times over outside the JVM's heap. Results are computed lazily, so this setting stays.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "2m")
+
+
 @contextmanager
 def written_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` for steps as large as the corpus, in which the disks hold one step's shuffle at a time."""
+    limit_arrow_batches(spark)
     with default_settings(spark, _STEP_SETTINGS), scratch_scope(spark) as keep:
         yield keep
 

@@ -82,10 +82,9 @@ def shared_signatures(
             values, owner, _ = scheme.sign(own, parity)
             held.append(np.stack([values.view(np.int64), own.fingerprints(1)[owner]]))
             if sum(postings.shape[1] for postings in held) >= sizes.signatures_per_bucket:
-                yield pack(np.hstack(held))
-                held = []
+                yield pack(held)
         if held:
-            yield pack(np.hstack(held))
+            yield pack(held)
 
     def match(blocks: pa.Table) -> pa.Table:
         return _match(blocks, hot["cluster"].to_numpy())
@@ -128,24 +127,26 @@ def _hot_signatures(sets: DataFrame, sizes: IndexSizes) -> pa.Table:
     return hottest.select("signature", "cluster").toArrow().sort_by("signature")
 
 
-def _pack(postings: np.ndarray, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Half of a signature's bits choose the bucket and the other half are its key in there.
+def _pack(held: list[np.ndarray], hot: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Empty `held`, whose arrays have a row of signatures and one of their handles, into one row per bucket.
 
+    Half of a signature's bits choose the bucket and the other half are its key in there.
     Hot signatures go to negative buckets, chosen with the handle, and their key is their place among the hot.
     """
-    signatures, handles = postings
-    bucket, keys = (signatures >> 32) % buckets, signatures.astype(np.int32)
+    signatures, handles = np.hstack(held)
+    held.clear()
+    bucket, keys = ((signatures >> 32) % buckets).astype(np.min_scalar_type(-buckets)), signatures.astype(np.int32)
     if len(hot):
         place = np.searchsorted(hot, signatures).clip(max=len(hot) - 1)
         salted = np.flatnonzero(hot[place] == signatures)
         bucket[salted] = -1 - combine(signatures[salted], handles[salted]).view(np.int64) % buckets
         keys[salted] = place[salted]
-    order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
+    order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(run_starts(bucket[order]))
     counts = np.diff(starts, append=len(order))
     return pa.record_batch(
         {
-            "bucket": bucket[order[starts]],
+            "bucket": bucket[order[starts]].astype(np.int64),
             "keys": as_lists(keys[order], counts),
             "handles": as_lists(handles[order], counts),
         }

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,8 +56,25 @@ def cut_spans(text: Column, spans: Column, alphabet: bytes) -> Column:
     return F.coalesce(cut(F.when(F.size(spans) > 0, text), spans), text)
 
 
-def _without(text: bytes, spans: list[dict], alphabet: bytes) -> bytes:
+def byte_ranges(text: bytes, spans: Sequence[tuple[int, int]], alphabet: bytes) -> list[tuple[int, int]]:
+    """Where in the text each span's first word starts and its last word ends."""
     starts, ends = word_bounds(text.translate(alphabet))
-    resume = [0, *(ends[span["end"] - 1] for span in spans)]
-    pause = [*(starts[span["start"]] for span in spans), len(text)]
-    return b"".join(text[start:end] for start, end in zip(resume, pause, strict=True))
+    return [(starts[start], ends[end - 1]) for start, end in spans]
+
+
+def cut_byte_ranges(text: Column, ranges: Column) -> Column:
+    """`cut_spans` for merged spans whose `byte_ranges` are known, which needs no Python."""
+
+    def remainder(raw: Column) -> Column:
+        resume = F.array_prepend(ranges["end"], F.lit(0).cast("long"))
+        pause = F.array_append(ranges["start"], F.length(raw).cast("long"))
+        kept = F.zip_with(resume, pause, lambda start, end: F.substr(raw, start + 1, end - start).cast("string"))
+        return F.array_join(kept, "")
+
+    return F.when(F.size(ranges) > 0, bind(text.cast("binary"), remainder)).otherwise(text)
+
+
+def _without(text: bytes, spans: list[dict], alphabet: bytes) -> bytes:
+    ranges = byte_ranges(text, [(span["start"], span["end"]) for span in spans], alphabet)
+    edges = [0, *chain.from_iterable(ranges), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2], strict=True))

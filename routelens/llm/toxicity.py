@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from routelens.llm.label_model import LabelModel
 from routelens.llm.lexicon_mining import MINED_LEXICONS, mine_lexicons
-from routelens.llm.rows import bind, extend, select_named, written_steps
+from routelens.llm.rows import bind, extend, limit_arrow_batches, select_named, written_steps
 from routelens.llm.toxic_cues import PATTERNS, SEED_LEXICONS, Lexicon, count_cues, cue_names
 from routelens.plans.parameters import parameter_table
 from routelens.plans.scratch import materialize, materialize_and_count
@@ -65,13 +65,14 @@ class ToxicityModel:
         def columns(score: Column) -> dict[str, Column]:
             return {"score": score, "predicted": (score >= 0.5).cast("int")}
 
-        return extend(docs, self._score(text_column), columns)
+        return extend(docs, self._score(docs, text_column), columns)
 
     def reject(self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
         """The rows that score below the threshold, unchanged."""
-        return docs.where(self._score(text_column) < threshold)
+        return docs.where(self._score(docs, text_column) < threshold)
 
-    def _score(self, text_column: str) -> Column:
+    def _score(self, docs: DataFrame, text_column: str) -> Column:
+        limit_arrow_batches(docs.sparkSession)
         features = _features(count_cues(text_column, self.lexicons), self.lexicons)
         terms = F.zip_with(features, F.lit(list(self.weights)), lambda feature, weight: feature * weight)
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)))
