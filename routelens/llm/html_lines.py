@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from string import digits
 from typing import NamedTuple
 
 # HTML elements by the part they play: passages hold text, containers hold passages, and the rest are inline.
@@ -21,9 +22,9 @@ _ENDED_BY_START = {tag: kin for kin in (["a"], ["li"], ["dd", "dt"], ["td", "th"
 # What surrounds an article. Tags and roles say so for certain; words in a class or id only suggest it.
 _FURNITURE = {*"alert aside banner complementary contentinfo dialog footer header menu nav navigation".split()}
 _FURNITURE_HINTS = set(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright
-    footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent cookie cookies
+    copyright discussion footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -32,10 +33,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it inherits: the nearest block and container around it and the outermost article."""
+    """An element, its `kind` by class and id, and the nearest block, container and suspect and outermost article."""
 
     tag: str
-    classes: str = ""
+    kind: str = ""
     parent: Element | None = None
     depth: int = 0
     block: Element | None = None
@@ -119,13 +120,13 @@ class _LineReader(HTMLParser):
 
 
 def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    classes = attributes.get("class") or ""
-    names = _NAME_WORD.findall(f"{classes} {attributes.get('id') or ''}") if attributes and tag not in HEADINGS else ()
-    is_suspect = tag == "form" or not _FURNITURE_HINTS.isdisjoint(map(str.lower, names))
+    kind = f"{attributes.get('class') or ''} {(attributes.get('id') or '').rstrip(digits)}"
+    names = {word.lower() for word in _NAME_WORD.findall(kind)} if tag not in HEADINGS else set()
+    is_suspect = tag == "form" or bool(names & _FURNITURE_HINTS) or names - {"page", "site"} == {"header"}
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_title_area = tag == "header" and (parent.article is not None or parent.container.tag == "main")
 
-    child = Element(tag, classes, parent, parent.depth + 1)
+    child = Element(tag, kind, parent, parent.depth + 1)
     child.is_unseen = parent.is_unseen or is_hidden or tag in _UNSEEN
     child.is_link = parent.is_link or (tag == "a" and "href" in attributes)
     child.in_title_area = parent.in_title_area or is_title_area

@@ -96,6 +96,9 @@ def _region(lines: Sequence[Line], eligible: np.ndarray, dense: np.ndarray) -> r
         dense_chars[lines[at].block.container] += len(lines[at].text)
     main = max(dense_chars, key=dense_chars.get)
     containers = {container for container in dense_chars if _continues(main, container)}
+    # A container with a single line is used as a paragraph, and so are its like beside it, however short.
+    if main.parent and main.parent.container.tag != "body" and sum(line.block.container is main for line in lines) == 1:
+        containers.update(line.block.container for line in lines if _are_alike(main, line.block.container))
     inside = [at for at in np.flatnonzero(eligible) if lines[at].block.container in containers]
 
     for at in range(inside[0], -1, -1):
@@ -112,4 +115,8 @@ def _continues(main: Element, other: Element) -> bool:
         inner.parent is not None and inner.parent.container is outer and outer.tag != "body"
         for inner, outer in ((main, other), (other, main))
     )
-    return nested or (other.parent, other.tag, other.classes) == (main.parent, main.tag, main.classes)
+    return nested or _are_alike(main, other)
+
+
+def _are_alike(one: Element, other: Element) -> bool:
+    return (one.parent, one.tag, one.kind) == (other.parent, other.tag, other.kind)

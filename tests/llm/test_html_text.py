@@ -27,6 +27,8 @@ LAYOUTS = {
     "nameless": f"""<div class=x1>{LINKS}</div><div class=x2>Buy it now at half the price</div>
         <div class=x3>{STORY}</div><div class=x4><div><b>Kim</b> said: <i>nice</i></div><div>{LINKS}</div></div>
         <div class=x5>All rights reserved</div>""",
+    "ids": f"<div id=header>{CHATTER}</div><div id=story>{STORY}</div><div id=extra><p>{CHATTER}</div>",
+    "only divs": f"<div>{LINKS}</div><div><div>{'</div><div>'.join(STORY_TEXT.splitlines())}</div></div><div>Imprint",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</td><td>Weather: fine</td></tr><tr><td>Imprint</table>",
     "inside a form": f"<form><div>{LINKS}</div><div>{STORY}</div><button>Send</button></form><div>Imprint</div>",
     "flat": f"<div>{LINKS}</div>{STORY}<p>{LINKS}</p>",
