@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routelens.schemas import DATASET_TABLES
-
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement over views of a dataset folder's tables."""
     with duckdb.connect() as connection:
-        for table in DATASET_TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
