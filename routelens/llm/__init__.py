@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 They take and return DataFrames. An operator keeps the columns it is given and adds its own, which replace any
-of the same name. Ids are integers.
+of the same name. Ids are integers, and an empty table gives an empty result.
 """
 
 import sys
