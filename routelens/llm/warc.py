@@ -12,6 +12,8 @@ import hashlib
 import io
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from routelens.files import NO_CHECKSUM_FILES, Folder
-from routelens.llm.rows import bind, select_named, written_steps
+from routelens.llm.rows import bind, limit_arrow_batches, select_named, written_steps
 from routelens.plans.groups import join_summary
 from routelens.plans.scratch import materialize
 
 _CRLF = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
+# Where Spark cuts a file into pieces as it unpacks it. Payloads may hold this too, so the pieces are joined again.
+_RECORD_START = f"{_CRLF}WARC/"
 _RECORD_FIELDS = {
     "record_type": pa.string(),
     "record_id": pa.string(),
@@ -62,17 +66,24 @@ def write_archives(
 
     Of captures with equal payloads of at least `min_bytes`, the one with the smallest page id is a response and the
     others revisit it. A null id comes last and is written without one; time and record id break ties. A null URL
-    becomes about:blank, and white space in one is escaped. Captures equal in id, URL, time and payload are one record.
+    becomes about:blank, and white space in one is escaped. Every row gets a record with an id of its own, so a repeated
+    row revisits its first copy, or that one's response.
 
     Only headers are shuffled by digest, and reduced beforehand, so a payload with countless copies loads no task.
     """
     spark = captures.sparkSession
-    records = _identified(captures)
+    records, is_small = _identified(captures), F.length("payload") < min_bytes
     with written_steps(spark):
-        headers = materialize(records.where(F.length("payload") >= min_bytes).drop("payload"))
-        revisits = _with_original(headers, headers, "inner").where("record_id != original.record_id")
-        revisits = materialize(revisits.dropDuplicates(["record_id"]))
-        responses = records.join(revisits, "record_id", "anti").dropDuplicates(["record_id"])
+        # Once written, the row numbers stay the same for any task that is run again.
+        numbered = {"row": F.monotonically_increasing_id(), "payload": F.when(is_small, F.col("payload"))}
+        listed = materialize(records.withColumns(numbered))
+        headers, small = listed.where("payload IS NULL"), listed.where("payload IS NOT NULL")
+        revisits = materialize(_with_original(headers, headers, "inner", "row").where("row != original.row"))
+        replaced = revisits.where("record_id != original.record_id").select("record_id").distinct()
+        originals = records.where(~is_small).dropDuplicates(["record_id"]).join(replaced, "record_id", "anti")
+        own_id = _record_id("record_id", "row")
+        responses = originals.unionByName(small.withColumn("record_id", own_id).drop("row"))
+        revisits = revisits.withColumn("record_id", own_id)
 
         references = {
             "WARC-Profile": F.lit(_REVISIT_PROFILE),
@@ -93,12 +104,17 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
     """One row per response and revisit record in the .warc and .warc.gz files under a path.
 
     A response's `payload_digest` (bare base32 SHA-1) is computed from its payload, and a revisit's is the declared one.
-    A task holds a file as it is stored and unpacks it record by record. A damaged file fails the read, by name.
+    A .warc.gz file of any size streams through its task a few records at a time; an uncompressed one is held whole.
+    A damaged file fails the read, by name.
     """
+    limit_arrow_batches(spark)
     schema = pa.schema({**_RECORD_FIELDS, **({"payload": pa.binary()} if with_payloads else {})})
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    contents = files.load(path).select("path", "content")
-    return contents.mapInArrow(partial(_unpack, schema=schema), from_arrow_schema(schema))
+    load = partial(spark.read.load, path, recursiveFileLookup=True, ignoreCorruptFiles=False)
+    plain = load("binaryFile", pathGlobFilter="*.warc").select("path", "content")
+    # Spark never splits a gzip file, so its pieces reach one task, in order.
+    packed = load("text", pathGlobFilter="*.warc.gz", lineSep=_RECORD_START)
+    pieces = plain.union(packed.select("_metadata.file_path", F.col("value").cast("binary")))
+    return pieces.mapInArrow(partial(_unpack, schema=schema), from_arrow_schema(schema))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -129,9 +145,13 @@ def _identified(captures: DataFrame) -> DataFrame:
         url = F.replace(url, F.lit(space), F.lit(f"%{ord(space):02X}"))
     content = {name: F.coalesce(name, F.lit(b"")) for name in ("http_headers", "payload")}
     records = select_named(captures, page_id=F.col("page_id"), url=url, captured_at=F.col("captured_at"), **content)
-    name = F.md5(F.concat_ws(" ", "url", "payload_digest", "captured_at", "page_id"))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    return records.withColumn("payload_digest", _sha1_base32(F.col("payload"))).withColumn("record_id", uuid)
+    digested = records.withColumn("payload_digest", _sha1_base32(F.col("payload")))
+    return digested.withColumn("record_id", _record_id("url", "payload_digest", "captured_at", "page_id"))
+
+
+def _record_id(*parts: str) -> Column:
+    name = F.md5(F.concat_ws(" ", *parts))
+    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _with_original(records: DataFrame, responses: DataFrame, how: str, *carried: str) -> DataFrame:
@@ -191,23 +211,39 @@ def _gzip_member(record: Column, level: int) -> Column:
 
 def _unpack(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            try:
-                for fields, block in _records(content.as_py()):
-                    if fields.get("warc-type") in ("response", "revisit"):
-                        rows.append(_row(fields, block))
-                        held += len(block)
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
-            except (EOFError, OSError, KeyError, ValueError) as error:
-                raise ValueError(f"{path} is no sound WARC file: {error!r}") from error
+    pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["content"], strict=True))
+    for path, own in groupby(pieces, itemgetter(0)):
+        try:
+            for fields, block in _records(io.BufferedReader(_RejoinedFile(content.as_py() for _, content in own))):
+                if fields.get("warc-type") in ("response", "revisit"):
+                    rows.append(_row(fields, block))
+                    held += len(block)
+                if held >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
+        except (EOFError, KeyError, ValueError) as error:
+            raise ValueError(f"{path} is no sound WARC file: {error!r}") from error
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+class _RejoinedFile(io.RawIOBase):
+    """A file's bytes, from the pieces that lie between its `_RECORD_START`s."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces = pieces
+        self._current = io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_RECORD_START.encode() + piece)
+            return self._current.readinto(buffer)
+        return count
+
+
+def _records(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
     for version in filter(bytes.strip, stream):
         if not version.startswith(b"WARC/"):
             raise ValueError("a record doesn't start with its version")

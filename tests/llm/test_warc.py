@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
+import random
 import zlib
 from email.parser import BytesHeaderParser
 from pathlib import Path
@@ -62,7 +64,7 @@ def test_each_gzip_member_is_one_sound_record(archives):
         assert len(fields.get_all("WARC-Type")) == 1
         assert (int(fields["Content-Length"]), fields["WARC-Block-Digest"]) == (len(block), f"sha1:{digest(block)}")
         records[fields["WARC-Record-ID"]] = fields, block.partition(b"\r\n\r\n")[2]
-    assert len(records) == len(set(PAGES))
+    assert len(records) == len(PAGES)
     for fields, payload in records.values():
         if fields["WARC-Type"] == "revisit":
             original, _ = records[fields["WARC-Refers-To"]]
@@ -77,6 +79,7 @@ def test_the_round_trip_restores_every_payload(spark, archives):
             (*fields, text.encode(), len(text.encode()), digest(text.encode()))
             for *fields, text in [
                 (3, "http://b.example/", "response", None, TRICKY),
+                (3, "http://b.example/", "revisit", 3, TRICKY),
                 (5, "http://a.example/x%20y%0D%0AWARC-Type:%20other", "revisit", 3, TRICKY),
                 (None, "http://c.example/", "revisit", 3, TRICKY),
                 (7, "about:blank", "response", None, ""),
@@ -109,6 +112,42 @@ def test_archives_of_other_writers_are_rewritten_with_a_size_limit(spark, tmp_pa
     )
 
 
+def test_repeated_rows_below_the_size_limit_are_responses_with_ids_of_their_own(spark, tmp_path):
+    rows = [(1, "http://a.example/", "x")] * 3 + [(2, "http://b.example/", "long"), (3, None, "long")] * 2
+    pages = table(spark, rows, "page_id long, url string, html string")
+    warc.write_archives(warc.page_captures(pages, MOMENT), str(tmp_path / "pages"), min_bytes=4)
+    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "pages")))
+    assert records.select("record_id").distinct().count() == len(rows)
+    assert_rows(
+        records.select("page_id", "record_type", "refers_to"),
+        [(1, "response", None)] * 3 + [(2, "response", None), (2, "revisit", 2)] + [(3, "revisit", 2)] * 2,
+    )
+
+
+def test_binary_payloads_stream_out_of_a_file_across_many_batches(spark, settings, tmp_path):
+    # Made-up payloads of random bytes, with whole and partial record starts among them.
+    chance, marks = random.Random(0), [b"\r\nWARC/", b"\r\nWARC/\r\nWARC/", b"\r\r\nWAR", b"\r", b"\xff\xfe"]
+    payloads = [
+        b"".join(chance.randbytes(chance.randrange(40)) + chance.choice(marks) for _ in range(size))
+        for size in range(200)
+    ]
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Page-ID: %d\r\nContent-Length: %d\r\n\r\n"
+    records = [head % (number, len(payload)) + payload + b"\r\n\r\n" for number, payload in enumerate(payloads)]
+    (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(b"".join(records[::2])))
+    (tmp_path / "many-members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50", "spark.sql.files.minPartitionNum": "1"})
+    assert_rows(warc.read_archives(spark, str(tmp_path)).select("page_id", "payload"), list(enumerate(payloads)))
+
+
+def test_a_damaged_compressed_file_fails_even_where_the_session_would_skip_it(spark, settings, tmp_path):
+    # The file is cut off on purpose.
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 500\r\n\r\n" + random.Random(0).randbytes(500)
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record)[:-100])
+    settings({"spark.sql.files.ignoreCorruptFiles": "true"})
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_a_damaged_file_fails_by_name(spark, tmp_path):
     # The record is cut off on purpose.
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 99\r\n\r\nshort")
