@@ -3,23 +3,32 @@
 What is normal is learned per chain from the traffic that isn't excluded. Each signal is a surprise: minus
 the decimal logarithm of the chance that normal traffic would look as extreme. A subject's score is its
 largest surprise, and it is a candidate if even the oddest of all the chain's subjects should score that
-high less than once in a thousand times.
+high less than once in a thousand times. A habit only counts where it is the subject's rule, because with
+enough swaps even the slightest leaning would be a surprise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routelens.functions.times import DAY, MINUTE, parse_block_time
 from routelens.operators.legs import SwapFilter, with_route
 from routelens.plans.groups import join_summary
-from routelens.plans.scratch import materialize
+from routelens.plans.scratch import materialize, scratch_scope
 from routelens.schemas import CHAIN, ORDER, TOKEN_PAIR
 
 FALSE_ALARM_RATE = 0.001
 
+# The share of its trades from which a token goes one way. A launch, with more buying than selling, stays below it.
+ONE_WAY_SHARE = 0.95
+
+# Two pauses in a row are alike if they differ by at most this share of their sum. For trades at random times, at
+# whatever pace, that is also the chance that they do.
+TIMER_TOLERANCE = 0.1
+
 # What a swap can do that real trades seldom do. A token is suspicious if its swaps do so too often.
 TOKEN_HABITS = {
     "swaps_with_itself": "input_token = output_token",
@@ -35,25 +44,29 @@ def score_traffic(swaps: DataFrame, swap_filter: SwapFilter) -> DataFrame:
 
     Excluded tokens are scored too and marked `already_excluded`, which shows what the signals would catch.
     """
-    counted = with_route(swaps.where(swap_filter.chain_is_configured())).groupBy(*TOKEN_PAIR, "order_id")
+    routed = with_route(swaps.where(swap_filter.chain_is_configured()))
+    second = F.unix_seconds(parse_block_time("block_time")).alias("second")
     habits = [F.count_if(F.expr(condition)).alias(habit) for habit, condition in TOKEN_HABITS.items()]
-    trades = materialize(counted.agg(F.count("*").alias("swap_count"), *habits))
-    trades = trades.withColumn("excluded", ~F.coalesce(swap_filter.tokens_are_allowed(), F.lit(True)))
-    return _score_tokens(trades, swap_filter).unionByName(_score_orders(trades))
+    with scratch_scope(swaps.sparkSession) as keep:
+        moments = routed.groupBy(*TOKEN_PAIR, "order_id", second).agg(F.count("*").alias("swap_count"), *habits)
+        moments = materialize(moments)
+        # An order's swaps of one pair are one trade, so a bot doesn't make the tokens that it trades look like tests.
+        trades = moments.groupBy(*TOKEN_PAIR, "order_id", F.expr("if(order_id <> '', NULL, second) AS unordered_at"))
+        trades = materialize(trades.agg(*_summed_counts(), F.min("second").alias("second")))
+        return keep(_score_tokens(trades, swap_filter).unionByName(_score_orders(trades, moments, swap_filter)))
 
 
 def _score_tokens(trades: DataFrame, swap_filter: SwapFilter) -> DataFrame:
-    """Compare each token's rate of every habit, and of trading one way only, with its chain's."""
-    sides = trades.selectExpr("*", "explode(array_distinct(array(input_token, output_token))) AS token")
-    counts = [F.sum(count).alias(count) for count in ("swap_count", *TOKEN_HABITS)]
+    """Compare each token's rate of every habit with its chain's, and its direction and timing with chance."""
+    sides = trades.selectExpr("*", "explode(array_compact(array_distinct(array(input_token, output_token)))) AS token")
     tokens = materialize(
-        sides.where("token IS NOT NULL")
-        .groupBy(*_TOKEN)
+        sides.groupBy(*_TOKEN)
         .agg(
-            *counts,
-            F.expr("sum(if(token <=> output_token, 0, swap_count)) AS sold"),
-            F.expr("sum(if(token <=> input_token, 0, swap_count)) AS bought"),
+            *_summed_counts(),
+            F.expr("count_if(NOT token <=> output_token) AS sold"),
+            F.expr("count_if(NOT token <=> input_token) AS bought"),
         )
+        .join(_timer_surprises(sides, _TOKEN), _TOKEN, "left")
         .withColumn("already_excluded", F.col("token").isin(list(swap_filter.excluded_tokens)))
     )
     norms = tokens.groupBy(*CHAIN).agg(
@@ -63,12 +76,14 @@ def _score_tokens(trades: DataFrame, swap_filter: SwapFilter) -> DataFrame:
     signals = {
         habit: _rate_surprise(F.col(habit), F.col("swap_count"), F.col(f"{habit}_rate")) for habit in TOKEN_HABITS
     }
-    signals["trades_one_way"] = _rate_surprise(F.greatest("sold", "bought"), F.expr("sold + bought"), F.lit(0.5))
+    main_way, both_ways = F.greatest("sold", "bought"), F.expr("sold + bought")
+    signals["trades_one_way"] = _rate_surprise(main_way, both_ways, F.lit(0.5), ONE_WAY_SHARE)
+    signals["runs_on_a_timer"] = F.zeroifnull("timer_surprise")
     return _verdicts(join_summary(tokens, norms, CHAIN), "token", "token", signals)
 
 
-def _score_orders(trades: DataFrame) -> DataFrame:
-    """Compare each order's numbers of swaps and token pairs with a geometric tail.
+def _score_orders(trades: DataFrame, moments: DataFrame, swap_filter: SwapFilter) -> DataFrame:
+    """Compare each order's numbers of swaps and token pairs with a geometric tail, and its timing with chance.
 
     The tail is fitted to the share of orders that go beyond one, which a single bot can't distort.
     """
@@ -78,8 +93,9 @@ def _score_orders(trades: DataFrame) -> DataFrame:
         .agg(
             F.sum("swap_count").alias("swap_count"),
             F.count("*").alias("pair_count"),
-            F.every("excluded").alias("already_excluded"),
+            F.every(~F.coalesce(swap_filter.tokens_are_allowed(), F.lit(True))).alias("already_excluded"),
         )
+        .join(_timer_surprises(moments.where("order_id <> ''"), ORDER), list(ORDER), "left")
     )
     counts = {"repeats_often": "swap_count", "trades_many_pairs": "pair_count"}
     norms = orders.groupBy(*CHAIN).agg(
@@ -87,19 +103,40 @@ def _score_orders(trades: DataFrame) -> DataFrame:
         *(_normal_rate(f"int({count} > 1)", "1").alias(f"{count}_rate") for count in counts.values()),
     )
     signals = {signal: F.expr(f"({count} - 1) * -log10({count}_rate)") for signal, count in counts.items()}
+    signals["runs_on_a_timer"] = F.zeroifnull("timer_surprise")
     return _verdicts(join_summary(orders, norms, CHAIN), "order", "order_id", signals)
 
 
+def _timer_surprises(moments: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """How surprising it is that the pauses before and after each `second` in which a subject traded are so often alike.
+
+    Comparing only neighbours finds a timer of any period, and a missed tick spoils just two comparisons. Pauses are
+    taken within a week, so no task sorts more than a week's seconds for the busiest subject. Two that fit in a minute
+    don't count, since they are alike through the beat of the chain's blocks alone.
+    """
+    week = Window.partitionBy(*subject, F.floor(F.col("second") / (7 * DAY))).orderBy("second")
+    before, after = F.col("second") - F.lag("second").over(week), F.lead("second").over(week) - F.col("second")
+    seconds = moments.select(*subject, "second").dropna().distinct()
+    pauses = seconds.select(*subject, (before + after).alias("both"), F.abs(before - after).alias("difference"))
+    alike = F.count_if(F.col("difference") <= F.col("both") * TIMER_TOLERANCE)
+    surprise = _rate_surprise(alike, F.count("*"), F.lit(TIMER_TOLERANCE))
+    return pauses.where(F.col("both") > MINUTE).groupBy(*subject).agg(surprise.alias("timer_surprise"))
+
+
+def _summed_counts() -> list[Column]:
+    return [F.sum(count).alias(count) for count in ("swap_count", *TOKEN_HABITS)]
+
+
 def _normal_rate(hits: str, trials: str) -> Column:
     """Aggregate: the rate among subjects that aren't excluded, kept off 0 and 1 by one imagined hit and miss."""
     return F.expr(f"(sum(if(already_excluded, 0, {hits})) + 1) / (sum(if(already_excluded, 0, {trials})) + 2)")
 
 
-def _rate_surprise(hits: Column, trials: Column, normal: Column) -> Column:
-    """The surprise of at least `hits` in `trials` at the `normal` rate, by the Chernoff bound."""
+def _rate_surprise(hits: Column, trials: Column, normal: Column, min_share: float = 0.5) -> Column:
+    """The surprise of at least `hits` in `trials` at the `normal` rate, by the Chernoff bound; 0 below `min_share`."""
     rate = F.try_divide(hits, trials)
     from_misses = F.coalesce((trials - hits) * F.log10((1 - rate) / (1 - normal)), F.lit(0.0))
-    return F.when(rate > normal, hits * F.log10(rate / normal) + from_misses).otherwise(0.0)
+    return F.when((rate > normal) & (rate >= min_share), hits * F.log10(rate / normal) + from_misses).otherwise(0.0)
 
 
 def _verdicts(subjects: DataFrame, kind: str, identifier: str, signals: Mapping[str, Column]) -> DataFrame:

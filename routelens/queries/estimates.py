@@ -69,3 +69,9 @@ def unusual_traffic_scores(spark: SparkSession, dataset: str | Dataset) -> DataF
     """How unlike normal traffic each token and order behaves, with candidates for exclusion flagged."""
     data = open_dataset(spark, dataset)
     return unusual_traffic.score_traffic(data.table("swaps"), swap_filter(data))
+
+
+def new_listing_screen(spark: SparkSession, dataset: str | Dataset) -> DataFrame:
+    """Which newly listed tokens and their orders act like tests or bots, to exclude them before they are counted."""
+    data = open_dataset(spark, dataset)
+    return unusual_traffic.score_traffic(data.table("listing_swaps"), swap_filter(data))

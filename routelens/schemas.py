@@ -23,13 +23,12 @@ UPSTREAM_FIELDS = {
 }
 
 FOLDER_KEYS = "chain string, date date, hour int"
+_SWAP = "order_id string, input_token string, output_token string, request string, block_time string"
 _USAGE = "dex_name string, usage_count bigint, total_weight bigint, unique_orders bigint"
 
 DATASET_TABLES = {
-    "swaps": (
-        f"{FOLDER_KEYS}, order_id string, input_token string, output_token string, "
-        "request string, block_time string, file_id bigint"
-    ),
+    "swaps": f"{FOLDER_KEYS}, {_SWAP}, file_id bigint",
+    "listing_swaps": f"{FOLDER_KEYS}, {_SWAP}",
     "swap_feed": f"line_id bigint, {FOLDER_KEYS}, line string",
     "source_files": "file_id bigint, path string, size_bytes bigint, modified_at timestamp",
     "stored_hourly": f"chain_id string, date date, hour int, {_USAGE}, created_at timestamp",

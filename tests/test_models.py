@@ -12,7 +12,7 @@ from routelens.operators.legs import SwapFilter
 from routelens.queries import estimates
 from routelens.queries.catalog import sql_definition
 from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
-from tests.samples import DAY1, DAY2, Swap, daily_rows, swaps, table, via
+from tests.samples import DAY1, DAY2, Swap, at, daily_rows, swaps, table, via
 
 FOUR_WEEKS_ON = DAY1 + dt.timedelta(days=27)
 
@@ -116,6 +116,44 @@ def test_planted_test_traffic_is_flagged_and_normal_traffic_is_not(spark):
     )
 
 
+def test_timers_are_flagged_but_launches_busy_tokens_and_a_bots_tokens_are_not(spark):
+    chance, rows = random.Random(5), []
+
+    def trade(token, seconds, buying=0.5, order=None):
+        for second in seconds:
+            sold, bought = ("main", token) if chance.random() < buying else (token, "main")
+            time = at("00:00:00") + dt.timedelta(seconds=int(second))
+            rows.append(Swap("bsc", DAY1, 0, order or f"order {len(rows)}", sold, bought, via("A"), str(time)))
+
+    def at_random(count, span=10 * 86_400):
+        return [chance.uniform(0, span) for _ in range(count)]
+
+    def ticks(period):
+        return [period * (tick + chance.gauss(0, 0.03)) for tick in range(1, 50) if tick % 12]
+
+    # Made-up traffic. The timers are unsteady and miss ticks, and the slow one runs across the end of a week.
+    for number in range(40):
+        trade(f"T{number}", at_random(30))
+    trade("launch", at_random(400, span=3_600), buying=0.8)
+    trade("every block", range(0, 6_000, 12))
+    trade("fast timer", ticks(120))
+    trade("slow timer", ticks(14_400))
+    trade("T0", ticks(600) * 2, buying=1, order="bot")
+    rows += [*rows[:150], rows[0]._replace(block_time=None), rows[0]._replace(block_time="soon", order_id=None)]
+    candidates = score_traffic(swaps(spark, rows), SwapFilter(["bsc"])).where("is_candidate")
+    assert_rows(
+        candidates.select("subject", "signal"),
+        [("fast timer", "runs_on_a_timer"), ("slow timer", "runs_on_a_timer"), ("bot", "repeats_often")],
+    )
+
+
+def test_a_minority_of_new_listings_is_flagged_for_each_kind_of_test(spark, dataset):
+    tokens = estimates.new_listing_screen(spark, dataset).where("subject_type = 'token'")
+    signals = [signal for (signal,) in rows_of(tokens.where("is_candidate").select("signal"))]
+    assert set(signals) == {"swaps_with_itself", "trades_one_way", "runs_on_a_timer"}
+    assert len(signals) < 0.25 * tokens.count()
+
+
 def test_the_busiest_order_is_the_top_candidate_among_few(spark, dataset):
     scores = estimates.unusual_traffic_scores(spark, dataset)
     [(busiest,)] = rows_of(run_sql("SELECT mode(order_id) FROM swaps", dataset))
