@@ -26,10 +26,17 @@ _FURNITURE_HINTS = set(
     copyright discussion footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Headings over readers' comments in English, German, French and Spanish, with or without their number.
+_DISCUSSION_HEADING = re.compile(
+    r"[\W\d]*((reader|user)s?\W{1,2})?(comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*", re.IGNORECASE
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# A line of so many characters is prose, not a caption, a byline or a motto.
+PROSE_CHARS = 200
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -47,15 +54,17 @@ class Element:
     is_unseen: bool = False
     is_link: bool = False
     in_title_area: bool = False
+    discussion_has_begun: bool = False
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is in links, and the number of tags since the line before."""
+    """A block's text, how much of it is in links, the tags since the line before, and whether readers wrote it."""
 
     text: str
     link_chars: int
     tags: int
     block: Element
+    in_discussion: bool
 
 
 def read_lines(html: str) -> list[Line]:
@@ -75,6 +84,7 @@ class _LineReader(HTMLParser):
         self._current.block = self._current.container = self._current
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._texts, self._link_chars, self._tags = [], 0, 0
+        self._chars_since_title = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if not self._current.is_unseen and (tag in _BLOCKS or tag in ("br", "hr")):
@@ -88,6 +98,10 @@ class _LineReader(HTMLParser):
         if tag not in _VOID:
             self._current = _child(self._current, tag, dict(attrs))
             self._open[tag].append(self._current)
+        if tag == "article" and self._current.article is not self._current:
+            self._begin_discussion(self._current)
+        elif tag == "article":
+            self._chars_since_title = 0
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -107,10 +121,22 @@ class _LineReader(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._current.block))
+            block, link_chars = self._current.block, min(self._link_chars, len(text))
+            if block.tag == "h1":
+                self._chars_since_title = 0
+            elif block.tag in HEADINGS and _DISCUSSION_HEADING.fullmatch(text):
+                self._begin_discussion(block, block.parent)
+            else:
+                self._chars_since_title += len(text) - link_chars
+            self.lines.append(Line(text, link_chars, self._tags, block, block.discussion_has_begun))
             self._tags = 0
         self._texts, self._link_chars = [], 0
 
+    def _begin_discussion(self, *elements: Element) -> None:
+        """The rest of these elements is the readers', unless there has been nothing to discuss yet."""
+        for element in elements:
+            element.discussion_has_begun |= self._chars_since_title >= PROSE_CHARS
+
     def _leave(self, element: Element) -> None:
         if element.parent.block is not self._current.block:
             self.end_line()
@@ -130,6 +156,7 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
     child.is_unseen = parent.is_unseen or is_hidden or tag in _UNSEEN
     child.is_link = parent.is_link or (tag == "a" and "href" in attributes)
     child.in_title_area = parent.in_title_area or is_title_area
+    child.discussion_has_begun = parent.discussion_has_begun
     child.is_furniture = parent.is_furniture or (not is_title_area and bool({tag, attributes.get("role")} & _FURNITURE))
     child.block = child if tag in _BLOCKS and not child.is_unseen else parent.block
     child.suspect = child if is_suspect and tag not in ("html", "body") else parent.suspect

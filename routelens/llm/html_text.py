@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelens.llm.html_lines import HEADINGS, Element, Line, read_lines
+from routelens.llm.html_lines import HEADINGS, PROSE_CHARS, Element, Line, read_lines
 from routelens.llm.rows import limit_arrow_batches
 
 
@@ -42,8 +43,9 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     eligible = _eligible(lines)
     if not eligible.any():
         return ""
-    # The root keeps one very long paragraph from making a cluster of its own.
-    ratios = np.sqrt([(len(line.text) - line.link_chars + 1) / max(line.tags, 1) for line in lines]) * eligible
+    ratios = [(len(line.text) - line.link_chars + 1) / max(line.tags, 1) for line in lines]
+    # Damping keeps one very long paragraph from making a cluster of its own.
+    ratios = np.sqrt(np.minimum(ratios, PROSE_CHARS)) * eligible
     smoothed = _smooth(ratios, smoothing)
     threshold = _two_means_threshold(smoothed)
     dense = (np.minimum(smoothed, ratios) >= threshold) | (ratios == ratios.max())
@@ -52,23 +54,26 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
 
 def _eligible(lines: Sequence[Line]) -> np.ndarray:
     """Which lines could be content. The others count as markup without text."""
-    # A suspicious name is overruled on an element that holds the page's title and more text than is above suspicion.
+    # A suspicious name is overruled on an element that holds a title and more text than is above suspicion, or a few
+    # paragraphs' worth where no title is above suspicion.
     chars = Counter()
     for line in lines:
         chars[line.block.suspect] += 0 if _is_furniture(line) else len(line.text)
     titled = {line.block.suspect for line in lines if line.block.tag == "h1"}
+    enough = chars[None] if None in titled else min(chars[None], 3 * PROSE_CHARS)
     with_prose = {line.block.suspect for line in lines if line.block.tag == "p"}
-    cleared = {None} | {suspect for suspect in titled & with_prose if chars[suspect] > chars[None]}
+    cleared = {None} | {suspect for suspect in titled & with_prose if chars[suspect] > enough}
     eligible = np.array([line.block.suspect in cleared and not _is_furniture(line) for line in lines], bool)
 
-    in_article = np.array([line.block.article is not None for line in lines], bool) & eligible
-    has_titled_article = any(lines[at].block.tag == "h1" for at in np.flatnonzero(in_article))
-    return in_article if has_titled_article else eligible
+    articles = {line.block.article for line in compress(lines, eligible) if line.block.tag == "h1"} - {None}
+    return eligible & [line.block.article in articles for line in lines] if articles else eligible
 
 
 def _is_furniture(line: Line) -> bool:
-    if line.block.is_furniture or line.block.tag in HEADINGS:
-        return line.block.is_furniture
+    if line.block.is_furniture or line.in_discussion:
+        return True
+    if line.block.tag in HEADINGS:
+        return False
     most_in_links = (1.0 if line.block.article else 0.8) if line.block.tag == "p" else 0.5
     return line.block.in_title_area or line.link_chars > most_in_links * len(line.text)
 
@@ -90,23 +95,42 @@ def _two_means_threshold(values: np.ndarray) -> float:
 
 
 def _region(lines: Sequence[Line], eligible: np.ndarray, dense: np.ndarray) -> range:
-    """From the title to the last line of the container with the most dense text, or of dense ones that continue it."""
-    dense_chars = Counter()
-    for at in np.flatnonzero(dense):
-        dense_chars[lines[at].block.container] += len(lines[at].text)
-    main = max(dense_chars, key=dense_chars.get)
+    """From the title to the last line of the main container, or of dense ones that continue it.
+
+    The main one has the most dense text. One with a title and several paragraphs goes first, however long the rest is.
+    """
+    dense_chars, paragraphs = Counter(), Counter()
+    for line in compress(lines, dense):
+        dense_chars[line.block.container] += len(line.text)
+        paragraphs[line.block.container] += line.block.tag not in HEADINGS and len(line.text) >= PROSE_CHARS
+    titled = [line.block.container for line in compress(lines, eligible) if line.block.tag == "h1"]
+    stories = [container for container in titled if paragraphs[container] > 1 and container.tag != "body"]
+    main = max(stories or dense_chars, key=dense_chars.get)
     containers = {container for container in dense_chars if _continues(main, container)}
     # A container with a single line is used as a paragraph, and so are its like beside it, however short.
     if main.parent and main.parent.container.tag != "body" and sum(line.block.container is main for line in lines) == 1:
         containers.update(line.block.container for line in lines if _are_alike(main, line.block.container))
     inside = [at for at in np.flatnonzero(eligible) if lines[at].block.container in containers]
+    return range(_title_before(lines, eligible, inside[0]), inside[-1] + 1)
+
 
-    for at in range(inside[0], -1, -1):
+def _title_before(lines: Sequence[Line], eligible: np.ndarray, first: int) -> int:
+    """The heading over the content that starts at line `first`, or that line if it has none.
+
+    Beyond furniture, a heading counts only in the container around the content. Further out it names the site.
+    """
+    content, past_furniture = lines[first].block.container, False
+    for at in range(first, -1, -1):
+        block = lines[at].block
         if not eligible[at]:
-            break
-        if lines[at].block.tag in ("h1", "h2"):
-            return range(at, inside[-1] + 1)
-    return range(inside[0], inside[-1] + 1)
+            past_furniture = True
+        elif past_furniture:
+            home = block.container.parent.container if block.in_title_area else block.container
+            is_around = home.tag != "body" and content.parent is not None and content.parent.container is home
+            return at if block.tag == "h1" and is_around else first
+        elif block.tag in ("h1", "h2"):
+            return at
+    return first
 
 
 def _continues(main: Element, other: Element) -> bool:

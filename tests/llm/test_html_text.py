@@ -18,6 +18,7 @@ STORY = f"<h1>A title</h1><p>{FIRST}<p>Short.</p><ul><li>one<li>two</ul><p>{SECO
 STORY_TEXT = f"A title\n{FIRST}\nShort.\none\ntwo\n{SECOND}\nThe end."
 LINKS = "".join(f"<a href=/{number}>Section {number}</a> " for number in range(8))
 SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <svg> </svg> <h1> <b> </b> <![ <!-- &# < x".split()
+SCRAPS += ["<article>", "</article>", "<main>", "<header>", "</header>", "<h2>Comments</h2>", LINKS, FIRST]
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}<div class=share-bar>Share
         </div></article><section id=comments><article><p>{CHATTER * 9}</article></section></main>
@@ -34,6 +35,21 @@ LAYOUTS = {
     "flat": f"<div>{LINKS}</div>{STORY}<p>{LINKS}</p>",
     "title apart": f"<div>{LINKS}</div><div class=a>{STORY.replace('</h1>', '</h1></div><div class=b>')}</div>Imprint",
     "title area": f"<article><header>{STORY.replace('</h1>', '</h1>By Kim</header>')}<footer>Tags</footer></article>",
+    "longer nameless comments": f"<div class=x1>{STORY}</div><div class=x2>{f'<p>{CHATTER}' * 9}</div>",
+    "one huge nameless comment": f"<div class=x1>{STORY}</div><div class=x2><div><p>{CHATTER * 30}</div></div>",
+    "longer nameless sidebar": f"<div class=x1><h3>About</h3>{f'<p>{CHATTER}' * 5}</div><div class=x2>{STORY}</div>",
+    "site name as title": f"""<div class=x1><h1>Site</h1><p>All the news that fits</div><div>{LINKS}</div>
+        <div class=x2>{STORY.replace('h1', 'h2')}</div>""",
+    "comments in a like container": f"<div>{STORY}</div><div><h3>3 Comments</h3>{f'<p>{CHATTER}' * 3}</div>",
+    "comments in the article": f"<article>{STORY}<section><h2>Kommentare (1)</h2><p>{CHATTER}</section></article>",
+    "comments as articles": f"<main><article>{STORY}</article><div>{f'<article><p>{CHATTER * 3}</article>' * 2}</div>",
+    "comments as inner articles": f"<article>{STORY}<div><article><p>{CHATTER}</article></div></article>",
+    "body as inner article": f"<article>{STORY.replace('</h1>', '</h1><article>')}</article></article>",
+    "title above the article": f"<main><header>{STORY.replace('</h1>', '</h1>By Kim</header><article>')}</article>",
+    "tools below the title": f"""<div>{STORY.replace('</h1>', f'</h1><div>{LINKS}</div><div class=b>')}</div></div>
+        <div class=c>Imprint</div>""",
+    "named after its sidebar": f"""<div class=with-sidebar><div class=b>{STORY}</div><div class=sidebar>{CHATTER}</div>
+        </div><div class=c><p>{CHATTER * 3}</div>""",
 }
 
 
@@ -43,6 +59,13 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == STORY_TEXT
 
 
+def test_a_long_lead_or_a_count_of_comments_above_the_body_does_not_hide_it():
+    body = f"<p>{FIRST}<p>{SECOND}"
+    with_lead = f"<div class=a><h1>A title</h1><p>{CHATTER}</div><div class=b>{body}</div>"
+    assert main_text(with_lead) == f"A title\n{CHATTER}\n{FIRST}\n{SECOND}"
+    assert main_text(f"<article><h1>A title</h1><h4>3 comments</h4>{body}</article>").endswith(f"{FIRST}\n{SECOND}")
+
+
 def test_text_is_decoded_and_tidied():
     unseen = '<!-- no --><script>x("</p>")</script><span hidden>no</span>'
     page = f"<p> Tom &amp;\n\tJerry &lt;3 <b>caf</b>&#233;{unseen}!<br>Bye"
