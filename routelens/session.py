@@ -19,8 +19,6 @@ STARTUP_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One load generates more than the 100 classes that Spark keeps by default, and the next needs the same ones.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rollups are small but go to many folders, so even a small write is worth sharing among the cores.
