@@ -1,8 +1,7 @@
-"""Removing repeated and nearly repeated lines with a segment-partition edit join (Li et al., "Pass-Join").
+"""Removing repeated and nearly repeated lines with a segment-partition edit join.
 
-A line is cut into one segment more than the edits allowed, so any line close to it holds one of them untouched.
-The index lists lines by their length, the number of a segment and its text. A line probes it, for its own and each
-shorter length in reach, with just the substrings that could be such a segment.
+Exact copies are folded first. The segment index then gathers the distinct lines that may be close, and a banded
+bit-parallel edit distance decides.
 """
 
 from __future__ import annotations
@@ -16,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelens.llm.edit_distance import banded_distance
-from routelens.llm.rows import DOCUMENT, attach, bind, document_key, keyed_texts, select_by_id, written_steps
+from routelens.llm.rows import DOCUMENT, attach, bind, document_key, keyed_texts, written_steps
+from routelens.llm.segment_index import candidate_lists
 from routelens.llm.tiles import into_tiles, map_tiles
 from routelens.llm.words import NOT_SPACE
 from routelens.plans.groups import join_summary
-from routelens.plans.scratch import materialize, materialize_and_count
+from routelens.plans.scratch import materialize
 
 # What a line weighs in a block besides its characters. This bounds the number of short lines in one.
 _LINE_WEIGHT = 500
@@ -55,8 +55,9 @@ def remove_repeated_lines(
     firsts = firsts.agg(F.min(F.struct(*DOCUMENT, "number")).alias("place"))
     with written_steps(docs.sparkSession) as keep:
         distinct = materialize(firsts.withColumns({"id": F.monotonically_increasing_id(), "length": F.length("line")}))
-        lists = _probe_index(distinct.where(F.col("length") >= min_chars), max_edits)
-        near = _near_repeats(lists, max_edits, chars_per_block).withColumn("near", F.lit(True))
+        load = (F.col("length") + _LINE_WEIGHT) / chars_per_block
+        lists = candidate_lists(distinct.where(F.col("length") >= min_chars), max_edits, load)
+        near = _near_repeats(lists, max_edits, load).withColumn("near", F.lit(True))
         judged = distinct.select("id", "place.*").join(near, "id", "left")
         kept = F.collect_list(F.when(F.col("near").isNull(), F.col("number")))
         verdicts = keep(judged.groupBy(*DOCUMENT).agg(kept.alias("kept"), F.count("near").alias("n_near")))
@@ -75,46 +76,7 @@ def remove_repeated_lines(
     return attach(docs, document_key(id_column, text_column), verdicts, columns)
 
 
-def probe_shapes(max_edits: int) -> list[tuple[int, int, int]]:
-    """The substrings to probe with: how much shorter the other line is, which segment, and how far it has moved.
-
-    Some untouched segment has no more edits before it than segments, and no more after it, which limits the move.
-    """
-    return [
-        (shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment
-    ]
-
-
-def _probe_index(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each index `entry` that two lines meet in, with those lines. The ones listed under it are `probed`."""
-
-    def entry(shorter: int, segment: int, shift: int) -> Column:
-        length = F.col("length").cast("long") - shorter
-        start, end = (F.floor(length * edge / (max_edits + 1)).cast("int") for edge in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
-
-    segments = F.array(*(entry(0, segment, 0) for segment in range(max_edits + 1)))
-    index = lines.select("id", F.explode(segments).alias("entry"))
-    index = index.groupBy("entry").agg(F.count("*").alias("listed"), F.min("id").alias("listed_id"))
-
-    # A line's own segments are among its probes, so this one join also finds all lines of an entry that lists several.
-    substrings = [
-        F.struct(entry(shorter, segment, shift).alias("entry"), F.lit(shorter == shift == 0).alias("probed"))
-        for shorter, segment, shift in probe_shapes(max_edits)
-    ]
-    probes = lines.select("id", F.inline(F.array(*substrings)))
-    hits = join_summary(probes, index, ["entry"]).where("listed > 1 or id != listed_id")
-    both = F.array(F.struct("id", "probed"), F.struct(F.col("listed_id").alias("id"), F.lit(True).alias("probed")))
-    met = hits.select("entry", F.inline(both)).groupBy("entry", "id").agg(F.max("probed").alias("probed"))
-    met, count = materialize_and_count(met)
-    return materialize(select_by_id(lines, "id", met.select("id"), count).join(met, "id"))
-
-
-def _near_repeats(lists: DataFrame, max_edits: int, chars_per_block: int) -> DataFrame:
+def _near_repeats(lists: DataFrame, max_edits: int, load: Column) -> DataFrame:
     """The `id` of each line that is close to an earlier one.
 
     Each line is first held against the earliest of its entry, which settles a crowd of variants at linear cost.
@@ -132,7 +94,6 @@ def _near_repeats(lists: DataFrame, max_edits: int, chars_per_block: int) -> Dat
 
     # The index only tells that the shorter line of a pair is listed, and either line may be the earlier one.
     sides = {"listed": F.col("probed"), "probing": ~F.col("settled"), "probed": F.lit(True)}
-    load = (F.col("length") + _LINE_WEIGHT) / chars_per_block
     tiles = into_tiles(later.where("lines > 2").withColumns(sides), "entry", "id", load)
     others = map_tiles(tiles, "entry", partial(_close_to_earlier, max_edits=max_edits), "id long")
     return later.where("settled").select("id").union(others).distinct()

@@ -5,10 +5,13 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from routelens.llm import queries
 from routelens.llm.edit_distance import banded_distance
 from routelens.llm.line_dedup import remove_repeated_lines
+from routelens.llm.segment_index import candidate_lists, telling_cuts
+from routelens.plans.parameters import parameter_table
 from tests.llm.brute_force import edit_distance, without_repeated_lines
 from tests.llm.samples import fetch, prose, stored_rows, table
 
@@ -20,6 +23,11 @@ def mistyped(rng: random.Random, line: str, edits: int) -> str:
     return line
 
 
+def filled_in(rng: random.Random, template: str, digits: int = 9) -> str:
+    fields = ("".join(rng.choices("0123456789abcdé😀", k=digits)) for _ in range(template.count("{}")))
+    return template.format(*fields)
+
+
 def outcomes(rows: list[dict]) -> list[tuple]:
     in_order = sorted(rows, key=lambda row: row["doc_id"])
     return [(row["text"], row["n_lines"], row["n_exact_repeats"], row["n_near_repeats"]) for row in in_order]
@@ -43,6 +51,35 @@ def test_lines_match_brute_force(spark, max_edits, chars_per_block):
     assert outcomes(fetch(found)) == without_repeated_lines(texts, max_edits, 8)
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_lines_from_templates_match_brute_force(spark, max_edits):
+    rng = random.Random(max_edits)
+    templates = ["your parcel has the number {}", "{} wrote this in reply to {}"]
+    texts = [filled_in(rng, template) for template in templates for _ in range(120)]
+    texts += [mistyped(rng, rng.choice(texts), rng.randint(1, 3)) for _ in range(400)]
+    rng.shuffle(texts)
+    found = remove_repeated_lines(table(spark, enumerate(texts)), max_edits, chars_per_block=10_000)
+    assert outcomes(fetch(found)) == without_repeated_lines(texts, max_edits, 20)
+
+
+def test_lines_from_one_template_are_spread_over_small_entries(spark):
+    rng = random.Random(0)
+    lines = [filled_in(rng, "thank you, your parcel has the number {}", rng.randint(9, 11)) for _ in range(3_000)]
+    described = parameter_table(spark, enumerate(lines), "id long, line string").withColumn("length", F.length("line"))
+    sizes = candidate_lists(described, 2, load=F.lit(1 / 100)).groupBy("entry").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200
+
+
+def test_cuts_go_through_the_part_in_which_lines_differ():
+    lines = [f"page {number:03x} of the archive" for number in range(16**3)]
+    assert telling_cuts(lines, 23, 3) == [0, 6, 7, 23]
+
+
+@pytest.mark.parametrize("lines", [["a" * 30], ["a" * at + "b" + "a" * (29 - at) for at in range(30)]])
+def test_no_cuts_are_made_that_would_tell_too_few_lines_apart(lines):
+    assert telling_cuts(lines, 30, 3) is None
+
+
 def test_long_texts_and_rows_with_null_and_repeated_ids(spark):
     long_line, many_lines = prose(random.Random(0), 40_000), "\n".join(map(str, range(30_000)))
     rows = [(None, "a\nb"), (1, "a"), (1, "a"), (2, "c\na"), (2, long_line), (3, f"x{long_line}y\nd"), (4, many_lines)]
