@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from routelens.llm.rows import limit_arrow_batches, unused_name
+from routelens.llm.rows import attach, limit_arrow_batches, select_named, unused_name, written_steps
 from routelens.llm.spans import ARROW_SPANS, byte_ranges, cut_byte_ranges, merge_spans, words_in
 from routelens.llm.suffix_automaton import Item, SuffixAutomaton
 from routelens.llm.words import ALPHANUMERIC_LOWER
-from routelens.plans.columns import with_column_once
-from routelens.plans.scratch import materialize, release
+from routelens.plans.columns import union_by_name, with_column_once
+from routelens.plans.scratch import materialize
 
 _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "spans": ARROW_SPANS, "byte_ranges": ARROW_SPANS, "item_ids": pa.list_(pa.string())}
 )
+# How the lists of several passes become one, once they are laid end to end.
+_MERGES = {"spans": merge_spans, "byte_ranges": merge_spans, "item_ids": F.array_distinct}
+
+_Scanner = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -34,8 +38,8 @@ class Decontaminator:
     Every row is judged by its whole text alone, so ids may be null and rows may repeat. Null and empty texts have no
     words, and such items match nothing. Items that share an id are reported once; one without an id hits unnamed.
 
-    The corpus isn't shuffled. Tasks are sent about `bytes_per_pass` of the benchmark, and a larger one takes several
-    passes over the corpus.
+    Tasks are sent about `bytes_per_pass` of the benchmark, and the corpus isn't shuffled. A larger benchmark takes
+    further passes that read the corpus and write down only their hits, and one join to bring those back.
     """
 
     benchmark: DataFrame
@@ -71,32 +75,44 @@ class Decontaminator:
     def _scan(self, docs: DataFrame) -> tuple[DataFrame, str]:
         """The documents with the findings of all passes in one more column, and its name."""
         limit_arrow_batches(docs.sparkSession)
-        name, written = unused_name(docs), None
-        scanners = self._scanners()
+        name = unused_name(docs)
+        passes, scanners = self._scanners()
         scanned = with_column_once(docs, name, next(scanners)(self.text_column))
-        for scanner in scanners:
-            previous, written = written, materialize(scanned)
-            if previous is not None:
-                release(previous)
-            known, new = F.col(name), F.col(f"{name}_new")
-            merged = known.withField("item_ids", F.array_union(known["item_ids"], new["item_ids"]))
-            for field in ("spans", "byte_ranges"):
-                merged = merged.withField(field, merge_spans(F.concat(known[field], new[field])))
-            scanned = with_column_once(written, f"{name}_new", scanner(self.text_column))
-            scanned = scanned.withColumn(name, merged).drop(f"{name}_new")
-        return scanned, name
-
-    def _scanners(self) -> Iterator[Callable[[str], Column]]:
+        if passes == 1:
+            return scanned, name
+
+        key = {"digest": F.sha2(self.text_column, 256)}
+        texts = select_named(docs, **key, text=F.col(self.text_column))
+        with written_steps(docs.sparkSession) as keep:
+            hits = union_by_name(materialize(_hits(texts, scanner)) for scanner in scanners)
+            hits = keep(hits.groupBy("digest").agg(*(F.flatten(F.collect_list(part)).alias(part) for part in _MERGES)))
+
+        def merged(further: Column) -> dict[str, Column]:
+            found = F.col(name)
+            for part, merge in _MERGES.items():
+                found = found.withField(part, merge(F.concat(F.col(name)[part], further[part])))
+            return {name: F.when(further.isNotNull(), found).otherwise(F.col(name))}
+
+        return attach(scanned, key, hits, merged), name
+
+    def _scanners(self) -> tuple[int, Iterator[_Scanner]]:
+        """The number of passes and their scanners. A part of the benchmark is fetched only when its turn comes."""
         items = self.benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-        items = items.dropna(subset="text")
+        items = items.dropna(subset="text").distinct()
         passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // self.bytes_per_pass
         coverage = Fraction(self.min_coverage).limit_denominator(1_000_000)
-        for number in range(passes):
-            part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-            yield _scanner(part.toArrow(), self.min_words, coverage)
+        turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+        parts = (items.where(turn == number).toArrow() for number in range(passes))
+        return passes, (_scanner(part, self.min_words, coverage) for part in parts)
+
+
+def _hits(texts: DataFrame, scanner: _Scanner) -> DataFrame:
+    """What one pass finds, in one row for each distinct text that is hit."""
+    scanned = with_column_once(texts, "found", scanner("text")).select("digest", "found.*")
+    return scanned.where(F.size("spans") > 0).select("digest", *_MERGES).dropDuplicates(["digest"])
 
 
-def _scanner(part: pa.Table, min_words: int, coverage: Fraction) -> Callable[[str], Column]:
+def _scanner(part: pa.Table, min_words: int, coverage: Fraction) -> _Scanner:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan_for_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worded = ((row["item_id"], _words(row["text"])) for row in part.to_pylist())

@@ -57,6 +57,23 @@ def test_removal_cuts_hits_and_drops_documents_made_of_them(spark, items):
     assert kept == {0: f"{FILLER}. ? Né, {FILLER}", 2: FILLER, 3: None}
 
 
+def test_several_passes_cut_what_one_pass_cuts(spark):
+    rng = random.Random(0)
+    words = prose(rng, 60).split()
+    overlapping = [" ".join(words[start : start + 12]) for start in range(0, 50, 4)]
+    benchmark = table(spark, enumerate(overlapping), "item_id long, text string")
+    texts = [f"{prose(rng, 30)} {' '.join(words[start : 3 * start])} {prose(rng, 30)}" for start in range(20)]
+    docs = table(spark, enumerate([*texts, *texts, None]))
+
+    def remainders(bytes_per_pass: int) -> dict[int, str | None]:
+        kept = Decontaminator(benchmark, bytes_per_pass=bytes_per_pass).remove(docs)
+        return {row["doc_id"]: row["text"] for row in fetch(kept)}
+
+    in_one_pass = remainders(1_000_000)
+    assert in_one_pass[0] == texts[0] and len(in_one_pass[19].split()) == 62
+    assert remainders(300) == in_one_pass
+
+
 def test_a_coverage_limit_catches_shorter_matches(spark, items):
     docs = table(spark, enumerate(["river runs past the old mill at", "river runs past the old mill"]))
     assert [row["n_hit"] for row in fetch(Decontaminator(items, min_coverage=0.5).find(docs))] == [7, 0]
