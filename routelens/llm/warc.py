@@ -70,6 +70,7 @@ def write_archives(
     row revisits its first copy, or that one's response.
 
     Only headers are shuffled by digest, and reduced beforehand, so a payload with countless copies loads no task.
+    Payloads are shuffled once, by record id.
     """
     spark = captures.sparkSession
     records, is_small = _identified(captures), F.length("payload") < min_bytes
@@ -132,10 +133,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_bytes: int = 0) -> None:
-    """Rewrite the archives under `source` to store each payload once. A revisit without its response fails."""
+    """Rewrite the archives under `source` to store each payload once. A revisit without its response fails.
+
+    The source is unpacked once, into a scratch table.
+    """
     orphan = F.raise_error(F.concat_ws(" ", F.lit("no response has the payload of revisit"), "record_id"))
-    captures = resolve_revisits(read_archives(spark, source)).withColumn("payload", F.coalesce("payload", orphan))
-    write_archives(captures, target, min_bytes)
+    with written_steps(spark):
+        records = resolve_revisits(materialize(read_archives(spark, source)))
+        write_archives(records.withColumn("payload", F.coalesce("payload", orphan)), target, min_bytes)
 
 
 def _identified(captures: DataFrame) -> DataFrame:
