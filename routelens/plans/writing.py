@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from routelens.files import NO_CHECKSUM_FILES
 
+# Writer options for rows that are mostly ids and JSON, which the default codec leaves almost twice as large.
+DENSE_FILES = {"compression": "zstd"}
+
 
 def partitioned_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     """A writer that splits a hot folder over many tasks and packs small ones together, by their size in bytes."""
-    return rows.hint("rebalance", *folders).write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)
+    return folder_writer(rows.hint("rebalance", *folders), folders)
+
+
+def folder_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+    """A writer that doesn't shuffle, for rows that lie together by folder already."""
+    return rows.write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)
 
 
 def replace_partitions(writer: DataFrameWriter, path: str) -> None:

@@ -17,9 +17,8 @@ from routelens.schemas import MEASURES, ORDER
 from routelens.sources.dataset import Dataset, open_dataset
 from routelens.store import DAILY, ROLLUPS
 from routelens.streaming.ingest import IncrementalIngest
-from routelens.streaming.job import MicroBatchJob
 from routelens.streaming.landing import FeedLanding, SwapDeduplication
-from routelens.streaming.replay import replay
+from routelens.streaming.replay import replay, replay_together
 from routelens.streaming.sessions import OrderSessions
 from routelens.streaming.venues import NewVenueAlerts, RunningTotals, SlidingVenueUsage
 
@@ -90,16 +89,15 @@ def compact_stream_tables(spark: SparkSession, dataset: str | Dataset, deliverie
     ingest = IncrementalIngest(spark, empty_location(data, "ingest"), new_store(data), swap_filter(data))
     sliding = SlidingVenueUsage(spark, empty_location(data, "windows"), swap_filter(data))
     sessions = OrderSessions(spark, empty_location(data, "sessions"))
+    jobs = (ingest, sliding, sessions)
 
-    def compact(job: MicroBatchJob) -> None:
-        for compaction in job.compact():
-            logger.info("%s", compaction)
+    def compact() -> None:
+        for compactions in run_together(spark, [job.compact for job in jobs]):
+            for compaction in compactions:
+                logger.info("%s", compaction)
 
-    def run(job: MicroBatchJob) -> None:
-        replay(job, data.table("swaps"), "file_id", deliveries, midway=partial(compact, job))
-        compact(job)
-
-    run_together(spark, [partial(run, job) for job in (ingest, sliding, sessions)])
+    replay_together(jobs, data.table("swaps"), "file_id", deliveries, midway=compact)
+    compact()
     results = {
         "daily": ingest.store.read(DAILY).withColumn("start_time", hour_start("date", 0)),
         "window": sliding.windows().withColumnRenamed("window_start", "start_time"),

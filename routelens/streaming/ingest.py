@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routelens.days import utc_now
+from routelens.days import ChainDay, utc_now
 from routelens.jobs.load import log_attempts, write_rollups
 from routelens.operators.legs import SwapFilter, swap_legs
 from routelens.operators.rollups import additive_measures, hourly_and_daily_usage
-from routelens.plans.concurrency import run_together
-from routelens.plans.parameters import count_by_chain_day
+from routelens.plans.columns import union_by_name
+from routelens.plans.parameters import count_by_chain_day, within_chain_days
 from routelens.plans.scratch import materialize
+from routelens.plans.sizing import in_ranges
 from routelens.schemas import MEASURES, VENUE_DAY, VENUE_HOUR
 from routelens.store import Store
 from routelens.streaming.job import MicroBatchJob
@@ -21,8 +22,12 @@ from routelens.streaming.tables import BatchTable, before_batch, summed_by
 
 _VENUE_HOUR = "chain_id string, date date, hour int, dex_name string"
 _ADDITIONS = f"{_VENUE_HOUR}, usage_count bigint, total_weight bigint, unique_orders bigint"
+_ORDERS = f"{_VENUE_HOUR}, order_id string, new_to_day boolean"
 _DAY_ORDER = [*VENUE_DAY, "order_id"]
 
+# A chain-day's known orders are sifted before they are shuffled if they outnumber a batch's rows so many times.
+_SIFT_RATIO = 3
+
 
 class IncrementalIngest(MicroBatchJob):
     """Updates the hourly, daily and totals tables and the log after every batch of swaps.
@@ -38,8 +43,10 @@ class IncrementalIngest(MicroBatchJob):
         self.store = store
         self.swap_filter = swap_filter
         summed = summed_by(VENUE_HOUR, MEASURES)
-        self._additions = BatchTable(spark, self.folder.join("additions"), _ADDITIONS, merge=summed)
-        self._orders = BatchTable(spark, self.folder.join("orders"), f"{_VENUE_HOUR}, order_id string")
+        self._additions = BatchTable(
+            spark, self.folder.join("additions"), _ADDITIONS, merge=summed, merge_key=["dex_name"]
+        )
+        self._orders = BatchTable(spark, self.folder.join("orders"), _ORDERS)
         self.tables = [self._additions, self._orders]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -52,23 +59,38 @@ class IncrementalIngest(MicroBatchJob):
         if not touched:
             return
 
-        known = before_batch(self._orders.read_chain_days(touched), batch_id).join(arrived, _DAY_ORDER, "semi")
-        known_hours = known.groupBy(*_DAY_ORDER).agg(F.collect_set("hour").alias("known_hours"))
-        marked = materialize(arrived.join(known_hours, _DAY_ORDER, "left"))
-        new_to_day = F.isnotnull("order_id") & F.isnull("known_hours")
-        new_to_hour = new_to_day | ~F.array_contains("known_hours", F.col("hour"))
+        self._orders.write(self._new_orders(arrived, touched, batch_id), batch_id, laid_out=True)
+        new_orders = self._orders.read_chain_days(touched).where(F.col("batch_id") == batch_id)
         additions = hourly_and_daily_usage(
-            marked.withColumns({"new_to_hour": new_to_hour, "new_order": F.when(new_to_day, F.col("order_id"))}),
+            union_by_name([arrived, new_orders]),
             [
                 F.sum("usage_count").alias("usage_count"),
                 F.sum("total_weight").alias("total_weight"),
-                F.expr("if(hour IS NULL, count(DISTINCT new_order), count_if(new_to_hour)) AS unique_orders"),
+                F.expr("if(hour IS NULL, count_if(new_to_day), count(new_to_day)) AS unique_orders"),
             ],
         )
-        new_orders = marked.where(new_to_hour).select(*VENUE_HOUR, "order_id")
-        writes = [partial(self._additions.write, additions), partial(self._orders.write, new_orders)]
-        run_together(self.spark, [partial(write, batch_id) for write in writes])
+        self._additions.write(additions, batch_id)
 
         records = write_rollups(self.store, materialize(self._additions.merged(touched)))
         self.store.refresh_totals(list(records))
         log_attempts(self.store, list(touched), started, records, errors={})
+
+    def _new_orders(self, arrived: DataFrame, touched: Mapping[ChainDay, int], batch_id: int) -> DataFrame:
+        """The orders that are new to a venue's hour. Of those that are new to its day, one row is `new_to_day`."""
+        known = before_batch(self._orders.read_chain_days(touched), batch_id)
+        known_counts = count_by_chain_day(known)
+        sifted = {day for day, count in touched.items() if known_counts.get(day, 0) > _SIFT_RATIO * count}
+        if sifted:
+            on_sifted_day = within_chain_days(sifted)
+            wanted = materialize(arrived.where(on_sifted_day).select(*_DAY_ORDER))
+            known = known.where(~on_sifted_day).unionByName(known.where(on_sifted_day).join(wanted, _DAY_ORDER, "semi"))
+        row_count = sum(count + min(known_counts.get(day, 0), _SIFT_RATIO * count) for day, count in touched.items())
+
+        sightings = known.select(*_DAY_ORDER, "hour", F.lit(True).alias("known")).unionByName(
+            arrived.where("order_id IS NOT NULL").select(*_DAY_ORDER, "hour", F.lit(False).alias("known"))
+        )
+        sightings = in_ranges(sightings, _DAY_ORDER, row_count)
+        hours = sightings.groupBy(*_DAY_ORDER, "hour").agg(F.expr("any(known) AS known"))
+        known_first = Window.partitionBy(*_DAY_ORDER).orderBy(F.desc("known"), "hour")
+        marked = hours.withColumn("new_to_day", F.row_number().over(known_first) == 1)
+        return marked.where("NOT known").drop("known")

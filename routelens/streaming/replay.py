@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from routelens.files import NO_CHECKSUM_FILES
 from routelens.plans.concurrency import run_together
 from routelens.plans.scratch import scratch_folder
+from routelens.plans.writing import DENSE_FILES
 from routelens.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -32,6 +33,17 @@ def replay(
     The job is stopped after each delivery and resumed for the next, as a scheduler would run it.
     `midway` is called in the pause after half of the deliveries.
     """
+    replay_together([job], rows, arrival, deliveries, midway)
+
+
+def replay_together(
+    jobs: Sequence[StreamJob],
+    rows: DataFrame,
+    arrival: str,
+    deliveries: int = DELIVERIES,
+    midway: Callable[[], object] | None = None,
+) -> None:
+    """`replay` for several jobs side by side, which all follow one copy of the rows."""
     spark = rows.sparkSession
     fractions = [delivery / deliveries for delivery in range(deliveries)]
     row_count, quantiles = rows.agg(F.count("*"), F.percentile_approx(arrival, fractions)).first()
@@ -43,13 +55,16 @@ def replay(
         def pack(number: int, start: int | None, end: int | None) -> None:
             delivery = rows if start is None else rows.where(F.col(arrival) >= start)
             delivery = delivery if end is None else delivery.where(F.col(arrival) < end)
-            writer = delivery.write.options(maxRecordsPerFile=rows_per_file, **NO_CHECKSUM_FILES)
+            writer = delivery.write.options(maxRecordsPerFile=rows_per_file, **NO_CHECKSUM_FILES, **DENSE_FILES)
             writer.parquet(folder.join(f"packed/{number}"))
 
+        def catch_up(job: StreamJob) -> None:
+            job.run(spark.readStream.schema(rows.schema).parquet(folder.join("inbox/*")))
+
         run_together(spark, [partial(pack, number, *span) for number, span in enumerate(spans)])
         folder.make("inbox")
         for number in range(len(spans)):
             if midway and number == len(spans) // 2:
                 midway()
             folder.move(f"packed/{number}", f"inbox/{number}")
-            job.run(spark.readStream.schema(rows.schema).parquet(folder.join("inbox/*")))
+            run_together(spark, [partial(catch_up, job) for job in jobs])

@@ -25,7 +25,9 @@ class OrderSessions(MicroBatchJob):
     def __init__(self, spark: SparkSession, location: str, gap: int = SESSION_GAP):
         super().__init__(spark, location)
         self.gap = gap
-        self._spans = BatchTable(spark, self.folder.join("spans"), _SPANS, merge=self._merge_within_days)
+        self._spans = BatchTable(
+            spark, self.folder.join("spans"), _SPANS, merge=self._merge_within_days, merge_key=["order_id"]
+        )
         self.tables = [self._spans]
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.days import ChainDay, days_by_chain
 from routelens.files import Folder, ScratchFolder
 from routelens.plans.parameters import parameter_table
-from routelens.plans.writing import partitioned_writer, replace_partitions
+from routelens.plans.sizing import in_ranges
+from routelens.plans.writing import DENSE_FILES, folder_writer, replace_partitions
 from routelens.schemas import CHAIN_DAY
 from routelens.sources.partitions import day_patterns
 
@@ -39,7 +40,8 @@ class Compaction(NamedTuple):
 class BatchTable:
     """A Parquet table with a folder per partition and, inside that, one per batch since the last compaction.
 
-    `merge` reduces the rows of many batches to fewer that mean the same, and keeps each in its partition.
+    `merge` reduces the rows of many batches to fewer that mean the same, and keeps each in its partition. If it only
+    merges rows that agree in the columns `merge_key`, one shuffle serves a compaction both to merge and to write.
     """
 
     def __init__(
@@ -49,18 +51,24 @@ class BatchTable:
         schema: str,
         partitions: Sequence[str] = CHAIN_DAY,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge_key: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._schema = f"{schema}, batch_id bigint"
         self._partitions = partitions
         self._merge = merge
+        self._merge_key = merge_key
         self._any_partition = "/".join(f"{_FOLDER_NAMES[column]}=*" for column in partitions)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows, unless a compaction has taken them in already."""
+    def write(self, rows: DataFrame, batch_id: int, laid_out: bool = False) -> None:
+        """Write a batch's rows, unless a compaction has taken them in already.
+
+        Rows that are `laid_out` by partition aren't shuffled again.
+        """
         state = self._finish_compaction()
         if batch_id > state.get("compacted", -1):
+            rows = rows if laid_out else rows.hint("rebalance", *self._partitions)
             self._replace(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self._folder, "batch_id")
             self._folder.replace_json(_STATE, {**state, "written": batch_id})
 
@@ -91,10 +99,10 @@ class BatchTable:
         if partitions := self._fully_written_partitions(state.get("written", -1)):
             name = f"_merged-{uuid.uuid4().hex}"
             aside = ScratchFolder(self._spark, self._folder.join(name), until_exit=False)
-            merged = self._merge(self._load(map(self._folder.join, partitions)))
             try:
-                self._replace(merged, aside)
-                if _checksum(self._load(map(aside.join, partitions))) != _checksum(merged):
+                merged, expected = self._merge_and_lay_out(partitions), Observation()
+                self._replace(merged.observe(expected, *_checksum(merged)), aside)
+                if self._load(map(aside.join, partitions)).agg(*_checksum(merged)).first().asDict() != expected.get:
                     raise RuntimeError(f"the merged rows of {self._folder.path} differ from the table's")
             except Exception:
                 aside.discard()
@@ -104,6 +112,12 @@ class BatchTable:
             aside.discard()
         return Compaction(self._folder.path, *before, *self._folder.count_entries())
 
+    def _merge_and_lay_out(self, partitions: Iterable[str]) -> DataFrame:
+        rows = self._load(map(self._folder.join, partitions))
+        if self._merge_key:
+            return self._merge(in_ranges(rows, [*self._partitions, *self._merge_key], rows.count()))
+        return self._merge(rows).hint("rebalance", *self._partitions)
+
     def _fully_written_partitions(self, written: int) -> list[str]:
         """The partitions with batch folders, except those in which a batch stopped halfway."""
         batches = defaultdict(list)
@@ -139,7 +153,7 @@ class BatchTable:
 
     def _replace(self, rows: DataFrame, folder: Folder, *inner: str) -> None:
         folders = {_FOLDER_NAMES[column]: F.col(column) for column in (*self._partitions, *inner)}
-        replace_partitions(partitioned_writer(rows.withColumns(folders), list(folders)), folder.path)
+        replace_partitions(folder_writer(rows.withColumns(folders), list(folders)).options(**DENSE_FILES), folder.path)
 
 
 def summed_by(key: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -159,5 +173,5 @@ def before_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.where(F.col("batch_id") < batch_id)
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)"))).first())
+def _checksum(rows: DataFrame) -> list[Column]:
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)")).alias("hashes")]

@@ -70,8 +70,11 @@ class SlidingVenueUsage(MicroBatchJob):
     def __init__(self, spark: SparkSession, location: str, swap_filter: SwapFilter):
         super().__init__(spark, location)
         self.swap_filter = swap_filter
-        summed = summed_by(["chain_id", "date", "window_start", "dex_name"], ["usage_count", "total_weight"])
-        self._windows = BatchTable(spark, self.folder.join("windows"), f"{_WINDOWS}, date date", merge=summed)
+        key = ["window_start", "dex_name"]
+        summed = summed_by(["chain_id", "date", *key], ["usage_count", "total_weight"])
+        self._windows = BatchTable(
+            spark, self.folder.join("windows"), f"{_WINDOWS}, date date", merge=summed, merge_key=key
+        )
         self.tables = [self._windows]
 
     def prepare(self, stream: DataFrame) -> DataFrame:

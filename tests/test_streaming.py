@@ -10,9 +10,13 @@ import pytest
 from routelens.jobs.load import Loader
 from routelens.operators.legs import SwapFilter
 from routelens.plans.scratch import shared_folder
+from routelens.plans.writing import replace_partitions
+from routelens.queries.streams import compact_stream_tables
+from routelens.sources.dataset import Dataset
 from routelens.sources.swap_tree import ParquetTree
 from routelens.store import LOG, ROLLUPS, Store
 from routelens.streaming.ingest import IncrementalIngest
+from routelens.streaming.job import StreamJob
 from routelens.streaming.landing import FeedLanding, SwapDeduplication
 from routelens.streaming.replay import replay
 from routelens.streaming.sessions import OrderSessions
@@ -117,6 +121,53 @@ def test_an_interrupted_compaction_leaves_the_table_whole(spark, tmp_path, deliv
     assert not list(tmp_path.glob("job/spans/*/*/batch=*"))
 
 
+def test_a_compaction_shuffles_its_rows_once(spark, tmp_path, deliver, monkeypatch):
+    job, shuffles = OrderSessions(spark, tmp_path / "job"), []
+    deliver(job, swaps(spark, [Swap(block_time="2024-01-01 10:00:00")]))
+
+    def count_shuffles(writer, path):
+        shuffles.append(writer._df._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        replace_partitions(writer, path)
+
+    monkeypatch.setattr("routelens.streaming.tables.replace_partitions", count_shuffles)
+    job.compact()
+    assert shuffles == [1, 0]
+    assert_rows(job.sessions(), [("bsc", "o1", at("10:00"), at("10:00"), 1)])
+
+
+def test_a_merged_copy_that_lacks_rows_does_not_replace_the_table(spark, tmp_path, deliver, monkeypatch):
+    job, replace = OrderSessions(spark, tmp_path / "job"), BatchTable._replace
+    deliver(job, swaps(spark, [Swap(order_id=order, block_time="2024-01-01 10:00:00") for order in ("o1", "o2")]))
+    monkeypatch.setattr(BatchTable, "_replace", lambda own, rows, to: replace(own, rows.where("order_id = 'o1'"), to))
+    with pytest.raises(RuntimeError, match="differ"):
+        job.compact()
+    assert_rows(job.sessions().select("order_id"), [("o1",), ("o2",)])
+
+
+def test_a_small_batch_finds_its_orders_among_those_of_a_busy_day(spark, tmp_path, deliver):
+    job = IncrementalIngest(spark, tmp_path / "job", Store(spark, tmp_path / "store").create(), FILTER)
+    deliver(job, swaps(spark, [Swap(date=DAY2), *(Swap(hour=5, order_id=f"o{number}") for number in range(20))]))
+    late = [Swap(hour=5), Swap(hour=1), Swap(hour=1, order_id="new"), Swap(hour=5, order_id="new"), Swap(date=DAY2)]
+    deliver(job, swaps(spark, late))
+    hourly, daily, _ = map(job.store.read, ROLLUPS)
+    assert_rows(hourly.select("hour", "usage_count", "unique_orders"), [(0, 2, 1), (1, 2, 2), (5, 22, 21)])
+    assert_rows(daily.select("date", "usage_count", "unique_orders"), [(DAY1, 24, 21), (DAY2, 2, 1)])
+
+
+def test_compacted_streams_follow_one_copy_of_the_swaps(spark, monkeypatch):
+    class OneSwap(Dataset):
+        chains, excluded_tokens = FILTER.chains, EXCLUDED
+
+        def table(self, name):
+            return swaps(spark, [Swap(file_id=1)])
+
+    shared, copies = Path(shared_folder(spark)), set()
+    earlier = set(shared.glob("routelens-replay-*"))
+    monkeypatch.setattr(StreamJob, "run", lambda *_arguments: copies.update(shared.glob("routelens-replay-*")))
+    compact_stream_tables(spark, OneSwap(spark))
+    assert len(copies - earlier) == 1
+
+
 def test_running_totals_add_a_replayed_batch_once(spark, tmp_path, deliver):
     opening = table(spark, "stored_totals", [("bsc", "A", 1, 5, 1, None), ("sol", "S", 9, 9, 9, DAY2)])
     job = RunningTotals(spark, tmp_path / "job", FILTER, opening)
