@@ -21,7 +21,8 @@ from routelens.plans.concurrency import run_together
 from routelens.plans.groups import with_group_total
 from routelens.plans.parameters import parameter_table
 from routelens.plans.scratch import materialize_and_count, scratch_scope
-from routelens.plans.writing import partitioned_writer, replace_table
+from routelens.plans.sizing import in_ranges
+from routelens.plans.writing import folder_writer, replace_table
 from routelens.schemas import CHAIN_DAY
 from routelens.sources.exports import write_json_records
 from routelens.store import DAILY, HOURLY, ROLLUPS, Store, Table
@@ -31,6 +32,7 @@ logger = logging.getLogger(__name__)
 MANIFEST = "manifest.json"
 
 _EDITIONS = ("edition-a", "edition-b")
+_VIEW = ("chain_id", "selection")
 _POINT_SCHEMA = "chain_id string, panel string, bucket string, label string, value double"
 _VIEW_SCHEMA = "chain_id string, selection string, panel string, bucket string, label string, value double"
 _HEADLINE_SCHEMA = (
@@ -153,7 +155,10 @@ class DateViews(_Publication):
             _points(dashboard.hourly_series_by_date(hourly), {"hourly": "usage_count"}),
             *_all_time_points(totals),
         ]
-        replace_table(partitioned_writer(union_by_name(points), ["chain_id", "selection"]), f"{path}/views")
+        # Points compress so well that their shuffled bytes understate the memory in which a writing task sorts them.
+        point_count = dashboard.grid_size(hourly, CHAIN_DAY, ["hour"]) + 2 * daily.count() + totals.count()
+        laid_out = in_ranges(union_by_name(points), [*_VIEW, "label"], point_count)
+        replace_table(folder_writer(laid_out, _VIEW), f"{path}/views")
 
 
 def _all_time_points(totals: DataFrame) -> list[DataFrame]:

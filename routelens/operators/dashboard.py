@@ -12,6 +12,7 @@ from routelens.functions.ratios import share
 from routelens.functions.times import ALL_TIME, day_label, hour_label
 from routelens.plans.columns import union_by_name
 from routelens.plans.groups import join_summary, most_common, top_per_group, with_group_total
+from routelens.plans.sizing import tasks_for
 from routelens.schemas import CHAIN, CHAIN_DAY, MEASURES, VENUE
 
 TOP_VENUES = 15
@@ -101,6 +102,12 @@ def hourly_series_by_date(hourly: DataFrame) -> DataFrame:
     return _hours_filled(hourly, ("chain_id", "period"))
 
 
+def grid_size(rollup: DataFrame, scope: Sequence[str], bucket: Sequence[str]) -> int:
+    """About how many cells a series has that pairs each `bucket` with each venue of the same `scope`."""
+    cells = F.approx_count_distinct("dex_name") * F.approx_count_distinct(F.xxhash64(*bucket))
+    return rollup.groupBy(*scope).agg(cells.alias("cells")).agg(F.sum("cells")).first()[0] or 0
+
+
 def usage_distribution(totals: DataFrame) -> DataFrame:
     """Each venue's all-time usage and its unrounded percent of the chain."""
     with_total = with_group_total(totals, CHAIN, "usage_count")
@@ -147,13 +154,13 @@ def _zero_filled(rollup: DataFrame, bucket: str, period: Column, scope: Sequence
     """A cell for each bucket and venue that occur in the same `scope`, with 0 where nothing is stored.
 
     The grid is laid out as one row per venue and `period`, which holds a few dozen buckets at most. These rows are
-    dealt over all tasks before they are unfolded, since their size says little about the cells they stand for.
+    dealt out before they are unfolded, over as many tasks as the cells call for, since their own size says little.
     """
     rows = rollup.withColumn("period", period)
+    tasks = tasks_for(rollup.sparkSession, grid_size(rows, scope, ["period", bucket]))
     calendars = rows.groupBy("chain_id", "period").agg(F.collect_set(bucket).alias("calendar"))
     cells = F.map_from_entries(F.collect_list(F.struct(bucket, "usage_count")))
-    stored = rows.groupBy(*VENUE, "period").agg(cells.alias("cells"))
-    tasks = int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = rows.repartition(tasks, *VENUE, "period").groupBy(*VENUE, "period").agg(cells.alias("cells"))
     folded = join_summary(rows.select(*scope, "dex_name").distinct(), calendars, scope)
     folded = folded.repartition(tasks, *VENUE, "period").join(stored, [*VENUE, "period"], "left")
     usage = F.coalesce(F.try_element_at("cells", F.col(bucket)), F.lit(0)).alias("usage_count")

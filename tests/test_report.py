@@ -1,13 +1,15 @@
 import json
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from routelens.jobs.deploy import deploy
 from routelens.jobs.load import Loader
-from routelens.jobs.report import EmptyStoreError, Report
+from routelens.jobs.report import DateViews, EmptyStoreError, Report
 from routelens.operators import dashboard
 from routelens.sources.swap_tree import ParquetTree
-from routelens.store import DAILY, Store
+from routelens.store import DAILY, HOURLY, Store
 from tests.comparing import assert_rows
 from tests.samples import DAY1, DAY2, DAY3, EXCLUDED, WORKED_EXAMPLE, daily_rows, swaps, table
 
@@ -64,6 +66,27 @@ def test_zero_cells_are_made_by_many_tasks(spark):
     assert len(tasks) == 40 * 39 and len(set(tasks)) == 8
 
 
+def test_a_larger_grid_is_made_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("routelens.plans.sizing.ROWS_PER_TASK", 200)
+    cells = [("bsc", DAY1, number % 24, f"venue {number}", 1, 0, 0) for number in range(200)]
+    series = dashboard.hourly_series_by_date(table(spark, "stored_hourly", cells))
+    tasks = series.selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 200 * 24 and len(set(tasks)) >= 20
+
+
+def test_a_large_view_is_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("routelens.plans.sizing.ROWS_PER_TASK", 2_000)
+    cells = [("bsc", DAY1, number % 24, f"venue {number}", 1, 0, 0) for number in range(1_500)]
+    store, views = Store(spark, tmp_path / "store").create(), DateViews(spark, tmp_path / "report")
+    store.write({HOURLY: table(spark, "stored_hourly", cells), DAILY: daily_rows(spark, {"A": [1]})})
+    views.publish(store, ["bsc"])
+    points_by_task = Counter()
+    for path in tmp_path.glob("report/**/*.parquet"):
+        points_by_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    assert max(points_by_task.values()) <= 3_000
+    assert_rows(views.points().where("panel = 'hourly'").selectExpr("count(*)", "sum(value)"), [(36_000, 1_500.0)])
+
+
 def test_report_needs_a_store_with_rows(spark, tmp_path):
     store, report = Store(spark, tmp_path / "store"), Report(spark, tmp_path / "report")
     with pytest.raises(FileNotFoundError):
