@@ -19,8 +19,9 @@ from routelens.functions.times import ALL_TIME, DAY, HOUR, day_label, floor_time
 from routelens.operators.legs import explode_plans, lenient_swap_legs, swap_legs
 from routelens.plans.columns import with_column_once
 from routelens.plans.groups import with_group_total
-from routelens.plans.scratch import materialize
-from routelens.schemas import CHAIN, CHAIN_DAY, MEASURES, SWAP_IDENTITY, VENUE, VENUE_DAY, VENUE_HOUR
+from routelens.plans.scratch import materialize, materialize_and_count
+from routelens.plans.sizing import tasks_for
+from routelens.schemas import CHAIN, CHAIN_DAY, MEASURES, ORDER, SWAP_IDENTITY, VENUE, VENUE_DAY, VENUE_HOUR
 
 BLOCK_TIME_GRAINS = {"hour": HOUR, "day": DAY}
 
@@ -117,16 +118,36 @@ def true_order_kpis(legs: DataFrame) -> DataFrame:
     """Per chain, for each date and overall: orders counted once, beside the dashboard's summed figure.
 
     The dashboard adds up each venue's daily distinct orders; `overcount` is how far that overstates them.
+
+    The legs are counted first, so that the tasks multiply with them. An order's venues and days are dealt into slices
+    that are summed up apart, and even the busiest bot meets in one task as no more than a row per slice.
     """
-    venue_orders = legs.groupBy(*VENUE_DAY, "order_id").agg(F.count("*").alias("legs"))
-    orders = (
+    uses, leg_count = materialize_and_count(legs.select(*VENUE_DAY, "order_id"))
+    tasks = tasks_for(legs.sparkSession, leg_count)
+    venue_orders = (
+        uses.withColumn("slice", F.pmod(F.xxhash64("date", "dex_name"), F.lit(tasks)))
+        .repartition(tasks, *ORDER, "slice")
+        .groupBy(*VENUE_DAY, "order_id", "slice")
+        .agg(F.count("*").alias("legs"))
+    )
+    slices = (
         venue_orders.withColumn("selection", F.explode(F.array(day_label("date"), F.lit(ALL_TIME))))
-        .groupBy("chain_id", "selection", "order_id")
+        .groupBy(*ORDER, "slice", "selection")
         .agg(
             F.expr("sum(legs) AS legs"),
             F.expr("count(order_id) AS times_counted"),
             # Comparing hashes keeps this a hash aggregation; the extremes of a text would need a sort.
-            F.expr("min(xxhash64(dex_name)) <> max(xxhash64(dex_name)) AS multi_venue"),
+            F.expr("min(xxhash64(dex_name)) AS lowest_venue"),
+            F.expr("max(xxhash64(dex_name)) AS highest_venue"),
+        )
+    )
+    orders = (
+        slices.repartition(tasks, *ORDER, "selection")
+        .groupBy(*ORDER, "selection")
+        .agg(
+            F.expr("sum(legs) AS legs"),
+            F.expr("sum(times_counted) AS times_counted"),
+            F.expr("min(lowest_venue) <> max(highest_venue) AS multi_venue"),
         )
     )
     kpis = orders.groupBy("chain_id", "selection").agg(

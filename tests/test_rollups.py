@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from routelens.functions.text import fingerprint
@@ -72,6 +74,17 @@ def test_true_orders(legs):
     )
 
 
+def test_more_legs_have_their_orders_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("routelens.plans.sizing.ROWS_PER_TASK", 10)
+    bot = [Swap(order_id="bot", request=via(f"venue {number}")) for number in range(100)]
+    others = [Swap(date=day, order_id=f"o{number}") for number in range(50) for day in (DAY1, DAY2)]
+    kpis = rollups.true_order_kpis(swap_legs(swaps(spark, bot + others)))
+    plan = kpis._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*order_id.*, (\d+)\)", plan) == ["20", "20"]
+    expected = [("2024-01-01", 150, 51, 150, 1), ("2024-01-02", 50, 50, 50, 0), ("all", 200, 51, 200, 1)]
+    assert_rows(kpis.drop("chain_id", "overcount"), expected)
+
+
 def test_groups_without_weights_or_orders(spark):
     legs = swap_legs(swaps(spark, [Swap(order_id=None, request=route([[("A", None), ("B", "x")]]))]))
     assert_rows(rollups.period_usage(legs), [("bsc", "A", 1, 0, 0), ("bsc", "B", 1, 0, 0)])
